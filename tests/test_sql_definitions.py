@@ -1,0 +1,17 @@
+"""Every ready-made query that has an SQL definition must return what that SQL returns."""
+
+from pathlib import Path
+
+import pytest
+
+from tests.compare import assert_matches_sql
+from tidegauge import plans
+from tidegauge.plans.catalog import QUERIES
+
+DEFINED = sorted(QUERIES.keys() & {file.stem for file in Path(plans.__file__).parent.glob("*/*.sql")})
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), data_dir, plans.sql_definition(name))
