@@ -1,5 +1,6 @@
 """Every ready-made query, against its SQL definition or, where it has none, its guarantees."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.compare import assert_matches_sql
 from tests.guarantees import CHECKS
+from tests.odd_tables import write_tables
 from tidegauge.plans import sql_definition
 from tidegauge.plans.catalog import QUERIES
 
@@ -19,6 +21,21 @@ def check_query(spark: SparkSession, name: str, data_dir: Path) -> None:
         assert_matches_sql(result, data_dir, sql_definition(name))
 
 
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, tmp_path_factory):
+    """The selected checks, running a few at a time: on tables this small, one alone leaves most cores idle."""
+    folders = {
+        "sample": data_root / "sf0.01",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), seed=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), seed=None),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(p["tables"], p["name"]): pool.submit(check_query, spark, p["name"], folders[p["tables"]]) for p in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables(spark, data_root, name):
-    check_query(spark, name, data_root / "sf0.01")
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query(checks, tables, name):
+    checks[tables, name].result()

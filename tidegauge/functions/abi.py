@@ -25,7 +25,6 @@ PUBLISH_TOPIC = "0x5ca32eef640db57722da8ca4806a320ab01549c9d0f2b84899fcdd1c347b1
 
 _WORD = 32
 _HEAD_BYTES = _WORD * len(FIELDS)
-_HEX = r"\A0x[0-9a-fA-F]*\z"
 
 
 def encode_fields() -> Column:
@@ -45,28 +44,40 @@ def encode_fields() -> Column:
     return F.lower(F.concat(*head, *bodies))
 
 
-def event_bytes(data: Column) -> Column:
-    """The bytes of a log's ``data``; null unless it is ``0x`` plus whole hex bytes with a full head."""
+def decoding_steps(data: Column) -> list[dict[str, Column]]:
+    """Columns to add, one step after the other, to decode a log's ``data``. The last step is ``FIELDS``.
+
+    No input raises an error. Every field is null unless ``data`` is ``0x`` plus whole hex bytes with a
+    complete head; a string is null if it lies outside them or is not UTF-8; a count is null from 2^63 on.
+    """
     digits = F.octet_length(data) - 2
-    usable = (digits >= 2 * _HEAD_BYTES) & (digits % 2 == 0) & data.rlike(_HEX)
-    return F.when(usable, F.unhex(F.substr(data, F.lit(3))))
+    has_head = data.startswith("0x") & (digits >= 2 * _HEAD_BYTES) & (digits % 2 == 0)
+    # Slicing bytes takes constant time, whereas slicing text walks it from the start.
+    raw = F.when(has_head, F.unhex(F.substring(data.cast("binary"), 3, digits).cast("string")))
 
+    def word_at(offset: Column | int) -> Column:
+        return F.substring("_raw", offset + 1, _WORD)
 
-def decode_fields(raw: Column) -> dict[str, Column]:
-    """Each field of ``FIELDS`` read from ``event_bytes``. No input raises an error.
+    def room_for(name: str) -> Column:
+        return F.expr(f"octet_length(_raw) - {_WORD} - _{name}_at")
 
-    A string is null if it lies outside the bytes or is not UTF-8; a count is null from 2^63 upward.
-    """
+    def text(name: str) -> Column:
+        body = F.substring("_raw", F.col(f"_{name}_at") + (_WORD + 1), f"_{name}_size")
+        return F.when(F.col(f"_{name}_size") <= room_for(name), F.try_validate_utf8(body.cast("string")))
+
+    head = {name: word_at(index * _WORD) for index, name in enumerate(FIELDS)}
     readers = {
-        "string": lambda word: _text_at(raw, _number(word, "int")),
-        "bytes32": lambda word: F.concat(F.lit("0x"), F.lower(F.hex(word))),
-        "bool": lambda word: word != F.lit(bytes(_WORD)),
-        "uint256": lambda word: _number(word, "bigint"),
-    }
-    return {
-        name: readers[kind](F.substring(raw, index * _WORD + 1, _WORD))
-        for index, (name, kind) in enumerate(FIELDS.items())
+        "string": text,
+        "bytes32": lambda name: F.concat(F.lit("0x"), F.lower(F.hex(head[name]))),
+        "bool": lambda name: head[name] != F.lit(bytes(_WORD)),
+        "uint256": lambda name: _number(head[name], "bigint"),
     }
+    return [
+        {"_raw": raw},
+        {f"_{n}_at": _number(head[n], "int") for n in TEXT_FIELDS},
+        {f"_{n}_size": F.when(room_for(n) >= 0, _number(word_at(F.col(f"_{n}_at")), "int")) for n in TEXT_FIELDS},
+        {name: readers[kind](name) for name, kind in FIELDS.items()},
+    ]
 
 
 def _hex_word(number: Column) -> Column:
@@ -77,10 +88,3 @@ def _number(word: Column, sql_type: str) -> Column:
     """A word as a Spark integer type, or null if it does not fit."""
     fits_64_bits = F.substring(word, 1, _WORD - 8) == F.lit(bytes(_WORD - 8))
     return F.when(fits_64_bits, F.conv(F.hex(F.substring(word, _WORD - 7, 8)), 16, 10).try_cast(sql_type))
-
-
-def _text_at(raw: Column, offset: Column) -> Column:
-    room = F.octet_length(raw) - _WORD - offset
-    length = F.when(room >= 0, _number(F.substring(raw, offset + 1, _WORD), "int"))
-    body = F.when(length <= room, F.substring(raw, offset + _WORD + 1, length))
-    return F.try_validate_utf8(body.cast("string"))

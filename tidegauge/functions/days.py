@@ -42,7 +42,13 @@ def days_before(keys: Sequence[str], days: int) -> WindowSpec:
 
     Daily series have no rows for quiet days, so the frame is a range of dates, not a number of rows.
     """
-    return Window.partitionBy(*keys).orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    return _daily_series(keys).rangeBetween(-days, -1)
+
+
+def on_day_before(name: str, keys: Sequence[str]) -> Column:
+    """A column's value for the same ``keys`` on exactly the previous day, in a series with one row per day."""
+    series = _daily_series(keys)
+    return F.when(F.lag("day").over(series) == F.date_sub("day", 1), F.lag(name).over(series))
 
 
 def local_midnight(day: date, time_zone: str = TIME_ZONE) -> datetime:
@@ -58,3 +64,7 @@ def yesterday(time_zone: str = TIME_ZONE) -> date:
 def date_range(first: date, last: date) -> list[date]:
     """Every date from ``first`` to ``last``, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def _daily_series(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.unix_date("day"))

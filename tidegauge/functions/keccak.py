@@ -22,7 +22,7 @@ SHA3_PADDING = 0x06
 
 _BLOCK_BYTES = 136
 _BLOCK_LANES = _BLOCK_BYTES // 8
-_MESSAGES_AT_ONCE = 512  # keeps the state and its temporaries in the CPU cache
+_MESSAGES_AT_ONCE = 1024  # keeps the state and its temporaries in the CPU cache
 
 
 def _lane_moves() -> tuple[np.ndarray, np.ndarray]:
@@ -49,21 +49,32 @@ def _iota_constants() -> np.ndarray:
 _SOURCE, _LEFT = _lane_moves()
 _RIGHT = (64 - _LEFT) % 64
 _IOTA = _iota_constants()
-_PREVIOUS, _NEXT, _AFTER_NEXT = ((np.arange(5) + shift) % 5 for shift in (-1, 1, 2))
+_PREVIOUS, _NEXT = np.roll(np.arange(5), 1), np.roll(np.arange(5), -1)
 
 
 def _permute(state: np.ndarray) -> np.ndarray:
-    """Keccak-f[1600] on an array of 25 lanes by any number of messages."""
+    """Keccak-f[1600] on an array of 25 lanes by any number of messages.
+
+    The steps work in place: allocating a new array for each would take longer than the arithmetic.
+    """
+    lanes = np.ascontiguousarray(state)
+    moved, wrapped = np.empty_like(lanes), np.empty((5, 7, lanes.shape[1]), np.uint64)
+    planes = lanes.reshape(5, 5, -1)
     for constant in _IOTA:
-        planes = state.reshape(5, 5, -1)
         parity = np.bitwise_xor.reduce(planes, axis=0)
-        planes = planes ^ (parity[_PREVIOUS] ^ ((parity << 1) | (parity >> 63))[_NEXT])
-        moved = planes.reshape(25, -1)[_SOURCE]
-        planes = ((moved << _LEFT) | (moved >> _RIGHT)).reshape(5, 5, -1)
-        planes ^= ~planes.take(_NEXT, axis=1) & planes.take(_AFTER_NEXT, axis=1)
-        state = planes.reshape(25, -1)
-        state[0] ^= constant
-    return state
+        planes ^= parity[_PREVIOUS] ^ ((parity << 1) | (parity >> 63))[_NEXT]
+
+        lanes.take(_SOURCE, axis=0, out=moved, mode="clip")
+        np.right_shift(moved, _RIGHT, out=lanes)
+        moved <<= _LEFT
+        np.bitwise_or(moved.reshape(planes.shape), planes, out=wrapped[:, :5])
+
+        wrapped[:, 5:] = wrapped[:, :2]
+        np.invert(wrapped[:, 1:6], out=planes)
+        planes &= wrapped[:, 2:]
+        planes ^= wrapped[:, :5]
+        lanes[0] ^= constant
+    return lanes
 
 
 def _pad(message: bytes, padding: int) -> bytes:

@@ -1,10 +1,10 @@
 """Strict JSON parsing with Spark's own parser.
 
 ``from_json`` forgives too much for validating documents: it accepts single quotes and NaN, turns
-numbers into strings on demand, and ignores whatever follows the first value. Here the options are
-strict, fields are read as variants so that their JSON type is known, and a document is parsed as the
-first element of ``[document, seal]``. The seal is the document's own hash; it comes out as the second
-and last element only if the document is exactly one complete value.
+numbers into strings on demand, skips over damaged fields and ignores whatever follows the first value.
+Here the options are strict, any error voids the result, and fields are read as variants so that their
+JSON type is known. A document is parsed as the middle of ``[seal, document, seal]``, where the seal is
+its own hash: the array has just these three elements only if the document is one complete value.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _SEAL = "_seal"
 
 
@@ -55,12 +55,15 @@ def _record_type(names: Sequence[str]) -> str:
 def _parse_sealed(
     text: Column, sql_type: str, seal_format: str, read_seal: Callable[[Column], Column]
 ) -> Column:
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.format_string(f",{seal_format}]", seal))
-
-    def document(pair: Column) -> Column:
-        intact = (F.array_size(pair) == 2) & (read_seal(F.get(pair, 1)).try_cast("bigint") == seal)
-        return F.when(intact, F.get(pair, 0))
-
-    # Passing the parsed pair through a lambda lets it be used three times but parsed once.
-    return F.get(F.transform(F.array(F.from_json(sealed, f"array<{sql_type}>", _STRICT)), document), 0)
+    number = F.xxhash64(text)
+    seal = F.replace(F.lit(seal_format), F.lit("%d"), number.cast("string"))
+    envelope = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+    def opened(parsed: Column) -> Column:
+        parts = parsed["parts"]
+        first, last = (read_seal(F.get(parts, place)).try_cast("bigint") == number for place in (0, 2))
+        return F.when(parsed["damage"].isNull() & (F.array_size(parts) == 3) & first & last, F.get(parts, 1))
+
+    parsed = F.from_json(envelope, f"parts array<{sql_type}>, damage string", _STRICT)
+    # Passing the result through a lambda lets it be used several times but parsed once.
+    return F.get(F.transform(F.array(parsed), opened), 0)

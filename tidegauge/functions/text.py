@@ -1,6 +1,7 @@
 """Patterns and small rules for addresses, hashes and prose."""
 
-import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +38,10 @@ def canonical_hash(typed: Column) -> Column:
 
 def reports_anomaly(text: Column | str) -> Column:
     """Whether a briefing's wording reports an anomaly. A denial anywhere in the text wins."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return _contains_any(lowered, ALARM_PHRASES) & ~_contains_any(lowered, CALM_PHRASES)
 
+    def alarmed(lowered: Column) -> Column:
+        calm, alarm = (reduce(or_, map(lowered.contains, phrases)) for phrases in (CALM_PHRASES, ALARM_PHRASES))
+        return alarm & ~calm
 
-def _contains_any(text: Column, phrases: tuple[str, ...]) -> Column:
-    return text.rlike("|".join(map(re.escape, phrases)))
+    # Passing the text through a lambda lower-cases it once, not once per phrase.
+    return F.exists(F.array(F.lower(F.coalesce(text, F.lit("")))), alarmed)

@@ -11,9 +11,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidegauge.functions.days import days_before
+from tidegauge.functions.days import days_before, on_day_before
 from tidegauge.functions.money import ratio, relative_change
 from tidegauge.operators.flows import FLOW_KEY, FLOW_MEASURES
+from tidegauge.operators.rows import magnitude_section, with_totals_before
 
 Baseline = Literal["sum", "mean"]
 
@@ -50,7 +51,7 @@ def contrast_chains(flows: DataFrame, targets: DataFrame) -> DataFrame:
     requested = targets.select(*_TARGET).distinct().withColumn("requested", F.lit(True))
     series = chain_totals(flows).join(requested, _TARGET, "full")
     compared = _compare(series, ["chain"], _MEASURES, "mean")
-    return compared.where("requested").drop("requested")
+    return compared.where("requested").drop("requested", *_MEASURES)
 
 
 def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
@@ -59,27 +60,41 @@ def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
     By default the ``_7avg`` columns hold the week's *sum*, as the stored briefings always have. Pass
     ``baseline="mean"`` for the average that their name suggests.
     """
-    chain_net = flows.groupBy(*_TARGET).agg(F.sum("net_amount_usd").alias("chain_net"))
-    return (
-        _compare(_short_names(flows), _PAIR, _AMOUNTS, baseline)
-        .join(chain_net, _TARGET)
-        .withColumn("net_share_of_chain", ratio(F.col("net_usd_d"), F.col("chain_net")))
-        .drop("chain_net")
-    )
+    chain_net = flows.groupBy(*_TARGET).agg(F.sum("net_amount_usd").alias("net_usd_overall"))
+    pairs = _compare(_short_names(flows), _PAIR, _AMOUNTS, baseline).drop(*_MEASURES)
+    return pairs.join(chain_net, _TARGET).select(*pairs.columns, _share_of_chain())
 
 
 def build_report(flows: DataFrame, targets: DataFrame, pair_baseline: Baseline = "sum") -> DataFrame:
-    """Per target: its chain row, then a row per bridge and token, largest absolute net first."""
+    """Per target: its chain row, then its rows of ``contrast_pairs``, largest absolute net first.
+
+    The report has no limit, so a wide chain is ranked in bands of magnitude rather than in one task.
+    """
+    targets = targets.select(*_TARGET).dropna().distinct()
     chains = contrast_chains(flows, targets).select(
         F.lit(CHAIN_LEVEL).alias("level"),
         F.lit(ALL_BRIDGES).alias("bridge"),
         F.lit(ALL_NAMES).alias("token_symbol"),
         "*",
+        F.lit(None).cast("double").alias("net_share_of_chain"),
+        F.lit(1).alias("rank"),
+    )
+    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline).join(targets, _TARGET, "left_semi")
+    size = F.abs(F.zeroifnull("net_usd_d"))
+    ranked = with_totals_before(
+        compared.withColumn("pairs", F.lit(1)),
+        _TARGET,
+        magnitude_section(size, per_doubling=4),
+        [size.desc(), "bridge", "token_symbol"],
+        measures=["pairs", "net_usd"],
     )
-    pairs = contrast_pairs(flows, pair_baseline).join(targets, _TARGET, "left_semi")
-    rows = chains.unionByName(pairs.withColumn("level", F.lit(BRIDGE_LEVEL)), allowMissingColumns=True)
-    order = F.col("level") != CHAIN_LEVEL, F.abs(F.zeroifnull("net_usd_d")).desc(), "bridge", "token_symbol"
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*_TARGET).orderBy(*order)))
+    pairs = ranked.select(
+        F.lit(BRIDGE_LEVEL).alias("level"),
+        *compared.drop(*_MEASURES).columns,
+        _share_of_chain(),
+        (F.col("pairs_before") + 2).alias("rank"),
+    )
+    return chains.unionByName(pairs, allowMissingColumns=True)
 
 
 def week_means(flows: DataFrame) -> DataFrame:
@@ -101,17 +116,21 @@ def _short_names(flows: DataFrame) -> DataFrame:
     return flows.select(*FLOW_KEY, *FLOW_MEASURES).toDF(*FLOW_KEY, *_MEASURES)
 
 
+def _share_of_chain() -> Column:
+    return ratio(F.col("net_usd_d"), F.col("net_usd_overall")).alias("net_share_of_chain")
+
+
 def _compare(series: DataFrame, keys: Sequence[str], compared: Sequence[str], baseline: Baseline) -> DataFrame:
-    """Replace the measures by their ``_d`` columns, and add baselines for the ``compared`` ones."""
-    previous, week = days_before(keys, 1), days_before(keys, WEEK_DAYS)
+    """Add the ``_d`` column of every measure, and baselines for the ``compared`` ones."""
+    week = days_before(keys, WEEK_DAYS)
 
     def reported(name: str, value: Column) -> Column:
         return value.cast("double") if name in _AMOUNTS else value
 
     periods = series.select(
-        *(name for name in series.columns if name not in _MEASURES),
+        "*",
         *(reported(name, F.col(name)).alias(f"{name}_d") for name in _MEASURES),
-        *(reported(name, F.sum(name).over(previous)).alias(f"{name}_p1") for name in compared),
+        *(reported(name, on_day_before(name, keys)).alias(f"{name}_p1") for name in compared),
         *(_weekly(name, week, baseline).alias(f"{name}_7avg") for name in compared),
     )
     net = F.col("net_usd_d")

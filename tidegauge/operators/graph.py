@@ -6,14 +6,13 @@ storage, so plans stay short and a lost executor costs at most one iteration.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import POSITIVE_DIGITS
 from tidegauge.operators.address_book import bridge_addresses
+from tidegauge.operators.components import connected_components
 from tidegauge.operators.transfers import stablecoin_moves
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch, materialize
@@ -21,7 +20,7 @@ from tidegauge.sources.sizing import broadcast_if_small, task_count
 
 MAX_COUNTERPARTIES = 100
 
-_FRONTIERS_KEPT_APART = 8
+_INTERVAL_GROWTH = 4
 _LEAST_HOT_EDGES = 50_000
 
 
@@ -43,30 +42,39 @@ def trace_withdrawals(payments: DataFrame) -> DataFrame:
     """Every address that withdrawn money can have reached, by payments that never go back in time.
 
     Iteration n finds the addresses that n payments reach sooner than fewer payments did, and only
-    these are followed further. So an address first appears with its fewest ``hops``, and last with its
-    earliest arrival, which may lie on a longer path.
+    these are followed further. An address's fewest ``hops`` and its earliest arrival may thus lie on
+    different paths. At growing intervals, the payments that come too late to improve on any arrival are
+    dropped for good, so that later iterations need not look at the earlier arrivals again.
     """
 
-    def best(arrivals: DataFrame) -> DataFrame:
-        return arrivals.groupBy("address").agg(F.min("hops").alias("hops"), F.min("arrival").alias("arrival"))
+    def best(found: DataFrame) -> DataFrame:
+        return found.groupBy("address").agg(F.min("hops").alias("hops"), F.min("arrival").alias("arrival"))
 
-    def arrivals(paid: DataFrame, hops: str) -> DataFrame:
-        return best(paid.selectExpr("receiver AS address", f"{hops} AS hops", "block_timestamp AS arrival"))
+    def arrivals(paid: DataFrame, hops: str) -> tuple[DataFrame, int]:
+        reached = paid.selectExpr("receiver AS address", f"{hops} AS hops", "block_timestamp AS arrival")
+        return scratch.save_and_measure(best(reached), F.count("*"))
+
+    def sooner_than(paid: DataFrame, found: list[DataFrame]) -> DataFrame:
+        if not found:
+            return paid
+        known = scratch.together(found).selectExpr("address AS known", "arrival AS since")
+        return paid.join(known, F.expr("receiver = known AND block_timestamp >= since"), "left_anti")
 
     with Scratch(payments.sparkSession) as scratch:
         steps = scratch.save(payments.where("NOT to_bridge").drop("transaction_hash", "to_bridge"))
-        frontier, size = scratch.save_and_measure(arrivals(steps.where("from_bridge"), "1"), F.count("*"))
-        found = [frontier]
-        with _outgoing(steps.where("NOT from_bridge").drop("from_bridge")) as follow:
-            while size:
-                if len(found) > _FRONTIERS_KEPT_APART:
-                    found = [scratch.save(best(reduce(DataFrame.union, found)))]
-                known = reduce(DataFrame.union, found).selectExpr("address AS known", "arrival AS known_since")
-                onward = arrivals(follow(frontier).where("block_timestamp >= arrival"), "hops + 1")
-                sooner = onward.join(known, F.expr("address = known AND arrival >= known_since"), "left_anti")
-                frontier, size = scratch.save_and_measure(sooner, F.count("*"))
-                found.append(frontier)
-        return materialize(best(reduce(DataFrame.union, found)).withColumnRenamed("arrival", "first_reached_at"))
+        frontier, size = arrivals(steps.where("from_bridge"), "1")
+        edges = steps.where("NOT from_bridge").drop("from_bridge")
+        settled, recent = [], [frontier]
+        while size:
+            edges = scratch.save(sooner_than(edges, recent))
+            settled, recent = settled + recent, []
+            with _outgoing(edges) as follow:
+                while size and len(recent) < _INTERVAL_GROWTH * len(settled):
+                    onward = follow(frontier, "inner").where("block_timestamp >= arrival")
+                    frontier, size = arrivals(sooner_than(onward, recent), "hops + 1")
+                    recent.append(frontier)
+        reached = best(scratch.together(settled + recent))
+        return materialize(reached.withColumnRenamed("arrival", "first_reached_at"))
 
 
 def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES) -> DataFrame:
@@ -92,36 +100,8 @@ def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES)
         F.count("*").alias("cluster_size"),
         F.count("with_bridge").alias("bridge_users"),
     )
-    return members.join(summaries, "component").select("address", "cluster", "cluster_size", "bridge_users")
-
-
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """``address, component`` for links ``address, other`` that are given in both directions.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node joins a group named
-    after whichever of itself and its neighbours hashes lowest, and the groups become the next nodes.
-    The graph shrinks by a constant factor each time, whatever its diameter.
-    """
-    levels = []
-    for seed in count():
-        nearest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in links.columns))
-        groups = scratch.save(links.groupBy("address").agg(F.min(nearest)["name"].alias("component")))
-        levels.append(groups)
-        between_groups = (
-            links.join(groups, "address")
-            .join(groups.toDF("other", "other_component"), "other")
-            .selectExpr("component AS address", "other_component AS other")
-            .where("address <> other")
-        )
-        links, remaining = scratch.save_and_measure(between_groups.distinct(), F.count("*"))
-        if not remaining:
-            break
-
-    def expand(coarse: DataFrame, fine: DataFrame) -> DataFrame:
-        resolved = fine.join(coarse.toDF("component", "final"), "component", "left")
-        return resolved.selectExpr("address", "coalesce(final, component) AS component")
-
-    return reduce(expand, reversed(levels))
+    # Saved, because Spark only splits a giant cluster's rows when neither side of the join ends in an aggregation.
+    return members.join(materialize(summaries), "component").select("address", "cluster", "cluster_size", "bridge_users")
 
 
 def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
@@ -137,42 +117,40 @@ def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20)
             F.expr("struct(receiver AS address, to_bridge AS is_bridge, 0L AS weight)"),
         )
         nodes = links.select(F.inline(ends)).groupBy("address", "is_bridge").agg(F.sum("weight").alias("paid_out"))
-        nodes, size = scratch.save_and_measure(nodes, F.count("*"))
-        scores = nodes.withColumn("score", F.lit(1 / max(size, 1)))
+        # Numbers in place of addresses make the rows that every iteration shuffles several times smaller.
+        nodes, size = scratch.save_and_measure(nodes.withColumn("id", F.monotonically_increasing_id()), F.count("*"))
+        edges = scratch.save(
+            links.join(nodes.selectExpr("address AS sender", "id AS sender_id", "paid_out"), "sender")
+            .join(nodes.selectExpr("address AS receiver", "id AS receiver_id"), "receiver")
+            .selectExpr("sender_id AS sender", "receiver_id AS receiver", "weight / paid_out AS share")
+        )
+
+        def score(passed_on: float) -> Column:
+            """An address's damped ``received``, plus an even share of the score that was not passed on."""
+            return F.zeroifnull("received") * damping + (1 - damping * passed_on) / max(size, 1)
 
-        with _outgoing(links.select("sender", "receiver", "weight")) as follow:
+        received, passed_on = nodes.selectExpr("id AS address", "0D AS received").limit(0), 0.0
+        with _outgoing(edges) as follow:
             for _ in range(iterations if size else 0):
-                shares = follow(scores).selectExpr("receiver AS address", "score * weight / paid_out AS received")
-                gathered = (
-                    nodes.withColumn("received", F.lit(0.0))
-                    .unionByName(shares, allowMissingColumns=True)
-                    .groupBy("address")
-                    .agg(
-                        F.max("is_bridge").alias("is_bridge"),
-                        F.max("paid_out").alias("paid_out"),
-                        F.sum("received").alias("received"),
-                    )
-                )
-                gathered, passed_on = scratch.save_and_measure(gathered, F.sum("received"))
-                # What damping holds back, and what addresses without payments hold, is shared evenly.
-                even_share = (1 - damping * passed_on) / size
-                scores = gathered.withColumn("score", F.col("received") * damping + even_share).drop("received")
-        return materialize(scores.select("address", "is_bridge", "score"))
+                paid = follow(received, "left").groupBy(F.col("receiver").alias("address"))
+                gathered = paid.agg(F.sum(score(passed_on) * F.col("share")).alias("received"))
+                received, passed_on = scratch.save_and_measure(gathered, F.sum("received"))
+        scored = nodes.join(received.withColumnRenamed("address", "id"), "id", "left")
+        return materialize(scored.select("address", "is_bridge", score(passed_on).alias("score")))
 
 
 @contextmanager
-def _outgoing(
-    edges: DataFrame, least_hot_edges: int = _LEAST_HOT_EDGES
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Partition stored edges by sender once, and give a function that joins ``address`` rows to them.
 
     Iterations then move only the addresses, never the edges. A sender with more edges than a task's
     fair share is spread over all tasks; by that definition there are fewer such senders than tasks.
     """
     tasks = task_count(edges)
-    fair_share = max(edges.count() // tasks, least_hot_edges)
-    degrees = edges.groupBy("sender").count()
-    hot = [row.sender for row in degrees.where(F.col("count") > fair_share).collect()] if tasks > 1 else []
+    hot = []
+    if tasks > 1:
+        fair_share = max(edges.count() // tasks, _LEAST_HOT_EDGES)
+        hot = [row.sender for row in edges.groupBy("sender").count().where(F.col("count") > fair_share).collect()]
 
     def per_shard(address: str, if_hot: Column, otherwise: Column) -> Column:
         return F.when(F.col(address).isin(hot), if_hot).otherwise(otherwise)
@@ -182,11 +160,11 @@ def _outgoing(
         edges = edges.withColumn("shard", per_shard("sender", F.pmod(F.hash(*edges.columns), tasks), F.lit(0)))
     edges = edges.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
 
-    def follow(addresses: DataFrame) -> DataFrame:
+    def follow(addresses: DataFrame, how: str) -> DataFrame:
         if hot:
             shards = per_shard("address", F.sequence(F.lit(0), F.lit(tasks - 1)), F.lit([0]))
             addresses = addresses.withColumn("shard", F.explode(shards))
-        return edges.join(addresses.withColumnRenamed("address", "sender"), keys)
+        return edges.join(addresses.withColumnRenamed("address", "sender"), keys, how)
 
     try:
         yield follow

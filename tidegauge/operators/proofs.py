@@ -22,19 +22,22 @@ def examine(requests: DataFrame, receipts: DataFrame, contract: str | None = Non
 
     Only a receipt's first publish log counts, of ``contract`` if one is given.
     """
-    requested = receipts.join(requests.select(canonical_hash(F.col("tx_hash")).alias("tx_hash")), "tx_hash", "left_semi")
     first_log = F.get(F.filter("logs", lambda log: is_publish_log(log, contract)), 0)
     first_topics = F.transform("logs", lambda log: F.coalesce(F.get(log["topics"], 0), F.lit("")))
     no_log = F.isnull("log")
+    # Both sides lose their repeats before the join, so that a popular hash does not overload one task.
+    hashes = requests.select(canonical_hash(F.col("tx_hash")).alias("tx_hash")).distinct()
+    requested = (
+        receipts.withColumn("log", first_log)
+        .select("tx_hash", "block_number", "log", F.when(no_log, F.concat_ws(", ", first_topics)).alias("topics_seen"))
+        .dropDuplicates(["tx_hash"])
+        .join(hashes, "tx_hash", "left_semi")
+    )
+    status = F.when(no_log, "no_matching_log").when(F.col("valid"), _PROVEN).otherwise("undecodable")
     return (
-        with_decoded_fields(requested.withColumn("log", first_log), F.col("log.data"))
+        with_decoded_fields(requested, F.col("log.data"))
         .withColumn("contract", F.col("log.address"))
-        .select(
-            *PROOF_COLUMNS,
-            F.when(no_log, "no_matching_log").when(F.col("valid"), _PROVEN).otherwise("undecodable").alias("status"),
-            F.when(no_log, F.concat_ws(", ", first_topics)).alias("topics_seen"),
-        )
-        .distinct()
+        .select(*PROOF_COLUMNS, status.alias("status"), "topics_seen")
     )
 
 

@@ -6,6 +6,7 @@ rows of a result are ever hashed.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +37,10 @@ def is_publish_log(log: Column, contract: str | None) -> Column:
 
 def with_decoded_fields(logs: DataFrame, data: Column) -> DataFrame:
     """Add the seven attestation fields in a log's ``data``. They are all null unless it is ``valid``."""
-    raw = evaluate_once(logs, {"raw": abi.event_bytes(data)})
-    decoded = evaluate_once(raw, abi.decode_fields(F.col("raw"))).drop("raw")
+    *preparations, fields = abi.decoding_steps(data)
+    decoded = evaluate_once(reduce(lambda rows, step: rows.withColumns(step), preparations, logs), fields)
     valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in abi.TEXT_FIELDS))
-    return decoded.withColumns({"valid": valid} | {name: F.when(valid, F.col(name)) for name in abi.FIELDS})
+    return decoded.select(*logs.columns, valid.alias("valid"), *(F.when(valid, F.col(n)).alias(n) for n in fields))
 
 
 def decode_events(receipts: DataFrame, contract: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def decode_events(receipts: DataFrame, contract: str | None = None) -> DataFrame
             "log.data",
         )
     )
-    return with_decoded_fields(logs, F.col("data")).select(*logs.columns, "valid", *abi.FIELDS)
+    return with_decoded_fields(logs, F.col("data"))
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

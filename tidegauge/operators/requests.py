@@ -22,7 +22,8 @@ def resolve(requests: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     The query string wins over a JSON body, and the body over the defaults: the scope's chain, and the
     day before the request. A day that is given but is no date does not fall back.
     """
-    fields = F.when(F.col("is_json"), strict_json.object_fields(F.col("body"), TARGET_KEY))
+    needs_body = F.col("is_json") & (non_empty("query_day").isNull() | non_empty("query_chain").isNull())
+    fields = F.when(needs_body, strict_json.object_fields(F.col("body"), TARGET_KEY))
     supplied = evaluate_once(
         requests.withColumn("fields", fields), {f"given_{name}": _parameter(name) for name in TARGET_KEY}
     )

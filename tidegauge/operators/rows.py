@@ -1,5 +1,6 @@
 """Ranking, numbering and reshaping rows in ways that hold up when one group is very large."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,6 +65,11 @@ def with_totals_before(
     return rows.join(carried, section_keys).withColumns({f"{m}_before": before(m) for m in measures}).drop("_section")
 
 
+def magnitude_section(size: Column | str, per_doubling: int) -> Column:
+    """A ``section`` for rows ordered by a non-negative ``size``, largest first."""
+    return -F.floor(F.log1p(size) * (per_doubling / math.log(2)))
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegauge.functions import money
 from tidegauge.operators.contrast import ALL_NAMES
+from tidegauge.sources.scratch import materialize
 
 _LEVELS = ("total", "chain", "bridge", "token")
 _NAMES = ("chain", "bridge", "token_symbol")
@@ -12,26 +13,27 @@ _NAMES = ("chain", "bridge", "token_symbol")
 
 def weekly_drilldown(flows: DataFrame) -> DataFrame:
     """Totals per week (from Monday) at four levels, each row with its share of its parent's volume."""
-    depth = len(_NAMES) - F.bit_count(F.grouping_id())
-    totals = (
+    amounts = {f"{side}_usd": f"{side}_amount_usd" for side in ("in", "out", "net")}
+    totals = materialize(
         flows.withColumn("week", F.trunc("day", "week"))
-        .groupingSets([["week", *_NAMES[:kept]] for kept in range(len(_LEVELS))], "week", *_NAMES)
-        .agg(
-            depth.alias("depth"),
-            *(money.total(f"{side}_amount_usd").alias(f"{side}_usd") for side in ("in", "out", "net")),
-            F.sum("tx_count").alias("tx_count"),
-        )
+        .groupingSets([["week", *_NAMES[:depth]] for depth in range(len(_LEVELS))], "week", *_NAMES)
+        .agg(*(money.total(stored).alias(name) for name, stored in amounts.items()), F.sum("tx_count").alias("tx_count"))
     )
-    # A parent's volume is the sum over its children, which spares a join of the result with itself.
-    parent = [F.when(F.col("depth") > place, F.col(name)) for place, name in enumerate(_NAMES[:-1], 1)]
-    siblings = Window.partitionBy("week", "depth", *parent)
+    path = F.array_compact(F.array(*_NAMES))
+    depth = F.array_size(path)
     volume = F.col("in_usd").cast(money.TOTAL) + F.col("out_usd").cast(money.TOTAL)
-    return totals.select(
-        "week",
-        F.get(F.lit(list(_LEVELS)), "depth").alias("level"),
-        *(F.coalesce(name, F.lit(ALL_NAMES)).alias(name) for name in _NAMES),
-        *("in_usd", "out_usd", "net_usd", "tx_count"),
-        F.when(F.col("depth") > 0, money.ratio(volume, F.sum(volume).over(siblings))).alias("volume_share"),
+    parents = totals.where("token_symbol IS NULL").select("week", path.alias("parent"), volume.alias("parent_volume"))
+    return (
+        totals.withColumn("parent", F.when(depth > 0, F.slice(path, 1, depth - 1)))
+        .join(parents, ["week", "parent"], "left")
+        .select(
+            "week",
+            F.get(F.lit(list(_LEVELS)), depth).alias("level"),
+            *(F.coalesce(name, F.lit(ALL_NAMES)).alias(name) for name in _NAMES),
+            *amounts,
+            "tx_count",
+            money.ratio(volume, F.col("parent_volume")).alias("volume_share"),
+        )
     )
 
 

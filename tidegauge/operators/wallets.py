@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 from tidegauge.functions import money
 from tidegauge.operators.contrast import ALL_BRIDGES, BRIDGE_LEVEL, CHAIN_LEVEL
 from tidegauge.operators.legs import inflow_usd, outflow_usd
-from tidegauge.operators.rows import top_k, with_totals_before
+from tidegauge.operators.rows import magnitude_section, top_k, with_totals_before
 from tidegauge.settings import ALERT_THRESHOLD_USD, CHAIN
 from tidegauge.sources.scratch import materialize
 from tidegauge.sources.sizing import broadcast_if_small
 
-_SECTIONS_PER_DOUBLING = 256
-
 
 def with_wallet(legs: DataFrame) -> DataFrame:
     """The legs whose counterparty is known."""
@@ -144,7 +142,7 @@ def concentration(legs: DataFrame) -> DataFrame:
         .groupBy("bridge", "each")
         .agg(F.count("*").alias("wallets"), F.sum("each").cast(money.TOTAL).alias("volume"))
     )
-    band = -F.floor(F.log2("each") * _SECTIONS_PER_DOUBLING)
+    band = magnitude_section("each", per_doubling=256)
     ranked = with_totals_before(tiers, ["bridge"], band, [F.desc("each")], ["wallets", "volume"])
 
     each, wallets, larger = F.col("each"), F.col("wallets"), F.col("wallets_before")

@@ -5,6 +5,7 @@ optimizer its true size, so the joins that follow get the right strategy.
 """
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any, Self
 from uuid import uuid4
 
@@ -33,6 +34,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._paths: dict[DataFrame, str] = {}
         self.folder = shared_folder(spark) / f"tidegauge-{uuid4().hex}"
         self.folder.create()
         self.folder.file_system.deleteOnExit(self.folder.hadoop_path)
@@ -52,7 +54,9 @@ class Scratch:
         """Compute ``rows`` once, and return them as read back from disk."""
         path = (self.folder / uuid4().hex).path
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        saved = self.spark.read.schema(rows.schema).parquet(path)
+        self._paths[saved] = path
+        return saved
 
     def save_and_measure(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
         """Like ``save``, and also evaluate one aggregate over the rows during the same pass."""
@@ -60,6 +64,10 @@ class Scratch:
         saved = self.save(rows.observe(observation, aggregate.alias("value")))
         return saved, observation.get["value"]
 
+    def together(self, saved: Sequence[DataFrame]) -> DataFrame:
+        """The union of tables saved here, as a single scan, which is quicker to plan than many."""
+        return self.spark.read.schema(saved[0].schema).parquet(*(self._paths[table] for table in saved))
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers. The result is valid until the application ends."""

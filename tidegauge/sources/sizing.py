@@ -1,10 +1,11 @@
 """Size checks that decide whether a DataFrame may be broadcast, and how finely to split it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
 
+_WORTH_NARROWING_BYTES = 2 * 2**20
 _LEAST_TASK_BYTES = 2**18
 _MOST_TASK_BYTES = 64 * 2**20
 
@@ -27,6 +28,18 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows)
 
 
+def narrowed(large: DataFrame, probe: DataFrame, matches: Column) -> DataFrame:
+    """``large``, without the rows that no row of ``probe`` matches if a broadcast can find them.
+
+    Spark cannot broadcast the left side of an anti join. Narrowing the right side first spares it a
+    shuffle when a few new rows are checked against many known ones.
+    """
+    size = estimated_bytes(probe)
+    if size <= BROADCAST_BYTES and estimated_bytes(large) > max(4 * size, _WORTH_NARROWING_BYTES):
+        return large.join(F.broadcast(probe), matches, "left_semi")
+    return large
+
+
 def task_count(rows: DataFrame) -> int:
     """How many partitions suit a stored table: all cores once it has some size, more when it is large."""
     size = estimated_bytes(rows)

@@ -8,6 +8,7 @@ reader may see some partitions of a write before the others.
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from tidegauge.sources.folders import Folder
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.sizing import BROADCAST_BYTES, estimated_bytes
+from tidegauge.sources.sizing import estimated_bytes, narrowed
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 64 * 2**20
@@ -57,8 +58,7 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The stored values of the first partition column, as text."""
-        prefix = f"{self.spec.partition_by[0]}="
-        return {name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)}
+        return set(self._partition_folders())
 
     def partition_values(self) -> Column:
         """Aggregate: the partitions that rows fall into. There are only as many as days or shards."""
@@ -76,8 +76,8 @@ class Table:
         if partitions is None:
             paths = [] if self.is_empty() else [self.folder.path]
         else:
-            wanted = sorted(self.partitions() & set(map(str, partitions)))
-            paths = [(self.folder / f"{self.spec.partition_by[0]}={value}").path for value in wanted]
+            wanted = set(map(str, partitions))
+            paths = [folder.path for value, folder in self._partition_folders().items() if value in wanted]
         if not paths:
             return literal_rows(self.spark, self.spec.schema)
         reader = self.spark.read.format(self.spec.file_format).schema(self._schema)
@@ -145,6 +145,11 @@ class Table:
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.spec.schema)
 
+    def _partition_folders(self) -> dict[str, Folder]:
+        prefix = f"{self.spec.partition_by[0]}="
+        names = (name for name in self.folder.names() if name.startswith(prefix))
+        return {unquote(name.removeprefix(prefix)): self.folder / name for name in names}
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         casts = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         return rows.selectExpr(*casts)
@@ -155,11 +160,7 @@ class Table:
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share a key with ``rows``, and as few others as is cheap."""
         touched = rows.agg(self.partition_values()).first()[0] if self.spec.partition_by else None
-        stored = self.read(touched)
-        keys = rows.select(*self.spec.keys)
-        if estimated_bytes(keys) <= BROADCAST_BYTES < estimated_bytes(stored):
-            return stored.alias("old").join(F.broadcast(keys).alias("new"), self._same_key(), "left_semi")
-        return stored
+        return narrowed(self.read(touched).alias("old"), rows.select(*self.spec.keys).alias("new"), self._same_key())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows, partition_by = self._conform(rows), self.spec.partition_by

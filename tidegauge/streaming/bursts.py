@@ -6,10 +6,11 @@ legs are journaled by day, and each micro-batch recomputes just the bursts that
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegauge.concurrency import run_together
 from tidegauge.functions import money
 from tidegauge.functions.days import local_day
 from tidegauge.operators.legs import bridge_legs
@@ -51,34 +52,41 @@ def start_bursts(
     """Maintain each wallet's bursts. A late leg can extend a burst or join two."""
     journal, table = map(warehouse.table, (LEG_JOURNAL, BURSTS))
     gap = timedelta(seconds=max_gap_seconds)
-    first_day = local_day(F.min("since"), scope.time_zone).cast("string")
 
-    def revise(new_legs: DataFrame, scratch: Scratch) -> None:
+    def day_of(instant: Column) -> Column:
+        return local_day(instant, scope.time_zone).cast("string")
+
+    def find_affected(new_legs: DataFrame, since: str, scratch: Scratch) -> tuple[DataFrame, DataFrame, str]:
+        """The stored bursts within reach of new legs, each wallet's time to recompute, and its first day."""
         instant = F.col("block_timestamp")
-        reach, since = scratch.save_and_measure(_spans(new_legs.select("wallet", instant - gap, instant + gap)), first_day)
-        if since is None:
-            return
-        affected = scratch.save(
+        reach = new_legs.select("wallet", instant - gap, instant + gap)
+        within_reach = (
             _read_since(table, since)
-            .join(reach, "wallet")
+            .join(_spans(reach), "wallet")
             .where("NOT superseded AND ended_at >= since AND started_at <= until")
-            .drop("since", "until")
         )
-        widened = _spans(reach.union(affected.select("wallet", "started_at", "ended_at")))
-        spans, since = scratch.save_and_measure(widened, first_day)
-        legs = _read_since(journal, since).join(spans, "wallet").where("block_timestamp BETWEEN since AND until")
-
-        # Most legs stand alone. They need no row, since a new leg nearby finds them in the journal.
-        fresh = scratch.save(bursts(legs, max_gap_seconds).where("transactions > 1 OR started_at < ended_at"))
-        gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
-        current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", scope.time_zone)})
-        table.upsert(current.unionByName(gone))
+        affected, begin = scratch.save_and_measure(within_reach.drop("since", "until"), day_of(F.min("started_at")))
+        spans = _spans(reach.union(affected.select("wallet", "started_at", "ended_at")))
+        return affected, spans, min(since, begin or since)
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            new_legs = scratch.save(batch)
-            journal.replace_partitions(new_legs.withColumn("batch", F.lit(number)))
-            revise(new_legs, scratch)
+            new_legs, since = scratch.save_and_measure(batch, day_of(F.min("block_timestamp") - gap))
+            if since is None:
+                return
+            (affected, spans, since), _ = run_together(
+                warehouse.spark,
+                lambda: find_affected(new_legs, since, scratch),
+                lambda: journal.replace_partitions(new_legs.withColumn("batch", F.lit(number))),
+            )
+            legs = _read_since(journal, since).join(spans, "wallet").where("block_timestamp BETWEEN since AND until")
+            found = bursts(scratch.save(legs.select(*new_legs.columns)), max_gap_seconds)
+
+            # Most legs stand alone. They need no row, since a new leg nearby finds them in the journal.
+            fresh = scratch.save(found.where("transactions > 1 OR started_at < ended_at"))
+            gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
+            current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", scope.time_zone)})
+            table.upsert(current.unionByName(gone))
 
     legs = with_wallet(bridge_legs(transfers, tokens, book, scope))
     journaled = legs.select("day", "wallet", "block_timestamp", "transaction_hash", "bridge", "amount_usd")

@@ -59,5 +59,9 @@ def start_tamper_alerts(
     """
     alerts = warehouse.table(TAMPER_ALERTS)
     records = materialize(attest(briefings).select("day", "chain", "summary_hash"))
-    conflicts = conflicting_events(decode_events(receipts, contract).where("valid"), records, publisher)
-    return start(conflicts, warehouse, "tamper_alerts", lambda batch, _: alerts.insert_new(batch.distinct()), pace)
+
+    def write_batch(events: DataFrame, number: int) -> None:
+        alerts.insert_new(conflicting_events(events, records, publisher).distinct())
+
+    events = decode_events(receipts, contract).where("valid").drop("data")
+    return start(events, warehouse, "tamper_alerts", write_batch, pace)
