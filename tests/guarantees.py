@@ -61,7 +61,9 @@ def approx_heavy_wallets(result: pd.DataFrame, data_dir: Path) -> None:
 
 def address_flow_rank(result: pd.DataFrame, data_dir: Path) -> None:
     paid = f"({sql_definition('stablecoin_payments')})"
-    ends = f"SELECT sender AS address, from_bridge AS is_bridge FROM {paid} UNION SELECT receiver, to_bridge FROM {paid}"
+    ends = f"""
+        SELECT sender AS address, from_bridge AS is_bridge FROM {paid}
+        UNION SELECT receiver, to_bridge FROM {paid}"""
     rows = _beside(result, data_dir, ends, ["address", "is_bridge"])
     if rows.empty:
         return

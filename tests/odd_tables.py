@@ -36,7 +36,7 @@ SCHEMAS = {
 }
 
 DAYS = [date(2025, 7, 26) + timedelta(days=n) for n in range(14)]
-CHAINS = ["ethereum", "Ethereum", "a|b", "", "链🙂", "链￮"]
+CHAINS = ["ethereum", "Ethereum", "a|b", "", "链🙂", "链\uffee"]
 BRIDGES = ["one", "two", "unknown", "", 'q"%s\\']
 BRIDGE_ADDRESSES = [address(0xB0 + n) for n in range(5)]
 WALLETS = [address(0xA0 + n) for n in range(14)]
@@ -90,20 +90,24 @@ class OddTables(random.Random):
         for _ in range(700):
             ends = [self.any_case(self.one_of(None, "", *WALLETS, *BRIDGE_ADDRESSES * 2)) for _ in range(2)]
             token = self.any_case(address(0xC0 + self.one_of(0, 0, 1, 2, self.randrange(9))))
-            rows.append((digest(self.randrange(300)), self.randrange(2), 1, self.instant(), token, *ends, self.choice(values)))
+            place = digest(self.randrange(300)), self.randrange(2), 1, self.instant()
+            rows.append((*place, token, *ends, self.choice(values)))
         delays = [timedelta(minutes=minutes) for minutes in (-3000, 0, 1, 1, 475, 1915, 9000)]
         return [(*row, row[3] + self.choice(delays)) for row in self.with_repeats(rows)]
 
     def flows_daily(self):
-        amounts = [None, *map(Decimal, ("0", "0.005", "-0.005", "-0.004", "0.1", "-0.1", "7", "123456789012.000000001"))]
+        texts = "0", "0.005", "-0.005", "-0.004", "0.1", "-0.1", "7", "123456789012.000000001"
+        amounts = [None, *map(Decimal, texts)]
         keys = [key for key in product(DAYS, CHAINS, BRIDGES, ["USDC", "DAI"]) if self.random() < 0.35]
-        return [(*key, *self.choices(amounts, k=3), self.randrange(3), self.randrange(3)) for key in keys if key[0] != DAYS[9]]
+        keys = [key for key in keys if key[0] != DAYS[9]]
+        return [(*key, *self.choices(amounts, k=3), self.randrange(3), self.randrange(3)) for key in keys]
 
     def bridge_flows_anoms(self):
         numbers = [None, float("nan"), float("-inf"), -0.0, 0.0, -3.0, 3.0]
         keys = [(self.one_of(None, *DAYS), self.one_of(None, *CHAINS[:3])) for _ in range(50)]
         keys += [(DAYS[3], "ethereum")] * 40
-        return [(*key, self.one_of(None, *BRIDGES), *self.choices(numbers, k=2), self.one_of(True, True, False, None)) for key in keys]
+        flags = [True, True, False, None]
+        return [(*key, self.one_of(None, *BRIDGES), *self.choices(numbers, k=2), self.choice(flags)) for key in keys]
 
     def briefing_requests(self):
         def day():
@@ -119,17 +123,23 @@ class OddTables(random.Random):
         return [(n - 5, self.instant(), day(), chain(), self.random() < 0.8, body()) for n in range(120)]
 
     def text(self):
-        return self.one_of(None, "", " \n", " No Anomaly ", "ABNORMAL", "显著　", "🙂" * 3900, "é" * 3901)
+        return self.one_of(None, "", "\u2003\n", " No Anomaly ", "ABNORMAL", "显著\u3000", "🙂" * 3900, "é" * 3901)
 
     def model_replies(self):
         answered = self.sample(range(-5, 130), 100)
-        return self.with_repeats([(n, "writer", self.text(), self.one_of(None, None, None, ""), self.instant()) for n in answered])
+        errors = [None, None, None, ""]
+        return self.with_repeats([(n, "writer", self.text(), self.choice(errors), self.instant()) for n in answered])
 
     def daily_briefings(self):
         def snapshot():
             nets = [None, "0.005", "-1.20", "many", 2.5, 3]
-            element = {"bridge": self.one_of(None, 1, *BRIDGES), "token_symbol": "USDC", "level": self.one_of(None, "_CHAIN")}
-            whole = json.dumps([self.one_of(None, "text", {}), element | {self.one_of("net_usd", "net_usd_d"): self.choice(nets)}])
+            element = {
+                "bridge": self.one_of(None, 1, *BRIDGES),
+                "token_symbol": "USDC",
+                "level": self.one_of(None, "_CHAIN"),
+                self.one_of("net_usd", "net_usd_d"): self.choice(nets),
+            }
+            whole = json.dumps([self.one_of(None, "text", {}), element])
             return self.one_of(None, "", "null", "{}", "[]", whole[:-1], whole, whole, whole, whole)
 
         keys = self.sample(list(product(DAYS, CHAINS)), 50)
@@ -141,7 +151,8 @@ class OddTables(random.Random):
         def some_log():
             day = str(self.choice(DAYS[:4]))
             entry = self.one_of((day, self.choice(CHAINS)), (day, "ethereum"), (day + "|a", "b"), ("soon", ""))
-            sound = event_data(*entry, self.one_of(digest(0), empty_text), self.one_of(0, 2**200), self.one_of(3, 2**63))
+            summary_hash = self.one_of(digest(0), empty_text)
+            sound = event_data(*entry, summary_hash, flag=self.one_of(0, 2**200), rows=self.one_of(3, 2**63))
             data = self.one_of(None, sound[:500], sound + "f", event_data(b"\xc3"), *[self.any_case(sound)] * 8)
             topics = self.one_of(None, [], [None], [digest(1), PUBLISH_TOPIC], *[[self.any_case(PUBLISH_TOPIC)]] * 8)
             contract = self.any_case(self.one_of(None, WALLETS[0], *[REGISTRY_ADDRESS] * 6))

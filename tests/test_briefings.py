@@ -8,7 +8,7 @@ import pytest
 from tests.rows import B0, W1, WEEK_OF_FLOWS, august, briefing, flow, leg_inputs, reply, request, transfer, values
 from tidegauge import schemas
 from tidegauge.jobs import sequence
-from tidegauge.jobs.briefings import compose_briefings, run_briefings, run_one_briefing
+from tidegauge.jobs.briefings import compose_briefings, run_briefings, run_one_briefing, store_briefings
 from tidegauge.operators import requests, snapshots
 from tidegauge.operators.generation import Prompts, TextModel
 from tidegauge.sources.inputs import literal_rows
@@ -56,9 +56,10 @@ def test_the_query_string_wins_over_the_body_and_the_body_over_defaults(spark):
 
 def test_the_four_outcomes_of_a_briefing(spark, warehouse, flows):
     asked, anomalies = asking_for(spark, 21, 22, 28, 29, 30, 32), flagged(spark, (29, "across"), (21, "stargate"))
-    replies = [reply(21, "　Odd day.\n"), reply(22, "🙂" * 5000), reply(28, " \n"), reply(29, "Text", "timed out")] * 2
+    replies = [reply(21, "\u3000Odd day.\n"), reply(22, "🙂" * 5000), reply(28, " \n"), reply(29, "Text", "timed out")]
+    recorded = literal_rows(spark, schemas.MODEL_REPLIES, replies * 2)
     for _ in range(2):
-        outcomes = run_briefings(warehouse, asked, flows, anomalies, literal_rows(spark, schemas.MODEL_REPLIES, replies))
+        outcomes = run_briefings(warehouse, asked, flows, anomalies, recorded)
 
     assert values(outcomes, "request_id", "fallback", "reason", "row_count", "model") == [
         (21, False, "", 1, "writer-1"),
@@ -67,7 +68,7 @@ def test_the_four_outcomes_of_a_briefing(spark, warehouse, flows):
         (29, True, "vertex_failed", 2, "writer-1"),
         (30, True, "no_anomaly_fallback", 1, None),
     ]
-    texts = dict(values(warehouse.table(BRIEFINGS).read(), "day", "summary_text"))
+    texts = dict(values(warehouse.read(BRIEFINGS), "day", "summary_text"))
     assert texts == dict(values(outcomes, "day", "summary_text"))
     assert texts[august(29)].split("\n") == [
         "[Cross-Chain Flow Briefing | 2025-08-29]",
@@ -78,9 +79,9 @@ def test_the_four_outcomes_of_a_briefing(spark, warehouse, flows):
         ACTION,
     ]
     assert texts[august(30)].split("\n")[1:] == ["Conclusion: No significant anomaly.", "Top flows: none.", ACTION]
-    queued = values(warehouse.table(OUTBOX).read(), "request_id", "message", "was_cut")
+    queued = values(warehouse.read(OUTBOX), "request_id", "message", "was_cut")
     assert queued == [(21, "Odd day.", False), (22, "🙂" * 3900, True)]
-    assert values(warehouse.table(INVALID_REQUESTS).read(), "query_day") == [("2025-08-32",)]
+    assert values(warehouse.read(INVALID_REQUESTS), "query_day") == [("2025-08-32",)]
 
 
 def test_a_model_gets_its_prompt_and_fails_one_row_at_a_time(spark, flows):
@@ -105,26 +106,33 @@ def test_stored_and_queued_texts_agree_although_the_model_never_repeats_itself(w
     model = TextModel("stub", lambda *prompt, **options: uuid4().hex)
     for chain in ("ethereum", "Base", "ethereum"):
         run_one_briefing(warehouse, flows, august(29), chain, model=model)
-    stored = values(warehouse.table(BRIEFINGS).read(), "chain", "summary_text")
+    stored = values(warehouse.read(BRIEFINGS), "chain", "summary_text")
     assert [chain for chain, _ in stored] == ["base", "ethereum"]
-    assert values(warehouse.table(OUTBOX).read(), "chain", "message") == stored
+    assert values(warehouse.read(OUTBOX), "chain", "message") == stored
+
+
+def test_a_table_keyed_by_day_alone_keeps_the_last_chain(warehouse, flows):
+    written = run_one_briefing(warehouse, flows, august(29), "ethereum")
+    store_briefings(warehouse, written.replace("ethereum", "base", "chain"), keys=("day",))
+    assert values(warehouse.read(BRIEFINGS), "chain") == [("base",)]
 
 
 def test_template_texts_are_queued_on_request(warehouse, flows):
     (outcome,) = run_one_briefing(warehouse, flows, august(29), send_on_fallback=True).collect()
-    assert values(warehouse.table(OUTBOX).read(), "message") == [(outcome.summary_text,)]
+    assert values(warehouse.read(OUTBOX), "message") == [(outcome.summary_text,)]
 
 
 def test_a_cut_snapshot_is_the_start_of_the_whole_one(spark):
-    routes = literal_rows(spark, "day date, chain string", [(august(1), "full"), (august(1), "empty")])
-    elements = [(august(1), "full", rank, f'"é{rank}"') for rank in (3, 1, 2)]
-    rows = literal_rows(spark, "day date, chain string, rank int, row_json string", elements)
-    whole = '["é1","é2","é3"]'
-    for limit in (4, 5, 6, 7, 10, 11, 15, 16):
+    shortest_rows = literal_rows(spark, schemas.FLOWS, [flow(21, "", str(n), None, None) for n in range(9)])
+    routes = routes_for(spark, flagged(spark, (20, "no flows"), (21, "")), 20, 21).checkpoint()
+    rows = snapshots.supporting_rows(routes, shortest_rows).checkpoint()
+    whole = "[" + ",".join(text for _, text in values(rows, "rank", "row_json")) + "]"
+    first_comma = whole.index("},") + 1
+    for limit in (2, 99, 100, first_comma, first_comma + 1, first_comma + 2, 699, len(whole) - 1, len(whole)):
         cut = snapshots.with_snapshot(routes, rows, limit)
         assert values(cut, "row_count", "source_rows_json", "truncated") == [
             (0, "[]", False),
-            (3, whole[:limit], limit < len(whole)),
+            (9, whole[:limit], limit < len(whole)),
         ]
 
 
@@ -153,7 +161,8 @@ def test_drift_reads_both_kinds_of_snapshot_and_skips_other_elements(spark, flow
         '{"bridge": "gone", "token_symbol": "DAI", "net_usd": 1e2}',
     ]
     whole = f"[{','.join(elements)}]"
-    stored = literal_rows(spark, schemas.BRIEFINGS, [briefing(29, "", rows_json=whole), briefing(28, "", rows_json=whole[:-1])])
+    sound_and_cut = [briefing(29, "", rows_json=whole), briefing(28, "", rows_json=whole[:-1])]
+    stored = literal_rows(spark, schemas.BRIEFINGS, sound_and_cut)
     drifted = values(snapshots.drift(stored, flows), "position", "snapshot_net_usd", "drift_usd")
     assert [tuple(map(str, row)) for row in drifted] == [
         ("1", "-10.00", "0.00"),
@@ -165,7 +174,8 @@ def test_drift_reads_both_kinds_of_snapshot_and_skips_other_elements(spark, flow
 
 def test_the_whole_sequence_resumes_after_its_last_finished_stage(spark, warehouse, monkeypatch):
     amounts = [1, 2, 3, 4, 5, 6, 7, 900]
-    transfers, tokens, book = leg_inputs(spark, [transfer(W1, B0, a, at=f"08-1{d} 00:00") for d, a in enumerate(amounts)])
+    deposits = [transfer(W1, B0, amount, at=f"08-{day}") for day, amount in enumerate(amounts, 10)]
+    transfers, tokens, book = leg_inputs(spark, deposits)
 
     def stop(*arguments):
         raise ConnectionError
@@ -176,4 +186,5 @@ def test_the_whole_sequence_resumes_after_its_last_finished_stage(spark, warehou
     monkeypatch.setattr(sequence, "match_legs", stop)
     monkeypatch.setattr(sequence, "compose_briefings", stop)
     days = sequence.run_sequence(warehouse, transfers, tokens, book, "night")
-    assert values(days, "route", "has_anomaly", "evidence_rows") == [("anomaly", True, 1)] + [("contrast", False, 2)] * 7
+    attested = values(days, "route", "has_anomaly", "evidence_rows")
+    assert attested == [("anomaly", True, 1)] + [("contrast", False, 2)] * 7

@@ -123,7 +123,8 @@ def test_corrected_flows_drop_repeats_and_internal_moves(spark):
         transfer(B0, B0, 500),
     ]
     book = [("Ethereum", "StarGate", shouted(B0), None), *BOOK]
-    assert values(corrected_flows(*leg_inputs(spark, transfers, TOKENS * 2, book))) == [flow(29, "stargate", "USDC", 20, 0)]
+    corrected = corrected_flows(*leg_inputs(spark, transfers, TOKENS * 2, book))
+    assert values(corrected) == [flow(29, "stargate", "USDC", 20, 0)]
 
 
 def test_a_leg_is_late_from_the_first_instant_of_the_run(spark):
@@ -136,7 +137,7 @@ def test_reconciliation_treats_null_as_equal_to_null(spark):
     stored = [flow(1, "a", "X", None, 0), flow(1, "b", "X", 1, 0), flow(1, "c", "X", 1, 0)]
     computed = [flow(1, "a", "X", None, 0), flow(1, "b", "X", 1, 0, wallets=2), flow(1, "d", "X", 1, 0)]
     compared = flow_quality.reconcile(*(literal_rows(spark, schemas.FLOWS, rows) for rows in (stored, computed)))
-    assert values(compared, "bridge", "status") == [("a", "equal"), ("b", "differs"), ("c", "leftover"), ("d", "missing")]
+    assert dict(values(compared, "bridge", "status")) == {"a": "equal", "b": "differs", "c": "leftover", "d": "missing"}
 
 
 def test_the_flow_plan_pushes_the_day_down_and_shuffles_only_aggregates(spark, data_root):
@@ -170,9 +171,9 @@ def test_the_daily_job_completes_both_tables_after_a_stop(spark, warehouse, monk
         flow_jobs.run_daily_flows(warehouse, transfers, tokens, book, august(29))
     flow_jobs.run_daily_flows(warehouse, transfers, tokens, book, august(29))
 
-    assert values(warehouse.table(FLOWS_DAILY).read()) == values(warehouse.table(FLOWS_DATA).read()) == ITS_FLOWS
-    assert values(warehouse.table(REJECTED_LEGS).read(), "value", "reason") == [("oops", "bad_value")]
-    assert warehouse.table(ADDRESS_BOOK).read().count() == len(BOOK)
+    assert values(warehouse.read(FLOWS_DAILY)) == values(warehouse.read(FLOWS_DATA)) == ITS_FLOWS
+    assert values(warehouse.read(REJECTED_LEGS), "value", "reason") == [("oops", "bad_value")]
+    assert warehouse.read(ADDRESS_BOOK).count() == len(BOOK)
 
 
 def test_the_daily_job_defaults_to_yesterday_in_tokyo(spark, warehouse):
@@ -181,7 +182,7 @@ def test_the_daily_job_defaults_to_yesterday_in_tokyo(spark, warehouse):
     transfers = transfers.withColumn("block_timestamp", F.explode(F.lit(noons)))
     before = yesterday()
     flow_jobs.run_daily_flows(warehouse, transfers, tokens, book)
-    assert values(warehouse.table(FLOWS_DAILY).read(), "day") in ([(before,)], [(yesterday(),)])
+    assert values(warehouse.read(FLOWS_DAILY), "day") in ([(before,)], [(yesterday(),)])
 
 
 def test_a_restarted_backfill_redoes_only_unfinished_days(spark, warehouse, monkeypatch):
@@ -190,7 +191,7 @@ def test_a_restarted_backfill_redoes_only_unfinished_days(spark, warehouse, monk
     mark = Progress.mark
 
     def backfill(amount):
-        transfers, tokens, book = leg_inputs(spark, [transfer(W1, B0, amount, at=f"08-{d} 00:00") for d in (20, 21, 22)])
+        transfers, tokens, book = leg_inputs(spark, [transfer(W1, B0, amount, at=f"08-{day}") for day in (20, 21, 22)])
         return flow_jobs.run_backfill(warehouse, transfers, tokens, august(20), august(22), book, days_per_step=2)
 
     def stop_before_recording_the_last_day(progress, *days):
@@ -203,8 +204,12 @@ def test_a_restarted_backfill_redoes_only_unfinished_days(spark, warehouse, monk
         backfill(amount=1)
     actions = backfill(amount=2)
 
-    assert values(actions, "day", "action") == [(august(20), "inserted"), (august(21), "updated"), (august(22), "inserted")]
-    assert [row[4] for row in values(warehouse.table(FLOWS_DAILY).read())] == [1, 1, 9, 2]
+    assert values(actions, "day", "action") == [
+        (august(20), "inserted"),
+        (august(21), "updated"),
+        (august(22), "inserted"),
+    ]
+    assert [row[4] for row in values(warehouse.read(FLOWS_DAILY))] == [1, 1, 9, 2]
 
 
 def test_ingest_stores_each_good_row_once_with_its_earliest_arrival(spark, warehouse, tmp_path):
@@ -223,8 +228,8 @@ def test_ingest_stores_each_good_row_once_with_its_earliest_arrival(spark, wareh
     assert load("first", *lines) == load("again", *lines) == [(august(29), 6, 3, 1, 2)]
     load("earlier", line(loaded_at="2025-08-29T01:00:00Z"))
 
-    stored = warehouse.table(TRANSFERS).read()
+    stored = warehouse.read(TRANSFERS)
     assert values(stored, "value", "loaded_at") == [(None, utc("08-29 02:00")), ("7" * 78, utc("08-29 01:00"))]
-    reasons = values(warehouse.table(BAD_TRANSFERS).read(), "reason")
+    reasons = values(warehouse.read(BAD_TRANSFERS), "reason")
     assert reasons == [("bad_address",), ("bad_value",), ("missing_field",), ("unreadable",)]
     assert "PartitionFilters: [isnotnull(day" in plan_of(between_days(stored, august(29), august(29)))

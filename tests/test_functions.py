@@ -64,7 +64,7 @@ def test_halves_of_a_cent_go_away_from_zero(spark):
 
 
 def test_unicode_white_space_is_stripped_from_the_ends_only(spark):
-    texts = ["　\n a  b \u0085\t", "   ", "​kept", "a" + " " * 200_000 + "b "]
+    texts = ["\u3000\n a \u00a0b\u2028\u0085\t", " \u2003 ", "\u200bkept", "a" + " " * 200_000 + "b "]
     assert evaluate(spark, text.strip_space("x"), texts) == [t.strip() for t in texts]
 
 
@@ -98,6 +98,14 @@ def strict_loads(document):
         return None
 
 
+TYPES = (("day", "string"), ("n", "bigint"))
+
+
+def typed_fields(parsed) -> list:
+    record = parsed if isinstance(parsed, dict) else {}
+    return [str(record[name]) if type(record.get(name)) is kind else None for name, kind in (("day", str), ("n", int))]
+
+
 def damaged_documents() -> list:
     """Made-up JSON, most of it deliberately corrupted by a few random edits."""
     dice = random.Random(2)
@@ -107,12 +115,14 @@ def damaged_documents() -> list:
         '[{"day": "a", "n": 1.50}, null, {"n": true}]',
         '[1, "{\\"day\\": \\"inside\\"}", [{"day": "x"}], {"day": "b"}]',
     ]
-    documents = [None, "", "null", "[]", "{}", "{'day': 'a'}", '{"n": NaN}', "[1] ]", "[],[1]", '{"day": "a"}] x', *sound]
+    documents = [None, "", "null", "[]", "{}", "{'day': 'a'}", '{"n": NaN}', *sound]
+    documents += ["[1] ]", "[],[1]", '{"day": "a"}] x', '{}],"parts":[{},{"day": "a"}']
     for _ in range(6000):
         document = dice.choice(sound)
         for _ in range(dice.randint(1, 2)):
             place = dice.randrange(len(document) + 1)
-            document = document[:place] + dice.choice(["", *"{}[]\",:' \t\\0e."]) + document[place + dice.randint(0, 2) :]
+            inserted = dice.choice(["", *"{}[]\",:' \t\\0e."])
+            document = document[:place] + inserted + document[place + dice.randint(0, 2) :]
         documents.append(document)
     return documents
 
@@ -138,18 +148,10 @@ def test_arrays_agree_with_a_strict_parser(spark):
         assert (length, got) == wanted, document
 
 
-TYPES = (("day", "string"), ("n", "bigint"))
-
-
-def typed_fields(parsed) -> list:
-    record = parsed if isinstance(parsed, dict) else {}
-    return [str(record[name]) if type(record.get(name)) is kind else None for name, kind in (("day", str), ("n", int))]
-
-
 @settings(deadline=None, max_examples=30)
 @given(st.lists(st.binary(max_size=300) | st.sampled_from([bytes(135), bytes(136), bytes(137)]), max_size=20))
 def test_the_sponge_is_sha3_when_padded_like_sha3(messages):
-    assert keccak.digests(messages, keccak.SHA3_PADDING) == [hashlib.sha3_256(m).digest() for m in messages]
+    assert keccak.digests(messages, padding=0x06) == [hashlib.sha3_256(m).digest() for m in messages]
 
 
 def test_known_keccak_digests(spark):

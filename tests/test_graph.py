@@ -31,7 +31,8 @@ def test_the_shortest_path_need_not_be_the_earliest(spark):
 
 def test_hubs_and_bridges_link_nobody(spark):
     hub = address(1)
-    transfers = [transfer(hub, wallet, 1) for wallet in (W1, W2, W3)] + [transfer(B0, wallet, 1) for wallet in (W1, W3, W4)]
+    transfers = [transfer(hub, wallet, 1) for wallet in (W1, W2, W3)]
+    transfers += [transfer(B0, wallet, 1) for wallet in (W1, W3, W4)]
     transfers += [transfer(W2, W1, 1), transfer(W3, W4, 1), transfer(W4, W3, 1)]
     clustered = graph.clusters(payments_of(spark, transfers), max_counterparties=2)
     assert values(clustered) == [(W1, W1, 2, 1), (W2, W1, 2, 1), (W3, W3, 2, 2), (W4, W3, 2, 2)]

@@ -14,11 +14,17 @@ from tidegauge.functions.days import yesterday
 from tidegauge.jobs.attestations import run_attestations, run_catch_up
 from tidegauge.jobs.proofs import decode_transactions, merge_archive, read_archive, stored_proofs
 from tidegauge.jobs.registry import rebuild_state
-from tidegauge.operators import attestations, audits, registry
+from tidegauge.operators import attestations, audits, proofs, registry
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.files import read_proof_folder, read_receipt_files
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.warehouse import INVALID_PROOF_FILES, PUBLISH_CALLS, UNDECODABLE_EVENTS
+from tidegauge.sources.warehouse import (
+    FAILED_LOOKUPS,
+    INVALID_PROOF_FILES,
+    PUBLISH_CALLS,
+    UNDECODABLE_EVENTS,
+    Warehouse,
+)
 
 STORED = [
     briefing(2, "Abnormal outflow", "ethereum", "[1, 2]"),
@@ -41,7 +47,8 @@ def mined(calls) -> list[tuple]:
 
 def proof_text(number: int, **changes) -> str:
     record = dict(contract=REGISTRY_ADDRESS, txHash=shouted(digest(number)), blockNumber=1, day="saved", chain="c")
-    return json.dumps(record | dict(summaryHash="0x1", hasAnomaly=False, evidenceRows=0, model="", uri="") | changes, indent=2)
+    record |= dict(summaryHash="0x1", hasAnomaly=False, evidenceRows=0, model="", uri="")
+    return json.dumps(record | changes, indent=2)
 
 
 def test_calls_are_numbered_in_order_and_decode_to_their_records(spark, warehouse):
@@ -55,7 +62,7 @@ def test_calls_are_numbered_in_order_and_decode_to_their_records(spark, warehous
         (44, "", False, 0, "writer-1"),
         (45, "ethereum", True, 2, "writer-1"),
     ]
-    assert values(warehouse.table(PUBLISH_CALLS).read()) == values(calls)
+    assert values(warehouse.read(PUBLISH_CALLS)) == values(calls)
 
     receipts = receipts_of(spark, *mined(calls))
     assert values(registry.publications(receipts), *abi.FIELDS) == values(attestations.attest(stored))
@@ -89,7 +96,10 @@ def test_catching_up_queues_what_is_missing_until_nothing_is(spark, warehouse):
     queue = warehouse.table(PUBLISH_CALLS)
     for _ in range(2):
         calls = run_catch_up(warehouse, stored, receipts_of(spark, *history))
-        assert values(calls, "day", "reason", "nonce") == [("2025-08-02", "outdated", 3), ("2025-08-03", "unpublished", 4)]
+        assert values(calls, "day", "reason", "nonce") == [
+            ("2025-08-02", "outdated", 3),
+            ("2025-08-03", "unpublished", 4),
+        ]
         assert values(queue.read(), "nonce") == [(3,), (4,)]
     assert run_catch_up(warehouse, stored, receipts_of(spark, *history, *mined(calls))).isEmpty()
     assert queue.read().where("nonce IS NOT NULL").isEmpty()
@@ -107,13 +117,14 @@ def test_the_latest_event_in_chain_order_wins(spark, warehouse):
         receipt(4, 8, [published(5, 0, contract=W1), published(6, 1, topics=[]), None, log("0x00", 2)]),
     )
     assert values(rebuild_state(warehouse, receipts)) == [(keccak256("d|x|y"), "d|x", "y", digest(0), digest(1), 7, 4)]
-    assert values(warehouse.table(UNDECODABLE_EVENTS).read(), "tx_hash", "position", "data") == [(digest(4), 3, "0x00")]
+    assert values(warehouse.read(UNDECODABLE_EVENTS), "tx_hash", "position", "data") == [(digest(4), 3, "0x00")]
 
 
 def test_an_unpublished_key_reads_as_zero(spark):
     receipts = receipts_of(spark, receipt(1, 1, [log(event_data("2025-08-01", summary_hash=digest(0)))]))
     targets = literal_rows(spark, "day date, chain string", [(august(1), "ethereum"), (august(29), "ethereum")])
-    assert values(registry.look_up(targets, registry.current_digests(receipts)), "published", "summary_hash", "registry_key") == [
+    answers = registry.look_up(targets, registry.current_digests(receipts))
+    assert values(answers, "published", "summary_hash", "registry_key") == [
         (False, digest(0), "0xfe61ebf0b2c0ec12bb09dc16a4b2cf9b9223bc7edfb8a77659adbb7e896cd796"),
         (True, digest(0), keccak256("2025-08-01|ethereum")),
     ]
@@ -135,7 +146,8 @@ def test_versions_do_not_depend_on_where_sections_are_cut(spark, blocks_per_sect
 def test_gaps_are_found_at_the_start_the_middle_and_the_end(spark):
     flows = literal_rows(spark, schemas.FLOWS, [flow(d, "b", "X", None, None, chain="a|b") for d in (3, 4, 8)])
     stored = literal_rows(spark, schemas.BRIEFINGS, [briefing(d, None, "a|b") for d in (1, 2, 5, 9)])
-    receipts = receipts_of(spark, receipt(1, 1, [log(event_data("2025-08-03|a", "b")), log(event_data("2025-8-4", "a|b"))]))
+    logs = [log(event_data("2025-08-03|a", "b")), log(event_data("2025-8-4", "a|b"))]
+    receipts = receipts_of(spark, receipt(1, 1, logs))
     gaps = audits.missing_days(flows, stored, registry.current_digests(receipts))
     assert [(stage, first.day, last.day, days) for _, stage, first, last, days in values(gaps)] == [
         ("attestation", 4, 8, 5),
@@ -146,9 +158,10 @@ def test_gaps_are_found_at_the_start_the_middle_and_the_end(spark):
 
 
 def test_decoding_explains_every_transaction_without_a_proof(spark, warehouse, tmp_path):
+    three_events = [log(event_data("foreign"), contract=W1), log(event_data("first")), log(event_data("second"))]
     receipts_of(
         spark,
-        *[receipt(0xA, 1, [log(event_data("foreign"), contract=W1), log(event_data("first")), log(event_data("second"))])] * 2,
+        *[receipt(0xA, 1, three_events)] * 2,
         receipt(2, 1, [log("0x"), log(event_data("no stand-in"))]),
         receipt(3, 1, [log(None, topics=["0xAB", "0xCD"]), log(None, topics=None), log(None, topics=["0xEF"])]),
         receipt(4, 1, None),
@@ -170,6 +183,7 @@ def test_decoding_explains_every_transaction_without_a_proof(spark, warehouse, t
     (file,) = (tmp_path / "warehouse" / "proofs").glob("*/*.json")
     assert json.loads(file.read_text()).keys() == json.loads(proof_text(1)).keys()
     assert values(stored_proofs(warehouse), "day") == [("foreign",)]
+    assert values(warehouse.read(FAILED_LOOKUPS)) == values(decoded.unmatched.drop("lookup_id"))
 
 
 def test_a_real_folder_of_proofs_with_damaged_files(spark, warehouse, tmp_path):
@@ -191,17 +205,35 @@ def test_a_real_folder_of_proofs_with_damaged_files(spark, warehouse, tmp_path):
         (folder / name).write_text(content)
 
     parsed = read_archive(warehouse, read_proof_folder(spark, str(folder)))
-    assert values(parsed.where("valid OR tx_hash IS NOT NULL"), "file_name", "tx_hash") == [("proof a+b 100%.json", digest(0xA))]
-    assert values(warehouse.table(INVALID_PROOF_FILES).read(), "file_name", "content") == sorted(list(contents.items())[1:])
+    readable = parsed.where("valid OR tx_hash IS NOT NULL")
+    assert values(readable, "file_name", "tx_hash") == [("proof a+b 100%.json", digest(0xA))]
+    assert values(warehouse.read(INVALID_PROOF_FILES), "file_name", "content") == sorted(list(contents.items())[1:])
 
 
 def test_a_decoded_proof_replaces_a_saved_one_and_is_not_undone_by_it(spark, warehouse):
-    saved = [("a", proof_text(1), utc("01-01")), ("b", proof_text(2, day="newer"), utc("01-02")), ("c", proof_text(2), utc("01-01"))]
+    saved = [
+        ("a", proof_text(1), utc("01-01")),
+        ("b", proof_text(2, day="newer"), utc("01-02")),
+        ("c", proof_text(2), utc("01-01")),
+    ]
     files = literal_rows(spark, schemas.PROOF_FILES, saved)
     receipts = receipts_of(spark, *(receipt(n, 5, [log(event_data("decoded", rows=2**63))]) for n in (1, 3)))
-    decoded = decode_transactions(type(warehouse).sandbox(spark), [digest(1), digest(3)], receipts).proofs
-
-    merged = values(merge_archive(warehouse, files, decoded), "tx_hash", "day", "evidence_rows", "action")
-    assert [row[1:] for row in merged] == [("decoded", None, "replaced"), ("newer", 0, "kept"), ("decoded", None, "inserted")]
+    decoded = decode_transactions(Warehouse.sandbox(spark), [digest(1), digest(3)], receipts).proofs
+
+    columns = "tx_hash", "day", "evidence_rows"
+    merged = values(merge_archive(warehouse, files, decoded), *columns, "action")
+    assert merged == [
+        (digest(1), "decoded", None, "replaced"),
+        (digest(2), "newer", 0, "kept"),
+        (digest(3), "decoded", None, "inserted"),
+    ]
     for again in (decoded, decoded.limit(0)):
-        assert values(merge_archive(warehouse, files, again), "tx_hash", "day", "evidence_rows") == [r[:3] for r in merged]
+        assert values(merge_archive(warehouse, files, again), *columns) == [row[:3] for row in merged]
+
+
+def test_an_edited_proof_is_contradicted_by_its_receipt(spark, warehouse):
+    receipts = receipts_of(spark, *(receipt(n, 5, [log(event_data(f"day {n}", "c", digest(0xAB)))]) for n in (1, 2)))
+    saved = decode_transactions(warehouse, [digest(1), digest(2)], receipts).proofs
+    edited = saved.replace({digest(0xAB): shouted(digest(0xAB)), "day 2": "day 3"})
+    verdicts = values(proofs.verify(edited, receipts), "status", "differing_fields")
+    assert verdicts == [("confirmed", ""), ("contradicted", "day")]

@@ -49,7 +49,8 @@ def test_amounts_that_cancel_exactly_give_no_ratio(spark):
 
 
 def test_evidence_is_ranked_by_the_rounded_net_with_nulls_last(spark):
-    flows = [flow(1, "b", "X", 1.004, 0), flow(1, "a", "X", 0, 0.995), flow(1, "0", "X", None, 0), flow(1, "c", "X", 0, 0)]
+    amounts = {"b": (1.004, 0), "a": (0, 0.995), "0": (None, 0), "c": (0, 0)}
+    flows = [flow(1, bridge, "X", *in_and_out) for bridge, in_and_out in amounts.items()]
     ranked = evidence.largest_flows(literal_rows(spark, schemas.FLOWS, flows), limit=3)
     assert values(ranked, "rank", "bridge", "net_usd") == [(1, "a", -1), (2, "b", 1), (3, "c", 0)]
     assert "row_number(), 3, Partial" in plan_of(ranked)
@@ -95,7 +96,8 @@ def test_the_running_net_is_carried_over_quiet_days(spark):
 
 def test_sectioned_running_sums_equal_a_plain_window(spark):
     dice = random.Random(3)
-    sizes = [(n, dice.choice("aab"), Decimal(dice.choice([0, 7, dice.randrange(10**12)])).scaleb(-9)) for n in range(500)]
+    amounts = [Decimal(dice.choice([0, 7, dice.randrange(10**12)])).scaleb(-9) for _ in range(500)]
+    sizes = [(n, dice.choice("aab"), amount) for n, amount in enumerate(amounts)]
     table = literal_rows(spark, "id int, team string, size decimal(37,9)", sizes)
     order = [F.desc("size"), "id"]
     sectioned = rows.with_totals_before(table, ["team"], rows.magnitude_section("size", 4), order, ["size"])

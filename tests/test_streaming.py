@@ -81,12 +81,12 @@ def test_live_flows_take_in_late_rows_and_count_a_wallet_once(warehouse, transfe
     transfers.deliver(transfer(B0, shouted(W1), 4, at="08-01", loaded="08-31"), *[transfer(W2, B0, "x")] * 2)
     work_off(warehouse, flows.start_live_flows, *leg_sources, twice=True)
 
-    assert values(warehouse.table(FLOWS_DAILY).read()) == [
+    assert values(warehouse.read(FLOWS_DAILY)) == [
         flow(1, "across", "USDC", 1, 0),
         flow(1, "stargate", "USDC", 10, 4, 2, 1),
         flow(29, "stargate", "USDC", 5, 0),
     ]
-    assert values(warehouse.table(flows.LIVE_REJECTS).read(), "reason") == [("bad_value",)] * 2
+    assert values(warehouse.read(flows.LIVE_REJECTS), "reason") == [("bad_value",)] * 2
 
 
 def test_a_day_is_emitted_when_it_closes_and_never_changes(warehouse, transfers, leg_sources):
@@ -107,15 +107,16 @@ def test_a_day_is_emitted_when_it_closes_and_never_changes(warehouse, transfers,
     for _ in range(2):
         flows.close_open_days(warehouse)
     assert values(closed.read()) == [first_day, flow(29, "stargate", "USDC", 32, 0)]
-    assert values(warehouse.table(flows.SET_ASIDE_LEGS).read(), "amount_usd", "reason") == [(8, "late"), (16, "late")]
+    assert values(warehouse.read(flows.SET_ASIDE_LEGS), "amount_usd", "reason") == [(8, "late"), (16, "late")]
 
 
 def test_a_transfer_lands_once_however_often_it_comes(warehouse, transfers):
     transfers.deliver(*[transfer(None, B0, None, tx=1)] * 2)
     work_off(warehouse, landing.start_landing, transfers.stream())
-    transfers.deliver(transfer(None, shouted(B0), None, tx=1, loaded="12-31"), transfer(None, B0, None, tx=1, log_index=1))
+    again = transfer(None, shouted(B0), None, tx=1, loaded="12-31")
+    transfers.deliver(again, transfer(None, B0, None, tx=1, log_index=1))
     work_off(warehouse, landing.start_landing, transfers.stream(), twice=True)
-    assert values(warehouse.table(landing.LANDED_TRANSFERS).read(), "log_index", "to_address") == [(0, B0), (1, B0)]
+    assert values(warehouse.read(landing.LANDED_TRANSFERS), "log_index", "to_address") == [(0, B0), (1, B0)]
 
 
 def test_a_late_transfer_can_withdraw_an_alert(spark, warehouse, transfers, leg_sources):
@@ -126,7 +127,8 @@ def test_a_late_transfer_can_withdraw_an_alert(spark, warehouse, transfers, leg_
 
     transfers.deliver(transfer(B0, W2, 0.000001, at="08-29 00:44:59", loaded="12-31"))
     work_off(warehouse, alerts.start_flow_alerts, *leg_sources, twice=True)
-    assert values(alerts.standing_alerts(warehouse), "window_start", "legs") == [(utc("08-29 00:45"), 1), (utc("08-29 01:00"), 1)]
+    standing = values(alerts.standing_alerts(warehouse), "window_start", "legs")
+    assert standing == [(utc("08-29 00:45"), 1), (utc("08-29 01:00"), 1)]
     assert spark.conf.getAll == settings
 
 
@@ -135,7 +137,8 @@ def test_a_late_leg_joins_bursts_across_midnight(warehouse, transfers, leg_sourc
         return [transfer(W1, B0, 1, at=f"08-28 {clock}") for clock in clock_times]
 
     def found():
-        return [(s.strftime("%H:%M"), e.strftime("%H:%M"), n) for _, s, e, n, _, _ in values(bursts.current_bursts(warehouse))]
+        current = values(bursts.current_bursts(warehouse), "started_at", "ended_at", "transactions")
+        return [(f"{start:%H:%M}", f"{end:%H:%M}", transactions) for start, end, transactions in current]
 
     transfers.deliver(*at("13:40", "14:10", "14:30", "15:30", "16:00", "17:00", "18:00:00.000001"))
     work_off(warehouse, bursts.start_bursts, *leg_sources)
@@ -150,7 +153,7 @@ def test_requests_and_replies_meet_in_either_order(spark, warehouse, tmp_path):
     asked = Feed(spark, tmp_path / "requests", schemas.BRIEFING_REQUESTS)
     answered = Feed(spark, tmp_path / "replies", schemas.MODEL_REPLIES)
     asked.deliver(request(1), request(2))
-    answered.deliver(reply(3, "　", at="08-29 23:59:59.5"), reply(9, "nobody asked"))
+    answered.deliver(reply(3, "\u3000", at="08-29 23:59:59.5"), reply(9, "nobody asked"))
     work_off(warehouse, requests.start_request_outcomes, asked.stream(), answered.stream())
     assert values(requests.request_outcomes(warehouse), "outcome") == [("no_reply",)] * 2
 
@@ -172,7 +175,7 @@ def test_an_old_event_that_arrives_late_does_not_overwrite_a_newer_digest(wareho
     receipts.deliver(newer, receipt(2, 3, [log(event_data("d", "c", digest(3)))]))
     work_off(warehouse, registry.start_registry_state, receipts.stream(), twice=True)
     assert values(stored_state(warehouse), "summary_hash", "publish_count") == [(digest(9), 2)]
-    assert values(warehouse.table(UNDECODABLE_EVENTS).read(), "tx_hash", "position") == [(digest(1), 1)]
+    assert values(warehouse.read(UNDECODABLE_EVENTS), "tx_hash", "position") == [(digest(1), 1)]
 
 
 def test_tampering_raises_one_alert_even_if_it_is_undone(spark, warehouse, receipts):
@@ -182,4 +185,5 @@ def test_tampering_raises_one_alert_even_if_it_is_undone(spark, warehouse, recei
     work_off(warehouse, registry.start_tamper_alerts, receipts.stream(), stored)
     receipts.deliver(forged, receipt(2, 2, [log(event_data("2025-08-01", summary_hash=keccak256("text")))]))
     work_off(warehouse, registry.start_tamper_alerts, receipts.stream(), stored, twice=True)
-    assert values(warehouse.table(registry.TAMPER_ALERTS).read(), "tx_hash", "position", "by_stranger") == [(digest(1), 1, True)]
+    raised = warehouse.read(registry.TAMPER_ALERTS)
+    assert values(raised, "tx_hash", "position", "by_stranger") == [(digest(1), 1, True)]

@@ -76,6 +76,8 @@ def test_a_stop_while_a_day_is_being_swapped_loses_nothing(spark, warehouse, flo
     with pytest.raises(Stopped):
         flows.upsert(literal_rows(spark, schemas.FLOWS, UPDATES))
 
+    with pytest.raises(RuntimeError, match="being rewritten"):
+        warehouse.read(FLOWS_DAILY)
     reopened = warehouse.table(FLOWS_DAILY)
     assert values(reopened.read()) == MERGED
 
@@ -126,6 +128,13 @@ def test_only_partitions_with_a_corrected_row_are_rewritten(spark, warehouse):
     assert {file.parent.name for file in before - files_of(table)} == {"part=a"}
 
 
+def test_compacting_merges_files_and_keeps_every_row(spark, flows):
+    flows.append(literal_rows(spark, schemas.FLOWS, WEEK_OF_FLOWS))
+    flows.compact([august(29)])
+    assert sorted(file.parent.name[-2:] for file in files_of(flows)) == ["21", "21", "22", "22", "28", "28", "29"]
+    assert values(flows.read()) == sorted(WEEK_OF_FLOWS * 2)
+
+
 def test_a_table_without_partitions_is_never_overwritten(spark, warehouse):
     with pytest.raises(ValueError, match="not partitioned"):
         warehouse.table(ADDRESS_BOOK).replace_partitions(literal_rows(spark, schemas.ADDRESS_BOOK))

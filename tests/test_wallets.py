@@ -81,7 +81,8 @@ def test_wallet_sketches_stay_accurate_when_large_ones_are_merged(spark):
 
 def test_heavy_wallets_are_found_among_far_more_wallets_than_counters(spark):
     wallet = F.expr("CASE WHEN id % 3 = 0 THEN 'bot' WHEN id % 1500 IN (1, 2, 4) THEN 'edge' ELSE string(id) END")
-    heavy = dict(values(sketches.heavy_wallets(spark.range(1_500_000).select(wallet.alias("wallet"))), "wallet", "legs_estimate"))
+    legs = spark.range(1_500_000).select(wallet.alias("wallet"))
+    heavy = dict(values(sketches.heavy_wallets(legs), "wallet", "legs_estimate"))
     assert heavy == {"bot": pytest.approx(500_000, abs=750), "edge": pytest.approx(3_000, abs=750)}
 
 

@@ -8,5 +8,3 @@ The layers, from the bottom up:
 - ``jobs`` and ``streaming``: restartable runs that keep a warehouse up to date.
 - ``plans``: ready-made queries over a folder of input tables.
 """
-
-__version__ = "0.1.0"

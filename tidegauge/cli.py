@@ -15,8 +15,10 @@ from tidegauge.operators.anomalies import score_bridges
 from tidegauge.operators.proofs import examine, proven
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.session import build_session
+from tidegauge.sources import warehouse as batch_tables
 from tidegauge.sources.files import read_proof_folder, read_receipt_files
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import ADDRESS_BOOK, BRIEFINGS, FLOWS_DAILY, FLOWS_DATA, TRANSFERS, Warehouse
 from tidegauge.streaming import alerts, bursts, landing, requests
 from tidegauge.streaming import flows as flow_streams
@@ -31,6 +33,13 @@ _LEG_STREAMS = {
 }
 _OTHER_STREAMS = ("landing", "request-outcomes", "registry-state", "tamper-alerts")
 
+_TABLES = {
+    spec.name: spec
+    for module in (batch_tables, flow_streams, landing, alerts, bursts, requests, registry_streams)
+    for spec in vars(module).values()
+    if isinstance(spec, TableSpec)
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,7 +62,7 @@ class Run:
         return settings.Scope(self.args.chain.lower(), self.args.time_zone, trusted_tokens=trusted)
 
     def transfers(self) -> DataFrame:
-        return self.warehouse.table(TRANSFERS).read() if self.args.ingested else self.inputs.transfers()
+        return self.warehouse.read(TRANSFERS) if self.args.ingested else self.inputs.transfers()
 
     def receipts(self) -> DataFrame:
         exported = self.args.receipt_files
@@ -79,7 +88,8 @@ def init(run: Run) -> None:
         ADDRESS_BOOK: inputs.address_book(),
         FLOWS_DAILY: inputs.flows(),
         FLOWS_DATA: inputs.flows(),
-        BRIEFINGS: inputs.briefings(),
+        # Briefing tables from single-chain setups have no chain column.
+        BRIEFINGS: inputs.briefings().fillna(run.scope.chain, "chain"),
     }
     for spec, rows in copies.items():
         table = run.warehouse.table(spec)
@@ -119,7 +129,7 @@ def backfill(run: Run) -> None:
 
 def brief(run: Run) -> None:
     """Write, store and queue the briefing of one day and chain, or those that a table of requests asks for."""
-    args, stored_flows = run.args, run.warehouse.table(FLOWS_DAILY).read()
+    args, stored_flows = run.args, run.warehouse.read(FLOWS_DAILY)
     anomalies = score_bridges(stored_flows) if args.own_scores else run.inputs.anomalies()
     model = pkgutil.resolve_name(args.model) if args.model else None
     options = {"anomalies": anomalies, "send_on_fallback": args.send_on_fallback, "scope": run.scope}
@@ -133,7 +143,7 @@ def brief(run: Run) -> None:
 
 def attest(run: Run) -> None:
     """Queue publish calls for the briefings of a day or a range, by default yesterday's."""
-    args, stored = run.args, run.warehouse.table(BRIEFINGS).read()
+    args, stored = run.args, run.warehouse.read(BRIEFINGS)
     calls = attestations.run_attestations(
         run.warehouse, stored, args.day, args.first, args.last, args.first_nonce, args.dry_run, args.time_zone
     )
@@ -142,7 +152,7 @@ def attest(run: Run) -> None:
 
 def catch_up(run: Run) -> None:
     """Queue publish calls for just the briefings whose digest the registry lacks."""
-    stored = run.warehouse.table(BRIEFINGS).read()
+    stored = run.warehouse.read(BRIEFINGS)
     calls = attestations.run_catch_up(run.warehouse, stored, run.receipts(), run.args.contract, run.args.publisher)
     _show(calls.select("nonce", "day", "chain", "reason").orderBy("nonce"))
 
@@ -172,7 +182,7 @@ def merge_proofs(run: Run) -> None:
 
 def run_all(run: Run) -> None:
     """Go from transfers to flows, briefings and attestation records in one restartable run."""
-    book = run.warehouse.table(ADDRESS_BOOK).read()
+    book = run.warehouse.read(ADDRESS_BOOK)
     model = pkgutil.resolve_name(run.args.model) if run.args.model else None
     days = sequence.run_sequence(
         run.warehouse, run.transfers(), run.inputs.tokens(), book, run.args.run_id, model, run.scope
@@ -185,7 +195,7 @@ def stream(run: Run) -> None:
     args, warehouse = run.args, run.warehouse
     pace = Pace(args.interval, args.partitions)
     if args.name in _LEG_STREAMS:
-        tokens, book = run.inputs.tokens(), warehouse.table(ADDRESS_BOOK).read()
+        tokens, book = run.inputs.tokens(), warehouse.read(ADDRESS_BOOK)
         transfers = run.feed("feed", schemas.TRANSFERS)
         query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace)
     elif args.name == "landing":
@@ -194,9 +204,10 @@ def stream(run: Run) -> None:
         feeds = run.feed("feed", schemas.BRIEFING_REQUESTS), run.feed("reply_feed", schemas.MODEL_REPLIES)
         query = requests.start_request_outcomes(warehouse, *feeds, pace)
     elif args.name == "registry-state":
-        query = registry_streams.start_registry_state(warehouse, run.feed("feed", schemas.RECEIPTS), args.contract, pace)
+        receipts = run.feed("feed", schemas.RECEIPTS)
+        query = registry_streams.start_registry_state(warehouse, receipts, args.contract, pace)
     else:
-        receipts, stored = run.feed("feed", schemas.RECEIPTS), warehouse.table(BRIEFINGS).read()
+        receipts, stored = run.feed("feed", schemas.RECEIPTS), warehouse.read(BRIEFINGS)
         query = registry_streams.start_tamper_alerts(warehouse, receipts, stored, args.contract, args.publisher, pace)
     query.awaitTermination()
 
@@ -206,7 +217,7 @@ def close_days(run: Run) -> None:
     flow_streams.close_open_days(run.warehouse)
 
 
-def query(run: Run) -> None:
+def run_query(run: Run) -> None:
     """Run a ready-made query over the input folder; without a name, list them."""
     if not run.args.name:
         for name, function in QUERIES.items():
@@ -219,6 +230,19 @@ def query(run: Run) -> None:
         _show(result)
 
 
+def run_sql(run: Run) -> None:
+    """Run Spark SQL over the warehouse's tables, which go by their names."""
+    for name in _TABLES.keys() & set(run.warehouse.folder.names()):
+        if name in run.args.statement.lower():
+            run.warehouse.read(_TABLES[name]).createOrReplaceTempView(name)
+    _show(run.spark.sql(run.args.statement))
+
+
+def compact(run: Run) -> None:
+    """Merge the small files of a partitioned table. Stop whatever writes to it first."""
+    run.warehouse.table(_TABLES[run.args.table]).compact(run.args.partitions or None)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegauge", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -297,9 +321,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("close-days", close_days)
 
-    add = command("query", query)
+    add = command("query", run_query)
     add("name", nargs="?", choices=QUERIES, metavar="NAME")
     add("--output", help="write the result to this new Parquet folder instead of showing it")
+
+    add = command("sql", run_sql)
+    add("statement")
+
+    add = command("compact", compact)
+    add("table", choices=[name for name, spec in _TABLES.items() if spec.partition_by], metavar="TABLE")
+    add("partitions", nargs="*", help="days or shards; default: all")
     return parser
 
 

@@ -17,9 +17,7 @@ from pyspark.sql.types import StringType
 # Tasks get this module's code with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-KECCAK_PADDING = 0x01
-SHA3_PADDING = 0x06
-
+_KECCAK_PADDING = 0x01  # SHA-3 has 0x06
 _BLOCK_BYTES = 136
 _BLOCK_LANES = _BLOCK_BYTES // 8
 _MESSAGES_AT_ONCE = 1024  # keeps the state and its temporaries in the CPU cache
@@ -98,7 +96,7 @@ def _sponge(longest_first: Sequence[bytes], padding: int) -> list[bytes]:
     return [lanes.tobytes() for lanes in state[:4].T.astype("<u8")]
 
 
-def digests(messages: Sequence[bytes], padding: int = KECCAK_PADDING) -> list[bytes]:
+def digests(messages: Sequence[bytes], padding: int = _KECCAK_PADDING) -> list[bytes]:
     """The 32-byte digest of each message."""
     result = [b""] * len(messages)
     by_length = sorted(range(len(messages)), key=lambda index: -len(messages[index]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _SEAL = "_seal"
+_JSON_SPACE = " \t\r\n"
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
@@ -64,6 +65,9 @@ def _parse_sealed(
         first, last = (read_seal(F.get(parts, place)).try_cast("bigint") == number for place in (0, 2))
         return F.when(parsed["damage"].isNull() & (F.array_size(parts) == 3) & first & last, F.get(parts, 1))
 
+    # Failing is the parser's slowest path, and the outer brackets already give most cut-off texts away.
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    enclosed = trimmed.startswith(seal_format[0]) & trimmed.endswith(seal_format[-1])
     parsed = F.from_json(envelope, f"parts array<{sql_type}>, damage string", _STRICT)
     # Passing the result through a lambda lets it be used several times but parsed once.
-    return F.get(F.transform(F.array(parsed), opened), 0)
+    return F.when(enclosed, F.get(F.transform(F.array(parsed), opened), 0))

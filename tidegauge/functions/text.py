@@ -12,8 +12,11 @@ POSITIVE_DIGITS = r"\A0*+[1-9][0-9]*\z"
 UINT256_DIGITS = r"\A[0-9]{1,78}\z"
 ADDRESS = r"\A0x[0-9a-fA-F]{40}\z"
 
-# The look-behind keeps the search linear in texts with long runs of inner white space.
-_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Lower-case English and Chinese wording with which a briefing denies, or reports, an anomaly.
 CALM_PHRASES = ("no anomaly", "no significant", "未发现显著异常")
@@ -21,8 +24,8 @@ ALARM_PHRASES = ("anomal", "abnormal", "irregular", "异常", "显著")
 
 
 def strip_space(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends. Spark's ``trim`` only removes blanks."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """Remove Unicode white space from both ends. By default Spark only removes blanks."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def non_empty(text: Column | str) -> Column:

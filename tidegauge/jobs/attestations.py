@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
 from tidegauge.operators.attestations import attest, next_nonce, pending, publish_calls, select_briefings

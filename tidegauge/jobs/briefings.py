@@ -1,5 +1,6 @@
 """The briefing job: from requests to stored briefings and queued messages."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tidegauge.functions.days import yesterday
 from tidegauge.operators import requests as request_ops
 from tidegauge.operators.briefings import messages, outcome_reason, recorded_replies, with_summary, with_template_text
 from tidegauge.operators.contrast import WEEK_DAYS, Baseline
+from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.generation import TextModel, generate_replies
 from tidegauge.operators.snapshots import supporting_rows, with_payload, with_snapshot
 from tidegauge.settings import DEFAULT_SCOPE, Scope
@@ -44,11 +46,10 @@ def compose_briefings(
         writer = literal_rows(spark, schemas.MODEL_REPLIES)
 
     with Scratch(spark) as scratch:
-        routes, days = scratch.save_and_measure(
-            request_ops.route(targets, anomalies), F.array(F.min(F.unix_date("day")), F.max(F.unix_date("day")))
-        )
-        first, last = (F.date_from_unix_date(F.lit(day)) for day in days)
-        flows = flows.where(F.col("day").between(F.date_sub(first, WEEK_DAYS), last))
+        day_range = F.array(F.min("day"), F.max("day")).cast("array<string>")
+        routes, (first, last) = scratch.save_and_measure(request_ops.route(targets, anomalies), day_range)
+        # With constant bounds, only the partitions of the requested days and their baselines are read.
+        flows = flows.where(F.col("day").between(F.date_sub(F.lit(first), WEEK_DAYS), last))
 
         rows = supporting_rows(routes, flows, pair_baseline)
         if isinstance(writer, TextModel):
@@ -60,9 +61,12 @@ def compose_briefings(
         return materialize(with_snapshot(texts, rows))
 
 
-def store_briefings(warehouse: Warehouse, briefings: DataFrame) -> None:
-    """Upsert composed briefings. They are dated by their request, so that a rerun changes nothing."""
-    warehouse.table(BRIEFINGS).upsert(briefings.withColumnRenamed("received_at", "created_at"))
+def store_briefings(warehouse: Warehouse, briefings: DataFrame, keys: tuple[str, ...] = BRIEFINGS.keys) -> None:
+    """Upsert composed briefings. They are dated by their request, so that a rerun changes nothing.
+
+    With ``keys=("day",)`` the table holds one briefing per day, whichever chain was written last.
+    """
+    warehouse.table(replace(BRIEFINGS, keys=keys)).upsert(briefings.withColumnRenamed("received_at", "created_at"))
 
 
 def queue_messages(warehouse: Warehouse, briefings: DataFrame, send_on_fallback: bool = False) -> None:
@@ -100,9 +104,10 @@ def run_one_briefing(
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
     """``run_briefings`` for one day and chain, by default yesterday on the scope's chain."""
-    target = day or yesterday(scope.time_zone), (chain or scope.chain).lower(), None, datetime.now(UTC)
-    targets = literal_rows(warehouse.spark, _TARGET_SCHEMA, [target])
-    return _deliver(warehouse, compose_briefings(targets, flows, anomalies, model), send_on_fallback)
+    day, chain = day or yesterday(scope.time_zone), (chain or scope.chain).lower()
+    targets = literal_rows(warehouse.spark, _TARGET_SCHEMA, [(day, chain, None, datetime.now(UTC))])
+    briefings = compose_briefings(targets, select_flows(flows, chain), anomalies, model)
+    return _deliver(warehouse, briefings, send_on_fallback)
 
 
 def _deliver(warehouse: Warehouse, briefings: DataFrame, send_on_fallback: bool) -> DataFrame:

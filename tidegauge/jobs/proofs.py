@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge import schemas
+from tidegauge.concurrency import run_together
 from tidegauge.operators import proofs
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import materialize
-from tidegauge.sources.warehouse import INVALID_PROOF_FILES, PROOFS, Warehouse
+from tidegauge.sources.warehouse import FAILED_LOOKUPS, INVALID_PROOF_FILES, PROOFS, Warehouse
 
 _SHARDS = 16
 
@@ -24,12 +25,20 @@ class Decoded(NamedTuple):
 def decode_transactions(
     warehouse: Warehouse, hashes: DataFrame | list[str], receipts: DataFrame, contract: str | None = None
 ) -> Decoded:
-    """Decode and store the proof of each transaction in a list of hashes or a table of proof requests."""
+    """Decode and store the proof of each transaction in a list of hashes or a table of proof requests.
+
+    Hashes that lead to no proof are logged with the reason.
+    """
     if isinstance(hashes, list):
         hashes = literal_rows(warehouse.spark, schemas.PROOF_REQUESTS, enumerate(hashes))
     examined = materialize(proofs.examine(hashes, receipts, contract))
-    store_proofs(warehouse, proofs.proven(examined))
-    return Decoded(proofs.proven(examined), proofs.unproven(hashes, examined))
+    decoded = Decoded(proofs.proven(examined), proofs.unproven(hashes, examined))
+    run_together(
+        warehouse.spark,
+        lambda: store_proofs(warehouse, decoded.proofs),
+        lambda: warehouse.table(FAILED_LOOKUPS).insert_new(decoded.unmatched.drop("lookup_id").distinct()),
+    )
+    return decoded
 
 
 def read_archive(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def merge_archive(warehouse: Warehouse, files: DataFrame, decoded: DataFrame) ->
     A decoded proof replaces whatever there is; a file only supplies a transaction that the dataset
     lacks. Returns the dataset as read back, with each record's ``action``: inserted, replaced or kept.
     """
-    stored = stored_proofs(warehouse)
+    stored = proofs.from_records(warehouse.table(PROOFS).read())
     from_files = proofs.latest_saved(read_archive(warehouse, files)).join(stored, "tx_hash", "left_anti")
     merged = materialize(proofs.overlay(stored.unionByName(from_files), decoded))
     store_proofs(warehouse, merged)
@@ -62,4 +71,4 @@ def store_proofs(warehouse: Warehouse, new_proofs: DataFrame) -> None:
 
 def stored_proofs(warehouse: Warehouse) -> DataFrame:
     """The dataset's records, under column names."""
-    return proofs.from_records(warehouse.table(PROOFS).read())
+    return proofs.from_records(warehouse.read(PROOFS))

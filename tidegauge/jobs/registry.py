@@ -46,4 +46,4 @@ def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
 
 def stored_state(warehouse: Warehouse) -> DataFrame:
     """The state table, one row per registry key."""
-    return warehouse.table(REGISTRY_STATE).read().drop("shard")
+    return warehouse.read(REGISTRY_STATE).drop("shard")

@@ -16,9 +16,8 @@ def bridge_day_features(flows: DataFrame) -> DataFrame:
     net = F.zeroifnull("net_amount_usd").cast("double")
     volume = F.expr("abs(double(zeroifnull(in_amount_usd))) + abs(double(zeroifnull(out_amount_usd)))")
     token_history = days_before(["chain", "bridge", "token_symbol"], _HISTORY_DAYS)
-    per_token = flows.select(*_KEY, "token_symbol", "tx_count", net.alias("net"), volume.alias("volume")).withColumn(
-        "token_surge", _surge("volume", token_history)
-    )
+    per_token = flows.withColumns({"net": net, "volume": volume})
+    per_token = per_token.withColumn("token_surge", _surge("volume", token_history))
 
     history = days_before(["chain", "bridge"], _HISTORY_DAYS)
     zscore = F.try_divide(F.col("net") - F.avg("net").over(history), F.stddev("net").over(history))
@@ -34,7 +33,10 @@ def bridge_day_features(flows: DataFrame) -> DataFrame:
     }
     return (
         per_token.groupBy(*_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("net", "volume", "tx_count")), F.max("token_surge").alias("token_surge"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("net", "volume", "tx_count")),
+            F.max("token_surge").alias("token_surge"),
+        )
         .select(*_KEY, *(value.alias(name) for name, value in features.items()))
         .fillna(0.0)
     )

@@ -63,7 +63,11 @@ def _contacts(transfers: DataFrame, tokens: DataFrame, scope: Scope) -> DataFram
         .join(broadcast_if_small(coins), "token_address", "left")
         .select(F.inline(sides), "stable")
         .groupBy("address", "other")
-        .agg(F.count("*").alias("transfers"), F.count_if("sends").alias("sent"), F.count("stable").alias("in_stablecoins"))
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_if("sends").alias("sent"),
+            F.count("stable").alias("in_stablecoins"),
+        )
     )
 
 

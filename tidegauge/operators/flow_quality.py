@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions import money
+from tidegauge.functions.days import local_instant, seconds_between
 from tidegauge.operators.address_book import merge_additions
 from tidegauge.operators.flows import FLOW_MEASURES
 from tidegauge.operators.legs import arrived_late, inflow_usd, match_legs, outflow_usd, usable
@@ -30,6 +31,39 @@ def late_restatement(legs: DataFrame, run_time: time = DAILY_RUN_TIME, time_zone
     )
 
 
+def completeness_by_run_hour(legs: DataFrame, hours: int = 48, time_zone: str = TIME_ZONE) -> DataFrame:
+    """What a daily run would miss if it started 0 to ``hours`` hours after the end of its day.
+
+    Gives the legs that would not have arrived yet, their volume, and the number and share of flow rows
+    that would have to be restated. This is the basis for choosing the schedule.
+    """
+    delay = seconds_between(local_instant(F.date_add("day", 1), time.min, time_zone), "loaded_at")
+    # The last run hour that misses a leg: -1 if none does.
+    missed_until = F.least(F.greatest(F.floor(delay / 3600), F.lit(-1)), F.lit(hours))
+    is_latest = F.col("missed_until") == F.max("missed_until").over(Window.partitionBy(*_KEY))
+    by_delay = (
+        legs.groupBy(*_KEY, missed_until.alias("missed_until"))
+        .agg(F.count("*").alias("legs"), money.total("amount_usd").alias("volume"))
+        .withColumn("is_latest", is_latest)
+        .groupBy("missed_until")
+        .agg(F.sum("legs").alias("legs"), F.sum("volume").alias("volume"), F.count_if("is_latest").alias("flows"))
+    )
+
+    def missed(name: str) -> Column:
+        return F.sum(F.expr(f"if(run_hour <= missed_until, {name}, 0)"))
+
+    return (
+        by_delay.withColumn("run_hour", F.explode(F.sequence(F.lit(0), F.lit(hours))))
+        .groupBy("run_hour")
+        .agg(
+            missed("legs").alias("missed_legs"),
+            missed("volume").alias("missed_volume_usd"),
+            missed("flows").alias("incomplete_flows"),
+            (missed("flows") / F.sum("flows")).alias("incomplete_share"),
+        )
+    )
+
+
 def book_restatement(
     transfers: DataFrame, tokens: DataFrame, book: DataFrame, additions: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

@@ -101,7 +101,7 @@ def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES)
         F.count("with_bridge").alias("bridge_users"),
     )
     # Saved, because Spark only splits a giant cluster's rows when neither side of the join ends in an aggregation.
-    return members.join(materialize(summaries), "component").select("address", "cluster", "cluster_size", "bridge_users")
+    return members.join(materialize(summaries), "component").drop("component", "with_bridge")
 
 
 def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:

@@ -1,6 +1,6 @@
 """Proofs: the readable record of one publishing transaction, decoded afresh or read from a saved file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,6 +97,33 @@ def overlay(saved: DataFrame, decoded: DataFrame) -> DataFrame:
     )
 
 
+def verify(saved: DataFrame, receipts: DataFrame, contract: str | None = None) -> DataFrame:
+    """Check saved proofs against the chain, as a file can be edited but a receipt cannot.
+
+    ``status`` is confirmed, contradicted (with the ``differing_fields``), or why there is nothing to
+    compare with. The case of hex digits is ignored.
+    """
+
+    def differs(name: str) -> Column:
+        fold = F.lower if name in ("contract", "summary_hash") else F.col
+        return F.when(~fold(f"saved.{name}").eqNullSafe(fold(f"decoded.{name}")), name)
+
+    found = F.col("status") == _PROVEN
+    differing = F.concat_ws(", ", *(differs(name) for name in PROOF_COLUMNS if name != "tx_hash"))
+    verdict = F.when(differing == "", "confirmed").otherwise("contradicted")
+    return (
+        saved.alias("saved")
+        .join(examine(saved, receipts, contract).alias("decoded"), "tx_hash", "left")
+        .select(
+            "tx_hash",
+            "saved.day",
+            "saved.chain",
+            F.coalesce(F.when(found, verdict), "status", F.lit("no_receipt")).alias("status"),
+            F.when(found, differing).alias("differing_fields"),
+        )
+    )
+
+
 def to_records(proofs: DataFrame) -> DataFrame:
     """Proofs under the field names that their JSON form uses."""
     return proofs.select(*PROOF_COLUMNS).toDF(*StructType.fromDDL(schemas.PROOF_RECORD).names)

@@ -115,6 +115,34 @@ def look_up(targets: DataFrame, digests: DataFrame) -> DataFrame:
     )
 
 
+def publishers(events: DataFrame) -> DataFrame:
+    """Per sending account: how much it has published, and how many entries hold its digest now."""
+    per_entry = materialize(
+        events.groupBy(entry(), "sender").agg(
+            F.count("*").alias("events"),
+            F.min("block_number").alias("first_block"),
+            F.max(F.struct(*_CHAIN_ORDER)).alias("latest"),
+        )
+    )
+    held = (
+        per_entry.groupBy("entry")
+        .agg(F.max_by("sender", "latest").alias("sender"))
+        .groupBy("sender")
+        .agg(F.count("*").alias("entries_held"))
+    )
+    return (
+        per_entry.groupBy("sender")
+        .agg(
+            F.min("first_block").alias("first_block"),
+            F.max("latest.block_number").alias("last_block"),
+            F.sum("events").alias("events"),
+            F.count("*").alias("entries"),
+        )
+        .join(held, "sender", "left")
+        .fillna(0, "entries_held")
+    )
+
+
 def versions(events: DataFrame, blocks_per_section: int = 10_000) -> DataFrame:
     """The successive digests of each entry; consecutive events with one digest form a version.
 

@@ -1,6 +1,6 @@
 """The rows behind a briefing, as JSON: for the text model, for the record, and read back later."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType
 
@@ -15,6 +15,7 @@ from tidegauge.operators.rows import in_rank_order
 MAX_SNAPSHOT_CHARS = 900_000
 MAX_PAYLOAD_EVIDENCE_ROWS = 100
 
+_LEAST_ROW_CHARS = 100  # the field names alone are longer, in both kinds of row
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
 
@@ -33,26 +34,16 @@ def supporting_rows(routes: DataFrame, flows: DataFrame, pair_baseline: Baseline
 def with_snapshot(routes: DataFrame, rows: DataFrame, max_chars: int = MAX_SNAPSHOT_CHARS) -> DataFrame:
     """Add a target's ``supporting_rows`` as one JSON array, cut at ``max_chars``, with their ``row_count``.
 
-    A cut leaves invalid JSON, and sets ``truncated``. Rows that begin after the cut are counted but
-    never gathered, so memory use is bounded by ``max_chars``.
+    A cut leaves invalid JSON, and sets ``truncated``. Rows that must lie beyond the cut are counted but
+    never gathered, so memory use is bounded however wide a report is.
     """
-    earlier = Window.partitionBy(*TARGET_KEY).orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
-    starts_at = F.coalesce(F.sum(F.length("row_json") + 1).over(earlier), F.lit(0))
-    before_cut = F.when(F.col("starts_at") < max_chars, F.struct("rank", "row_json"))
-    gathered = (
-        rows.withColumn("starts_at", starts_at)
-        .groupBy(*TARGET_KEY)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.sort_array(F.collect_list(before_cut))["row_json"].alias("elements"),
-        )
+    within_reach = F.when(F.col("rank") <= max_chars // _LEAST_ROW_CHARS + 1, F.struct("rank", "row_json"))
+    gathered = rows.groupBy(*TARGET_KEY).agg(
+        F.count("*").alias("row_count"), F.sort_array(F.collect_list(within_reach))["row_json"].alias("elements")
     )
-    # An empty last element stands for the rows left out, so that the text goes on with a comma.
-    incomplete = F.array_size("elements") < F.col("row_count")
-    whole = _json_array(F.when(incomplete, F.array_append("elements", "")).otherwise(F.col("elements")))
     return (
         routes.join(gathered, TARGET_KEY, "left")
-        .withColumns({"row_count": F.zeroifnull("row_count"), "source_rows_json": whole})
+        .withColumns({"row_count": F.zeroifnull("row_count"), "source_rows_json": _json_array(F.col("elements"))})
         .drop("elements")
         .transform(cut_snapshot, max_chars)
     )

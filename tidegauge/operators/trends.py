@@ -17,7 +17,10 @@ def weekly_drilldown(flows: DataFrame) -> DataFrame:
     totals = materialize(
         flows.withColumn("week", F.trunc("day", "week"))
         .groupingSets([["week", *_NAMES[:depth]] for depth in range(len(_LEVELS))], "week", *_NAMES)
-        .agg(*(money.total(stored).alias(name) for name, stored in amounts.items()), F.sum("tx_count").alias("tx_count"))
+        .agg(
+            *(money.total(stored).alias(name) for name, stored in amounts.items()),
+            F.sum("tx_count").alias("tx_count"),
+        )
     )
     path = F.array_compact(F.array(*_NAMES))
     depth = F.array_size(path)

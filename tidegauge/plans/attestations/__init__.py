@@ -34,7 +34,8 @@ def attestation_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfers_to_attestations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's template briefing and attestation, computed all the way from raw transfers."""
     inputs = Inputs(spark, data_dir)
-    return run_sequence(Warehouse.sandbox(spark), inputs.transfers(), inputs.tokens(), inputs.address_book(), "all days")
+    warehouse = Warehouse.sandbox(spark)
+    return run_sequence(warehouse, inputs.transfers(), inputs.tokens(), inputs.address_book(), run_id="all days")
 
 
 def briefing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,11 @@ def briefing_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def briefing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The briefing table after the requested briefings are merged in, and what happened to each row."""
     inputs = Inputs(spark, data_dir)
+    targets = requested_targets(inputs)
     warehouse, composed = run_together(
         spark,
         lambda: sandbox_with(spark, {BRIEFINGS: inputs.briefings()}),
-        lambda: compose_briefings(requested_targets(inputs), inputs.flows(), inputs.anomalies(), inputs.model_replies()),
+        lambda: compose_briefings(targets, inputs.flows(), inputs.anomalies(), inputs.model_replies()),
     )
     store_briefings(warehouse, composed)
     return table_with_actions(warehouse, BRIEFINGS, upsert_actions(inputs.briefings(), composed, TARGET_KEY))
@@ -94,7 +95,7 @@ def notification_outbox(spark: SparkSession, data_dir: str, send_on_fallback: bo
     texts = briefings.with_summary(templated, briefings.recorded_replies(targets, inputs.model_replies()))
     warehouse = Warehouse.sandbox(spark)
     queue_messages(warehouse, texts, send_on_fallback)
-    return warehouse.table(OUTBOX).read()
+    return warehouse.read(OUTBOX)
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tidegauge.functions import money
 from tidegauge.functions.days import yesterday
 from tidegauge.jobs.flows import run_backfill, run_daily_flows, update_address_book
 from tidegauge.operators import address_book, flow_quality, flows, legs
+from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.transfers import day_span
 from tidegauge.plans.shared import all_legs, sandbox_with, table_with_actions
 from tidegauge.settings import CHAIN
@@ -42,7 +43,7 @@ def daily_flow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     span = day_span(inputs.transfers())
     day = span[1] - timedelta(days=1) if span else None
     run_daily_flows(warehouse, inputs.transfers(), inputs.tokens(), inputs.book_additions(), day)
-    return warehouse.table(FLOWS_DAILY).read()
+    return warehouse.read(FLOWS_DAILY)
 
 
 def flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,11 @@ def late_transfer_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_quality.late_restatement(all_legs(Inputs(spark, data_dir)))
 
 
+def run_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour after midnight at which the daily job could run, how much it would miss."""
+    return flow_quality.completeness_by_run_hour(all_legs(Inputs(spark, data_dir)))
+
+
 def book_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How past flows change once the pending additions are merged into the address book."""
     inputs = Inputs(spark, data_dir)
@@ -78,8 +84,8 @@ def book_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flow table against a fresh computation, over the days that the transfers cover."""
     inputs = Inputs(spark, data_dir)
-    first, last = day_span(inputs.transfers()) or (None, None)
-    stored = inputs.flows().where((F.col("chain") == CHAIN) & F.col("day").between(first, last))
+    span = day_span(inputs.transfers())
+    stored = select_flows(inputs.flows(), CHAIN, *span) if span else inputs.flows().limit(0)
     return flow_quality.reconcile(stored, flows.daily_flows(all_legs(inputs)))
 
 
@@ -92,7 +98,7 @@ def address_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address book after the pending additions are merged in, with the inserted rows marked."""
     inputs = Inputs(spark, data_dir)
     warehouse = sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book()})
-    before = warehouse.table(ADDRESS_BOOK).read()
+    before = warehouse.read(ADDRESS_BOOK)
     return address_book.merge_additions(before, update_address_book(warehouse, inputs.book_additions()))
 
 

@@ -6,6 +6,7 @@ from tidegauge.jobs.proofs import decode_transactions, merge_archive, read_archi
 from tidegauge.operators import proofs
 from tidegauge.settings import REGISTRY_ADDRESS
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.scratch import materialize
 from tidegauge.sources.warehouse import Warehouse
 
 
@@ -38,5 +39,12 @@ def registry_from_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proofs.registry_view(proofs.latest_saved(proofs.parse_files(Inputs(spark, data_dir).proof_files())))
 
 
+def saved_proof_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the receipts confirm or contradict each saved proof, and in which fields."""
+    inputs = Inputs(spark, data_dir)
+    saved = materialize(proofs.latest_saved(proofs.parse_files(inputs.proof_files())))
+    return proofs.verify(saved, inputs.receipts(), REGISTRY_ADDRESS)
+
+
 def _examined(inputs: Inputs) -> DataFrame:
     return proofs.examine(inputs.proof_requests(), inputs.receipts(), REGISTRY_ADDRESS)

@@ -28,3 +28,8 @@ def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successive digests of each entry, with who wrote each and when it was replaced."""
     return registry.versions(registry.publications(Inputs(spark, data_dir).receipts()))
+
+
+def registry_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who writes to the registry, which is open to anyone, and how many entries each of them holds now."""
+    return registry.publishers(registry.publications(Inputs(spark, data_dir).receipts()))

@@ -32,4 +32,4 @@ def sandbox_with(spark: SparkSession, contents: Mapping[TableSpec, DataFrame]) -
 
 def table_with_actions(warehouse: Warehouse, spec: TableSpec, actions: DataFrame) -> DataFrame:
     """A whole table, with the ``action`` that an upsert took on each row, or "kept"."""
-    return warehouse.table(spec).read().join(actions, list(spec.keys), "left").fillna("kept", "action")
+    return warehouse.read(spec).join(actions, list(spec.keys), "left").fillna("kept", "action")

@@ -51,10 +51,13 @@ class Table:
     def ensure(self) -> None:
         """Create the table if it is missing, and finish an upsert that was stopped while publishing."""
         self.folder.create()
-        for name in (self.folder / _STAGED).names():
-            staged = self.folder / _STAGED / name
-            if (staged / "_SUCCESS").exists() and not (staged / _PUBLISHED).exists():
-                self._publish(staged)
+        for staged in self.unpublished():
+            self._publish(staged)
+
+    def unpublished(self) -> list[Folder]:
+        """The complete staged copies that have yet to replace their partitions."""
+        copies = (self.folder / _STAGED / name for name in (self.folder / _STAGED).names())
+        return [copy for copy in copies if (copy / "_SUCCESS").exists() and not (copy / _PUBLISHED).exists()]
 
     def partitions(self) -> set[str]:
         """The stored values of the first partition column, as text."""
@@ -120,13 +123,7 @@ class Table:
                 self.replace_partitions(updates)
                 return
             kept = self.read(touched).alias("old").join(updates.alias("new"), self._same_key(), "left_anti")
-            staged = self.folder / _STAGED / uuid4().hex
-            writer = kept.unionByName(updates).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged.path)
-        self._publish(staged)
-        # The marker goes first, so that a half-removed copy can never be taken for a complete one.
-        for own in (staged / "_SUCCESS", staged):
-            own.file_system.delete(own.hadoop_path, True)
+            self._rewrite(kept.unionByName(updates))
 
     def insert_or_correct(self, rows: DataFrame, supersedes: Callable[[Column, Column], Column]) -> None:
         """An upsert for large tables whose stored rows seldom change.
@@ -141,6 +138,12 @@ class Table:
             self.upsert(rows.alias("new").join(stored, self._same_key() & supersedes(new, old), "left_semi"))
         self.insert_new(rows)
 
+    def compact(self, partitions: Collection[object] | None = None) -> None:
+        """Rewrite some partitions, or all, into few sorted files. Frequent appends leave many small ones."""
+        self._require_partitions()
+        self.ensure()
+        self._rewrite(self.read(partitions))
+
     @cached_property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.spec.schema)
@@ -175,6 +178,15 @@ class Table:
         writer = rows.write.format(self.spec.file_format).partitionBy(*partition_by)
         return writer.option("ignoreNullFields", "false")
 
+    def _rewrite(self, rows: DataFrame) -> None:
+        """Replace partitions by rows that may come from them, by way of a complete copy beside the table."""
+        staged = self.folder / _STAGED / uuid4().hex
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged.path)
+        self._publish(staged)
+        # The marker goes first, so that a half-removed copy can never be taken for a complete one.
+        for own in (staged / "_SUCCESS", staged):
+            own.file_system.delete(own.hadoop_path, True)
+
     def _publish(self, staged: Folder) -> None:
         self.replace_partitions(self.spark.read.schema(self._schema).parquet(staged.path))
         (staged / _PUBLISHED).create()

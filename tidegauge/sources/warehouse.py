@@ -3,7 +3,7 @@
 from dataclasses import replace
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas
 from tidegauge.sources.folders import Folder
@@ -124,6 +124,10 @@ PROOFS = TableSpec(
     file_format="json",
 )
 
+FAILED_LOOKUPS = TableSpec(
+    "failed_proof_lookups", "tx_hash string, status string, topics_seen string", keys=("tx_hash", "status")
+)
+
 INVALID_PROOF_FILES = TableSpec("invalid_proof_files", schemas.PROOF_FILES, keys=("file_name", "content"))
 
 FINISHED_STEPS = TableSpec("finished_steps", "job string, run_id string, step string")
@@ -142,7 +146,14 @@ class Warehouse:
         return cls(spark, Scratch(spark).folder.path)
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it if it is missing and repairing it if a write was stopped."""
+        """Open a table as its one writer: create it if it is missing, and repair it if a write was stopped."""
         table = Table(spec, self.folder / spec.name)
         table.ensure()
         return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A table's rows, for a job that does not write to it. Nothing is created or repaired."""
+        table = Table(spec, self.folder / spec.name)
+        if table.unpublished():
+            raise RuntimeError(f"{spec.name} is being rewritten; wait for its job, or run it again if it was stopped")
+        return table.read()

@@ -66,7 +66,7 @@ def start_bursts(
             .where("NOT superseded AND ended_at >= since AND started_at <= until")
         )
         affected, begin = scratch.save_and_measure(within_reach.drop("since", "until"), day_of(F.min("started_at")))
-        spans = _spans(reach.union(affected.select("wallet", "started_at", "ended_at")))
+        spans = scratch.save(_spans(reach.union(affected.select("wallet", "started_at", "ended_at"))))
         return affected, spans, min(since, begin or since)
 
     def write_batch(batch: DataFrame, number: int) -> None:
@@ -95,7 +95,7 @@ def start_bursts(
 
 def current_bursts(warehouse: Warehouse) -> DataFrame:
     """The bursts of at least two transactions as they stand, including those that may still grow."""
-    return warehouse.table(BURSTS).read().where("NOT superseded AND transactions > 1").drop("superseded", "end_day")
+    return warehouse.read(BURSTS).where("NOT superseded AND transactions > 1").drop("superseded", "end_day")
 
 
 def _spans(stretches: DataFrame) -> DataFrame:

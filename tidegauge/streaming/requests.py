@@ -53,4 +53,4 @@ def start_request_outcomes(
 
 def request_outcomes(warehouse: Warehouse) -> DataFrame:
     """The outcome of every request so far."""
-    return warehouse.table(REQUEST_OUTCOMES).read().drop("received_on")
+    return warehouse.read(REQUEST_OUTCOMES).drop("received_on")
