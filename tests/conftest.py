@@ -17,7 +17,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -81,6 +81,12 @@ def test_a_score_needs_a_week_of_history_that_varies(spark):
     ]
 
 
+def test_a_score_of_exactly_three_is_flagged(spark):
+    steps = [-1, 1, -1, 0, 1, -1, 1, 3]
+    flows = [flow(day, str(n), "X", (n + step * 7) / 10, 0) for n in range(40) for day, step in enumerate(steps, 1)]
+    assert anomalies.score_bridges(literal_rows(spark, schemas.FLOWS, flows)).where("is_anom_bridge").count() == 40
+
+
 def test_the_running_net_is_carried_over_quiet_days(spark):
     flows = [flow(1, "a", "X", 0, 1e-9), flow(2, "a", "X", 5, 0), flow(4, "a", "X", 0, 2), flow(5, "b", "X", None, 0)]
     running = trends.running_net(literal_rows(spark, schemas.FLOWS, flows)).where("bridge = 'a'")

@@ -1,14 +1,18 @@
 """Tables: repeatable writes, and recovery from stops at awkward moments."""
 
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.rows import WEEK_OF_FLOWS, august, flow, plan_of, values
 from tidegauge import schemas
 from tidegauge.sources import tables
+from tidegauge.sources.folders import Folder
 from tidegauge.sources.inputs import Inputs, literal_rows
 from tidegauge.sources.scratch import Scratch, shared_folder
 from tidegauge.sources.sizing import broadcast_if_small, narrowed
@@ -66,30 +70,36 @@ def test_updates_with_a_repeated_key_are_refused(spark, flows):
     assert values(flows.read()) == sorted(WEEK_OF_FLOWS)
 
 
-def test_a_stop_while_a_day_is_being_swapped_loses_nothing(spark, warehouse, flows, monkeypatch):
-    def stop_with_the_day_gone(rows):
-        for file in Path(flows.folder.path, "day=2025-08-29").iterdir():
-            file.unlink()
-        raise Stopped
+def test_superseded_partitions_are_kept(spark, flows):
+    flows.upsert(literal_rows(spark, schemas.FLOWS, UPDATES))
+    (version,) = Path(flows.folder.path, "_replaced").iterdir()
+    kept = spark.read.parquet(str(version)).select(*flows.read().columns)
+    assert values(kept) == sorted(row for row in WEEK_OF_FLOWS if row[0] == august(29))
 
-    monkeypatch.setattr(flows, "replace_partitions", stop_with_the_day_gone)
+
+@pytest.mark.parametrize("moves_before_stop", range(4))
+def test_a_stop_while_days_are_being_swapped_loses_nothing(spark, warehouse, flows, monkeypatch, moves_before_stop):
+    another_day = flow(21, "across", "DAI", 1, 0)
+    moves, move_to = count(), Folder.move_to
+
+    def move_or_stop(folder, target):
+        if next(moves) == moves_before_stop:
+            raise Stopped
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", move_or_stop)
     with pytest.raises(Stopped):
-        flows.upsert(literal_rows(spark, schemas.FLOWS, UPDATES))
+        flows.upsert(literal_rows(spark, schemas.FLOWS, [*UPDATES, another_day]))
 
     with pytest.raises(RuntimeError, match="being rewritten"):
         warehouse.read(FLOWS_DAILY)
-    reopened = warehouse.table(FLOWS_DAILY)
-    assert values(reopened.read()) == MERGED
-
-    # The recovered copy must not be published a second time, over later changes.
-    later = flow(29, "cbridge", "USDT", 6, 0)
-    reopened.upsert(literal_rows(spark, schemas.FLOWS, [later]))
-    assert later in values(warehouse.table(FLOWS_DAILY).read([august(29)]))
+    warehouse.table(FLOWS_DAILY)
+    assert values(warehouse.read(FLOWS_DAILY)) == sorted([*MERGED, another_day])
 
 
 def test_a_half_staged_copy_is_ignored(spark, warehouse, flows):
     staged = Path(flows.folder.path, "_staged", "unfinished")
-    literal_rows(spark, schemas.FLOWS, UPDATES).write.parquet(str(staged))
+    literal_rows(spark, schemas.FLOWS, UPDATES).write.partitionBy("day").parquet(str(staged))
     (staged / "_SUCCESS").unlink()
     assert values(warehouse.table(FLOWS_DAILY).read()) == sorted(WEEK_OF_FLOWS)
 
@@ -149,6 +159,23 @@ def test_scratch_lives_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert not scratch.folder.exists() and other.folder.exists()
 
 
+def test_a_task_that_is_lost_halfway_is_neither_stored_nor_measured_twice(spark):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    flaky = spark.range(0, 50_000, numPartitions=2).mapInArrow(die_on_first_attempt, "id bigint")
+    saved, measured = Scratch(spark).save_and_measure(flaky, F.count("*"))
+    assert saved.count() == measured == 50_000
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_missing_monitor_is_empty_but_a_broken_one_is_an_error(spark, tmp_path):
     assert Inputs(spark, tmp_path).anomalies().isEmpty()
     (tmp_path / "bridge_flows_anoms.parquet").write_text("made up for the test: not a Parquet file")

@@ -24,8 +24,7 @@ def rebuild_state(warehouse: Warehouse, receipts: DataFrame, contract: str = REG
     Events that cannot be decoded are quarantined with their raw data.
     """
     with Scratch(warehouse.spark) as scratch:
-        decoded = decode_events(receipts, contract)
-        events = scratch.save(distinct_events(decoded.withColumn("data", F.when(~F.col("valid"), F.col("data")))))
+        events = scratch.save(distinct_events(decode_events(receipts, contract)))
         run_together(
             warehouse.spark,
             lambda: store_entries(warehouse, latest_entries(events.where("valid"))),
@@ -35,13 +34,17 @@ def rebuild_state(warehouse: Warehouse, receipts: DataFrame, contract: str = REG
 
 
 def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Upsert ``latest_entries`` into the state table.
+    """Upsert ``latest_entries`` into the state table."""
+    warehouse.table(REGISTRY_STATE).upsert(with_shard(keyed_state(entries)))
 
-    Keys are sharded by the day that they name, so one day's publications rewrite a single shard, and
+
+def with_shard(rows: DataFrame) -> DataFrame:
+    """Add the partition of each row's entry.
+
+    Entries are sharded by the day that they name, so one day's publications touch a single shard, and
     made-up days cannot create more of them.
     """
-    shard = F.pmod(F.xxhash64(F.substring_index("day", ENTRY_SEPARATOR, 1)), _SHARDS)
-    warehouse.table(REGISTRY_STATE).upsert(keyed_state(entries).withColumn("shard", shard))
+    return rows.withColumn("shard", F.pmod(F.xxhash64(F.substring_index("day", ENTRY_SEPARATOR, 1)), _SHARDS))
 
 
 def stored_state(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,8 @@ from tidegauge.operators.rows import top_k
 
 MAX_ANOMALOUS_BRIDGES = 12
 
+_ROUNDING_SLACK = 1e-12  # so that a score of exactly the threshold counts, even if it comes out a hair below
+
 
 def score_bridges(flows: DataFrame, days: int = 30, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """The z-score of each bridge's daily net flow against the previous ``days`` calendar days.
@@ -31,7 +33,7 @@ def score_bridges(flows: DataFrame, days: int = 30, min_days: int = 7, threshold
         )
     )
     zscore = F.when(F.col("history_days") >= min_days, F.try_divide(F.expr("net_usd - mean"), "spread"))
-    flagged = F.coalesce(F.abs(zscore) >= threshold, F.lit(False))
+    flagged = F.coalesce(F.abs(zscore) >= threshold - _ROUNDING_SLACK, F.lit(False))
     return scored.withColumns({"zscore_30d": zscore, "is_anom_bridge": flagged}).drop("mean", "spread")
 
 

@@ -27,7 +27,7 @@ def verify_digests(records: DataFrame, digests: DataFrame) -> DataFrame:
 
 
 def conflicting_events(events: DataFrame, records: DataFrame, publisher: str = PUBLISHER_ADDRESS) -> DataFrame:
-    """The events that published another digest than that of the stored briefing. ``events`` may be a stream."""
+    """The events that published another digest than that of the stored briefing."""
     expected = records.select("day", "chain", F.col("summary_hash").alias("briefing_hash"))
     return (
         events.join(expected, ["day", "chain"])

@@ -21,6 +21,7 @@ from tidegauge.sources.sizing import broadcast_if_small, task_count
 MAX_COUNTERPARTIES = 100
 
 _INTERVAL_GROWTH = 4
+_LONGEST_INTERVAL = 32
 _LEAST_HOT_EDGES = 50_000
 
 
@@ -68,8 +69,9 @@ def trace_withdrawals(payments: DataFrame) -> DataFrame:
         while size:
             edges = scratch.save(sooner_than(edges, recent))
             settled, recent = settled + recent, []
+            interval = min(_INTERVAL_GROWTH * len(settled), _LONGEST_INTERVAL)
             with _outgoing(edges) as follow:
-                while size and len(recent) < _INTERVAL_GROWTH * len(settled):
+                while size and len(recent) < interval:
                     onward = follow(frontier, "inner").where("block_timestamp >= arrival")
                     frontier, size = arrivals(sooner_than(onward, recent), "hops + 1")
                     recent.append(frontier)

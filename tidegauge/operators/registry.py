@@ -5,7 +5,6 @@ may publish, and the latest event wins. Grouping and joining use the entry's tex
 rows of a result are ever hashed.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +43,10 @@ def with_decoded_fields(logs: DataFrame, data: Column) -> DataFrame:
 
 
 def decode_events(receipts: DataFrame, contract: str | None = None) -> DataFrame:
-    """One decoded row per publish log, with its raw ``data``. A repeated receipt repeats its rows."""
+    """One decoded row per publish log; a repeated receipt repeats its rows. ``receipts`` may be a stream.
+
+    The raw ``data`` is kept only for events that are not ``valid``.
+    """
     logs = (
         receipts.select("*", F.posexplode("logs").alias("position", "log"))
         .where(is_publish_log(F.col("log"), contract))
@@ -58,7 +60,8 @@ def decode_events(receipts: DataFrame, contract: str | None = None) -> DataFrame
             "log.data",
         )
     )
-    return with_decoded_fields(logs, F.col("data"))
+    data = F.col("data")
+    return with_decoded_fields(logs, data).withColumn("data", F.when(~F.col("valid"), data))
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -71,18 +74,17 @@ def publications(receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataF
     return distinct_events(decode_events(receipts, contract).where("valid").drop("data"))
 
 
-def latest_entries(events: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+def latest_entries(events: DataFrame) -> DataFrame:
     """Per entry: its latest event in chain order and its number of events.
 
     Only the count depends on repeats, so callers that do not need it can skip ``distinct_events``.
     """
     latest = F.max(F.struct(*_CHAIN_ORDER, "day", "chain", "summary_hash"))
     return (
-        events.groupBy(entry(), *also_by)
+        events.groupBy(entry())
         .agg(latest.alias("latest"), F.count("*").alias("publish_count"))
         .select(
             "entry",
-            *also_by,
             *(f"latest.{name}" for name in ("day", "chain", "summary_hash", "tx_hash", "block_number")),
             "publish_count",
         )

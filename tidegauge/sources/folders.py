@@ -18,7 +18,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -30,6 +30,12 @@ class Folder:
     def create(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. The target must not exist yet; its parent is created if it is missing."""
+        self.file_system.mkdirs(target.hadoop_path.getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """The sorted names of the direct children; none if the folder is missing."""
         if not self.exists():

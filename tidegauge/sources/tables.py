@@ -1,12 +1,16 @@
 """Repeatable writes to plain, partitioned file tables.
 
-Spark has no MERGE for Parquet or JSON, so an upsert rewrites the partitions that it touches. The tables
-stay ordinary datasets that any engine can read. Each table must have one writer at a time, and a
+Spark has no MERGE for Parquet or JSON, so an upsert writes new versions of the partitions that it
+touches and renames them into place. Stored files are never deleted: a superseded partition is kept
+under ``_replaced`` in the table's folder, from where it can be restored.
+
+The tables stay ordinary datasets that any engine can read. Each must have one writer at a time, and a
 reader may see some partitions of a write before the others.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,11 +25,11 @@ from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import estimated_bytes, narrowed
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 64 * 2**20
+_SMALL_WRITE_BYTES = 16 * 2**20
 
 # Spark's readers skip names that begin with an underscore.
 _STAGED = "_staged"
-_PUBLISHED = "_published"
+_REPLACED = "_replaced"
 
 
 @dataclass(frozen=True)
@@ -49,7 +53,7 @@ class Table:
         self.spark = folder.spark
 
     def ensure(self) -> None:
-        """Create the table if it is missing, and finish an upsert that was stopped while publishing."""
+        """Create the table if it is missing, and finish a write that was stopped while publishing."""
         self.folder.create()
         for staged in self.unpublished():
             self._publish(staged)
@@ -57,7 +61,7 @@ class Table:
     def unpublished(self) -> list[Folder]:
         """The complete staged copies that have yet to replace their partitions."""
         copies = (self.folder / _STAGED / name for name in (self.folder / _STAGED).names())
-        return [copy for copy in copies if (copy / "_SUCCESS").exists() and not (copy / _PUBLISHED).exists()]
+        return [copy for copy in copies if (copy / "_SUCCESS").exists() and self._partition_paths(copy)]
 
     def partitions(self) -> set[str]:
         """The stored values of the first partition column, as text."""
@@ -94,9 +98,18 @@ class Table:
         writer.mode("append").save(self.folder.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall into."""
+        """Make ``rows``, which may be read from the table, the whole content of the partitions they fall into.
+
+        All partitions are staged before the first is swapped in, so a stop at any point loses nothing:
+        ``ensure`` swaps in the rest.
+        """
         self._require_partitions()
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.folder.path)
+        self.ensure()
+        staged = self.folder / _STAGED / uuid4().hex
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(staged.path)
+        self._publish(staged)
+        # Only the completion marker is left in the folder that this call made.
+        staged.file_system.delete(staged.hadoop_path, True)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Nothing is rewritten."""
@@ -107,11 +120,7 @@ class Table:
         self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Overwrite the rows with these keys and insert the others. No key is ever deleted.
-
-        The merged partitions are staged in full before any stored one is replaced, so a stop at any
-        point loses nothing: ``ensure`` publishes what was staged.
-        """
+        """Overwrite the rows with these keys and insert the others. No key is ever dropped."""
         self._require_partitions()
         self.ensure()
         with Scratch(self.spark) as scratch:
@@ -119,11 +128,8 @@ class Table:
             if not touched:
                 return
             self._require_unique_keys(updates)
-            if self.partitions().isdisjoint(touched):
-                self.replace_partitions(updates)
-                return
             kept = self.read(touched).alias("old").join(updates.alias("new"), self._same_key(), "left_anti")
-            self._rewrite(kept.unionByName(updates))
+            self.replace_partitions(kept.unionByName(updates))
 
     def insert_or_correct(self, rows: DataFrame, supersedes: Callable[[Column, Column], Column]) -> None:
         """An upsert for large tables whose stored rows seldom change.
@@ -134,7 +140,7 @@ class Table:
         rows = self._conform(rows)
         if not self.is_empty():
             stored = self._stored_near(rows).alias("old")
-            new, old = (F.struct(*_qualified(side, self._schema.names)) for side in ("new", "old"))
+            new, old = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in ("new", "old"))
             self.upsert(rows.alias("new").join(stored, self._same_key() & supersedes(new, old), "left_semi"))
         self.insert_new(rows)
 
@@ -142,7 +148,7 @@ class Table:
         """Rewrite some partitions, or all, into few sorted files. Frequent appends leave many small ones."""
         self._require_partitions()
         self.ensure()
-        self._rewrite(self.read(partitions))
+        self.replace_partitions(self.read(partitions))
 
     @cached_property
     def _schema(self) -> StructType:
@@ -178,18 +184,21 @@ class Table:
         writer = rows.write.format(self.spec.file_format).partitionBy(*partition_by)
         return writer.option("ignoreNullFields", "false")
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        """Replace partitions by rows that may come from them, by way of a complete copy beside the table."""
-        staged = self.folder / _STAGED / uuid4().hex
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staged.path)
-        self._publish(staged)
-        # The marker goes first, so that a half-removed copy can never be taken for a complete one.
-        for own in (staged / "_SUCCESS", staged):
-            own.file_system.delete(own.hadoop_path, True)
+    def _partition_paths(self, staged: Folder) -> list[str]:
+        """The innermost partition folders of a staged copy, relative to it."""
+        paths = [""]
+        for column in self.spec.partition_by:
+            children = ((path, name) for path in paths for name in (staged / path).names())
+            paths = [f"{path}{name}/" for path, name in children if name.startswith(f"{column}=")]
+        return paths
 
     def _publish(self, staged: Folder) -> None:
-        self.replace_partitions(self.spark.read.schema(self._schema).parquet(staged.path))
-        (staged / _PUBLISHED).create()
+        superseded = self.folder / _REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        for path in self._partition_paths(staged):
+            current = self.folder / path
+            if current.exists():
+                current.move_to(superseded / path)
+            (staged / path).move_to(current)
 
     def _require_partitions(self) -> None:
         if not self.spec.partition_by:
@@ -199,7 +208,3 @@ class Table:
         repeated = rows.groupBy(*self.spec.keys).count().where("count > 1").first()
         if repeated:
             raise ValueError(f"Updates to {self.spec.name} repeat a key: {repeated}")
-
-
-def _qualified(alias: str, names: Sequence[str]) -> list[str]:
-    return [f"{alias}.{name}" for name in names]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
-from tidegauge.functions import money
 from tidegauge.functions.days import local_day
 from tidegauge.operators.legs import bridge_legs
 from tidegauge.operators.movements import MAX_BURST_GAP_SECONDS, bursts
@@ -22,10 +21,13 @@ from tidegauge.sources.tables import Table, TableSpec
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
+# Legs that agree in these columns are journaled as one, with the sum of their amounts.
+_LEG_IDENTITY = ("day", "wallet", "block_timestamp", "transaction_hash", "bridge")
+
 LEG_JOURNAL = TableSpec(
     "burst_leg_journal",
-    f"""day date, batch bigint, wallet string, block_timestamp timestamp, transaction_hash string,
-        bridge string, amount_usd {money.AMOUNT}""",
+    """day date, batch bigint, wallet string, block_timestamp timestamp, transaction_hash string,
+       bridge string, amount_usd decimal(37,9)""",
     partition_by=("day", "batch"),
 )
 
@@ -71,7 +73,8 @@ def start_bursts(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            new_legs, since = scratch.save_and_measure(batch, day_of(F.min("block_timestamp") - gap))
+            merged = batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd"))
+            new_legs, since = scratch.save_and_measure(merged, day_of(F.min("block_timestamp") - gap))
             if since is None:
                 return
             (affected, spans, since), _ = run_together(
@@ -89,8 +92,7 @@ def start_bursts(
             table.upsert(current.unionByName(gone))
 
     legs = with_wallet(bridge_legs(transfers, tokens, book, scope))
-    journaled = legs.select("day", "wallet", "block_timestamp", "transaction_hash", "bridge", "amount_usd")
-    return start(journaled, warehouse, "bursts", write_batch, pace)
+    return start(legs.select(*_LEG_IDENTITY, "amount_usd"), warehouse, "bursts", write_batch, pace)
 
 
 def current_bursts(warehouse: Warehouse) -> DataFrame:

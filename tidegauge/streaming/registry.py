@@ -1,20 +1,28 @@
 """Following the registry through a stream of receipts: its state, and attempts to tamper with it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
-from tidegauge.jobs.registry import store_entries
+from tidegauge.jobs.registry import store_entries, with_shard
 from tidegauge.operators.attestations import attest
 from tidegauge.operators.audits import conflicting_events
-from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, latest_entries
+from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, entry, latest_entries
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import UNDECODABLE_EVENTS, Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
+PUBLICATIONS = TableSpec(
+    "registry_publications",
+    """tx_hash string, position int, log_index int, block_number bigint, sender string, day string,
+       chain string, summary_hash string, shard int""",
+    keys=tuple(EVENT_KEY),
+    partition_by=("shard",),
+    cluster_by=("day", "chain"),
+)
+
 TAMPER_ALERTS = TableSpec(
     "tamper_alerts",
     """tx_hash string, position int, block_number bigint, day string, chain string, sender string,
@@ -26,23 +34,28 @@ TAMPER_ALERTS = TableSpec(
 def start_registry_state(
     warehouse: Warehouse, receipts: DataFrame, contract: str = REGISTRY_ADDRESS, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the state table current. Chain order decides which event is the latest, not order of arrival."""
-    quarantine = warehouse.table(UNDECODABLE_EVENTS)
+    """Keep the state table current. Chain order decides which event is the latest, not order of arrival.
+
+    Each event is stored once in ``PUBLICATIONS``, and the entries that a batch names are recomputed from there.
+    """
+    publications, quarantine = map(warehouse.table, (PUBLICATIONS, UNDECODABLE_EVENTS))
 
-    # Undecodable events pass through the aggregation as groups of their own, so one query feeds both tables.
-    damage = F.when(~F.col("valid"), F.struct(*EVENT_KEY, "block_number", "sender", "data"))
-    events = distinct_events(decode_events(receipts, contract).withColumn("damage", damage).drop("data"))
+    def update_state(events: DataFrame, shards: list[str]) -> None:
+        publications.insert_new(events)
+        latest = latest_entries(publications.read(shards))
+        store_entries(warehouse, latest.join(events.select(entry()).distinct(), "entry", "left_semi"))
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            changed = scratch.save(batch)
+            events = with_shard(distinct_events(batch))
+            events, shards = scratch.save_and_measure(events, publications.partition_values())
             run_together(
                 warehouse.spark,
-                lambda: store_entries(warehouse, changed.where("damage IS NULL")),
-                lambda: quarantine.insert_new(changed.where("damage IS NOT NULL").select("damage.*")),
+                lambda: update_state(events.where("valid"), shards),
+                lambda: quarantine.insert_new(events.where("NOT valid")),
             )
 
-    return start(latest_entries(events, also_by=["damage"]), warehouse, "registry_state", write_batch, pace)
+    return start(decode_events(receipts, contract), warehouse, "registry_state", write_batch, pace)
 
 
 def start_tamper_alerts(
@@ -61,7 +74,7 @@ def start_tamper_alerts(
     records = materialize(attest(briefings).select("day", "chain", "summary_hash"))
 
     def write_batch(events: DataFrame, number: int) -> None:
-        alerts.insert_new(conflicting_events(events, records, publisher).distinct())
+        alerts.insert_new(conflicting_events(distinct_events(events), records, publisher))
 
     events = decode_events(receipts, contract).where("valid").drop("data")
     return start(events, warehouse, "tamper_alerts", write_batch, pace)
