@@ -6,8 +6,7 @@ import pytest
 
 from tidegauge.cli import main
 from tidegauge.jobs.proofs import stored_proofs
-from tidegauge.jobs.registry import stored_state
-from tidegauge.sources.warehouse import FLOWS_DAILY, FLOWS_DATA, OUTBOX, PUBLISH_CALLS
+from tidegauge.sources.warehouse import FLOWS_DAILY, FLOWS_DATA, OUTBOX, PUBLISH_CALLS, REGISTRY_STATE
 from tidegauge.streaming.landing import LANDED_TRANSFERS
 
 DAY = "2025-04-30"
@@ -35,7 +34,7 @@ def test_from_exported_transfers_to_a_publish_call(spark, data_root, tmp_path, w
 
 def test_decoding_exits_with_one_for_a_transaction_without_a_proof(warehouse, run, capsys):
     run("mirror-registry")
-    published = stored_state(warehouse).first().tx_hash
+    published = warehouse.read(REGISTRY_STATE).first().tx_hash
     assert (run("decode", published), run("decode", "abc")) == (0, 1)
     assert "no_receipt" in capsys.readouterr().out
     assert stored_proofs(warehouse).count() == 1

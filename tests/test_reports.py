@@ -106,7 +106,7 @@ def test_sectioned_running_sums_equal_a_plain_window(spark):
     sizes = [(n, dice.choice("aab"), amount) for n, amount in enumerate(amounts)]
     table = literal_rows(spark, "id int, team string, size decimal(37,9)", sizes)
     order = [F.desc("size"), "id"]
-    sectioned = rows.with_totals_before(table, ["team"], rows.magnitude_section("size", 4), order, ["size"])
+    sectioned = rows.with_totals_before(table, ["team"], [rows.magnitude_section("size", 4)], order, ["size"])
     team = Window.partitionBy("team")
     plain = table.select(
         "id",

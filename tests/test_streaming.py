@@ -28,9 +28,8 @@ from tests.rows import (
     values,
 )
 from tidegauge import schemas
-from tidegauge.jobs.registry import stored_state
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.warehouse import FLOWS_DAILY, UNDECODABLE_EVENTS, Warehouse
+from tidegauge.sources.warehouse import FLOWS_DAILY, REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
 from tidegauge.streaming import alerts, bursts, flows, landing, registry, requests
 from tidegauge.streaming.runner import Pace, read_feed
 
@@ -174,7 +173,7 @@ def test_an_old_event_that_arrives_late_does_not_overwrite_a_newer_digest(wareho
     work_off(warehouse, registry.start_registry_state, receipts.stream())
     receipts.deliver(newer, receipt(2, 3, [log(event_data("d", "c", digest(3)))]))
     work_off(warehouse, registry.start_registry_state, receipts.stream(), twice=True)
-    assert values(stored_state(warehouse), "summary_hash", "publish_count") == [(digest(9), 2)]
+    assert values(warehouse.read(REGISTRY_STATE), "summary_hash", "publish_count") == [(digest(9), 2)]
     assert values(warehouse.read(UNDECODABLE_EVENTS), "tx_hash", "position") == [(digest(1), 1)]
 
 

@@ -100,7 +100,6 @@ def test_a_stop_while_days_are_being_swapped_loses_nothing(spark, warehouse, flo
 def test_a_half_staged_copy_is_ignored(spark, warehouse, flows):
     staged = Path(flows.folder.path, "_staged", "unfinished")
     literal_rows(spark, schemas.FLOWS, UPDATES).write.partitionBy("day").parquet(str(staged))
-    (staged / "_SUCCESS").unlink()
     assert values(warehouse.table(FLOWS_DAILY).read()) == sorted(WEEK_OF_FLOWS)
 
 

@@ -1,17 +1,20 @@
 """Run the bridge-flow jobs. Outside feeds are read from --inputs; results are kept in --warehouse."""
 
 import argparse
+import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas, settings
+from tidegauge.functions.days import yesterday
 from tidegauge.jobs import attestations, briefings, flows, ingest, proofs, registry, sequence
 from tidegauge.operators.address_book import seed_entries
-from tidegauge.operators.anomalies import score_bridges
+from tidegauge.operators.anomalies import score_bridges, score_day
 from tidegauge.operators.proofs import examine, proven
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.session import build_session
@@ -43,10 +46,14 @@ _TABLES = {
 
 @dataclass(frozen=True)
 class Run:
-    """One invocation: its session and arguments, and the tables that they point to."""
+    """One invocation: its arguments, its session, and the tables that they point to."""
 
-    spark: SparkSession
     args: argparse.Namespace
+    given_session: SparkSession | None = None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return self.given_session or build_session()
 
     @property
     def inputs(self) -> Inputs:
@@ -130,14 +137,16 @@ def backfill(run: Run) -> None:
 def brief(run: Run) -> None:
     """Write, store and queue the briefing of one day and chain, or those that a table of requests asks for."""
     args, stored_flows = run.args, run.warehouse.read(FLOWS_DAILY)
-    anomalies = score_bridges(stored_flows) if args.own_scores else run.inputs.anomalies()
     model = pkgutil.resolve_name(args.model) if args.model else None
-    options = {"anomalies": anomalies, "send_on_fallback": args.send_on_fallback, "scope": run.scope}
+    options = {"send_on_fallback": args.send_on_fallback, "scope": run.scope}
     if args.requested:
+        anomalies = score_bridges(stored_flows) if args.own_scores else run.inputs.anomalies()
         asked, writer = run.inputs.briefing_requests(), model or run.inputs.model_replies()
-        written = briefings.run_briefings(run.warehouse, asked, stored_flows, writer=writer, **options)
+        written = briefings.run_briefings(run.warehouse, asked, stored_flows, anomalies, writer, **options)
     else:
-        written = briefings.run_one_briefing(run.warehouse, stored_flows, args.day, model=model, **options)
+        day = args.day or yesterday(args.time_zone)
+        anomalies = score_day(stored_flows, day) if args.own_scores else run.inputs.anomalies()
+        written = briefings.run_one_briefing(run.warehouse, stored_flows, day, None, anomalies, model, **options)
     _show(written.select("day", "chain", "route", "model", "fallback", "reason", "row_count"))
 
 
@@ -197,7 +206,8 @@ def stream(run: Run) -> None:
     if args.name in _LEG_STREAMS:
         tokens, book = run.inputs.tokens(), warehouse.read(ADDRESS_BOOK)
         transfers = run.feed("feed", schemas.TRANSFERS)
-        query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace)
+        options = {"max_lateness": args.max_lateness} if args.name == "flow-alerts" else {}
+        query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace, **options)
     elif args.name == "landing":
         query = landing.start_landing(warehouse, run.feed("feed", schemas.TRANSFERS), args.time_zone, pace)
     elif args.name == "request-outcomes":
@@ -221,7 +231,10 @@ def run_query(run: Run) -> None:
     """Run a ready-made query over the input folder; without a name, list them."""
     if not run.args.name:
         for name, function in QUERIES.items():
-            print(f"{name}: {function.__doc__}")
+            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        return
+    if run.args.describe:
+        print(inspect.getdoc(QUERIES[run.args.name]))
         return
     result = QUERIES[run.args.name](run.spark, run.inputs.path)
     if run.args.output:
@@ -317,12 +330,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("--format", choices=["parquet", "json"], default="parquet")
     add("--files-per-batch", type=int, default=1_000)
     add("--interval", help="such as '1 minute'; without it, stop when the feed is worked off")
+    add("--max-lateness", help="for flow-alerts: forget hours older than this, such as '14 days'")
     add("--partitions", type=int, help="state partitions; default: one per core")
 
     command("close-days", close_days)
 
     add = command("query", run_query)
     add("name", nargs="?", choices=QUERIES, metavar="NAME")
+    add("--describe", action="store_true", help="say what the query returns instead of running it")
     add("--output", help="write the result to this new Parquet folder instead of showing it")
 
     add = command("sql", run_sql)
@@ -336,7 +351,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
-    return args.action(Run(spark or build_session(), args)) or 0
+    return args.action(Run(args, spark)) or 0
 
 
 def _show(rows: DataFrame) -> None:

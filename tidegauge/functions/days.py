@@ -45,10 +45,11 @@ def days_before(keys: Sequence[str], days: int) -> WindowSpec:
     return _daily_series(keys).rangeBetween(-days, -1)
 
 
-def on_day_before(name: str, keys: Sequence[str]) -> Column:
-    """A column's value for the same ``keys`` on exactly the previous day, in a series with one row per day."""
+def on_day_before(names: Sequence[str], keys: Sequence[str]) -> dict[str, Column]:
+    """Each column's value for the same ``keys`` on exactly the previous day, in a series with one row per day."""
     series = _daily_series(keys)
-    return F.when(F.lag("day").over(series) == F.date_sub("day", 1), F.lag(name).over(series))
+    adjacent = F.lag("day").over(series) == F.date_sub("day", 1)
+    return {name: F.when(adjacent, F.lag(name).over(series)) for name in names}
 
 
 def local_midnight(day: date, time_zone: str = TIME_ZONE) -> datetime:

@@ -113,4 +113,6 @@ def _hex_digests(messages: pd.Series) -> pd.Series:
 
 def keccak256(text: Column | str) -> Column:
     """``0x`` plus the lower-case hex digest of a text's UTF-8 bytes. Null hashes as empty text."""
-    return F.pandas_udf(_hex_digests, StringType())(F.coalesce(text, F.lit("")).cast("binary"))
+    digest = F.pandas_udf(_hex_digests, StringType())(F.coalesce(text, F.lit("")).cast("binary"))
+    # Unless Spark knows that a digest is never null, a join on it hashes every text again to check.
+    return F.coalesce(digest, F.lit(""))

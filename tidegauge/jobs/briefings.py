@@ -106,6 +106,8 @@ def run_one_briefing(
     """``run_briefings`` for one day and chain, by default yesterday on the scope's chain."""
     day, chain = day or yesterday(scope.time_zone), (chain or scope.chain).lower()
     targets = literal_rows(warehouse.spark, _TARGET_SCHEMA, [(day, chain, None, datetime.now(UTC))])
+    if anomalies is not None:
+        anomalies = anomalies.where((F.col("day") == day) & (F.col("chain") == chain))
     briefings = compose_briefings(targets, select_flows(flows, chain), anomalies, model)
     return _deliver(warehouse, briefings, send_on_fallback)
 

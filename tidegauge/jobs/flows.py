@@ -17,7 +17,7 @@ from tidegauge.operators.rows import upsert_actions
 from tidegauge.operators.sketches import wallet_sketches
 from tidegauge.operators.transfers import between_days
 from tidegauge.settings import DEFAULT_SCOPE, Scope
-from tidegauge.sources.scratch import Scratch, materialize
+from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import (
     ADDRESS_BOOK,
@@ -33,8 +33,8 @@ from tidegauge.sources.warehouse import (
 def update_address_book(warehouse: Warehouse, additions: DataFrame) -> DataFrame:
     """Append the additions that the stored book lacks, and return them. Stored entries are not touched."""
     book = warehouse.table(ADDRESS_BOOK)
-    added = materialize(new_entries(book.read(), additions))
-    if not added.isEmpty():
+    added, count = Scratch(warehouse.spark).save_and_measure(new_entries(book.read(), additions), F.count("*"))
+    if count:
         book.append(added)
     return added
 
@@ -92,9 +92,17 @@ def run_backfill(
 def store_flows(
     warehouse: Warehouse, flows: DataFrame, rejects: DataFrame, tables: Sequence[TableSpec] = (FLOWS_DAILY,)
 ) -> None:
-    """Upsert the flows of some whole days, and quarantine those days' rejected legs."""
-    upserts = (partial(warehouse.table(spec).upsert, flows) for spec in tables)
-    run_together(warehouse.spark, *upserts, partial(warehouse.table(REJECTED_LEGS).replace_partitions, rejects))
+    """Upsert the saved flows of some whole days, and make ``rejects`` those days' quarantine.
+
+    Legs that an earlier run rejected leave the quarantine once their day is recomputed without them.
+    """
+    quarantine = warehouse.table(REJECTED_LEGS)
+
+    def store_rejects() -> None:
+        recomputed = [] if quarantine.is_empty() else flows.select("day", "chain").distinct().collect()
+        quarantine.replace_partitions(rejects, covering=recomputed)
+
+    run_together(warehouse.spark, *(partial(warehouse.table(spec).upsert, flows) for spec in tables), store_rejects)
 
 
 def store_wallet_sketches(warehouse: Warehouse, legs: DataFrame) -> DataFrame:

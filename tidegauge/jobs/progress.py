@@ -1,22 +1,19 @@
 """A record of the finished steps of a long run, so that a restart can skip them."""
 
-from pyspark.sql import functions as F
+from urllib.parse import quote, unquote
 
-from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.warehouse import FINISHED_STEPS, Warehouse
+from tidegauge.sources.warehouse import Warehouse
 
 
 class Progress:
-    """The steps (days or stages) that one named run of a job has finished."""
+    """The steps (days or stages) that one named run of a job has finished, each an empty marker folder."""
 
     def __init__(self, warehouse: Warehouse, job: str, run_id: str):
-        self._table = warehouse.table(FINISHED_STEPS)
-        self._job, self._run_id = job, run_id
+        self._markers = warehouse.folder / "progress" / job / f"run={quote(run_id, safe='')}"
 
     def finished(self) -> set[str]:
-        own = self._table.read().where((F.col("job") == self._job) & (F.col("run_id") == self._run_id))
-        return {row.step for row in own.select("step").collect()}
+        return set(map(unquote, self._markers.names()))
 
     def mark(self, *steps: object) -> None:
-        rows = [(self._job, self._run_id, str(step)) for step in steps]
-        self._table.append(literal_rows(self._table.spark, FINISHED_STEPS.schema, rows))
+        for step in steps:
+            (self._markers / quote(str(step), safe="")).create()

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tidegauge import schemas
 from tidegauge.concurrency import run_together
+from tidegauge.functions.text import canonical_hash
 from tidegauge.operators import proofs
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import materialize
 from tidegauge.sources.warehouse import FAILED_LOOKUPS, INVALID_PROOF_FILES, PROOFS, Warehouse
 
-_SHARDS = 16
+_MOST_HASHES_IN_A_FILTER = 100
 
 
 class Decoded(NamedTuple):
@@ -30,6 +31,9 @@ def decode_transactions(
     Hashes that lead to no proof are logged with the reason.
     """
     if isinstance(hashes, list):
+        if len(hashes) <= _MOST_HASHES_IN_A_FILTER:
+            # As constants, the hashes reach the scan, which can then skip row groups.
+            receipts = receipts.where(F.col("tx_hash").isin([canonical_hash(F.lit(typed)) for typed in hashes]))
         hashes = literal_rows(warehouse.spark, schemas.PROOF_REQUESTS, enumerate(hashes))
     examined = materialize(proofs.examine(hashes, receipts, contract))
     decoded = Decoded(proofs.proven(examined), proofs.unproven(hashes, examined))
@@ -65,7 +69,7 @@ def merge_archive(warehouse: Warehouse, files: DataFrame, decoded: DataFrame) ->
 
 def store_proofs(warehouse: Warehouse, new_proofs: DataFrame) -> None:
     """Add proofs to the dataset, replacing any different record of the same transaction."""
-    records = proofs.to_records(new_proofs).withColumn("shard", F.pmod(F.xxhash64("txHash"), _SHARDS))
+    records = proofs.to_records(new_proofs)
     warehouse.table(PROOFS).insert_or_correct(records, supersedes=lambda new, old: ~new.eqNullSafe(old))
 
 

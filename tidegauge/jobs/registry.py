@@ -1,22 +1,13 @@
 """The job that mirrors the on-chain registry in a table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
-from tidegauge.operators.registry import (
-    ENTRY_SEPARATOR,
-    decode_events,
-    distinct_events,
-    keyed_state,
-    latest_entries,
-)
+from tidegauge.operators.registry import decode_events, distinct_events, keyed_state, latest_entries
 from tidegauge.settings import REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.warehouse import REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
 
-_SHARDS = 32
-
 
 def rebuild_state(warehouse: Warehouse, receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:
     """Store the latest digest per key from all of the registry's receipts, and return the table.
@@ -30,23 +21,10 @@ def rebuild_state(warehouse: Warehouse, receipts: DataFrame, contract: str = REG
             lambda: store_entries(warehouse, latest_entries(events.where("valid"))),
             lambda: warehouse.table(UNDECODABLE_EVENTS).insert_new(events.where("NOT valid")),
         )
-    return stored_state(warehouse)
+    return warehouse.read(REGISTRY_STATE)
 
 
 def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     """Upsert ``latest_entries`` into the state table."""
-    warehouse.table(REGISTRY_STATE).upsert(with_shard(keyed_state(entries)))
-
-
-def with_shard(rows: DataFrame) -> DataFrame:
-    """Add the partition of each row's entry.
-
-    Entries are sharded by the day that they name, so one day's publications touch a single shard, and
-    made-up days cannot create more of them.
-    """
-    return rows.withColumn("shard", F.pmod(F.xxhash64(F.substring_index("day", ENTRY_SEPARATOR, 1)), _SHARDS))
-
-
-def stored_state(warehouse: Warehouse) -> DataFrame:
-    """The state table, one row per registry key."""
-    return warehouse.read(REGISTRY_STATE).drop("shard")
+    with Scratch(warehouse.spark) as scratch:
+        warehouse.table(REGISTRY_STATE).upsert(scratch.save(keyed_state(entries)))

@@ -54,7 +54,8 @@ def run_sequence(
     briefings = stored(BRIEFINGS)
 
     if "attestations" not in finished:
-        warehouse.table(ATTESTATIONS).upsert(attest(briefings))
+        with Scratch(warehouse.spark) as scratch:
+            warehouse.table(ATTESTATIONS).upsert(scratch.save(attest(briefings)))
         progress.mark("attestations")
     records = stored(ATTESTATIONS).withColumn("day", F.col("day").cast("date"))
 

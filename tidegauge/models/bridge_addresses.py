@@ -20,7 +20,8 @@ _FEATURES = {
     "one_sidedness": "abs(sum(sent) / sum(transfers) - 0.5)",
     "stablecoin_share": "sum(in_stablecoins) / sum(transfers)",
     # A bridge deals mostly with small wallets, whereas a busy wallet deals mostly with hubs.
-    "log_counterparty_reach": "avg(ln(reach))",
+    # Counterparties that are too quiet to be scored all count as having two of their own.
+    "log_counterparty_reach": "avg(ln(coalesce(reach, 2)))",
 }
 
 
@@ -39,8 +40,7 @@ def score_addresses(
     listed = listed_addresses(book, scope.chain).withColumn("in_book", F.lit(True))
     with Scratch(transfers.sparkSession) as scratch:
         examples = materialize(
-            _address_features(_contacts(transfers, tokens, scope), scratch)
-            .where(F.col("counterparties") >= min_counterparties)
+            _address_features(_contacts(transfers, tokens, scope, scratch), min_counterparties, scratch)
             .join(broadcast_if_small(listed), "address", "left")
             .fillna(False, "in_book")
             .withColumn("fold", (~F.col("address").rlike(r"[0-7]\z")).cast("int"))
@@ -51,32 +51,32 @@ def score_addresses(
     return examples.select("address", "counterparties", "in_book", "fold", score.alias("score"))
 
 
-def _contacts(transfers: DataFrame, tokens: DataFrame, scope: Scope) -> DataFrame:
-    """Transfer counts per address and counterparty, from the point of view of each of the two."""
+def _contacts(transfers: DataFrame, tokens: DataFrame, scope: Scope, scratch: Scratch) -> DataFrame:
+    """Transfer counts per address and counterparty. Each pair is counted once and then seen from both sides."""
     coins = stablecoins(tokens, scope).select("token_address", F.lit(True).alias("stable")).distinct()
-    sides = F.array(
-        F.expr("struct(sender AS address, receiver AS other, true AS sends)"),
-        F.expr("struct(receiver AS address, sender AS other, false AS sends)"),
-    )
-    return (
+    pairs = scratch.save(
         between_two_parties(transfers)
         .join(broadcast_if_small(coins), "token_address", "left")
-        .select(F.inline(sides), "stable")
-        .groupBy("address", "other")
+        .groupBy(F.least("sender", "receiver").alias("low"), F.greatest("sender", "receiver").alias("high"))
         .agg(
             F.count("*").alias("transfers"),
-            F.count_if("sends").alias("sent"),
+            F.count_if(F.expr("sender < receiver")).alias("from_low"),
             F.count("stable").alias("in_stablecoins"),
         )
     )
+    sides = F.array(
+        F.expr("struct(low AS address, high AS other, from_low AS sent)"),
+        F.expr("struct(high AS address, low AS other, transfers - from_low AS sent)"),
+    )
+    return pairs.select(F.inline(sides), "transfers", "in_stablecoins")
 
 
-def _address_features(contacts: DataFrame, scratch: Scratch) -> DataFrame:
-    # Both sides of the join are saved: Spark only splits a hot key when neither ends in an aggregation.
-    contacts = scratch.save(contacts)
-    reach = scratch.save(contacts.groupBy("other").agg(F.count("*").alias("reach")))
+def _address_features(contacts: DataFrame, min_counterparties: int, scratch: Scratch) -> DataFrame:
+    reach = contacts.groupBy("address").agg(F.count("*").alias("reach"))
+    active = scratch.save(reach.where(F.col("reach") >= min_counterparties))
     return (
-        contacts.join(reach, "other")
+        contacts.join(active, "address", "left_semi")
+        .join(active.withColumnRenamed("address", "other"), "other", "left")
         .groupBy("address")
         .agg(F.count("*").alias("counterparties"), *(F.expr(sql).alias(name) for name, sql in _FEATURES.items()))
     )

@@ -1,17 +1,20 @@
 """Scoring bridges against their own history, and picking the ones that a briefing should cover."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.days import days_before
 from tidegauge.operators.rows import top_k
 
+HISTORY_DAYS = 30
 MAX_ANOMALOUS_BRIDGES = 12
 
 _ROUNDING_SLACK = 1e-12  # so that a score of exactly the threshold counts, even if it comes out a hair below
 
 
-def score_bridges(flows: DataFrame, days: int = 30, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
+def score_bridges(flows: DataFrame, days: int = HISTORY_DAYS, min_days: int = 7, threshold: float = 3.0) -> DataFrame:
     """The z-score of each bridge's daily net flow against the previous ``days`` calendar days.
 
     Quiet days are skipped rather than counted as zero. There is no score with fewer than ``min_days``
@@ -37,6 +40,12 @@ def score_bridges(flows: DataFrame, days: int = 30, min_days: int = 7, threshold
     return scored.withColumns({"zscore_30d": zscore, "is_anom_bridge": flagged}).drop("mean", "spread")
 
 
+def score_day(flows: DataFrame, day: date) -> DataFrame:
+    """``score_bridges`` for one day, reading no more of the flow table than its history."""
+    recent = flows.where(F.col("day").between(day - timedelta(days=HISTORY_DAYS), day))
+    return score_bridges(recent).where(F.col("day") == day)
+
+
 def top_bridges(anomalies: DataFrame, k: int = MAX_ANOMALOUS_BRIDGES) -> DataFrame:
     """The ``k`` flagged rows of each day and chain with the largest score, then the largest net."""
     flagged = anomalies.where("is_anom_bridge AND day IS NOT NULL AND chain IS NOT NULL").withColumns(

@@ -49,7 +49,7 @@ def with_nonce(rows: DataFrame, first_nonce: int = 0) -> DataFrame:
     numbered = with_totals_before(
         rows.withColumn("calls", F.lit(1).cast("bigint")),
         keys=[],
-        section=F.struct("day", F.ascii("chain").alias("initial")),
+        section=[F.col("day"), F.ascii("chain")],
         order=["chain"],
         measures=["calls"],
     )

@@ -1,14 +1,17 @@
 """Checks across stages: do the flows, the briefings, the monitor and the registry agree?"""
 
+from datetime import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegauge.functions.days import parse_iso_date
+from tidegauge.functions.days import local_instant, parse_iso_date, seconds_between
 from tidegauge.functions.text import reports_anomaly
 from tidegauge.operators.registry import ENTRY_SEPARATOR, EVENT_KEY, entry
-from tidegauge.settings import PUBLISHER_ADDRESS
+from tidegauge.settings import PUBLISHER_ADDRESS, TIME_ZONE
 
 _STAGES = ("flows", "briefing", "attestation")
+_UNPROTECTED_FIELDS = ("has_anomaly", "evidence_rows", "model", "uri")
 
 
 def verify_digests(records: DataFrame, digests: DataFrame) -> DataFrame:
@@ -26,6 +29,42 @@ def verify_digests(records: DataFrame, digests: DataFrame) -> DataFrame:
     )
 
 
+def verify_fields(records: DataFrame, published: DataFrame) -> DataFrame:
+    """Where the registry's ``current_fields`` have the right digest: the other fields that are wrong.
+
+    The digest covers the text alone, so it does not protect the flag, evidence count, model or URI.
+    """
+    differing = (F.when(F.expr(f"NOT record.{name} <=> event.{name}"), name) for name in _UNPROTECTED_FIELDS)
+    return (
+        records.select("*", entry())
+        .alias("record")
+        .join(published.alias("event"), ["entry", "summary_hash"])
+        .select("record.day", "record.chain", "tx_hash", F.concat_ws(", ", *differing).alias("differing_fields"))
+    )
+
+
+def publication_delays(records: DataFrame, events: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
+    """Per chain: how many briefings ever had their digest published, and how soon after their day ended.
+
+    A digest proves only that the text existed by its first publication, so a long delay weakens it.
+    """
+    first_seen = events.groupBy(entry(), "summary_hash").agg(F.min("block_timestamp").alias("published_at"))
+    day_end = local_instant(F.date_add(F.col("day").cast("date"), 1), time.min, time_zone)
+    hours = seconds_between(day_end, "published_at") / 3600
+    return (
+        records.select("*", entry())
+        .join(first_seen, ["entry", "summary_hash"], "left")
+        .groupBy("chain")
+        .agg(
+            F.count("*").alias("briefings"),
+            F.count("published_at").alias("published"),
+            F.count_if(hours <= 24).alias("within_a_day"),
+            F.avg(hours).alias("mean_delay_hours"),
+            F.max(hours).alias("max_delay_hours"),
+        )
+    )
+
+
 def conflicting_events(events: DataFrame, records: DataFrame, publisher: str = PUBLISHER_ADDRESS) -> DataFrame:
     """The events that published another digest than that of the stored briefing."""
     expected = records.select("day", "chain", F.col("summary_hash").alias("briefing_hash"))

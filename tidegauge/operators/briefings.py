@@ -7,6 +7,7 @@ from tidegauge.functions.text import non_empty, strip_space
 from tidegauge.operators.evidence import largest_flows
 from tidegauge.operators.requests import CONTRAST_ROUTE, TARGET_KEY, by_route
 from tidegauge.operators.rows import in_rank_order
+from tidegauge.sources.sizing import for_skewed_join
 
 TEMPLATE_FLOWS = 5
 MAX_MESSAGE_CHARS = 3_900
@@ -28,7 +29,7 @@ FALLBACK_REASONS = ("vertex_failed", "no_anomaly_fallback")
 
 def with_template_text(routes: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``template_text``, which lists a target's five largest flows: of its flagged bridges, if any."""
-    quotable = flows.join(routes.select(*TARGET_KEY, "route", "anomaly_bridges"), TARGET_KEY).where(
+    quotable = flows.join(for_skewed_join(routes.select(*TARGET_KEY, "route", "anomaly_bridges")), TARGET_KEY).where(
         (F.col("route") == CONTRAST_ROUTE) | F.array_contains("anomaly_bridges", F.col("bridge"))
     )
     quoted = ("chain", "bridge", "token_symbol", "net_usd", "tx_count", "unique_wallets")

@@ -15,6 +15,7 @@ from tidegauge.functions.days import days_before, on_day_before
 from tidegauge.functions.money import ratio, relative_change
 from tidegauge.operators.flows import FLOW_KEY, FLOW_MEASURES
 from tidegauge.operators.rows import magnitude_section, with_totals_before
+from tidegauge.sources.sizing import for_skewed_join
 
 Baseline = Literal["sum", "mean"]
 
@@ -62,7 +63,7 @@ def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
     """
     chain_net = flows.groupBy(*_TARGET).agg(F.sum("net_amount_usd").alias("net_usd_overall"))
     pairs = _compare(_short_names(flows), _PAIR, _AMOUNTS, baseline).drop(*_MEASURES)
-    return pairs.join(chain_net, _TARGET).select(*pairs.columns, _share_of_chain())
+    return pairs.join(for_skewed_join(chain_net), _TARGET).select(*pairs.columns, _share_of_chain())
 
 
 def build_report(flows: DataFrame, targets: DataFrame, pair_baseline: Baseline = "sum") -> DataFrame:
@@ -79,12 +80,14 @@ def build_report(flows: DataFrame, targets: DataFrame, pair_baseline: Baseline =
         F.lit(None).cast("double").alias("net_share_of_chain"),
         F.lit(1).alias("rank"),
     )
-    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline).join(targets, _TARGET, "left_semi")
+    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline)
     size = F.abs(F.zeroifnull("net_usd_d"))
+    # Pairs without a net all tie, so their band is cut further, by name.
+    initial = F.when(size == 0, F.ascii("bridge")).otherwise(-1)
     ranked = with_totals_before(
-        compared.withColumn("pairs", F.lit(1)),
+        compared.join(for_skewed_join(targets), _TARGET, "left_semi").withColumn("pairs", F.lit(1)),
         _TARGET,
-        magnitude_section(size, per_doubling=4),
+        [magnitude_section(size, per_doubling=2), initial],
         [size.desc(), "bridge", "token_symbol"],
         measures=["pairs", "net_usd"],
     )
@@ -130,7 +133,7 @@ def _compare(series: DataFrame, keys: Sequence[str], compared: Sequence[str], ba
     periods = series.select(
         "*",
         *(reported(name, F.col(name)).alias(f"{name}_d") for name in _MEASURES),
-        *(reported(name, on_day_before(name, keys)).alias(f"{name}_p1") for name in compared),
+        *(reported(name, value).alias(f"{name}_p1") for name, value in on_day_before(compared, keys).items()),
         *(_weekly(name, week, baseline).alias(f"{name}_7avg") for name in compared),
     )
     net = F.col("net_usd_d")

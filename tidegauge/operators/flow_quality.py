@@ -10,7 +10,10 @@ from tidegauge.functions.days import local_instant, seconds_between
 from tidegauge.operators.address_book import merge_additions
 from tidegauge.operators.flows import FLOW_MEASURES
 from tidegauge.operators.legs import arrived_late, inflow_usd, match_legs, outflow_usd, usable
+from tidegauge.operators.rows import top_k, with_totals_before
 from tidegauge.settings import DAILY_RUN_TIME, DEFAULT_SCOPE, TIME_ZONE, Scope
+from tidegauge.sources.scratch import materialize
+from tidegauge.sources.sizing import broadcast_if_small
 
 _KEY = ["day", "bridge", "token_symbol"]
 
@@ -107,21 +110,47 @@ def reconcile(stored: DataFrame, computed: DataFrame) -> DataFrame:
 
 
 def contract_shares(legs: DataFrame) -> DataFrame:
-    """The token contracts behind each symbol, ranked by wallets, which are harder to fake than volume."""
-    symbol = Window.partitionBy("token_symbol")
-    return (
-        legs.groupBy("token_symbol", "token_address")
-        .agg(
+    """The token contracts behind each symbol, ranked by wallets, which are harder to fake than volume.
+
+    Anyone can deploy imitations without end, so a symbol's contracts are ranked in sections: by their
+    number of wallets and the start of their address.
+    """
+    contracts = materialize(
+        legs.groupBy("token_symbol", "token_address").agg(
             F.count("*").alias("legs"),
             F.count_distinct("wallet").alias("wallets"),
             money.total("amount_usd").alias("volume_usd"),
         )
-        .withColumns(
-            {
-                "volume_share": money.ratio(F.col("volume_usd"), F.sum("volume_usd").over(symbol)),
-                "rank": F.row_number().over(symbol.orderBy(F.desc("wallets"), "token_address")),
-            }
-        )
+    )
+    ranked = with_totals_before(
+        contracts.withColumn("contracts", F.lit(1)),
+        ["token_symbol"],
+        section=[-F.col("wallets"), F.substring("token_address", 1, 4)],
+        order=["token_address"],
+        measures=["contracts", "volume_usd"],
+    )
+    share = money.ratio(F.col("volume_usd"), F.col("volume_usd_overall"))
+    return ranked.select(*contracts.columns, share.alias("volume_share"), (F.col("contracts_before") + 1).alias("rank"))
+
+
+def leading_contracts(legs: DataFrame) -> DataFrame:
+    """``token_symbol, token_address``: for each symbol, the contract that the most wallets use."""
+    wallets = legs.groupBy("token_symbol", "token_address").agg(F.count_distinct("wallet").alias("wallets"))
+    return top_k(wallets, ["token_symbol"], [F.desc("wallets"), "token_address"], 1).drop("wallets", "rank")
+
+
+def imitation_restatement(legs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The flows with legs in other contracts than the ``trusted`` ones of their symbol, with and without these."""
+    trusted = trusted.select("token_symbol", "token_address", F.lit(True).alias("trusted")).distinct()
+    marked = legs.join(broadcast_if_small(trusted), ["token_symbol", "token_address"], "left")
+    changed = _before_and_after(marked.withColumn("amount_usd", F.zeroifnull("amount_usd")), F.isnull("trusted"))
+    return changed.select(
+        *_KEY,
+        (F.col("legs_after") - F.col("legs_before")).alias("untrusted_legs"),
+        F.col("net_after").alias("net_usd"),
+        F.zeroifnull("net_before").alias("trusted_net_usd"),
+        F.col("wallets_after").alias("wallets"),
+        F.col("wallets_before").alias("trusted_wallets"),
     )
 
 

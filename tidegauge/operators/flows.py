@@ -4,14 +4,14 @@ Flow keys are few and very unevenly loaded. Legs are therefore always summed per
 which spreads a busy bridge over the whole cluster and makes the exact wallet count a plain count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions import money
 from tidegauge.operators import address_book
-from tidegauge.operators.legs import bridge_legs, inflow_usd, outflow_usd, rejected
+from tidegauge.operators.legs import REJECT_DETAILS, bridge_legs, inflow_usd, outflow_usd
 from tidegauge.operators.rows import repeat_rows
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
@@ -20,11 +20,14 @@ from tidegauge.sources.sizing import broadcast_if_small
 FLOW_KEY = ("day", "chain", "bridge", "token_symbol")
 FLOW_MEASURES = ("in_amount_usd", "out_amount_usd", "net_amount_usd", "tx_count", "unique_wallets")
 
+# What the aggregations below read of a leg.
+FLOW_INPUTS = (*FLOW_KEY, "wallet", "is_inflow", "is_outflow", "amount_usd")
+
 
 def wallet_flows(legs: DataFrame, keys: Sequence[str] = FLOW_KEY) -> DataFrame:
     """Inflow, outflow and number of legs per key and wallet. Such rows can be added up later."""
     return legs.groupBy(*keys, "wallet").agg(
-        F.sum(inflow_usd()).alias("in_usd"), F.sum(outflow_usd()).alias("out_usd"), F.count("*").alias("legs")
+        F.sum(inflow_usd()).alias("in_usd"), F.sum(outflow_usd()).alias("out_usd"), F.count("*").alias("tx_count")
     )
 
 
@@ -34,26 +37,31 @@ def daily_flows(legs: DataFrame, keys: Sequence[str] = FLOW_KEY) -> DataFrame:
     ``tx_count`` counts legs, also those without an amount. An amount is null only if every leg runs
     in that direction and has no amount.
     """
-    measures = _measures(F.col("in_usd"), F.col("out_usd"), F.sum("legs"), F.count("wallet"))
+    measures = _measures(F.col("in_usd"), F.col("out_usd"), F.sum("tx_count"), F.count("wallet"))
     return wallet_flows(legs, keys).groupBy(*keys).agg(*measures)
 
 
 def combine_wallet_flows(parts: DataFrame) -> DataFrame:
     """``daily_flows`` from several results of ``wallet_flows``, in which a wallet may recur."""
-    measures = _measures(F.col("in_usd"), F.col("out_usd"), F.sum("legs"), F.count_distinct("wallet"))
+    measures = _measures(F.col("in_usd"), F.col("out_usd"), F.sum("tx_count"), F.count_distinct("wallet"))
     return parts.groupBy(*FLOW_KEY).agg(*measures)
 
 
-def flows_and_rejects(matched_legs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The daily flows of the usable legs, and the rejected legs, from a single scan of the transfers.
+def flows_and_rejects(
+    matched_legs: DataFrame,
+    scratch: Scratch,
+    aggregate: Callable[[DataFrame, Sequence[str]], DataFrame] = daily_flows,
+    details: Sequence[str] = REJECT_DETAILS,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``aggregate`` of the legs without a ``reason``, and the flow key and ``details`` of the others.
 
-    Rejected legs pass through the aggregation as groups of their own and are separated afterwards.
+    Both come from a single scan of the transfers: rejected legs pass through the aggregation as groups
+    of their own, and are separated once it is saved.
     """
-    details = F.struct("transaction_hash", "log_index", "value", "decimals", "reason")
-    tagged = matched_legs.withColumn("reject", F.when(F.isnotnull("reason"), details))
-    groups = scratch.save(daily_flows(tagged, (*FLOW_KEY, "reject")))
+    tagged = matched_legs.withColumn("reject", F.when(F.isnotnull("reason"), F.struct(*details)))
+    groups = scratch.save(aggregate(tagged, (*FLOW_KEY, "reject")))
     rejects = groups.where("reject IS NOT NULL").select(*FLOW_KEY, "reject.*", "tx_count")
-    return groups.where("reject IS NULL").drop("reject"), rejected(repeat_rows(rejects, "tx_count"))
+    return groups.where("reject IS NULL").drop("reject"), repeat_rows(rejects, "tx_count")
 
 
 def corrected_flows(

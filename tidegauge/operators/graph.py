@@ -85,16 +85,13 @@ def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES)
     Bridges, and hubs with more than ``max_counterparties``, are left out: they would link everybody.
     """
     with Scratch(payments.sparkSession) as scratch:
-        sides = F.array(
-            F.expr("struct(sender AS address, receiver AS other, from_bridge AS is_bridge, to_bridge AS with_bridge)"),
-            F.expr("struct(receiver AS address, sender AS other, to_bridge AS is_bridge, from_bridge AS with_bridge)"),
-        )
-        contacts = scratch.save(payments.select(F.inline(sides)).where("NOT is_bridge").distinct())
-        links = contacts.where("NOT with_bridge").select("address", "other")
+        contacts = scratch.save(_contacts(payments))
+        both_ways = F.expr("array(struct(address, other), struct(other AS address, address AS other))")
+        links = contacts.where("other IS NOT NULL").select(F.inline(both_ways))
         hubs = scratch.save(links.groupBy("address").count().where(F.col("count") > max_counterparties).drop("count"))
         links = links.join(hubs, "address", "left_anti").join(hubs.toDF("other"), "other", "left_anti")
 
-        bridge_users = contacts.where("with_bridge").select("address", "with_bridge").distinct()
+        bridge_users = contacts.where("other IS NULL").select("address", F.lit(True).alias("with_bridge"))
         members = materialize(connected_components(links, scratch).join(bridge_users, "address", "left"))
 
     summaries = members.groupBy("component").agg(
@@ -141,6 +138,18 @@ def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20)
         return materialize(scored.select("address", "is_bridge", score(passed_on).alias("score")))
 
 
+def _contacts(payments: DataFrame) -> DataFrame:
+    """Each two addresses with a payment between them, once. A null ``other`` stands for any bridge."""
+    return (
+        payments.where("NOT (from_bridge AND to_bridge)")
+        .selectExpr(
+            "if(from_bridge, receiver, if(to_bridge, sender, least(sender, receiver))) AS address",
+            "if(from_bridge OR to_bridge, NULL, greatest(sender, receiver)) AS other",
+        )
+        .distinct()
+    )
+
+
 @contextmanager
 def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Partition stored edges by sender once, and give a function that joins ``address`` rows to them.
@@ -160,13 +169,13 @@ def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame
     keys = ["sender", "shard"] if hot else ["sender"]
     if hot:
         edges = edges.withColumn("shard", per_shard("sender", F.pmod(F.hash(*edges.columns), tasks), F.lit(0)))
-    edges = edges.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    edges = edges.repartition(tasks, *keys).persist()
 
     def follow(addresses: DataFrame, how: str) -> DataFrame:
         if hot:
             shards = per_shard("address", F.sequence(F.lit(0), F.lit(tasks - 1)), F.lit([0]))
             addresses = addresses.withColumn("shard", F.explode(shards))
-        return edges.join(addresses.withColumnRenamed("address", "sender"), keys, how)
+        return edges.join(addresses.withColumnRenamed("address", "sender").hint("shuffle_hash"), keys, how)
 
     try:
         yield follow

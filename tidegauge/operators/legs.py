@@ -34,6 +34,7 @@ LEG_COLUMNS = (
     "wallet",
     "amount_usd",
 )
+REJECT_DETAILS = ("transaction_hash", "log_index", "value", "decimals", "reason")
 
 
 def match_legs(
@@ -52,11 +53,12 @@ def match_legs(
     bridges = bridge_addresses(book, scope.chain).select("bridge_address", "bridge", *book_columns)
     is_inflow = F.equal_null("to_address", "bridge_address")
     amount = money.scale_amount(F.col("value"), F.col("exponent"))
+    # The book comes first: far fewer transfers touch a bridge than move a stablecoin.
     return (
         lower_addresses(transfers)
-        .join(broadcast_if_small(coins), "token_address")
         .withColumn("bridge_address", each_endpoint())
         .join(broadcast_if_small(bridges), "bridge_address")
+        .join(broadcast_if_small(coins), "token_address")
         .withColumns(
             {
                 "day": local_day("block_timestamp", scope.time_zone),
@@ -79,9 +81,7 @@ def usable(legs: DataFrame) -> DataFrame:
 
 def rejected(legs: DataFrame) -> DataFrame:
     """The other rows of ``match_legs``, with what is needed to look into them."""
-    return legs.where("reason IS NOT NULL").select(
-        "transaction_hash", "log_index", "day", "chain", "bridge", "token_symbol", "value", "decimals", "reason"
-    )
+    return legs.where("reason IS NOT NULL").select("day", "chain", "bridge", "token_symbol", *REJECT_DETAILS)
 
 
 def bridge_legs(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions import money
-from tidegauge.functions.days import MICROS_PER_SECOND, seconds_between
+from tidegauge.functions.days import seconds_between
 from tidegauge.operators.address_book import bridge_addresses
 from tidegauge.operators.legs import LEG_COLUMNS, inflow_usd, outflow_usd
 from tidegauge.settings import CHAIN
@@ -63,7 +63,7 @@ def bridge_hops(legs: DataFrame, max_seconds: int = MAX_HOP_SECONDS) -> DataFram
 
 
 def bursts(legs: DataFrame, max_gap_seconds: int = MAX_BURST_GAP_SECONDS) -> DataFrame:
-    """Each wallet's runs of legs that follow each other within ``max_gap_seconds``, single legs included.
+    """Each wallet's runs of two or more legs that follow each other within ``max_gap_seconds``.
 
     All legs in one time slot of that length belong to the same burst, so bursts are found among a
     wallet's slots, whose number the calendar bounds. ``legs`` is read twice.
@@ -71,10 +71,17 @@ def bursts(legs: DataFrame, max_gap_seconds: int = MAX_BURST_GAP_SECONDS) -> Dat
     legs = legs.where("wallet IS NOT NULL").withColumn("slot", _slot(max_gap_seconds))
     in_order = Window.partitionBy("wallet").orderBy("slot")
     continues = seconds_between(F.lag("last").over(in_order), "first") <= max_gap_seconds
+    is_continued = seconds_between("last", F.lead("first").over(in_order)) <= max_gap_seconds
     starts = (
         legs.groupBy("wallet", "slot")
-        .agg(F.min("block_timestamp").alias("first"), F.max("block_timestamp").alias("last"))
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
+        .agg(F.min("block_timestamp").alias("first"), F.max("block_timestamp").alias("last"), F.count("*").alias("n"))
+        .withColumns(
+            {
+                "opens_at": F.when(continues, None).otherwise(F.col("first")),
+                "in_burst": (F.col("n") > 1) | continues | is_continued,
+            }
+        )
+        .where("in_burst")
         .select("wallet", "slot", F.max("opens_at").over(in_order).alias("started_at"))
     )
     return (
@@ -105,4 +112,4 @@ def sliding_flows(legs: DataFrame, length: str = "1 hour", step: str = "15 minut
 
 
 def _slot(seconds: int) -> Column:
-    return F.expr(f"unix_micros(block_timestamp) div {seconds * MICROS_PER_SECOND}")
+    return F.floor(F.unix_seconds("block_timestamp") / seconds)

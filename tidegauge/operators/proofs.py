@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidegauge import schemas
 from tidegauge.functions import abi, strict_json
@@ -10,6 +9,7 @@ from tidegauge.functions.text import canonical_hash
 from tidegauge.operators.registry import is_publish_log, with_decoded_fields
 from tidegauge.operators.rows import evaluate_once
 from tidegauge.settings import REGISTRY_ADDRESS
+from tidegauge.sources.sizing import for_skewed_join, narrowed
 
 # In the order of the fields of schemas.PROOF_RECORD.
 PROOF_COLUMNS = ("contract", "tx_hash", "block_number", *abi.FIELDS)
@@ -28,7 +28,8 @@ def examine(requests: DataFrame, receipts: DataFrame, contract: str | None = Non
     # Both sides lose their repeats before the join, so that a popular hash does not overload one task.
     hashes = requests.select(canonical_hash(F.col("tx_hash")).alias("tx_hash")).distinct()
     requested = (
-        receipts.withColumn("log", first_log)
+        narrowed(receipts, hashes, "tx_hash")
+        .withColumn("log", first_log)
         .select("tx_hash", "block_number", "log", F.when(no_log, F.concat_ws(", ", first_topics)).alias("topics_seen"))
         .dropDuplicates(["tx_hash"])
         .join(hashes, "tx_hash", "left_semi")
@@ -51,7 +52,7 @@ def unproven(requests: DataFrame, examined: DataFrame) -> DataFrame:
     status = F.when(F.isnull("tx_hash"), "no_hash").otherwise(F.coalesce("status", F.lit("no_receipt")))
     return (
         requests.withColumn("tx_hash", canonical_hash(F.col("tx_hash")))
-        .join(examined, "tx_hash", "left")
+        .join(for_skewed_join(examined), "tx_hash", "left")
         .select("lookup_id", "tx_hash", status.alias("status"), "topics_seen")
         .where(F.col("status") != _PROVEN)
     )
@@ -62,7 +63,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
     A valid file is one JSON object with all ten fields, each of the right JSON type.
     """
-    record = StructType.fromDDL(schemas.PROOF_RECORD)
+    record = schemas.struct_type(schemas.PROOF_RECORD)
     parsed = evaluate_once(
         files.withColumn("fields", strict_json.object_fields(F.col("content"), record.names)),
         {
@@ -126,12 +127,12 @@ def verify(saved: DataFrame, receipts: DataFrame, contract: str | None = None) -
 
 def to_records(proofs: DataFrame) -> DataFrame:
     """Proofs under the field names that their JSON form uses."""
-    return proofs.select(*PROOF_COLUMNS).toDF(*StructType.fromDDL(schemas.PROOF_RECORD).names)
+    return proofs.select(*PROOF_COLUMNS).toDF(*schemas.struct_type(schemas.PROOF_RECORD).names)
 
 
 def from_records(records: DataFrame) -> DataFrame:
     """The reverse of ``to_records``."""
-    return records.select(*StructType.fromDDL(schemas.PROOF_RECORD).names).toDF(*PROOF_COLUMNS)
+    return records.select(*schemas.struct_type(schemas.PROOF_RECORD).names).toDF(*PROOF_COLUMNS)
 
 
 def registry_view(proofs: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:

@@ -69,9 +69,14 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(EVENT_KEY)
 
 
+def valid_events(receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:
+    """The registry's decodable events, for uses in which repeats do not matter. ``receipts`` may be a stream."""
+    return decode_events(receipts, contract).where("valid").drop("data")
+
+
 def publications(receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:
     """The registry's decodable events, each once."""
-    return distinct_events(decode_events(receipts, contract).where("valid").drop("data"))
+    return distinct_events(valid_events(receipts, contract))
 
 
 def latest_entries(events: DataFrame) -> DataFrame:
@@ -93,10 +98,16 @@ def latest_entries(events: DataFrame) -> DataFrame:
 
 def current_digests(receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:
     """``entry, registry_hash, block_number``: what the registry holds now, and since when."""
-    latest = latest_entries(decode_events(receipts, contract).where("valid"))
+    latest = latest_entries(valid_events(receipts, contract))
     return latest.select("entry", F.col("summary_hash").alias("registry_hash"), "block_number")
 
 
+def current_fields(events: DataFrame) -> DataFrame:
+    """Per entry: the transaction and all the published fields of its latest event."""
+    latest = F.max_by(F.struct("tx_hash", *abi.FIELDS), F.struct(*_CHAIN_ORDER))
+    return events.groupBy(entry()).agg(latest.alias("latest")).select("entry", "latest.*")
+
+
 def keyed_state(entries: DataFrame) -> DataFrame:
     """``latest_entries`` under the hashed keys that the registry itself uses."""
     return entries.select(keccak256("entry").alias("registry_key"), "*").drop("entry")

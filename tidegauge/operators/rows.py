@@ -27,22 +27,23 @@ def in_rank_order(value: Column | str) -> Column:
 def with_totals_before(
     rows: DataFrame,
     keys: Sequence[str],
-    section: Column,
+    section: Sequence[Column],
     order: Sequence[Column | str],
     measures: Sequence[str],
 ) -> DataFrame:
     """Running sums within each group of ``keys``, without sorting a whole group in one task.
 
     For each measure this adds ``<measure>_before``, its sum over the earlier rows in ``order``, and
-    ``<measure>_overall``, its sum over the group. ``section`` cuts a group into pieces and must never
-    decrease along ``order``. Rows are sorted within their section only; one row per section carries
-    the sums across. ``rows`` is read twice, so it must be deterministic.
+    ``<measure>_overall``, its sum over the group. The ``section`` values cut a group into pieces; they
+    must not be null, and must never decrease along ``order``. Rows are sorted within their section only;
+    one row per section carries the sums across. ``rows`` is read twice, so it must be deterministic.
     """
     types = dict(rows.dtypes)
-    rows = rows.withColumn("_section", section)
-    section_keys = [*keys, "_section"]
+    cuts = {f"_section_{index}": value for index, value in enumerate(section)}
+    rows = rows.withColumns(cuts)
+    section_keys = [*keys, *cuts]
 
-    group = Window.partitionBy(*keys).orderBy("_section")
+    group = Window.partitionBy(*keys).orderBy(*cuts)
     earlier_sections = group.rowsBetween(Window.unboundedPreceding, -1)
     all_sections = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
@@ -62,7 +63,9 @@ def with_totals_before(
         inside = F.coalesce(F.sum(name).over(earlier_rows), F.lit(0)).cast(types[name])
         return (outside + inside).cast(types[name])
 
-    return rows.join(carried, section_keys).withColumns({f"{m}_before": before(m) for m in measures}).drop("_section")
+    # The window needs the rows shuffled by section anyway, so the join shares that shuffle.
+    sectioned = rows.join(carried.hint("merge"), section_keys)
+    return sectioned.withColumns({f"{name}_before": before(name) for name in measures}).drop(*cuts)
 
 
 def magnitude_section(size: Column | str, per_doubling: int) -> Column:

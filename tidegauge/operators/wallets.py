@@ -143,7 +143,7 @@ def concentration(legs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("wallets"), F.sum("each").cast(money.TOTAL).alias("volume"))
     )
     band = magnitude_section("each", per_doubling=256)
-    ranked = with_totals_before(tiers, ["bridge"], band, [F.desc("each")], ["wallets", "volume"])
+    ranked = with_totals_before(tiers, ["bridge"], [band], [F.desc("each")], ["wallets", "volume"])
 
     each, wallets, larger = F.col("each"), F.col("wallets"), F.col("wallets_before")
     share = money.ratio(each, F.col("volume_overall"))

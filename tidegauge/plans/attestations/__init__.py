@@ -8,43 +8,88 @@ from tidegauge.jobs.attestations import run_attestations, run_catch_up
 from tidegauge.jobs.sequence import run_sequence
 from tidegauge.operators import audits
 from tidegauge.operators.attestations import attest
-from tidegauge.operators.registry import current_digests
+from tidegauge.operators.registry import current_digests, current_fields, valid_events
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.sizing import spread
 from tidegauge.sources.warehouse import Warehouse
 
 
 def attestation_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digest, anomaly flag and evidence count of each stored briefing."""
-    return attest(Inputs(spark, data_dir).briefings())
+    """The digest, anomaly flag and evidence count of each stored briefing.
+
+    ``summary_hash`` is the Keccak-256 of the text alone, ``has_anomaly`` is read from its wording, and
+    ``evidence_rows`` is the length of its snapshot, or 0 if that is no complete JSON array.
+    """
+    return attest(spread(Inputs(spark, data_dir).briefings()))
 
 
 def attestation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A numbered, encoded publish call for every stored briefing."""
-    briefings = Inputs(spark, data_dir).briefings()
+    """A numbered, encoded publish call for every stored briefing.
+
+    Each of the ``attestation_records`` gets a ``nonce`` in order of day and chain, its ``registry_key`` and
+    the ABI-encoded ``call_data``. The calls are queued for an outside signer; nothing is signed or sent.
+    """
+    briefings = spread(Inputs(spark, data_dir).briefings())
     return run_attestations(Warehouse.sandbox(spark), briefings, first=date.min, last=date.max)
 
 
 def attestation_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The briefings whose digest the registry lacks, with the publisher's next nonces."""
+    """The briefings whose digest the registry lacks, with the publisher's next nonces.
+
+    ``reason`` is unpublished, or outdated if the registry holds another digest. The calls are queued like
+    those of ``attestation_run``; once they are mined, a further run finds none.
+    """
     inputs = Inputs(spark, data_dir)
-    calls = run_catch_up(Warehouse.sandbox(spark), inputs.briefings(), inputs.receipts())
+    calls = run_catch_up(Warehouse.sandbox(spark), spread(inputs.briefings()), inputs.receipts())
     return calls.select("day", "chain", "summary_hash", "reason", "nonce")
 
 
 def transfers_to_attestations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's template briefing and attestation, computed all the way from raw transfers."""
+    """Each day's template briefing and attestation, computed all the way from raw transfers.
+
+    Flows, briefings and attestation records are stored stage by stage, and anomalies are scored from the
+    new flows themselves. There is one row per day with flows.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.sandbox(spark)
     return run_sequence(warehouse, inputs.transfers(), inputs.tokens(), inputs.address_book(), run_id="all days")
 
 
 def briefing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored briefing against the registry: matching, altered, unpublished or orphaned."""
+    """Every stored briefing against the registry: matching, altered, unpublished or orphaned.
+
+    One row per entry (day, a bar, chain) on either side. A mismatch means that the text was changed after
+    its publication, or that someone has since published another digest.
+    """
+    inputs = Inputs(spark, data_dir)
+    return audits.verify_digests(attest(spread(inputs.briefings())), current_digests(inputs.receipts()))
+
+
+def published_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For briefings whose digest the registry holds: whether the fields published with it are right too.
+
+    The digest covers only the text, so anyone can republish it with a false flag, evidence count, model or
+    URI. ``differing_fields`` names those, and is empty if all agree.
+    """
     inputs = Inputs(spark, data_dir)
-    return audits.verify_digests(attest(inputs.briefings()), current_digests(inputs.receipts()))
+    return audits.verify_fields(attest(spread(inputs.briefings())), current_fields(valid_events(inputs.receipts())))
+
+
+def attestation_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per chain, how long after the end of their day the stored briefings' digests were first published.
+
+    A digest only proves that its text existed when it was published, so a late one is weak evidence.
+    Briefings whose present text was never published count in ``briefings`` only.
+    """
+    inputs = Inputs(spark, data_dir)
+    return audits.publication_delays(attest(spread(inputs.briefings())), valid_events(inputs.receipts()))
 
 
 def schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which a chain's flows, briefing or attestation is missing."""
+    """The stretches of days on which a chain's flows, briefing or attestation is missing.
+
+    One row per chain, ``stage`` and run of missing days, from the chain's first flows to the last day of
+    the flow table. This is the work list for backfills and catching up.
+    """
     inputs = Inputs(spark, data_dir)
     return audits.missing_days(inputs.flows(), inputs.briefings(), current_digests(inputs.receipts()))

@@ -5,30 +5,43 @@ from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
 from tidegauge.jobs.briefings import compose_briefings, queue_messages, run_briefings, store_briefings
-from tidegauge.operators import audits, briefings, generation, requests, snapshots
+from tidegauge.operators import audits, briefings, generation, replies, requests, snapshots
 from tidegauge.operators.requests import TARGET_KEY
 from tidegauge.operators.rows import upsert_actions
 from tidegauge.plans.shared import requested_targets, sandbox_with, table_with_actions
 from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.scratch import materialize
+from tidegauge.sources.sizing import spread
 from tidegauge.sources.warehouse import BRIEFINGS, OUTBOX, Warehouse
 
 
 def briefing_request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day and chain that each request asks for, after precedence and defaults."""
-    resolved = requests.resolve(Inputs(spark, data_dir).briefing_requests())
+    """The day and chain that each request asks for, after precedence and defaults.
+
+    A query parameter wins over the JSON body, and the body over the defaults: Ethereum, and the day before
+    the request. A request whose day is not a real YYYY-MM-DD date is not ``valid``.
+    """
+    resolved = requests.resolve(spread(Inputs(spark, data_dir).briefing_requests()))
     return resolved.select("request_id", *TARGET_KEY, "valid")
 
 
 def briefing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One target per requested day and chain, on the anomaly or the contrast route."""
+    """One target per requested day and chain, on the anomaly or the contrast route.
+
+    Of a target's ``requests``, the latest one counts. A single bridge that the monitor has ``flagged`` is
+    enough for the anomaly route.
+    """
     return _routes(Inputs(spark, data_dir)).select(*TARGET_KEY, "request_id", "requests", "flagged", "route")
 
 
 def model_request_payloads(
     spark: SparkSession, data_dir: str, prompts: generation.Prompts | None = None
 ) -> DataFrame:
-    """The JSON evidence that the text model gets for each target; with ``prompts``, also the route's prompt."""
+    """The JSON evidence that the text model gets for each target; with ``prompts``, also the route's prompt.
+
+    On the anomaly route it names the flagged bridges and holds their 100 largest flows. On the contrast
+    route it holds the whole contrast report.
+    """
     inputs = Inputs(spark, data_dir)
     routes = materialize(_routes(inputs))
     payloads = snapshots.with_payload(routes, snapshots.supporting_rows(routes, inputs.flows())).select(
@@ -40,21 +53,33 @@ def model_request_payloads(
 def model_briefing_text(
     spark: SparkSession, data_dir: str, model: generation.TextModel = generation.HEADLINE_MODEL
 ) -> DataFrame:
-    """Every target's briefing as ``model`` writes it, or by the template where it fails or says nothing."""
+    """Every target's briefing as ``model`` writes it, or by the template where it fails or says nothing.
+
+    The calls run on the executors, and one that fails affects only its own row. The default model is a set
+    of rules that writes one line on the largest flow; pass a ``TextModel`` to use a language model.
+    """
     inputs = Inputs(spark, data_dir)
     composed = compose_briefings(requested_targets(inputs), inputs.flows(), inputs.anomalies(), model)
     return composed.select(*TARGET_KEY, "route", "model", "fallback", "reason", "row_count", "summary_text")
 
 
 def fallback_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The template briefing of each target."""
+    """The template briefing of each target.
+
+    It states the route's conclusion and lists the five largest flows, of the flagged bridges if there are
+    any. It stands in whenever the text model fails.
+    """
     inputs = Inputs(spark, data_dir)
     templated = briefings.with_template_text(_routes(inputs), inputs.flows())
     return templated.select(*TARGET_KEY, "route", F.col("template_text").alias("summary_text"))
 
 
 def evidence_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON snapshot of the rows behind each target's briefing."""
+    """The JSON snapshot of the rows behind each target's briefing.
+
+    These are its ``anomaly_evidence`` or its ``contrast_report``, in rank order. A snapshot is cut at
+    900,000 characters and then marked as ``truncated``; ``row_count`` still counts all rows.
+    """
     inputs = Inputs(spark, data_dir)
     routes = materialize(_routes(inputs))
     with_json = snapshots.with_snapshot(routes, snapshots.supporting_rows(routes, inputs.flows()))
@@ -62,17 +87,26 @@ def evidence_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def briefing_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the briefing job for each target, with the recorded replies in place of a model."""
+    """The outcome of the briefing job for each target, with the recorded replies in place of a model.
+
+    The job quarantines requests with a bad day, stores every briefing with its snapshot and queues the
+    model's texts in the outbox. ``fallback`` says that the template was used, and ``reason`` gives the
+    status code.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = sandbox_with(spark, {BRIEFINGS: inputs.briefings()})
     outcomes = run_briefings(
-        warehouse, inputs.briefing_requests(), inputs.flows(), inputs.anomalies(), inputs.model_replies()
+        warehouse, spread(inputs.briefing_requests()), inputs.flows(), inputs.anomalies(), inputs.model_replies()
     )
     return outcomes.select(*TARGET_KEY, "request_id", "model", "fallback", "reason", "row_count", "summary_text")
 
 
 def briefing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The briefing table after the requested briefings are merged in, and what happened to each row."""
+    """The briefing table after the requested briefings are merged in, and what happened to each row.
+
+    ``action`` is inserted, updated or kept. A new briefing is dated by its request, so merging it again
+    changes nothing.
+    """
     inputs = Inputs(spark, data_dir)
     targets = requested_targets(inputs)
     warehouse, composed = run_together(
@@ -85,7 +119,11 @@ def briefing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notification_outbox(spark: SparkSession, data_dir: str, send_on_fallback: bool = False) -> DataFrame:
-    """The messages queued for the chat channel. Template texts are held back unless ``send_on_fallback``."""
+    """The messages queued for the chat channel. Template texts are held back unless ``send_on_fallback``.
+
+    One message per target whose latest request got a usable reply, cut to the channel's 3,900 characters.
+    Nothing is sent from here.
+    """
     inputs = Inputs(spark, data_dir)
     targets = requested_targets(inputs)
     if send_on_fallback:
@@ -94,18 +132,36 @@ def notification_outbox(spark: SparkSession, data_dir: str, send_on_fallback: bo
         templated = targets.withColumn("template_text", F.lit(None))
     texts = briefings.with_summary(templated, briefings.recorded_replies(targets, inputs.model_replies()))
     warehouse = Warehouse.sandbox(spark)
-    queue_messages(warehouse, texts, send_on_fallback)
+    queue_messages(warehouse, materialize(texts), send_on_fallback)
     return warehouse.read(OUTBOX)
 
 
+def model_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and text model, how often a request got a usable text and how long it waited.
+
+    Every request without a usable text ends in a template briefing. Those that got no reply at all are
+    counted under a null model.
+    """
+    inputs = Inputs(spark, data_dir)
+    return replies.reliability(replies.match_replies(inputs.briefing_requests(), inputs.model_replies()))
+
+
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each net flow quoted in a stored snapshot is from today's flow table."""
+    """How far each net flow quoted in a stored snapshot is from today's flow table.
+
+    One row per bridge row of a snapshot, at its ``position`` there, with both nets in cents. Drift means
+    that flows were restated after the briefing was written. Cut or broken snapshots give no rows.
+    """
     inputs = Inputs(spark, data_dir)
-    return snapshots.drift(inputs.briefings(), inputs.flows())
+    return snapshots.drift(spread(inputs.briefings()), inputs.flows())
 
 
 def text_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per chain, how often the anomaly flag read from a briefing's wording agrees with the monitor."""
+    """Per chain, how often the anomaly flag read from a briefing's wording agrees with the monitor.
+
+    The wording's flag is the one that gets published, so ``text_only`` and ``monitor_only`` count the
+    attestations that misstate the monitor's verdict.
+    """
     inputs = Inputs(spark, data_dir)
     return audits.flag_agreement(inputs.briefings(), inputs.anomalies())
 

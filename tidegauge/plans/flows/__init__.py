@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegauge.concurrency import run_together
 from tidegauge.functions import money
 from tidegauge.functions.days import yesterday
 from tidegauge.jobs.flows import run_backfill, run_daily_flows, update_address_book
@@ -12,6 +13,7 @@ from tidegauge.operators import address_book, flow_quality, flows, legs
 from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.transfers import day_span
 from tidegauge.plans.shared import all_legs, sandbox_with, table_with_actions
+from tidegauge.schemas import struct_type
 from tidegauge.settings import CHAIN
 from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.scratch import materialize
@@ -19,62 +21,106 @@ from tidegauge.sources.warehouse import ADDRESS_BOOK, FLOWS_DAILY, FLOWS_DATA, R
 
 
 def bridge_transfer_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stablecoin transfer that touches a bridge address, with direction, counterparty and amount."""
+    """Every stablecoin transfer that touches a bridge address, with direction, counterparty and amount.
+
+    These legs are what all flow and wallet figures are made of. A transfer appears once for each token row
+    and book entry that it matches; ``wallet`` is the party on the other side. Legs whose amount cannot be
+    computed are in ``rejected_transfers`` instead.
+    """
     found = all_legs(Inputs(spark, data_dir)).select(*legs.LEG_COLUMNS)
     return found.withColumn("amount_usd", F.col("amount_usd").cast(money.STORED))
 
 
 def daily_bridge_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inflow, outflow, net flow, transfers and wallets per day, bridge and token."""
+    """Inflow, outflow, net flow, transfers and wallets per day, bridge and token.
+
+    Days are Tokyo days and a stablecoin is worth one dollar. Amounts are exact, ``tx_count`` counts legs
+    including repeated ones, and ``unique_wallets`` counts counterparties over both directions.
+    """
     return flows.daily_flows(all_legs(Inputs(spark, data_dir)))
 
 
 def daily_flows_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily flows without the double counts from repeated rows, untidy entries and moves inside a bridge."""
+    """Daily flows without the double counts from repeated rows, untidy entries and moves inside a bridge.
+
+    It has the columns of ``daily_bridge_flows``, but ``tx_count`` counts distinct transactions. Comparing
+    the two shows how much the stored figures are inflated.
+    """
     inputs = Inputs(spark, data_dir)
     return flows.corrected_flows(inputs.transfers(), inputs.tokens(), inputs.address_book())
 
 
 def daily_flow_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow table after the daily job has processed the last complete day of transfers."""
+    """The flow table after the daily job has processed the last complete day of transfers.
+
+    The job first merges the pending additions into the book. It then overwrites or inserts that day's rows
+    in both flow tables and quarantines the day's rejected legs; every other stored row stays.
+    """
     inputs = Inputs(spark, data_dir)
     stored = inputs.flows()
-    warehouse = sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book(), FLOWS_DAILY: stored, FLOWS_DATA: stored})
-    span = day_span(inputs.transfers())
+    warehouse, span = run_together(
+        spark,
+        lambda: sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book(), FLOWS_DAILY: stored, FLOWS_DATA: stored}),
+        lambda: day_span(inputs.transfers()),
+    )
     day = span[1] - timedelta(days=1) if span else None
     run_daily_flows(warehouse, inputs.transfers(), inputs.tokens(), inputs.book_additions(), day)
     return warehouse.read(FLOWS_DAILY)
 
 
 def flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow table after a backfill of every day with transfers, and what happened to each row."""
+    """The flow table after a backfill of every day with transfers, and what happened to each row.
+
+    ``action`` is inserted or updated for recomputed keys, and kept for all others. The backfill records the
+    days that it has finished, so a stopped one goes on where it was.
+    """
     inputs = Inputs(spark, data_dir)
-    warehouse = sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book(), FLOWS_DAILY: inputs.flows()})
-    first, last = day_span(inputs.transfers()) or (yesterday(), yesterday())
+    warehouse, span = run_together(
+        spark,
+        lambda: sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book(), FLOWS_DAILY: inputs.flows()}),
+        lambda: day_span(inputs.transfers()),
+    )
+    first, last = span or (yesterday(), yesterday())
     actions = run_backfill(warehouse, inputs.transfers(), inputs.tokens(), first, last, inputs.book_additions())
     return table_with_actions(warehouse, FLOWS_DAILY, actions)
 
 
 def rejected_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The legs that go into quarantine because their amount cannot be computed, with the reason."""
+    """The legs that go into quarantine because their amount cannot be computed, with the reason.
+
+    ``reason`` is bad_value, bad_decimals or too_large (10^18 dollars or more). The raw ``value`` and
+    ``decimals`` are kept for whoever looks into them.
+    """
     inputs = Inputs(spark, data_dir)
     rejects = materialize(legs.rejected(legs.match_legs(inputs.transfers(), inputs.tokens(), inputs.address_book())))
     Warehouse.sandbox(spark).table(REJECTED_LEGS).replace_partitions(rejects)
-    return rejects.drop("chain")
+    return rejects.select(struct_type(REJECTED_LEGS.schema).names).drop("chain")
 
 
 def late_transfer_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flows that the morning run got wrong because transfers arrived after it."""
+    """The flows that the morning run got wrong because transfers arrived after it.
+
+    One row per day, bridge and token with a leg loaded at or after 07:55 on the next morning, with the net
+    and the wallets as that run saw them and as they are now. These are the days to backfill.
+    """
     return flow_quality.late_restatement(all_legs(Inputs(spark, data_dir)))
 
 
 def run_time_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hour after midnight at which the daily job could run, how much it would miss."""
+    """For each hour after midnight at which the daily job could run, how much it would miss.
+
+    One row per hour from 0 to 48, with the legs and volume that would not have arrived yet and the share of
+    flow rows that would need restating.
+    """
     return flow_quality.completeness_by_run_hour(all_legs(Inputs(spark, data_dir)))
 
 
 def book_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How past flows change once the pending additions are merged into the address book."""
+    """How past flows change once the pending additions are merged into the address book.
+
+    One row per day, bridge and token that gains legs, with net, legs and wallets before and after. The old
+    figures are null where the additions create the row.
+    """
     inputs = Inputs(spark, data_dir)
     return flow_quality.book_restatement(
         inputs.transfers(), inputs.tokens(), inputs.address_book(), inputs.book_additions()
@@ -82,7 +128,11 @@ def book_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flow_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored flow table against a fresh computation, over the days that the transfers cover."""
+    """The stored flow table against a fresh computation, over the days that the transfers cover.
+
+    One row per day, bridge and token on either side. ``status`` is equal or differs, judged on all five
+    measures; missing if only computed; leftover if only stored. Nothing is repaired.
+    """
     inputs = Inputs(spark, data_dir)
     span = day_span(inputs.transfers())
     stored = select_flows(inputs.flows(), CHAIN, *span) if span else inputs.flows().limit(0)
@@ -90,12 +140,30 @@ def flow_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stablecoin_contract_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The token contracts behind each stablecoin symbol in the flows, imitations included."""
+    """The token contracts behind each stablecoin symbol in the flows, imitations included.
+
+    One row per symbol and contract, with its legs, wallets, volume and share of the symbol's volume.
+    ``rank`` orders a symbol's contracts by wallets.
+    """
     return flow_quality.contract_shares(all_legs(Inputs(spark, data_dir)))
 
 
+def imitation_token_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the flows change if only the most widely used contract of each symbol is believed.
+
+    One row per day, bridge and token with a leg in any other contract, with net and wallets as reported and
+    as they would be without those legs. A large difference calls for a list of trusted tokens.
+    """
+    found = all_legs(Inputs(spark, data_dir))
+    return flow_quality.imitation_restatement(found, materialize(flow_quality.leading_contracts(found)))
+
+
 def address_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address book after the pending additions are merged in, with the inserted rows marked."""
+    """The address book after the pending additions are merged in, with the inserted rows marked.
+
+    An addition is lower-cased and then inserted unless the book has that very chain, bridge and address.
+    Stored entries keep their notes, spelling and repeats.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book()})
     before = warehouse.read(ADDRESS_BOOK)
@@ -103,12 +171,20 @@ def address_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_book_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book address with its spelling, repeats and traffic, to find those the flow job miscounts."""
+    """Each book address with its spelling, repeats and traffic, to find those the flow job miscounts.
+
+    An address that has ``transfers`` but is not ``matchable`` is missing from the flows; one with several
+    ``book_rows`` is counted several times; one without transfers may be obsolete or mistyped.
+    """
     inputs = Inputs(spark, data_dir)
     return address_book.audit(inputs.address_book(), inputs.transfers())
 
 
 def unlisted_bridge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred busiest two-way stablecoin addresses that the book lacks."""
+    """The hundred busiest two-way stablecoin addresses that the book lacks.
+
+    Addresses are ranked by the smaller of their numbers of distinct senders and receivers, because a bridge
+    has many of both.
+    """
     inputs = Inputs(spark, data_dir)
     return address_book.unlisted_candidates(inputs.transfers(), inputs.tokens(), inputs.address_book())

@@ -7,17 +7,29 @@ from tidegauge.sources.inputs import Inputs
 
 
 def withdrawal_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address that money withdrawn from a bridge can have reached, how soon and in how few payments."""
+    """Every address that money withdrawn from a bridge can have reached, how soon and in how few payments.
+
+    Paths start at a bridge, follow stablecoin payments that never go back in time, and do not enter a
+    bridge again. They may be of any length.
+    """
     return graph.trace_withdrawals(_payments(Inputs(spark, data_dir)))
 
 
 def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses grouped by the payments that link them, to see how many parties use the bridges."""
+    """Addresses grouped by the payments that link them, to see how many parties use the bridges.
+
+    Bridges and hubs with more than 100 counterparties link nobody. Each address gets its cluster's smallest
+    address as a name, its size, and its number of ``bridge_users``.
+    """
     return graph.clusters(_payments(Inputs(spark, data_dir)))
 
 
 def address_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each address is to stablecoin traffic, by weighted PageRank."""
+    """How central each address is to stablecoin traffic, by weighted PageRank.
+
+    A link weighs as much as its number of transactions. The scores are those after 20 iterations and add up
+    to 1; ``is_bridge`` places the known bridges among the other hubs.
+    """
     return graph.flow_rank(_payments(Inputs(spark, data_dir)))
 
 

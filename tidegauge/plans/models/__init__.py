@@ -11,22 +11,38 @@ from tidegauge.sources.inputs import Inputs
 
 
 def flow_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bridge and token's expected volume on the last 14 days, beside the actual one."""
+    """Each bridge and token's expected volume on the last 14 days, beside the actual one.
+
+    Volume is inflow plus outflow. The model is fitted on the days before those, and each prediction uses
+    earlier days only; ``last_volume_usd`` is the naive forecast that it has to beat.
+    """
     return forecast_volume(Inputs(spark, data_dir).flows())
 
 
 def anomaly_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely the monitor was to flag each bridge on the last 30 days, judged from the flows alone."""
+    """How likely the monitor was to flag each bridge on the last 30 days, judged from the flows alone.
+
+    The model is fitted on the monitor's earlier verdicts; ``label`` is what it did decide. The ``score``
+    lets briefings be routed while the monitor is away.
+    """
     inputs = Inputs(spark, data_dir)
     return score_flags(inputs.flows(), inputs.anomalies())
 
 
 def bridge_address_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each active address behaves like a known bridge."""
+    """How much each active address behaves like a known bridge.
+
+    Active means at least five counterparties. Each ``fold`` is scored by a model fitted on the other, so a
+    high ``score`` without ``in_book`` marks a bridge that the book may lack.
+    """
     inputs = Inputs(spark, data_dir)
     return score_addresses(inputs.transfers(), inputs.tokens(), inputs.address_book())
 
 
 def wallet_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge users divided into five segments of like behaviour."""
+    """Bridge users divided into five segments of like behaviour.
+
+    One row per wallet, clustered by its number of legs, its volume, its number of bridges and its share of
+    deposits. The segments' numbers have no meaning of their own.
+    """
     return segment_wallets(all_legs(Inputs(spark, data_dir)))

@@ -7,44 +7,72 @@ from tidegauge.operators import proofs
 from tidegauge.settings import REGISTRY_ADDRESS
 from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.scratch import materialize
+from tidegauge.sources.sizing import spread
 from tidegauge.sources.warehouse import Warehouse
 
 
 def proof_decode_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The proof of each requested transaction, as the decoding job saves it."""
+    """The proof of each requested transaction, as the decoding job saves it.
+
+    A proof is the decoded first publish log that the registry emitted in the transaction. Hashes may lack
+    their 0x and be in any case. Those without a proof are logged; see ``unmatched_transactions``.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.sandbox(spark)
     return decode_transactions(warehouse, inputs.proof_requests(), inputs.receipts(), REGISTRY_ADDRESS).proofs
 
 
 def unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each of the other requests has no proof."""
+    """The proof requests that lead to no proof, each with the reason.
+
+    ``status`` is no_hash, no_receipt, no_matching_log or undecodable. Without a matching log,
+    ``topics_seen`` lists the events that the transaction did emit.
+    """
     inputs = Inputs(spark, data_dir)
     return proofs.unproven(inputs.proof_requests(), _examined(inputs))
 
 
 def proof_archive_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved proof files as a typed table, with the damaged ones marked."""
-    return read_archive(Warehouse.sandbox(spark), Inputs(spark, data_dir).proof_files()).drop("modified_at")
+    """The saved proof files as a typed table, with the damaged ones marked.
+
+    A file is ``valid`` if it is one JSON object with all ten fields in the right types. The others have
+    null fields here and go into quarantine with their text.
+    """
+    return read_archive(Warehouse.sandbox(spark), spread(Inputs(spark, data_dir).proof_files())).drop("modified_at")
 
 
 def proof_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved and the newly decoded proofs as one dataset, with a single record per transaction."""
+    """The saved and the newly decoded proofs as one dataset, with a single record per transaction.
+
+    A decoded proof wins over a saved one, and a newer file over an older one. The rows are read back from
+    the JSON dataset, with ``action`` inserted, replaced or kept.
+    """
     inputs = Inputs(spark, data_dir)
-    return merge_archive(Warehouse.sandbox(spark), inputs.proof_files(), proofs.proven(_examined(inputs)))
+    return merge_archive(Warehouse.sandbox(spark), spread(inputs.proof_files()), proofs.proven(_examined(inputs)))
 
 
 def registry_from_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest digest per day and chain according to the saved proofs alone, with conflicts counted."""
-    return proofs.registry_view(proofs.latest_saved(proofs.parse_files(Inputs(spark, data_dir).proof_files())))
+    """The latest digest per day and chain according to the saved proofs alone, with conflicts counted.
+
+    This covers periods for which no receipts are at hand. The highest block wins; more than one in
+    ``digests`` means that the entry was overwritten.
+    """
+    return proofs.registry_view(_saved(Inputs(spark, data_dir)))
 
 
 def saved_proof_verification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the receipts confirm or contradict each saved proof, and in which fields."""
+    """Whether the receipts confirm or contradict each saved proof, and in which fields.
+
+    A file can be edited but a receipt cannot. Where there is nothing to compare with, ``status`` says why.
+    """
     inputs = Inputs(spark, data_dir)
-    saved = materialize(proofs.latest_saved(proofs.parse_files(inputs.proof_files())))
+    saved = materialize(_saved(inputs))
     return proofs.verify(saved, inputs.receipts(), REGISTRY_ADDRESS)
 
 
+def _saved(inputs: Inputs) -> DataFrame:
+    return proofs.latest_saved(proofs.parse_files(spread(inputs.proof_files())))
+
+
 def _examined(inputs: Inputs) -> DataFrame:
     return proofs.examine(inputs.proof_requests(), inputs.receipts(), REGISTRY_ADDRESS)

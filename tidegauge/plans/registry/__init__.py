@@ -6,30 +6,55 @@ from tidegauge.jobs.registry import rebuild_state
 from tidegauge.operators import registry
 from tidegauge.plans.shared import requested_targets
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.sizing import spread
 from tidegauge.sources.warehouse import Warehouse
 
 
 def registry_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every publish event of any contract, decoded, with those that cannot be decoded marked."""
-    return registry.distinct_events(registry.decode_events(Inputs(spark, data_dir).receipts()).drop("data"))
+    """Every publish event of any contract, decoded, with those that cannot be decoded marked.
+
+    One row per transaction and ``position`` in its logs, however often the receipt was delivered. An event
+    that is not ``valid`` has null in all seven published fields.
+    """
+    return registry.distinct_events(registry.decode_events(_receipts(spark, data_dir)).drop("data"))
 
 
 def registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest digest under each of the registry's keys."""
-    return rebuild_state(Warehouse.sandbox(spark), Inputs(spark, data_dir).receipts())
+    """The latest digest under each of the registry's keys.
+
+    Latest means in the order of the chain, whoever sent the event. The job stores the state as a table and
+    quarantines the registry's undecodable events.
+    """
+    return rebuild_state(Warehouse.sandbox(spark), _receipts(spark, data_dir))
 
 
 def registry_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the registry would answer for every requested day and chain."""
+    """What the registry would answer for every requested day and chain.
+
+    Like the contract, it answers 32 zero bytes for an unknown key; ``published`` tells that apart from a
+    digest that really is zero.
+    """
     inputs = Inputs(spark, data_dir)
     return registry.look_up(requested_targets(inputs), registry.current_digests(inputs.receipts()))
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive digests of each entry, with who wrote each and when it was replaced."""
-    return registry.versions(registry.publications(Inputs(spark, data_dir).receipts()))
+    """The successive digests of each entry, with who wrote each and when it was replaced.
+
+    Consecutive events with the same digest make one ``version``. It held from ``from_block`` to
+    ``to_block``, which is null for the current one.
+    """
+    return registry.versions(registry.publications(_receipts(spark, data_dir)))
 
 
 def registry_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who writes to the registry, which is open to anyone, and how many entries each of them holds now."""
-    return registry.publishers(registry.publications(Inputs(spark, data_dir).receipts()))
+    """Who writes to the registry, which is open to anyone, and how many entries each of them holds now.
+
+    One row per sending account. Any ``entries_held`` by an account other than the usual publisher deserve a
+    look.
+    """
+    return registry.publishers(registry.publications(_receipts(spark, data_dir)))
+
+
+def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(Inputs(spark, data_dir).receipts())

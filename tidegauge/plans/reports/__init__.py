@@ -5,56 +5,97 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge.operators import anomalies, contrast, evidence, trends
 from tidegauge.plans.shared import requested_targets
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.scratch import materialize
 
 
 def bridge_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bridge's daily net flow scored against its previous 30 days, with outliers flagged."""
+    """Each bridge's daily net flow scored against its previous 30 days, with outliers flagged.
+
+    ``zscore_30d`` needs at least seven earlier active days that are not all equal; a score of 3 or more
+    either way sets ``is_anom_bridge``. The result can take the place of the outside monitor.
+    """
     return anomalies.score_bridges(Inputs(spark, data_dir).flows())
 
 
 def top_anomalous_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twelve most anomalous bridges that the monitor flagged on each day and chain."""
+    """The twelve most anomalous bridges that the monitor flagged on each day and chain.
+
+    ``rank`` goes by the size of the score, then of the net flow. Without a monitor table there are no rows.
+    """
     return anomalies.top_bridges(Inputs(spark, data_dir).anomalies())
 
 
 def bridge_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 largest flows of each day and chain, in cents."""
+    """The 200 largest flows of each day and chain, in cents.
+
+    One row per bridge and token, with ``rank`` by the size of the rounded net. This is what a template
+    briefing quotes on a day without anomalies.
+    """
     return evidence.largest_flows(Inputs(spark, data_dir).flows())
 
 
 def anomaly_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 largest flows of just the most anomalous bridges of each day and chain."""
+    """The 200 largest flows of just the most anomalous bridges of each day and chain.
+
+    It has the columns of ``bridge_evidence``, ranked among the bridges of ``top_anomalous_bridges``. This
+    is what a briefing on the anomaly route rests on.
+    """
     inputs = Inputs(spark, data_dir)
     return evidence.largest_flows_of(inputs.flows(), anomalies.top_bridges(inputs.anomalies()))
 
 
 def chain_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chain's daily totals beside the day before and the mean of the week before."""
+    """Each chain's daily totals beside the day before and the mean of the week before.
+
+    One row per chain and calendar day between its first and last flows. Columns ending in ``_d`` are the
+    day's, ``_p1`` the previous day's and ``_7avg`` the mean over the active days of the week before.
+    ``_pct`` columns are fractions of a signed baseline.
+    """
     flows = Inputs(spark, data_dir).flows()
     return contrast.contrast_chains(flows, contrast.chain_calendar(flows))
 
 
 def pair_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bridge and token's daily flow beside the day before, the week before and its chain's net."""
+    """Each bridge and token's daily flow beside the day before, the week before and its chain's net.
+
+    One row per flow row. Here the ``_7avg`` columns are the week's sums, as in the briefings stored so far;
+    ``pair_week_mean_contrast`` has the means.
+    """
     return contrast.contrast_pairs(Inputs(spark, data_dir).flows())
 
 
 def pair_week_mean_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bridge and token's daily flow beside its true seven-day average."""
+    """Each bridge and token's daily flow beside its true seven-day average.
+
+    One row per flow row. The means are taken over the ``active_days`` among the seven days before; quiet
+    days do not count as zero.
+    """
     return contrast.week_means(Inputs(spark, data_dir).flows())
 
 
 def contrast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every requested day and chain: the chain's contrast row, then those of its bridges and tokens."""
+    """For every requested day and chain: the chain's contrast row, then those of its bridges and tokens.
+
+    ``rank`` puts the chain row first and the others by the size of their net. A target without flows still
+    gets its chain row. This is what a briefing rests on when no bridge is flagged.
+    """
     inputs = Inputs(spark, data_dir)
-    return contrast.build_report(inputs.flows(), requested_targets(inputs))
+    return contrast.build_report(inputs.flows(), materialize(requested_targets(inputs)))
 
 
 def flow_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly totals from all chains down to single tokens, each with its share of the level above."""
+    """Weekly totals from all chains down to single tokens, each with its share of the level above.
+
+    Weeks start on Monday. ``level`` is total, chain, bridge or token, and names that a row sums over read
+    _ALL.
+    """
     return trends.weekly_drilldown(Inputs(spark, data_dir).flows())
 
 
 def bridge_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bridge's accumulated net inflow day by day, and how far it has drained from its peak."""
+    """Each bridge's accumulated net inflow day by day, and how far it has drained from its peak.
+
+    Quiet days are filled in, up to the last day of the flow table. ``drawdown_usd`` is the distance below
+    the highest balance so far, counting from a start of zero.
+    """
     return trends.running_net(Inputs(spark, data_dir).flows())

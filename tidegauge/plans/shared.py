@@ -9,6 +9,7 @@ from tidegauge.concurrency import run_together
 from tidegauge.operators import requests
 from tidegauge.operators.legs import bridge_legs
 from tidegauge.sources.inputs import Inputs
+from tidegauge.sources.sizing import spread
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def all_legs(inputs: Inputs) -> DataFrame:
 
 def requested_targets(inputs: Inputs) -> DataFrame:
     """Each day and chain that a valid briefing request asks for."""
-    return requests.targets(requests.resolve(inputs.briefing_requests()))
+    return requests.targets(requests.resolve(spread(inputs.briefing_requests())))
 
 
 def sandbox_with(spark: SparkSession, contents: Mapping[TableSpec, DataFrame]) -> Warehouse:

@@ -10,58 +10,101 @@ from tidegauge.sources.warehouse import Warehouse
 
 
 def large_wallet_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wallets that moved a million dollars or more through bridges in a day."""
+    """The wallets that moved a million dollars or more through bridges in a day.
+
+    One row per day and wallet over all bridges and tokens, with its volume, deposits and withdrawals. Book
+    addresses count as wallets too.
+    """
     return wallets.large_movers(all_legs(Inputs(spark, data_dir)))
 
 
 def anomaly_top_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five wallets that drove the net flow of each flagged bridge and day."""
+    """The five wallets that drove the net flow of each flagged bridge and day.
+
+    Wallets are ranked by the size of their own net; ``share`` is its part of the sizes of all wallets'
+    nets. A share near 1 means that the anomaly is one party's doing.
+    """
     inputs = Inputs(spark, data_dir)
     return wallets.top_movers_when_flagged(all_legs(inputs), inputs.anomalies())
 
 
 def distinct_wallet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """True distinct wallets per day for each bridge and the chain, beside the added-up counts."""
+    """True distinct wallets per day for each bridge and the chain, beside the added-up counts.
+
+    Reports add up the flow table's wallet counts and so count a wallet once per bridge and token; that
+    figure is ``summed_wallets``. ``depositors`` and ``withdrawers`` may overlap.
+    """
     return wallets.distinct_wallets(all_legs(Inputs(spark, data_dir)))
 
 
 def rolling_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, daily, weekly and monthly active wallets of each bridge."""
+    """New, daily, weekly and monthly active wallets of each bridge.
+
+    One row per bridge and calendar day from its first use. The counts are exact, over the 1, 7 and 30 days
+    that end with the day.
+    """
     return wallets.rolling_actives(all_legs(Inputs(spark, data_dir)))
 
 
 def wallet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each bridge's volume depends on a few large wallets."""
+    """How much each bridge's volume depends on a few large wallets.
+
+    One row per bridge over all days, with the share of its ten largest wallets, the Herfindahl index, the
+    fewest wallets that make half of its volume, and the median wallet's volume. All are exact.
+    """
     return wallets.concentration(all_legs(Inputs(spark, data_dir)))
 
 
 def bridge_wallet_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many wallets each two bridges have in common."""
+    """How many wallets each two bridges have in common.
+
+    One row per two bridges that share any, with the Jaccard similarity of their users.
+    """
     return wallets.overlap(all_legs(Inputs(spark, data_dir)))
 
 
 def bridge_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily amounts moved straight from one bridge address to another."""
+    """Daily amounts moved straight from one bridge address to another.
+
+    One row per day, sending bridge, receiving bridge and token. Operators make these moves to shift
+    liquidity, yet they count in the flows like those of users.
+    """
     inputs = Inputs(spark, data_dir)
     return movements.rebalancing(all_legs(inputs), inputs.address_book())
 
 
 def wallet_bridge_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money that wallets withdrew from one bridge and deposited into another within an hour."""
+    """Money that wallets withdrew from one bridge and deposited into another within an hour.
+
+    Each deposit is matched with its wallet's latest earlier withdrawal. The hops are counted per day and
+    route, from bridge and token to bridge and token; many quick ones point to arbitrage.
+    """
     return movements.bridge_hops(all_legs(Inputs(spark, data_dir)))
 
 
 def approx_wallet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct wallets per day, week and month, answered from stored daily sketches."""
+    """Estimated distinct wallets per day, week and month, answered from stored daily sketches.
+
+    There are rows for each bridge and for the whole chain. One HyperLogLog sketch is stored per day, bridge
+    and token, so any period can be answered without the transfers, to within a few percent.
+    """
     stored = store_wallet_sketches(Warehouse.sandbox(spark), all_legs(Inputs(spark, data_dir)))
     return sketches.wallets_per_period(stored)
 
 
 def approx_transfer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated typical and extreme transfer sizes per bridge and token."""
+    """Estimated typical and extreme transfer sizes per bridge and token.
+
+    The median and the 90th and 99th percentiles of positive amounts are a basis for alert thresholds. The
+    count and the maximum are exact.
+    """
     return sketches.amount_quantiles(all_legs(Inputs(spark, data_dir)))
 
 
 def approx_heavy_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wallets behind at least 0.2% of all bridge transfers, with estimated counts."""
+    """The wallets behind at least 0.2% of all bridge transfers, with estimated counts.
+
+    Such wallets are mostly bots and market makers. None below 0.1% is reported, and the memory needed does
+    not grow with the number of wallets.
+    """
     return sketches.heavy_wallets(all_legs(Inputs(spark, data_dir)))

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the data."""
 
+from functools import cache
+
+from pyspark.sql.types import StructType
+
 # ``value`` is a uint256 of up to 78 digits, which no Spark number can hold.
 TRANSFERS = """
     transaction_hash string, log_index bigint, block_number bigint, block_timestamp timestamp,
@@ -48,3 +52,9 @@ PROOF_RECORD = """
     contract string, txHash string, blockNumber bigint, day string, chain string,
     summaryHash string, hasAnomaly boolean, evidenceRows bigint, model string, uri string
 """
+
+
+@cache
+def struct_type(schema: str) -> StructType:
+    """A schema text like those above, parsed. This needs a running session."""
+    return StructType.fromDDL(schema)

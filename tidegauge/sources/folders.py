@@ -1,38 +1,38 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Folder:
-    """A path, resolved with the session's Hadoop configuration."""
+    """A path, resolved with the session's Hadoop configuration. ``folder / name`` is a child of it."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
+        self.spark = spark
+        self.path = str(path)
+        if parent:
+            self._path_type, self.file_system = parent._path_type, parent.file_system
+        else:
+            self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+            self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def file_system(self):
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._path_type(self.path)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
     def create(self) -> None:
+        """Make the folder and any missing parents."""
         self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder. The target must not exist yet; its parent is created if it is missing."""
-        self.file_system.mkdirs(target.hadoop_path.getParent())
+        """Rename the folder. The target's parent must exist, and the target itself must not."""
         if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tidegauge import schemas
 from tidegauge.sources.folders import Folder
@@ -14,10 +13,11 @@ from tidegauge.sources.folders import Folder
 
 def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """A few rows given in Python, as a relation of known size that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = schemas.struct_type(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
-        return spark.createDataFrame([], struct).limit(0)
+        nulls = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in struct)
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
@@ -66,7 +66,7 @@ class Inputs:
         return self._read("proof_files", schemas.PROOF_FILES)
 
     def _read(self, table: str, schema: str, optional: bool = False) -> DataFrame:
-        location = Folder(self.spark, str(self.path)) / f"{table}.parquet"
+        location = Folder(self.spark, self.path) / f"{table}.parquet"
         if optional and not location.exists():
             return literal_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(location.path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 16 * 2**20
 
+_COMPRESSION_MARGIN = 64  # estimates come from the sizes of compressed files
 _WORTH_NARROWING_BYTES = 2 * 2**20
 _LEAST_TASK_BYTES = 2**18
 _MOST_TASK_BYTES = 64 * 2**20
@@ -15,27 +16,36 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows take at most ``limit`` bytes. Unless their files are tiny, a job measures them."""
+    if estimated_bytes(rows) * _COMPRESSION_MARGIN <= limit:
+        return True
+    measured = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (measured or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a lookup table for broadcast if it fits ``limit``; otherwise leave it to a shuffled join.
+    """A lookup table, marked for broadcast if it fits ``limit`` and else prepared for a shuffled join."""
+    return F.broadcast(rows) if fits_broadcast(rows, limit) else for_skewed_join(rows)
+
+
+def for_skewed_join(lookup: DataFrame) -> DataFrame:
+    """Prepare a table with one row per key for a join with rows whose keys may be hot.
 
-    A few rows filtered out of a large table look large to the optimizer, which would then shuffle
-    the other side of the join. So when the estimate is over the limit, the rows are measured.
+    Adaptive execution splits a hot key over many tasks, but only if both sides enter the join straight
+    from a shuffle. A side that was just aggregated by the key would not, so it is dealt out again.
     """
-    if estimated_bytes(rows) > limit:
-        measured = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        if (measured or 0) > limit:
-            return rows
-    return F.broadcast(rows)
+    return lookup.hint("rebalance")
 
 
-def narrowed(large: DataFrame, probe: DataFrame, matches: Column) -> DataFrame:
+def narrowed(large: DataFrame, probe: DataFrame, matches: Column | str) -> DataFrame:
     """``large``, without the rows that no row of ``probe`` matches if a broadcast can find them.
 
-    Spark cannot broadcast the left side of an anti join. Narrowing the right side first spares it a
-    shuffle when a few new rows are checked against many known ones.
+    This spares a large table a shuffle when only a few keys are looked up in it.
     """
     size = estimated_bytes(probe)
-    if size <= BROADCAST_BYTES and estimated_bytes(large) > max(4 * size, _WORTH_NARROWING_BYTES):
+    worthwhile = size <= BROADCAST_BYTES and estimated_bytes(large) > max(16 * size, _WORTH_NARROWING_BYTES)
+    if worthwhile and fits_broadcast(probe):
         return large.join(F.broadcast(probe), matches, "left_semi")
     return large
 
@@ -45,3 +55,16 @@ def task_count(rows: DataFrame) -> int:
     size = estimated_bytes(rows)
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     return max(1, busy_cores, size // _MOST_TASK_BYTES)
+
+
+def spread(stored: DataFrame) -> DataFrame:
+    """Deal a stored table out before costly per-row work, if reading it would leave most cores idle.
+
+    Texts compress so well that minutes of parsing or hashing fit into one Parquet row group, which
+    only one task can read. A table with enough files or row groups is returned as it is.
+    """
+    tasks = task_count(stored)
+    if tasks > stored.sparkSession.sparkContext.defaultParallelism or tasks <= 2 * len(stored.inputFiles()):
+        return stored
+    readers = stored.select(F.spark_partition_id()).distinct().count()
+    return stored.repartition(tasks) if tasks > 2 * readers else stored

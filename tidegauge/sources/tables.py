@@ -8,17 +8,19 @@ The tables stay ordinary datasets that any engine can read. Each must have one w
 reader may see some partitions of a write before the others.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tidegauge.concurrency import run_together
+from tidegauge.schemas import struct_type
 from tidegauge.sources.folders import Folder
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
@@ -26,12 +28,31 @@ from tidegauge.sources.sizing import estimated_bytes, narrowed
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 16 * 2**20
+_SMALL_WRITE_TASKS = 32
 
 # Spark's readers skip names that begin with an underscore.
 _STAGED = "_staged"
+_COMPLETE = "_complete"
 _REPLACED = "_replaced"
 
 
+class Derived(NamedTuple):
+    """A partition column that rows do not carry: it is computed on writing and hidden on reading."""
+
+    name: str
+    sql: str
+
+
+def month_of(day_sql: str) -> Derived:
+    """Monthly partitions, for tables whose single days would make tiny files."""
+    return Derived("month", f"left(string({day_sql}), 7)")
+
+
+def shard_of(key_sql: str, shards: int) -> Derived:
+    """A fixed number of partitions, for tables that have no trustworthy date."""
+    return Derived("shard", f"string(pmod(xxhash64({key_sql}), {shards}))")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The shape of a table. Rows with equal ``keys`` must always fall into the same partition."""
@@ -39,18 +60,23 @@ class TableSpec:
     name: str
     schema: str
     keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: tuple[str | Derived, ...] = ()
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
 
 class Table:
-    """A table in a folder. Keys are compared as stored, and null equals null."""
+    """A table in a folder. Keys are compared as stored, and null equals null.
+
+    The keyed writes read their rows more than once, so save rows that are costly to compute first.
+    """
 
     def __init__(self, spec: TableSpec, folder: Folder):
         self.spec = spec
         self.folder = folder
         self.spark = folder.spark
+        self._derived = [column for column in spec.partition_by if isinstance(column, Derived)]
+        self._levels = [column.name if isinstance(column, Derived) else column for column in spec.partition_by]
 
     def ensure(self) -> None:
         """Create the table if it is missing, and finish a write that was stopped while publishing."""
@@ -61,34 +87,40 @@ class Table:
     def unpublished(self) -> list[Folder]:
         """The complete staged copies that have yet to replace their partitions."""
         copies = (self.folder / _STAGED / name for name in (self.folder / _STAGED).names())
-        return [copy for copy in copies if (copy / "_SUCCESS").exists() and self._partition_paths(copy)]
+        return [copy for copy in copies if (copy / _COMPLETE).exists() and _holds_partitions(copy, self._levels)]
 
     def partitions(self) -> set[str]:
         """The stored values of the first partition column, as text."""
-        return set(self._partition_folders())
+        return set(_partition_folders(self.folder, self._levels[0]))
 
     def partition_values(self) -> Column:
-        """Aggregate: the partitions that rows fall into. There are only as many as days or shards."""
-        value = F.col(self.spec.partition_by[0]).cast("string")
-        return F.collect_set(F.coalesce(value, F.lit(_NULL_PARTITION)))
+        """Aggregate: the ``partitions`` that rows fall into. There are only as many as days or shards."""
+        first = self.spec.partition_by[0]
+        value = first.sql if isinstance(first, Derived) else f"string({first})"
+        return F.expr(f"collect_set(coalesce({value}, '{_NULL_PARTITION}'))")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """Run a job that finds the ``partition_values`` of some rows."""
+        return rows.agg(self.partition_values()).first()[0]
 
     def is_empty(self) -> bool:
         return all(name.startswith(("_", ".")) for name in self.folder.names())
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The whole table, or only the given values of its first partition column.
+        """The table as it is now: all of it, or only the given values of its first partition column.
 
         Partitions that are not asked for are not even listed.
         """
         if partitions is None:
             paths = [] if self.is_empty() else [self.folder.path]
         else:
-            wanted = set(map(str, partitions))
-            paths = [folder.path for value, folder in self._partition_folders().items() if value in wanted]
+            stored = _partition_folders(self.folder, self._levels[0])
+            paths = [(self.folder / stored[value]).path for value in stored.keys() & map(str, partitions)]
         if not paths:
             return literal_rows(self.spark, self.spec.schema)
-        reader = self.spark.read.format(self.spec.file_format).schema(self._schema)
-        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*self._schema.names)
+        schema = ", ".join([self.spec.schema, *(f"{column.name} string" for column in self._derived)])
+        reader = self.spark.read.format(self.spec.file_format).schema(schema).option("basePath", self.folder.path)
+        return reader.load(sorted(paths)).selectExpr(*struct_type(self.spec.schema).names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at what is stored."""
@@ -97,39 +129,35 @@ class Table:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").save(self.folder.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, covering: Collection[Sequence[object]] = ()) -> None:
         """Make ``rows``, which may be read from the table, the whole content of the partitions they fall into.
 
-        All partitions are staged before the first is swapped in, so a stop at any point loses nothing:
-        ``ensure`` swaps in the rest.
+        ``covering`` names partitions, each by all of its values, that are to end up empty if no row
+        falls into them.
         """
-        self._require_partitions()
-        self.ensure()
-        staged = self.folder / _STAGED / uuid4().hex
-        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(staged.path)
-        self._publish(staged)
-        # Only the completion marker is left in the folder that this call made.
-        staged.file_system.delete(staged.hadoop_path, True)
+        with self._staging() as staged:
+            self._writer(rows).save(staged.path)
+            for path in _stored_paths(self.folder, self._levels, covering):
+                (staged / path).create()
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. Nothing is rewritten."""
-        rows = self._conform(rows)
-        if not self.is_empty():
-            stored = self._stored_near(rows)
-            rows = rows.alias("new").join(stored.alias("old"), self._same_key(), "left_anti")
-        self.append(rows)
+        self.append(rows if self.is_empty() else self._without_keys_of(rows, self._stored_near(rows)))
 
     def upsert(self, rows: DataFrame) -> None:
-        """Overwrite the rows with these keys and insert the others. No key is ever dropped."""
-        self._require_partitions()
-        self.ensure()
-        with Scratch(self.spark) as scratch:
-            updates, touched = scratch.save_and_measure(self._conform(rows), self.partition_values())
-            if not touched:
-                return
-            self._require_unique_keys(updates)
-            kept = self.read(touched).alias("old").join(updates.alias("new"), self._same_key(), "left_anti")
-            self.replace_partitions(kept.unionByName(updates))
+        """Overwrite the rows with these keys and insert the others. No key is ever dropped.
+
+        If ``rows`` repeats a key, a ``ValueError`` is raised and the table stays as it was.
+        """
+        with self._staging() as staged:
+            merged = updates = self._conform(rows)
+            if not self.is_empty():
+                merged = self._without_keys_of(self.read(self.partitions_of(updates)), updates).unionByName(updates)
+            run_together(
+                self.spark,
+                lambda: self._writer(merged).save(staged.path),
+                lambda: self._require_unique_keys(updates),
+            )
 
     def insert_or_correct(self, rows: DataFrame, supersedes: Callable[[Column, Column], Column]) -> None:
         """An upsert for large tables whose stored rows seldom change.
@@ -141,70 +169,104 @@ class Table:
         if not self.is_empty():
             stored = self._stored_near(rows).alias("old")
             new, old = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in ("new", "old"))
-            self.upsert(rows.alias("new").join(stored, self._same_key() & supersedes(new, old), "left_semi"))
+            corrections = rows.alias("new").join(stored, self._same_key() & supersedes(new, old), "left_semi")
+            with Scratch(self.spark) as scratch:
+                corrections, found = scratch.save_and_measure(corrections, F.count("*"))
+                if found:
+                    self.upsert(corrections)
         self.insert_new(rows)
 
     def compact(self, partitions: Collection[object] | None = None) -> None:
         """Rewrite some partitions, or all, into few sorted files. Frequent appends leave many small ones."""
-        self._require_partitions()
-        self.ensure()
-        self.replace_partitions(self.read(partitions))
+        with self._staging() as staged:
+            self._writer(self.read(partitions)).save(staged.path)
 
-    @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self.spec.schema)
+    @contextmanager
+    def _staging(self) -> Iterator[Folder]:
+        """A new folder for whole partitions, which replace the table's own when the block ends without error.
 
-    def _partition_folders(self) -> dict[str, Folder]:
-        prefix = f"{self.spec.partition_by[0]}="
-        names = (name for name in self.folder.names() if name.startswith(prefix))
-        return {unquote(name.removeprefix(prefix)): self.folder / name for name in names}
+        All are staged before the first is swapped in, so a stop at any point loses nothing: ``ensure``
+        swaps in the rest.
+        """
+        if not self._levels:
+            raise ValueError(f"{self.spec.name} is not partitioned, so it can only be appended to")
+        self.ensure()
+        staged = self.folder / _STAGED / uuid4().hex
+        yield staged
+        (staged / _COMPLETE).create()
+        self._publish(staged)
+        # No data is left in the folder that this call made.
+        staged.file_system.delete(staged.hadoop_path, True)
+
+    def _publish(self, staged: Folder) -> None:
+        replaced = self.folder / _REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        _swap_in(staged, self.folder, replaced, self._levels)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        casts = [f"cast({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
-        return rows.selectExpr(*casts)
+        fields = struct_type(self.spec.schema)
+        return rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields))
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.spec.keys))
 
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        return self._conform(rows).alias("new").join(others.alias("old"), self._same_key(), "left_anti")
+
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """At least the stored rows that share a key with ``rows``, and as few others as is cheap."""
-        touched = rows.agg(self.partition_values()).first()[0] if self.spec.partition_by else None
-        return narrowed(self.read(touched).alias("old"), rows.select(*self.spec.keys).alias("new"), self._same_key())
+        rows = self._conform(rows)
+        stored = self.read(self.partitions_of(rows) if self._levels else None)
+        return narrowed(stored.alias("old"), rows.selectExpr(*self.spec.keys).alias("new"), self._same_key())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, partition_by = self._conform(rows), self.spec.partition_by
-        if partition_by and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        rows = self._conform(rows).selectExpr("*", *(f"{sql} AS {name}" for name, sql in self._derived))
+        if self._levels and estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
             # Opening files dominates a small write, so it is spread out instead of coalesced.
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *partition_by)
+            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS), *self._levels)
         else:
             # Gives files of even size, and splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *partition_by)
+            rows = rows.hint("rebalance", *self._levels)
         if self.spec.cluster_by:
-            rows = rows.sortWithinPartitions(*partition_by, *self.spec.cluster_by)
-        writer = rows.write.format(self.spec.file_format).partitionBy(*partition_by)
-        return writer.option("ignoreNullFields", "false")
-
-    def _partition_paths(self, staged: Folder) -> list[str]:
-        """The innermost partition folders of a staged copy, relative to it."""
-        paths = [""]
-        for column in self.spec.partition_by:
-            children = ((path, name) for path in paths for name in (staged / path).names())
-            paths = [f"{path}{name}/" for path, name in children if name.startswith(f"{column}=")]
-        return paths
-
-    def _publish(self, staged: Folder) -> None:
-        superseded = self.folder / _REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-        for path in self._partition_paths(staged):
-            current = self.folder / path
-            if current.exists():
-                current.move_to(superseded / path)
-            (staged / path).move_to(current)
-
-    def _require_partitions(self) -> None:
-        if not self.spec.partition_by:
-            raise ValueError(f"{self.spec.name} is not partitioned, so it can only be appended to")
+            rows = rows.sortWithinPartitions(*self._levels, *self.spec.cluster_by)
+        return rows.write.format(self.spec.file_format).partitionBy(*self._levels).option("ignoreNullFields", "false")
 
     def _require_unique_keys(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.spec.keys).count().where("count > 1").first()
         if repeated:
             raise ValueError(f"Updates to {self.spec.name} repeat a key: {repeated}")
+
+
+def _partition_folders(folder: Folder, column: str) -> dict[str, str]:
+    """The name of the sub-folder for each stored value of a partition column."""
+    prefix = f"{column}="
+    return {unquote(name.removeprefix(prefix)): name for name in folder.names() if name.startswith(prefix)}
+
+
+def _holds_partitions(folder: Folder, levels: Sequence[str]) -> bool:
+    if not levels:
+        return True
+    return any(_holds_partitions(folder / name, levels[1:]) for name in _partition_folders(folder, levels[0]).values())
+
+
+def _stored_paths(folder: Folder, levels: Sequence[str], partitions: Collection[Sequence[object]]) -> list[str]:
+    """The paths, relative to ``folder``, of those ``partitions`` that exist."""
+    if not levels or not partitions:
+        return [""] if partitions else []
+    return [
+        f"{name}/{rest}"
+        for value, name in _partition_folders(folder, levels[0]).items()
+        for rest in _stored_paths(folder / name, levels[1:], [p[1:] for p in partitions if str(p[0]) == value])
+    ]
+
+
+def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence[str]) -> None:
+    """Move the partitions of ``staged`` into ``current``, and those that they supersede into ``replaced``."""
+    stored = set(current.names())
+    for name in _partition_folders(staged, levels[0]).values():
+        if name in stored and levels[1:]:
+            _swap_in(staged / name, current / name, replaced / name, levels[1:])
+            continue
+        if name in stored:
+            replaced.create()
+            (current / name).move_to(replaced / name)
+        (staged / name).move_to(current / name)

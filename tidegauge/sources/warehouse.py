@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge import schemas
 from tidegauge.sources.folders import Folder
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import Table, TableSpec
+from tidegauge.sources.tables import Table, TableSpec, month_of, shard_of
 
 # What makes two delivered rows the same transfer: everything but the time of arrival.
 TRANSFER_KEY = (
@@ -82,7 +82,8 @@ OUTBOX = TableSpec(
     "outbox",
     "day date, chain string, request_id bigint, message string, was_cut boolean",
     keys=("day", "chain", "request_id"),
-    partition_by=("day",),
+    partition_by=(month_of("day"),),
+    cluster_by=("day", "chain"),
 )
 
 ATTESTATIONS = TableSpec(
@@ -90,23 +91,26 @@ ATTESTATIONS = TableSpec(
     """day string, chain string, summary_hash string, has_anomaly boolean, evidence_rows bigint,
        model string, uri string""",
     keys=("day", "chain"),
-    partition_by=("day",),
+    partition_by=(month_of("day"),),
+    cluster_by=("day", "chain"),
 )
 
 PUBLISH_CALLS = TableSpec(
     "publish_calls",
     f"{ATTESTATIONS.schema}, nonce bigint, registry_key string, call_data string",
     keys=("day", "chain"),
-    partition_by=("day",),
+    partition_by=(month_of("day"),),
     cluster_by=("nonce",),
 )
 
+# Entries are sharded by the day that they name, so one day's publications touch a single shard, and
+# made-up days cannot create more of them. Only the text before a bar is the same for all of a key's events.
 REGISTRY_STATE = TableSpec(
     "registry_state",
     """registry_key string, day string, chain string, summary_hash string, tx_hash string,
-       block_number bigint, publish_count bigint, shard int""",
+       block_number bigint, publish_count bigint""",
     keys=("registry_key",),
-    partition_by=("shard",),
+    partition_by=(shard_of("substring_index(day, '|', 1)", 32),),
     cluster_by=("registry_key",),
 )
 
@@ -118,9 +122,9 @@ UNDECODABLE_EVENTS = TableSpec(
 
 PROOFS = TableSpec(
     "proofs",
-    f"{schemas.PROOF_RECORD}, shard int",
+    schemas.PROOF_RECORD,
     keys=("txHash",),
-    partition_by=("shard",),
+    partition_by=(shard_of("txHash", 16),),
     file_format="json",
 )
 
@@ -130,15 +134,13 @@ FAILED_LOOKUPS = TableSpec(
 
 INVALID_PROOF_FILES = TableSpec("invalid_proof_files", schemas.PROOF_FILES, keys=("file_name", "content"))
 
-FINISHED_STEPS = TableSpec("finished_steps", "job string, run_id string, step string")
-
 
 class Warehouse:
     """A folder with one sub-folder per table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = Folder(spark, str(path))
+        self.folder = Folder(spark, path)
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Self:

@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.days import local_day
 from tidegauge.operators.legs import bridge_legs
 from tidegauge.operators.movements import sliding_flows
 from tidegauge.settings import ALERT_THRESHOLD_USD, DEFAULT_SCOPE, Scope
-from tidegauge.sources.tables import TableSpec
+from tidegauge.sources.scratch import Scratch
+from tidegauge.sources.tables import Derived, TableSpec
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
 FLOW_ALERTS = TableSpec(
     "hourly_flow_alerts",
     """bridge string, window_start timestamp, in_usd decimal(38,9), out_usd decimal(38,9),
-       net_usd decimal(38,9), legs bigint, withdrawn boolean, month date""",
+       net_usd decimal(38,9), legs bigint, withdrawn boolean""",
     keys=("bridge", "window_start"),
-    partition_by=("month",),
+    partition_by=(Derived("week", "string(unix_seconds(window_start) div (7 * 24 * 3600))"),),
     cluster_by=("window_start",),
 )
 
@@ -28,27 +28,30 @@ def start_flow_alerts(
     tokens: DataFrame,
     book: DataFrame,
     threshold_usd: int = ALERT_THRESHOLD_USD,
+    max_lateness: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Raise an alert when a bridge's net flow over a sliding hour reaches ``threshold_usd`` either way.
 
     If late transfers bring the hour back below the threshold, its alert stays in the table, marked as
-    withdrawn. The state is one row per bridge and quarter hour, however many transfers there are.
+    withdrawn. The state is one row per bridge and quarter hour, however many transfers there are. By
+    default it is kept for good; with a ``max_lateness`` such as "14 days", older hours are forgotten and
+    transfers that still arrive for them are ignored.
     """
     alerts = warehouse.table(FLOW_ALERTS)
     keys = list(FLOW_ALERTS.keys)
 
     def write_batch(changed: DataFrame, number: int) -> None:
-        raised_before = alerts.read().select(*keys, F.lit(True).alias("raised_before"))
-        alerts.upsert(changed.join(raised_before, keys, "left").where("raised_before OR NOT withdrawn"))
-
-    windows = sliding_flows(bridge_legs(transfers, tokens, book, scope)).withColumns(
-        {
-            "withdrawn": F.abs("net_usd") < threshold_usd,
-            "month": F.trunc(local_day("window_start", scope.time_zone), "month"),
-        }
-    )
+        with Scratch(changed.sparkSession) as scratch:
+            changed, weeks = scratch.save_and_measure(changed, alerts.partition_values())
+            below_threshold = changed.where("withdrawn").join(alerts.read(weeks), keys, "left_semi")
+            alerts.upsert(changed.where("NOT withdrawn").unionByName(below_threshold))
+
+    if max_lateness:
+        transfers = transfers.withWatermark("block_timestamp", max_lateness)
+    windows = sliding_flows(bridge_legs(transfers, tokens, book, scope))
+    windows = windows.withColumn("withdrawn", F.abs("net_usd") < threshold_usd)
     return start(windows, warehouse, "flow_alerts", write_batch, pace)
 
 

@@ -17,9 +17,9 @@ from tidegauge.operators.movements import MAX_BURST_GAP_SECONDS, bursts
 from tidegauge.operators.wallets import with_wallet
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import Table, TableSpec
+from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import Warehouse
-from tidegauge.streaming.runner import CATCH_UP, Pace, start
+from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
 
 # Legs that agree in these columns are journaled as one, with the sum of their amounts.
 _LEG_IDENTITY = ("day", "wallet", "block_timestamp", "transaction_hash", "bridge")
@@ -55,41 +55,53 @@ def start_bursts(
     journal, table = map(warehouse.table, (LEG_JOURNAL, BURSTS))
     gap = timedelta(seconds=max_gap_seconds)
 
-    def day_of(instant: Column) -> Column:
-        return local_day(instant, scope.time_zone).cast("string")
-
-    def find_affected(new_legs: DataFrame, since: str, scratch: Scratch) -> tuple[DataFrame, DataFrame, str]:
-        """The stored bursts within reach of new legs, each wallet's time to recompute, and its first day."""
-        instant = F.col("block_timestamp")
-        reach = new_legs.select("wallet", instant - gap, instant + gap)
-        within_reach = (
-            _read_since(table, since)
-            .join(_spans(reach), "wallet")
-            .where("NOT superseded AND ended_at >= since AND started_at <= until")
+    def each_day(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(local_day(start, scope.time_zone), local_day(end, scope.time_zone))).alias("day")
+
+    def stretches(rows: DataFrame, start: Column, end: Column) -> DataFrame:
+        """Each row's stretch of time, once for every day that it touches."""
+        return rows.select("wallet", each_day(start, end), start.alias("since"), end.alias("until"))
+
+    def recall(new_legs: DataFrame, number: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """The stored bursts within reach of new legs, and the earlier legs that lie in these or within reach."""
+        instant, started, ended = map(F.col, ("block_timestamp", "started_at", "ended_at"))
+        reach = _spans(stretches(new_legs, instant - gap, instant + gap))
+        reach, first_day = scratch.save_and_measure(reach, F.min("day").cast("string"))
+        stored = table.read({day for day in table.partitions() if day >= first_day}).where("NOT superseded")
+        affected = scratch.save(
+            stored.select("*", each_day(started, ended))
+            .join(reach, ["wallet", "day"])
+            .where("ended_at >= since AND started_at <= until")
+            .select(stored.columns)
+            .distinct()
         )
-        affected, begin = scratch.save_and_measure(within_reach.drop("since", "until"), day_of(F.min("started_at")))
-        spans = scratch.save(_spans(reach.union(affected.select("wallet", "started_at", "ended_at"))))
-        return affected, spans, min(since, begin or since)
+        spans = _spans(reach.unionByName(stretches(affected, started, ended)))
+        spans, days = scratch.save_and_measure(spans, journal.partition_values())
+        earlier = journal.read(days).where(F.col("batch") < number).join(spans, ["wallet", "day"])
+        return affected, scratch.save(earlier.where("block_timestamp BETWEEN since AND until").select(new_legs.columns))
+
+    def revise_bursts(legs: DataFrame, affected: DataFrame, scratch: Scratch) -> None:
+        # Legs of a single transaction need no row, since a new leg nearby finds them in the journal.
+        fresh = scratch.save(bursts(legs, max_gap_seconds).where("transactions > 1 OR started_at < ended_at"))
+        gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
+        current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", scope.time_zone)})
+        table.upsert(current.unionByName(gone))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
+        with Scratch(batch.sparkSession) as scratch:
             merged = batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd"))
-            new_legs, since = scratch.save_and_measure(merged, day_of(F.min("block_timestamp") - gap))
-            if since is None:
+            new_legs, count = scratch.save_and_measure(merged, F.count("*"))
+            if not count:
                 return
-            (affected, spans, since), _ = run_together(
+            if journal.is_empty() and table.is_empty():
+                affected, earlier = table.read(), new_legs.limit(0)
+            else:
+                affected, earlier = recall(new_legs, number, scratch)
+            run_together(
                 warehouse.spark,
-                lambda: find_affected(new_legs, since, scratch),
-                lambda: journal.replace_partitions(new_legs.withColumn("batch", F.lit(number))),
+                lambda: revise_bursts(new_legs.unionByName(earlier), affected, scratch),
+                lambda: journal.replace_partitions(numbered(new_legs, number)),
             )
-            legs = _read_since(journal, since).join(spans, "wallet").where("block_timestamp BETWEEN since AND until")
-            found = bursts(scratch.save(legs.select(*new_legs.columns)), max_gap_seconds)
-
-            # Most legs stand alone. They need no row, since a new leg nearby finds them in the journal.
-            fresh = scratch.save(found.where("transactions > 1 OR started_at < ended_at"))
-            gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
-            current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", scope.time_zone)})
-            table.upsert(current.unionByName(gone))
 
     legs = with_wallet(bridge_legs(transfers, tokens, book, scope))
     return start(legs.select(*_LEG_IDENTITY, "amount_usd"), warehouse, "bursts", write_batch, pace)
@@ -101,10 +113,5 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
 
 
 def _spans(stretches: DataFrame) -> DataFrame:
-    """Per wallet, the one stretch of time that covers all of its ``(wallet, start, end)`` rows."""
-    named = stretches.toDF("wallet", "since", "until")
-    return named.groupBy("wallet").agg(F.min("since").alias("since"), F.max("until").alias("until"))
-
-
-def _read_since(table: Table, first_day: str) -> DataFrame:
-    return table.read({day for day in table.partitions() if day >= first_day})
+    """Per wallet and day, the one stretch of time that covers all of the given ones."""
+    return stretches.groupBy("wallet", "day").agg(F.min("since").alias("since"), F.max("until").alias("until"))

@@ -13,19 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
 from tidegauge.functions.days import local_day, local_instant
-from tidegauge.operators.flows import FLOW_KEY, combine_wallet_flows, wallet_flows
-from tidegauge.operators.legs import arrived_late, match_legs, rejected, usable
+from tidegauge.jobs.progress import Progress
+from tidegauge.operators.flows import FLOW_INPUTS, FLOW_KEY, combine_wallet_flows, flows_and_rejects, wallet_flows
+from tidegauge.operators.legs import LEG_COLUMNS, REJECT_DETAILS, arrived_late, match_legs
 from tidegauge.settings import DAILY_RUN_TIME, DEFAULT_SCOPE, Scope
-from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import FLOWS_DAILY, REJECTED_LEGS, Warehouse
-from tidegauge.streaming.runner import CATCH_UP, Pace, start
+from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
 
 LIVE_JOURNAL = TableSpec(
     "live_flow_journal",
     """day date, batch bigint, chain string, bridge string, token_symbol string, wallet string,
-       in_usd decimal(37,9), out_usd decimal(37,9), legs bigint""",
+       in_usd decimal(37,9), out_usd decimal(37,9), tx_count bigint""",
     partition_by=("day", "batch"),
     cluster_by=("bridge", "token_symbol"),
 )
@@ -33,7 +33,6 @@ LIVE_REJECTS = TableSpec("live_rejected_legs", f"{REJECTED_LEGS.schema}, batch b
 
 ON_TIME_JOURNAL = replace(LIVE_JOURNAL, name="on_time_flow_journal")
 CLOSED_FLOWS = replace(FLOWS_DAILY, name="closed_day_flows")
-CLOSINGS = TableSpec("day_closings", "batch bigint, closed_through date")
 SET_ASIDE_LEGS = TableSpec(
     "set_aside_legs",
     """transaction_hash string, log_index bigint, block_timestamp timestamp, loaded_at timestamp, day date,
@@ -42,6 +41,9 @@ SET_ASIDE_LEGS = TableSpec(
     partition_by=("batch",),
 )
 
+_SET_ASIDE_DETAILS = (*(name for name in LEG_COLUMNS if name not in FLOW_KEY), "loaded_at", "reason")
+_BEFORE_ANY_BATCH = -1
+
 
 def start_live_flows(
     warehouse: Warehouse,
@@ -51,26 +53,27 @@ def start_live_flows(
     scope: Scope = DEFAULT_SCOPE,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Keep the flow table equal to the daily flows of all transfers so far, however late they came."""
-    journal, flows, quarantine = map(warehouse.table, (LIVE_JOURNAL, FLOWS_DAILY, LIVE_REJECTS))
+    """Keep the flow table equal to the daily flows of all transfers so far, however late they came.
 
-    def update_flows(legs: DataFrame, scratch: Scratch) -> None:
-        parts = wallet_flows(usable(legs), (*FLOW_KEY, "batch"))
-        parts, days = scratch.save_and_measure(parts, journal.partition_values())
-        journal.replace_partitions(parts)
-        changed_keys = parts.select(*FLOW_KEY).distinct()
-        flows.upsert(combine_wallet_flows(journal.read(days)).join(changed_keys, list(FLOW_KEY), "left_semi"))
+    A micro-batch reads the journal of only the days that it touches, and upserts only the keys that it changes.
+    """
+    journal, flows, quarantine = map(warehouse.table, (LIVE_JOURNAL, FLOWS_DAILY, LIVE_REJECTS))
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            legs = scratch.save(batch).withColumn("batch", F.lit(number))
+    def write_batch(legs: DataFrame, number: int) -> None:
+        with Scratch(legs.sparkSession) as scratch:
+            parts, rejects = flows_and_rejects(legs, scratch, wallet_flows)
+            earlier = journal.read(journal.partitions_of(parts)).where(F.col("batch") < number).drop("batch")
+            changed_keys = parts.select(*FLOW_KEY).distinct()
+            changed = combine_wallet_flows(parts.unionByName(earlier)).join(changed_keys, list(FLOW_KEY), "left_semi")
             run_together(
                 warehouse.spark,
-                lambda: update_flows(legs, scratch),
-                lambda: quarantine.replace_partitions(rejected(legs).withColumn("batch", F.lit(number))),
+                lambda: flows.upsert(scratch.save(changed)),
+                lambda: journal.replace_partitions(numbered(parts, number)),
+                lambda: quarantine.replace_partitions(numbered(rejects, number)),
             )
 
-    return start(match_legs(transfers, tokens, book, scope), warehouse, "live_flows", write_batch, pace)
+    legs = match_legs(transfers, tokens, book, scope).select(*FLOW_INPUTS, *REJECT_DETAILS)
+    return start(legs, warehouse, "live_flows", write_batch, pace)
 
 
 def start_closed_days(
@@ -94,18 +97,23 @@ def start_closed_days(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         # Only earlier batches count, so that a batch that is run again sorts its legs the same way.
-        already_closed = F.col("day") <= F.lit(_closed_through(warehouse, before_batch=number))
-        reason = F.coalesce("reason", F.when(arrived_late(run_time, scope.time_zone) | already_closed, "late"))
-        with Scratch(warehouse.spark) as scratch:
-            legs = scratch.save(match_legs(batch, tokens, book, scope))
-            legs = legs.withColumns({"reason": reason, "batch": F.lit(number)})
-            closed_through, *_ = run_together(
+        closed_before = _closed_through(warehouse, before_batch=number)
+        too_late = arrived_late(run_time, scope.time_zone) | (F.col("day") <= F.lit(closed_before))
+        legs = match_legs(batch, tokens, book, scope)
+        legs = legs.withColumn("reason", F.coalesce("reason", F.when(too_late, "late")))
+        with Scratch(batch.sparkSession) as scratch:
+            (parts, left_out), closed_now = run_together(
                 warehouse.spark,
+                lambda: flows_and_rejects(legs, scratch, wallet_flows, _SET_ASIDE_DETAILS),
                 lambda: batch.agg(latest_closed).first()[0],
-                lambda: journal.replace_partitions(wallet_flows(usable(legs), (*FLOW_KEY, "batch"))),
-                lambda: set_aside.replace_partitions(legs.where("reason IS NOT NULL")),
             )
-        _close_days(warehouse, number, closed_through)
+            run_together(
+                warehouse.spark,
+                lambda: journal.replace_partitions(numbered(parts, number)),
+                lambda: set_aside.replace_partitions(numbered(left_out, number)),
+            )
+        if closed_now and closed_now > (closed_before or date.min):
+            _close_days(warehouse, closed_now, number)
 
     return start(transfers, warehouse, "closed_days", write_batch, pace)
 
@@ -114,21 +122,23 @@ def close_open_days(warehouse: Warehouse) -> None:
     """Emit the days that are still open, once the feed of ``start_closed_days`` has ended for good."""
     journaled = warehouse.table(ON_TIME_JOURNAL).partitions()
     if journaled:
-        last_batch = warehouse.table(CLOSINGS).read().agg(F.max("batch")).first()[0]
-        _close_days(warehouse, last_batch, date.fromisoformat(max(journaled)))
+        _close_days(warehouse, date.fromisoformat(max(journaled)), _BEFORE_ANY_BATCH)
+
+
+def _closings(warehouse: Warehouse) -> Progress:
+    """One step "<day> <batch>" for each micro-batch that closed further days."""
+    return Progress(warehouse, "closed_days", "closings")
 
 
 def _closed_through(warehouse: Warehouse, before_batch: int) -> date | None:
-    earlier = warehouse.table(CLOSINGS).read().where(F.col("batch") < before_batch)
-    return earlier.agg(F.max("closed_through")).first()[0]
+    closings = (step.split() for step in _closings(warehouse).finished())
+    return max((date.fromisoformat(day) for day, batch in closings if int(batch) < before_batch), default=None)
 
 
-def _close_days(warehouse: Warehouse, batch: int, through: date | None) -> None:
+def _close_days(warehouse: Warehouse, through: date, batch: int) -> None:
     """Record the closing first: from then on the days take no more legs, so emitting them can be retried."""
-    if through is None:
-        return
-    journal, closed, closings = map(warehouse.table, (ON_TIME_JOURNAL, CLOSED_FLOWS, CLOSINGS))
-    closings.append(literal_rows(warehouse.spark, CLOSINGS.schema, [(batch, through)]))
+    _closings(warehouse).mark(f"{through} {batch}")
+    journal, closed = map(warehouse.table, (ON_TIME_JOURNAL, CLOSED_FLOWS))
     due = {day for day in journal.partitions() if date.fromisoformat(day) <= through} - closed.partitions()
     if due:
         closed.replace_partitions(combine_wallet_flows(journal.read(due)))

@@ -1,12 +1,14 @@
 """Landing a transfer feed that delivers some rows more than once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.functions.days import local_day
 from tidegauge.operators.transfers import lower_addresses
 from tidegauge.settings import TIME_ZONE
 from tidegauge.sources.scratch import Scratch
+from tidegauge.sources.sizing import broadcast_if_small
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import TRANSFER_KEY, Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
@@ -26,14 +28,24 @@ def start_landing(
 ) -> StreamingQuery:
     """Append each transfer to ``LANDED_TRANSFERS`` exactly once, with lower-case addresses.
 
-    A repeat can come at any distance, but always belongs to the same day as the original. So the
-    table's own partitions serve as the memory of what has been seen, and the stream keeps no state.
+    A repeat can come at any distance, but always names the same block as the original. So the table
+    itself serves as the memory of what has been seen, and the stream keeps no state: a micro-batch
+    scans only the days that it touches, and shuffles only the stored rows of its own blocks.
     """
     landed = warehouse.table(LANDED_TRANSFERS)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            landed.insert_new(scratch.save(batch.distinct()))
+        if landed.is_empty():
+            landed.append(batch.distinct())
+            return
+        with Scratch(batch.sparkSession) as scratch:
+            blocks = batch.selectExpr("day", "block_number AS block").distinct()
+            blocks, days = scratch.save_and_measure(blocks, landed.partition_values())
+            same_block = F.expr("block_number <=> block")
+            stored = landed.read(days).join(broadcast_if_small(blocks.drop("day")), same_block, "left_semi")
+            # One aggregation drops the repeats within the batch and those of stored rows alike.
+            both = batch.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
+            landed.append(both.groupBy(*batch.columns).agg(F.bool_or("stored").alias("stored")).where("NOT stored"))
 
     tidy = lower_addresses(transfers).select(*TRANSFER_KEY, local_day("block_timestamp", time_zone).alias("day"))
     return start(tidy, warehouse, "landing", write_batch, pace)

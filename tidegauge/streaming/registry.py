@@ -4,22 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
-from tidegauge.jobs.registry import store_entries, with_shard
+from tidegauge.jobs.registry import store_entries
 from tidegauge.operators.attestations import attest
 from tidegauge.operators.audits import conflicting_events
-from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, entry, latest_entries
+from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, entry, latest_entries, valid_events
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.tables import TableSpec
-from tidegauge.sources.warehouse import UNDECODABLE_EVENTS, Warehouse
+from tidegauge.sources.warehouse import REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
 PUBLICATIONS = TableSpec(
     "registry_publications",
     """tx_hash string, position int, log_index int, block_number bigint, sender string, day string,
-       chain string, summary_hash string, shard int""",
+       chain string, summary_hash string""",
     keys=tuple(EVENT_KEY),
-    partition_by=("shard",),
+    partition_by=REGISTRY_STATE.partition_by,
     cluster_by=("day", "chain"),
 )
 
@@ -40,18 +40,16 @@ def start_registry_state(
     """
     publications, quarantine = map(warehouse.table, (PUBLICATIONS, UNDECODABLE_EVENTS))
 
-    def update_state(events: DataFrame, shards: list[str]) -> None:
-        publications.insert_new(events)
-        latest = latest_entries(publications.read(shards))
-        store_entries(warehouse, latest.join(events.select(entry()).distinct(), "entry", "left_semi"))
-
     def write_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            events = with_shard(distinct_events(batch))
-            events, shards = scratch.save_and_measure(events, publications.partition_values())
+        with Scratch(batch.sparkSession) as scratch:
+            events, shards = scratch.save_and_measure(distinct_events(batch), publications.partition_values())
+            earlier = publications.read(shards)
+            valid = events.where("valid").select(earlier.columns)
+            latest = latest_entries(valid.union(earlier).distinct())
             run_together(
                 warehouse.spark,
-                lambda: update_state(events.where("valid"), shards),
+                lambda: store_entries(warehouse, latest.join(valid.select(entry()).distinct(), "entry", "left_semi")),
+                lambda: publications.insert_new(valid),
                 lambda: quarantine.insert_new(events.where("NOT valid")),
             )
 
@@ -74,7 +72,7 @@ def start_tamper_alerts(
     records = materialize(attest(briefings).select("day", "chain", "summary_hash"))
 
     def write_batch(events: DataFrame, number: int) -> None:
-        alerts.insert_new(conflicting_events(distinct_events(events), records, publisher))
+        with Scratch(events.sparkSession) as scratch:
+            alerts.insert_new(scratch.save(conflicting_events(distinct_events(events), records, publisher)))
 
-    events = decode_events(receipts, contract).where("valid").drop("data")
-    return start(events, warehouse, "tamper_alerts", write_batch, pace)
+    return start(valid_events(receipts, contract), warehouse, "tamper_alerts", write_batch, pace)

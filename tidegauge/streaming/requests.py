@@ -1,11 +1,10 @@
 """Matching briefing requests with the text model's replies as both arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.functions.days import local_day, seconds_between
-from tidegauge.operators.briefings import usable_text
+from tidegauge.operators.replies import match_replies
+from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
@@ -18,37 +17,17 @@ REQUEST_OUTCOMES = TableSpec(
 )
 
 
-def match_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each request's ``outcome`` so far: no_reply, error, empty or ok. Both inputs may be streams.
-
-    An outer join of two streams needs a deadline for the reply. Grouping their union needs none, and
-    can revise an outcome when the reply does come.
-    """
-    verdict = F.when(F.isnotnull("error_text"), "error").when(usable_text().isNull(), "empty").otherwise("ok")
-    facts = requests.select("request_id", "received_at").unionByName(
-        replies.select("request_id", "model", "replied_at", verdict.alias("verdict")), allowMissingColumns=True
-    )
-    return (
-        facts.groupBy("request_id")
-        .agg(*(F.min(name).alias(name) for name in ("received_at", "model", "replied_at", "verdict")))
-        .where("received_at IS NOT NULL")
-        .select(
-            "request_id",
-            F.coalesce("verdict", F.lit("no_reply")).alias("outcome"),
-            "model",
-            seconds_between("received_at", "replied_at").alias("wait_seconds"),
-            local_day("received_at").alias("received_on"),
-        )
-    )
-
-
 def start_request_outcomes(
     warehouse: Warehouse, requests: DataFrame, replies: DataFrame, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep one row per request in ``REQUEST_OUTCOMES``, whichever of request and reply comes first."""
     outcomes = warehouse.table(REQUEST_OUTCOMES)
-    matched = match_replies(requests, replies)
-    return start(matched, warehouse, "request_outcomes", lambda changed, _: outcomes.upsert(changed), pace)
+
+    def write_batch(changed: DataFrame, number: int) -> None:
+        with Scratch(changed.sparkSession) as scratch:
+            outcomes.upsert(scratch.save(changed))
+
+    return start(match_replies(requests, replies), warehouse, "request_outcomes", write_batch, pace)
 
 
 def request_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.sources.warehouse import Warehouse
@@ -66,6 +67,11 @@ def start(
         return writer.start()
 
 
+def numbered(rows: DataFrame, number: int) -> DataFrame:
+    """Add the ``batch`` partition column, which lets a micro-batch that is run again replace its own rows."""
+    return rows.withColumn("batch", F.lit(number))
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}
