@@ -54,6 +54,8 @@ def test_a_new_warehouse_is_seeded_and_can_follow_a_feed(data_root, tmp_path, wa
 def test_queries_are_listed_and_can_be_written_out(spark, tmp_path, run, capsys):
     run("query")
     assert "daily_bridge_flows: Inflow" in capsys.readouterr().out
+    run("query", "rejected_transfers", "--describe")
+    assert "bad_decimals" in capsys.readouterr().out
     run("query", "bridge_evidence", "--output", tmp_path / "evidence")
     assert "rank" in spark.read.parquet(str(tmp_path / "evidence")).columns
 

@@ -176,6 +176,26 @@ def test_the_daily_job_completes_both_tables_after_a_stop(spark, warehouse, monk
     assert warehouse.read(ADDRESS_BOOK).count() == len(BOOK)
 
 
+def test_a_leg_leaves_the_quarantine_when_its_day_is_recomputed_with_mended_decimals(spark, warehouse):
+    two_days = [transfer(W1, B0, 5, at=f"08-{day}") for day in (28, 29)]
+    transfers, tokens, book = leg_inputs(spark, two_days)
+    for day, decimals in ((28, "six"), (29, "six"), (29, "6")):
+        flow_jobs.run_daily_flows(warehouse, transfers, tokens.replace("6", decimals), book, august(day))
+    assert values(warehouse.read(REJECTED_LEGS), "day", "reason") == [(august(28), "bad_decimals")]
+    assert values(warehouse.read(FLOWS_DAILY)) == [flow(29, "stargate", "USDC", 5, 0)]
+
+    flow_jobs.run_daily_flows(warehouse, transfers, tokens, book, august(28))
+    assert warehouse.read(REJECTED_LEGS).isEmpty()
+
+
+def test_an_imitation_with_more_volume_but_fewer_wallets_is_not_trusted(spark):
+    imitation = address(0xF)
+    transfers = [transfer(W1, B0, 3), transfer(B0, W2, 1), transfer(W3, B0, 10**6, imitation)]
+    legs = bridge_legs(*leg_inputs(spark, transfers, [*TOKENS, (imitation, "usdc", None, "0")]))
+    restated = flow_quality.imitation_restatement(legs, flow_quality.leading_contracts(legs))
+    assert values(restated) == [(august(29), "stargate", "USDC", 1, 10**6 + 2, 2, 3, 2)]
+
+
 def test_the_daily_job_defaults_to_yesterday_in_tokyo(spark, warehouse):
     transfers, tokens, book = leg_inputs(spark, [transfer(W1, B0, 1)])
     noons = [local_midnight(yesterday()) + timedelta(days=days, hours=12) for days in (-1, 0, 1)]

@@ -143,6 +143,26 @@ def test_versions_do_not_depend_on_where_sections_are_cut(spark, blocks_per_sect
     ]
 
 
+def test_a_true_digest_republished_with_false_fields_is_exposed(spark):
+    records = attestations.attest(literal_rows(spark, schemas.BRIEFINGS, [briefing(day, "calm") for day in (1, 2, 3)]))
+
+    def published(block, day, summary_hash=keccak256("calm"), **fields):
+        return receipt(block, block, [log(event_data(f"2025-08-0{day}", summary_hash=summary_hash, rows=0, **fields))])
+
+    events = published(1, 1), published(2, 2), published(3, 2, flag=1, uri="elsewhere"), published(4, 3, digest(7))
+    current = registry.current_fields(registry.valid_events(receipts_of(spark, *events)))
+    verdicts = audits.verify_fields(records, current)
+    assert values(verdicts, "day", "differing_fields") == [("2025-08-01", ""), ("2025-08-02", "has_anomaly, uri")]
+
+
+def test_a_delay_runs_from_the_end_of_the_day_to_the_publication_of_its_digest(spark):
+    stored = literal_rows(spark, schemas.BRIEFINGS, [briefing(day, "calm") for day in (27, 28, 29)])
+    digests = {27: digest(7), 28: keccak256("calm"), 29: keccak256("calm")}
+    logs = [log(event_data(f"2025-08-{day}", summary_hash=summary_hash)) for day, summary_hash in digests.items()]
+    events = registry.valid_events(receipts_of(spark, *[receipt(1, 1, logs)] * 2))
+    assert values(audits.publication_delays(attestations.attest(stored), events)) == [("ethereum", 3, 2, 1, 21, 33)]
+
+
 def test_gaps_are_found_at_the_start_the_middle_and_the_end(spark):
     flows = literal_rows(spark, schemas.FLOWS, [flow(d, "b", "X", None, None, chain="a|b") for d in (3, 4, 8)])
     stored = literal_rows(spark, schemas.BRIEFINGS, [briefing(d, None, "a|b") for d in (1, 2, 5, 9)])

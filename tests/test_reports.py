@@ -48,6 +48,16 @@ def test_amounts_that_cancel_exactly_give_no_ratio(spark):
     assert set(values(report(spark, 29, flows=week + today), "net_vs7d_pct", "net_share_of_chain")) == {(None, None)}
 
 
+def test_a_wide_target_is_ranked_in_bands_with_the_same_result(spark, monkeypatch):
+    dice = random.Random(5)
+    amounts = [None, 0, 0.01, 7, 7, *(dice.randrange(10**6) for _ in range(5))]
+    wide = [flow(29, dice.choice(["", "a", "b", "桥"]), f"T{n}", *dice.choices(amounts, k=2)) for n in range(400)]
+    whole = values(report(spark, 29, flows=wide))
+    monkeypatch.setattr(contrast, "MOST_PAIRS_PER_TASK", 399)
+    in_bands = report(spark, 29, flows=wide)
+    assert "_section" in plan_of(in_bands) and values(in_bands) == whole
+
+
 def test_evidence_is_ranked_by_the_rounded_net_with_nulls_last(spark):
     amounts = {"b": (1.004, 0), "a": (0, 0.995), "0": (None, 0), "c": (0, 0)}
     flows = [flow(1, bridge, "X", *in_and_out) for bridge, in_and_out in amounts.items()]
@@ -81,6 +91,12 @@ def test_a_score_needs_a_week_of_history_that_varies(spark):
     ]
 
 
+def test_one_day_is_scored_from_exactly_its_thirty_days_of_history(spark):
+    flows = literal_rows(spark, schemas.FLOWS, [flow(day, "a", "X", day**2, 0) for day in range(1, 32)])
+    (scored,) = values(anomalies.score_day(flows, august(31)))
+    assert scored == values(anomalies.score_bridges(flows))[-1] and scored[4] == 30
+
+
 def test_a_score_of_exactly_three_is_flagged(spark):
     steps = [-1, 1, -1, 0, 1, -1, 1, 3]
     flows = [flow(day, str(n), "X", (n + step * 7) / 10, 0) for n in range(40) for day, step in enumerate(steps, 1)]

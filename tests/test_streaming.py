@@ -1,6 +1,9 @@
 """The streaming jobs: late and repeated rows, restarts, and micro-batches that are run twice."""
 
+import random
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -131,6 +134,35 @@ def test_a_late_transfer_can_withdraw_an_alert(spark, warehouse, transfers, leg_
     assert spark.conf.getAll == settings
 
 
+def test_with_a_limit_on_lateness_old_hours_are_forgotten_and_stay_as_they_were(warehouse, transfers, leg_sources):
+    start = partial(alerts.start_flow_alerts, max_lateness="2 days")
+    transfers.deliver(*(transfer(W1, B0, 1_000_000, at=f"08-{day} 01:00") for day in (20, 29)))
+    work_off(warehouse, start, *leg_sources)
+    transfers.deliver(*(transfer(B0, W1, 1, at=f"08-{day} 01:00") for day in (20, 29)))
+    query = start(warehouse, *leg_sources, pace=PACE)
+    query.awaitTermination()
+    assert {hour.day for (hour,) in values(alerts.standing_alerts(warehouse), "window_start")} == {20}
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
+def test_bursts_do_not_depend_on_the_order_of_arrival(spark, warehouse, transfers, leg_sources):
+    dice, gap_hours = random.Random(6), 5
+    hours = [(dice.choice([W1, W2]), dice.randrange(24 * 9)) for _ in range(110)]
+    rows = [transfer(wallet, B0, 1, at=f"08-{10 + hour // 24} {hour % 24:02}:00") for wallet, hour in hours]
+    for part in range(4):
+        transfers.deliver(*rows[part::4])
+        work_off(warehouse, partial(bursts.start_bursts, max_gap_seconds=gap_hours * 3600), *leg_sources)
+
+    runs = []
+    for wallet, hour in sorted(hours):
+        if runs and runs[-1][0] == wallet and hour - runs[-1][1][-1] <= gap_hours:
+            runs[-1][1].append(hour)
+        else:
+            runs.append((wallet, [hour]))
+    expected = [(wallet, utc("08-10") + timedelta(hours=run[0]), len(run)) for wallet, run in runs if len(run) > 1]
+    assert values(bursts.current_bursts(warehouse), "wallet", "started_at", "transactions") == expected
+
+
 def test_a_late_leg_joins_bursts_across_midnight(warehouse, transfers, leg_sources):
     def at(*clock_times):
         return [transfer(W1, B0, 1, at=f"08-28 {clock}") for clock in clock_times]

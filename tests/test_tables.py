@@ -15,8 +15,16 @@ from tidegauge.sources import tables
 from tidegauge.sources.folders import Folder
 from tidegauge.sources.inputs import Inputs, literal_rows
 from tidegauge.sources.scratch import Scratch, shared_folder
-from tidegauge.sources.sizing import broadcast_if_small, narrowed
-from tidegauge.sources.tables import Table, TableSpec
+from tidegauge.sources.sizing import (
+    BROADCAST_BYTES,
+    broadcast_if_small,
+    estimated_bytes,
+    fits_broadcast,
+    for_skewed_join,
+    narrowed,
+    spread,
+)
+from tidegauge.sources.tables import Table, TableSpec, month_of
 from tidegauge.sources.warehouse import ADDRESS_BOOK, FLOWS_DAILY
 
 NOTES = TableSpec("notes", "part string, name string, size int", keys=("part", "name"), partition_by=("part",))
@@ -137,6 +145,16 @@ def test_only_partitions_with_a_corrected_row_are_rewritten(spark, warehouse):
     assert {file.parent.name for file in before - files_of(table)} == {"part=a"}
 
 
+def test_derived_partitions_are_hidden_and_keep_their_other_rows(spark, warehouse):
+    spec = TableSpec("monthly", "day date, size int", keys=("day",), partition_by=(month_of("day"),))
+    table, july = warehouse.table(spec), august(1).replace(month=7)
+    table.upsert(literal_rows(spark, spec.schema, [(july, 1), (august(1), 1), (august(2), 1)]))
+    before = files_of(table)
+    table.upsert(literal_rows(spark, spec.schema, [(august(2), 2)]))
+    assert values(table.read()) == [(july, 1), (august(1), 1), (august(2), 2)]
+    assert {file.parent.name for file in before ^ files_of(table)} == {"month=2025-08"}
+
+
 def test_compacting_merges_files_and_keeps_every_row(spark, flows):
     flows.append(literal_rows(spark, schemas.FLOWS, WEEK_OF_FLOWS))
     flows.compact([august(29)])
@@ -188,6 +206,29 @@ def test_a_lookup_table_is_broadcast_only_if_it_fits(spark):
     assert "BroadcastHashJoin" not in plan_of(facts.join(broadcast_if_small(lookup), "id"))
 
 
+def test_a_small_file_of_many_rows_is_not_taken_for_a_small_table(spark):
+    compressible = Scratch(spark).save(spark.range(200_000).select("id", F.lit("x" * 200).alias("text")))
+    assert estimated_bytes(compressible) < BROADCAST_BYTES and not fits_broadcast(compressible)
+
+
+def test_a_hot_key_is_split_when_joined_with_its_own_total(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    facts = session.range(200_000).selectExpr("if(id % 100 = 0, id, -1) AS key", "id")
+    joined = facts.join(for_skewed_join(facts.groupBy("key").count()), "key")
+    assert joined.toArrow().num_rows == 200_000 and "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("row_groups", "dealt_out"), [(1, True), (16, False)])
+def test_a_table_is_dealt_out_only_if_few_tasks_can_read_it(spark, tmp_path, row_groups, dealt_out):
+    texts = spark.range(320_000).select(F.sha2(F.col("id").cast("string"), 512).alias("text")).toArrow()
+    pq.write_table(texts, tmp_path / "texts.parquet", row_group_size=len(texts) // row_groups)
+    stored = spark.read.parquet(str(tmp_path / "texts.parquet"))
+    assert (spread(stored) is not stored) == (dealt_out and spark.sparkContext.defaultParallelism > 2)
+
+
 def test_a_large_table_is_narrowed_by_a_small_probe_only(spark):
     large, matches = spark.range(10**6).toDF("known"), F.expr("known = id")
     assert narrowed(large, spark.range(3), matches).count() == 3

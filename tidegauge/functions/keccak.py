@@ -8,11 +8,11 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType
 
 # Tasks get this module's code with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -107,12 +107,13 @@ def digests(messages: Sequence[bytes], padding: int = _KECCAK_PADDING) -> list[b
     return result
 
 
-def _hex_digests(messages: pd.Series) -> pd.Series:
-    return pd.Series(["0x" + digest.hex() for digest in digests(messages.tolist())], dtype=object)
+def _digest_array(messages: pa.Array) -> pa.Array:
+    joined = pa.py_buffer(b"".join(digests(messages.to_pylist())))
+    return pa.Array.from_buffers(pa.binary(32), len(messages), [None, joined]).cast(pa.binary())
 
 
 def keccak256(text: Column | str) -> Column:
     """``0x`` plus the lower-case hex digest of a text's UTF-8 bytes. Null hashes as empty text."""
-    digest = F.pandas_udf(_hex_digests, StringType())(F.coalesce(text, F.lit("")).cast("binary"))
-    # Unless Spark knows that a digest is never null, a join on it hashes every text again to check.
-    return F.coalesce(digest, F.lit(""))
+    digest = F.arrow_udf(_digest_array, BinaryType())(F.coalesce(text, F.lit("")).cast("binary"))
+    # With concat, Spark would take the result for nullable, and a join on it would hash every text twice.
+    return F.concat_ws("", F.lit("0x"), F.lower(F.hex(digest)))

@@ -8,18 +8,20 @@ seven days before. Every window runs along one daily series, so its size is boun
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.days import days_before, on_day_before
 from tidegauge.functions.money import ratio, relative_change
 from tidegauge.operators.flows import FLOW_KEY, FLOW_MEASURES
 from tidegauge.operators.rows import magnitude_section, with_totals_before
+from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import for_skewed_join
 
 Baseline = Literal["sum", "mean"]
 
 WEEK_DAYS = 7
+MOST_PAIRS_PER_TASK = 20_000
 
 # Markers for the two levels of a report, and for names that a row sums over.
 CHAIN_LEVEL = "_CHAIN"
@@ -34,8 +36,9 @@ _MEASURES = (*_AMOUNTS, "txs", "uw")
 
 
 def chain_totals(flows: DataFrame) -> DataFrame:
-    """The five measures summed per day and chain. A wallet is counted once per bridge and token."""
-    return _short_names(flows).groupBy(*_TARGET).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    """Per day and chain: its number of ``pairs`` and their five measures summed, wallet counts included."""
+    sums = (F.sum(name).alias(name) for name in _MEASURES)
+    return _short_names(flows).groupBy(*_TARGET).agg(F.count("*").alias("pairs"), *sums)
 
 
 def chain_calendar(flows: DataFrame) -> DataFrame:
@@ -49,10 +52,7 @@ def contrast_chains(flows: DataFrame, targets: DataFrame) -> DataFrame:
 
     A target without flows keeps its row, with null figures of its own but with its baselines.
     """
-    requested = targets.select(*_TARGET).distinct().withColumn("requested", F.lit(True))
-    series = chain_totals(flows).join(requested, _TARGET, "full")
-    compared = _compare(series, ["chain"], _MEASURES, "mean")
-    return compared.where("requested").drop("requested", *_MEASURES)
+    return _chain_rows(flows, targets).drop("pairs")
 
 
 def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
@@ -69,35 +69,24 @@ def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
 def build_report(flows: DataFrame, targets: DataFrame, pair_baseline: Baseline = "sum") -> DataFrame:
     """Per target: its chain row, then its rows of ``contrast_pairs``, largest absolute net first.
 
-    The report has no limit, so a wide chain is ranked in bands of magnitude rather than in one task.
+    The report has no limit. The chain rows are saved first, which shows whether any target is too wide
+    to be ranked in one task.
     """
-    targets = targets.select(*_TARGET).dropna().distinct()
-    chains = contrast_chains(flows, targets).select(
-        F.lit(CHAIN_LEVEL).alias("level"),
-        F.lit(ALL_BRIDGES).alias("bridge"),
-        F.lit(ALL_NAMES).alias("token_symbol"),
-        "*",
-        F.lit(None).cast("double").alias("net_share_of_chain"),
-        F.lit(1).alias("rank"),
+    chains, widest = Scratch(flows.sparkSession).save_and_measure(_chain_rows(flows, targets), F.max("pairs"))
+    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline).drop(*_MEASURES)
+    wanted = compared.join(chains.select(*_TARGET, F.col("net_usd_d").alias("net_usd_overall")), _TARGET)
+    pairs = _ranked(wanted, in_bands=(widest or 0) > MOST_PAIRS_PER_TASK).select(
+        F.lit(BRIDGE_LEVEL).alias("level"), *compared.columns, _share_of_chain(), (F.col("rank") + 1).alias("rank")
     )
-    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline)
-    size = F.abs(F.zeroifnull("net_usd_d"))
-    # Pairs without a net all tie, so their band is cut further, by name.
-    initial = F.when(size == 0, F.ascii("bridge")).otherwise(-1)
-    ranked = with_totals_before(
-        compared.join(for_skewed_join(targets), _TARGET, "left_semi").withColumn("pairs", F.lit(1)),
-        _TARGET,
-        [magnitude_section(size, per_doubling=2), initial],
-        [size.desc(), "bridge", "token_symbol"],
-        measures=["pairs", "net_usd"],
-    )
-    pairs = ranked.select(
-        F.lit(BRIDGE_LEVEL).alias("level"),
-        *compared.drop(*_MEASURES).columns,
-        _share_of_chain(),
-        (F.col("pairs_before") + 2).alias("rank"),
+    totals = chains.drop("pairs").selectExpr(
+        f"'{CHAIN_LEVEL}' AS level",
+        f"'{ALL_BRIDGES}' AS bridge",
+        f"'{ALL_NAMES}' AS token_symbol",
+        "*",
+        "double(NULL) AS net_share_of_chain",
+        "1 AS rank",
     )
-    return chains.unionByName(pairs, allowMissingColumns=True)
+    return totals.unionByName(pairs, allowMissingColumns=True)
 
 
 def week_means(flows: DataFrame) -> DataFrame:
@@ -115,8 +104,26 @@ def week_means(flows: DataFrame) -> DataFrame:
     )
 
 
+def _chain_rows(flows: DataFrame, targets: DataFrame) -> DataFrame:
+    requested = targets.select(*_TARGET).dropna().distinct().withColumn("requested", F.lit(True))
+    series = chain_totals(flows).join(requested, _TARGET, "full")
+    return _compare(series, ["chain"], _MEASURES, "mean").where("requested").drop("requested", *_MEASURES)
+
+
+def _ranked(pairs: DataFrame, in_bands: bool) -> DataFrame:
+    """Add each pair's ``rank`` in its target, sorting the target either whole or in bands of magnitude."""
+    size = F.abs(F.zeroifnull("net_usd_d"))
+    order = [size.desc(), "bridge", "token_symbol"]
+    if not in_bands:
+        return pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*_TARGET).orderBy(*order)))
+    # Pairs without a net all tie, so their band is cut further, by name.
+    band = [magnitude_section(size, per_doubling=16), F.when(size == 0, F.ascii("bridge")).otherwise(-1)]
+    counted = with_totals_before(pairs.withColumn("pairs", F.lit(1)), _TARGET, band, order, ["pairs"])
+    return counted.withColumn("rank", F.col("pairs_before") + 1)
+
+
 def _short_names(flows: DataFrame) -> DataFrame:
-    return flows.select(*FLOW_KEY, *FLOW_MEASURES).toDF(*FLOW_KEY, *_MEASURES)
+    return flows.selectExpr(*FLOW_KEY, *FLOW_MEASURES).toDF(*FLOW_KEY, *_MEASURES)
 
 
 def _share_of_chain() -> Column:

@@ -104,7 +104,10 @@ def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES)
 
 
 def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """Each address's PageRank, with links weighted by their number of transactions."""
+    """Each address's PageRank, with links weighted by their number of transactions.
+
+    The score of addresses that pay nobody is spread over all. ``damping`` must be below 1.
+    """
     with Scratch(payments.sparkSession) as scratch:
         links = scratch.save(
             payments.groupBy("sender", "receiver", "from_bridge", "to_bridge").agg(
@@ -124,18 +127,18 @@ def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20)
             .selectExpr("sender_id AS sender", "receiver_id AS receiver", "weight / paid_out AS share")
         )
 
-        def score(passed_on: float) -> Column:
-            """An address's damped ``received``, plus an even share of the score that was not passed on."""
-            return F.zeroifnull("received") * damping + (1 - damping * passed_on) / max(size, 1)
-
-        received, passed_on = nodes.selectExpr("id AS address", "0D AS received").limit(0), 0.0
+        # Everyone gets the same base score, and what an address receives is kept as a multiple of it. That
+        # keeps changing constants out of the join, so its generated code is compiled only once.
+        base, received = 1 / max(size, 1), nodes.selectExpr("id AS address", "0D AS received").limit(0)
+        in_bases = 1 + F.zeroifnull("received")
         with _outgoing(edges) as follow:
             for _ in range(iterations if size else 0):
-                paid = follow(received, "left").groupBy(F.col("receiver").alias("address"))
-                gathered = paid.agg(F.sum(score(passed_on) * F.col("share")).alias("received"))
-                received, passed_on = scratch.save_and_measure(gathered, F.sum("received"))
+                paid = follow(received, "left").groupBy("receiver").agg(F.sum(in_bases * F.col("share")).alias("paid"))
+                paid, passed_on = scratch.save_and_measure(paid, F.sum("paid"))
+                old_base, base = base, (1 - damping * base * passed_on) / size
+                received = paid.select("receiver", F.col("paid") * (damping * old_base / base)).toDF(*received.columns)
         scored = nodes.join(received.withColumnRenamed("address", "id"), "id", "left")
-        return materialize(scored.select("address", "is_bridge", score(passed_on).alias("score")))
+        return materialize(scored.select("address", "is_bridge", (in_bases * base).alias("score")))
 
 
 def _contacts(payments: DataFrame) -> DataFrame:

@@ -70,7 +70,7 @@ def fallback_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
     any. It stands in whenever the text model fails.
     """
     inputs = Inputs(spark, data_dir)
-    templated = briefings.with_template_text(_routes(inputs), inputs.flows())
+    templated = briefings.with_template_text(materialize(_routes(inputs)), inputs.flows())
     return templated.select(*TARGET_KEY, "route", F.col("template_text").alias("summary_text"))
 
 

@@ -7,6 +7,7 @@ BROADCAST_BYTES = 16 * 2**20
 
 _COMPRESSION_MARGIN = 64  # estimates come from the sizes of compressed files
 _WORTH_NARROWING_BYTES = 2 * 2**20
+_UNSPLIT_BYTES = 4 * 2**20  # by default, Spark gives a smaller file to a single task
 _LEAST_TASK_BYTES = 2**18
 _MOST_TASK_BYTES = 64 * 2**20
 
@@ -66,5 +67,7 @@ def spread(stored: DataFrame) -> DataFrame:
     tasks = task_count(stored)
     if tasks > stored.sparkSession.sparkContext.defaultParallelism or tasks <= 2 * len(stored.inputFiles()):
         return stored
-    readers = stored.select(F.spark_partition_id()).distinct().count()
-    return stored.repartition(tasks) if tasks > 2 * readers else stored
+    readers = stored.select(F.spark_partition_id()).distinct()
+    if estimated_bytes(stored) > _UNSPLIT_BYTES and tasks <= 2 * readers.count():
+        return stored
+    return stored.repartition(tasks)
