@@ -60,6 +60,12 @@ def test_queries_are_listed_and_can_be_written_out(spark, tmp_path, run, capsys)
     assert "rank" in spark.read.parquet(str(tmp_path / "evidence")).columns
 
 
+def test_no_briefing_is_written_from_a_warehouse_without_a_flow_table(warehouse, run):
+    with pytest.raises(SystemExit, match="has no table flows_daily"):
+        run("brief", "--day", DAY)
+    assert not warehouse.folder.exists()
+
+
 def test_a_missing_folder_is_named(spark):
     with pytest.raises(SystemExit, match="--warehouse is required"):
         main(["attest"], spark)

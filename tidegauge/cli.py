@@ -351,7 +351,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
-    return args.action(Run(args, spark)) or 0
+    try:
+        return args.action(Run(args, spark)) or 0
+    except batch_tables.MissingTable as error:
+        raise SystemExit(f"tidegauge {args.command}: {error}") from None
 
 
 def _show(rows: DataFrame) -> None:

@@ -10,7 +10,14 @@ from tidegauge import schemas
 from tidegauge.concurrency import run_together
 from tidegauge.functions.days import yesterday
 from tidegauge.operators import requests as request_ops
-from tidegauge.operators.briefings import messages, outcome_reason, recorded_replies, with_summary, with_template_text
+from tidegauge.operators.briefings import (
+    messages,
+    outcome_reason,
+    replies_to,
+    with_recorded_summary,
+    with_summary,
+    with_template_text,
+)
 from tidegauge.operators.contrast import WEEK_DAYS, Baseline
 from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.generation import TextModel, generate_replies
@@ -51,14 +58,17 @@ def compose_briefings(
         # With constant bounds, only the partitions of the requested days and their baselines are read.
         flows = flows.where(F.col("day").between(F.date_sub(F.lit(first), WEEK_DAYS), last))
 
-        rows = supporting_rows(routes, flows, pair_baseline)
+        rows, templated = run_together(
+            spark,
+            lambda: supporting_rows(routes, flows, pair_baseline),
+            lambda: scratch.save(with_template_text(routes, flows)),
+        )
         if isinstance(writer, TextModel):
             rows = scratch.save(rows)
-            replies = scratch.save(generate_replies(with_payload(routes, rows), writer))
+            texts = with_summary(templated, scratch.save(generate_replies(with_payload(routes, rows), writer)))
         else:
-            replies = recorded_replies(routes, writer)
-        texts = with_summary(with_template_text(routes, flows), replies).withColumn("reason", outcome_reason())
-        return materialize(with_snapshot(texts, rows))
+            texts = with_recorded_summary(templated, replies_to(routes, writer))
+        return materialize(with_snapshot(texts.withColumn("reason", outcome_reason()), rows))
 
 
 def store_briefings(warehouse: Warehouse, briefings: DataFrame, keys: tuple[str, ...] = BRIEFINGS.keys) -> None:

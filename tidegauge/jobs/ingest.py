@@ -8,7 +8,7 @@ from tidegauge.functions.days import local_day
 from tidegauge.operators.transfers import defect
 from tidegauge.settings import TIME_ZONE
 from tidegauge.sources.files import read_transfer_files
-from tidegauge.sources.scratch import materialize
+from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.warehouse import BAD_TRANSFERS, TRANSFER_KEY, TRANSFERS, Warehouse
 
 
@@ -18,20 +18,26 @@ def ingest_transfers(warehouse: Warehouse, path: str, time_zone: str = TIME_ZONE
     Bad rows and unreadable lines go to a quarantine table. Returns, per local day, how many rows were
     read, and how many of those were bad, repeats, or are now in the table.
     """
-    distinct = materialize(
-        read_transfer_files(warehouse.spark, path)
-        .groupBy(*TRANSFER_KEY, "unreadable_line")
-        .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
-        .withColumns({"day": local_day("block_timestamp", time_zone), "reason": defect()})
-    )
+    with Scratch(warehouse.spark) as scratch:
+        distinct = scratch.save(
+            read_transfer_files(warehouse.spark, path)
+            .groupBy(*TRANSFER_KEY, "unreadable_line")
+            .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
+            .withColumns({"day": local_day("block_timestamp", time_zone), "reason": defect()})
+        )
+        counts, *_ = run_together(
+            warehouse.spark,
+            lambda: materialize(_daily_counts(distinct)),
+            lambda: warehouse.table(BAD_TRANSFERS).insert_new(distinct.where("reason IS NOT NULL")),
+            lambda: warehouse.table(TRANSFERS).insert_or_correct(
+                distinct.where("reason IS NULL"), supersedes=lambda new, old: new["loaded_at"] < old["loaded_at"]
+            ),
+        )
+    return counts
+
+
+def _daily_counts(distinct: DataFrame) -> DataFrame:
     good = F.isnull("reason")
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(BAD_TRANSFERS).insert_new(distinct.where(~good)),
-        lambda: warehouse.table(TRANSFERS).insert_or_correct(
-            distinct.where(good), supersedes=lambda new, old: new["loaded_at"] < old["loaded_at"]
-        ),
-    )
     return (
         distinct.where("day IS NOT NULL")
         .groupBy("day")

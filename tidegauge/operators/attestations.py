@@ -45,7 +45,10 @@ def attest(briefings: DataFrame) -> DataFrame:
 
 
 def with_nonce(rows: DataFrame, first_nonce: int = 0) -> DataFrame:
-    """Number rows consecutively by day and chain, as the transactions of one account must be."""
+    """Number rows consecutively by day and chain, as the transactions of one account must be.
+
+    No task sees all rows: only the counts per day and first letter of the chain are brought together.
+    """
     numbered = with_totals_before(
         rows.withColumn("calls", F.lit(1).cast("bigint")),
         keys=[],

@@ -1,5 +1,7 @@
 """The text of a briefing: the model's reply if it is usable, else a fixed template."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tidegauge.functions.text import non_empty, strip_space
 from tidegauge.operators.evidence import largest_flows
 from tidegauge.operators.requests import CONTRAST_ROUTE, TARGET_KEY, by_route
 from tidegauge.operators.rows import in_rank_order
-from tidegauge.sources.sizing import for_skewed_join
+from tidegauge.sources.sizing import broadcast_if_small, narrowed
 
 TEMPLATE_FLOWS = 5
 MAX_MESSAGE_CHARS = 3_900
@@ -29,7 +31,8 @@ FALLBACK_REASONS = ("vertex_failed", "no_anomaly_fallback")
 
 def with_template_text(routes: DataFrame, flows: DataFrame) -> DataFrame:
     """Add ``template_text``, which lists a target's five largest flows: of its flagged bridges, if any."""
-    quotable = flows.join(for_skewed_join(routes.select(*TARGET_KEY, "route", "anomaly_bridges")), TARGET_KEY).where(
+    wanted = broadcast_if_small(routes.select(*TARGET_KEY, "route", "anomaly_bridges"))
+    quotable = flows.join(wanted, TARGET_KEY).where(
         (F.col("route") == CONTRAST_ROUTE) | F.array_contains("anomaly_bridges", F.col("bridge"))
     )
     quoted = ("chain", "bridge", "token_symbol", "net_usd", "tx_count", "unique_wallets")
@@ -51,22 +54,26 @@ def usable_text() -> Column:
     return F.when(F.isnull("error_text"), non_empty(strip_space("reply_text")))
 
 
-def recorded_replies(targets: DataFrame, replies: DataFrame) -> DataFrame:
-    """The stored reply to each target's request, with the target's key. Repeated replies count once."""
-    answered = replies.select("request_id", "model", "reply_text", "error_text").distinct()
-    return targets.select(*TARGET_KEY, "request_id").join(answered, "request_id")
-
-
-def with_summary(templated: DataFrame, replies: DataFrame) -> DataFrame:
+def with_summary(templated: DataFrame, replies: DataFrame, keys: Sequence[str] = TARGET_KEY) -> DataFrame:
     """Add the reply's ``model`` and its text as ``summary_text``; on ``fallback``, the ``template_text``."""
-    answers = replies.select(*TARGET_KEY, "model", usable_text().alias("model_text"))
+    answers = replies.select(*keys, "model", usable_text().alias("model_text"))
     return (
-        templated.join(answers, TARGET_KEY, "left")
+        templated.join(answers, list(keys), "left")
         .withColumns({"fallback": F.isnull("model_text"), "summary_text": F.coalesce("model_text", "template_text")})
         .drop("model_text", "template_text")
     )
 
 
+def with_recorded_summary(templated: DataFrame, replies: DataFrame) -> DataFrame:
+    """``with_summary`` from the stored reply to each target's request. Repeated replies count once."""
+    return with_summary(templated, replies.dropDuplicates(["request_id"]), ["request_id"])
+
+
+def replies_to(targets: DataFrame, replies: DataFrame) -> DataFrame:
+    """At least the stored replies to the targets' requests, so that a few briefings do not shuffle them all."""
+    return narrowed(replies, targets.select("request_id"), "request_id")
+
+
 def outcome_reason() -> Column:
     """The status code for a briefing's ``route`` and ``fallback``."""
     return F.when(F.col("fallback"), by_route(*FALLBACK_REASONS)).otherwise(by_route(*MODEL_REASONS))

@@ -14,13 +14,14 @@ _NAMES = ("chain", "bridge", "token_symbol")
 def weekly_drilldown(flows: DataFrame) -> DataFrame:
     """Totals per week (from Monday) at four levels, each row with its share of its parent's volume."""
     amounts = {f"{side}_usd": f"{side}_amount_usd" for side in ("in", "out", "net")}
+    sums = [*(money.total(name).alias(name) for name in amounts), F.sum("tx_count").alias("tx_count")]
+    # Days are summed into weeks first, so that only those rows are copied once per level.
     totals = materialize(
-        flows.withColumn("week", F.trunc("day", "week"))
+        flows.withColumnsRenamed({stored: name for name, stored in amounts.items()})
+        .groupBy(F.trunc("day", "week").alias("week"), *_NAMES)
+        .agg(*sums)
         .groupingSets([["week", *_NAMES[:depth]] for depth in range(len(_LEVELS))], "week", *_NAMES)
-        .agg(
-            *(money.total(stored).alias(name) for name, stored in amounts.items()),
-            F.sum("tx_count").alias("tx_count"),
-        )
+        .agg(*sums)
     )
     path = F.array_compact(F.array(*_NAMES))
     depth = F.array_size(path)

@@ -125,12 +125,11 @@ def notification_outbox(spark: SparkSession, data_dir: str, send_on_fallback: bo
     Nothing is sent from here.
     """
     inputs = Inputs(spark, data_dir)
-    targets = requested_targets(inputs)
     if send_on_fallback:
-        templated = briefings.with_template_text(_routes(inputs), inputs.flows())
+        templated = briefings.with_template_text(materialize(_routes(inputs)), inputs.flows())
     else:
-        templated = targets.withColumn("template_text", F.lit(None))
-    texts = briefings.with_summary(templated, briefings.recorded_replies(targets, inputs.model_replies()))
+        templated = requested_targets(inputs).withColumn("template_text", F.lit(None))
+    texts = briefings.with_recorded_summary(templated, inputs.model_replies())
     warehouse = Warehouse.sandbox(spark)
     queue_messages(warehouse, materialize(texts), send_on_fallback)
     return warehouse.read(OUTBOX)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 _COMPRESSION_MARGIN = 64  # estimates come from the sizes of compressed files
 _WORTH_NARROWING_BYTES = 2 * 2**20
@@ -26,8 +26,8 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """A lookup table, marked for broadcast if it fits ``limit`` and else prepared for a shuffled join."""
-    return F.broadcast(rows) if fits_broadcast(rows, limit) else for_skewed_join(rows)
+    """A lookup table, marked for broadcast if it fits ``limit`` and else for a shuffled join."""
+    return F.broadcast(rows) if fits_broadcast(rows, limit) else for_skewed_join(rows).hint("merge")
 
 
 def for_skewed_join(lookup: DataFrame) -> DataFrame:

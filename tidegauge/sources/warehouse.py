@@ -135,6 +135,10 @@ FAILED_LOOKUPS = TableSpec(
 INVALID_PROOF_FILES = TableSpec("invalid_proof_files", schemas.PROOF_FILES, keys=("file_name", "content"))
 
 
+class MissingTable(LookupError):
+    """A table was to be read that no job has created. Taking it for empty would hide a mistyped path."""
+
+
 class Warehouse:
     """A folder with one sub-folder per table."""
 
@@ -156,6 +160,8 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's rows, for a job that does not write to it. Nothing is created or repaired."""
         table = Table(spec, self.folder / spec.name)
+        if not table.folder.exists():
+            raise MissingTable(f"{self.folder.path} has no table {spec.name}; run the job that writes it first")
         if table.unpublished():
             raise RuntimeError(f"{spec.name} is being rewritten; wait for its job, or run it again if it was stopped")
         return table.read()

@@ -90,7 +90,7 @@ def start_closed_days(
     The feed must come in order of ``loaded_at``. Legs that miss their day go to ``SET_ASIDE_LEGS``
     with the reason "late", beside the rejected ones.
     """
-    journal, set_aside = map(warehouse.table, (ON_TIME_JOURNAL, SET_ASIDE_LEGS))
+    journal, set_aside, _ = map(warehouse.table, (ON_TIME_JOURNAL, SET_ASIDE_LEGS, CLOSED_FLOWS))
     clock = F.max("loaded_at")
     today = local_day(clock, scope.time_zone)
     latest_closed = F.date_sub(today, F.when(clock >= local_instant(today, run_time, scope.time_zone), 1).otherwise(2))
