@@ -42,6 +42,7 @@ from tidegauge.operators.flows import corrected_flows, daily_flows, flows_and_re
 from tidegauge.operators.legs import bridge_legs, match_legs, rejected
 from tidegauge.operators.transfers import between_days
 from tidegauge.settings import Scope
+from tidegauge.sources import sizing
 from tidegauge.sources.inputs import Inputs, literal_rows
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.tables import Table
@@ -149,6 +150,12 @@ def test_the_flow_plan_pushes_the_day_down_and_shuffles_only_aggregates(spark, d
     assert "NestedLoop" not in plan and "Python" not in plan
 
 
+def test_lookups_too_large_to_broadcast_are_shuffled_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "fits_broadcast", lambda rows, limit: False)
+    flows = daily_flows(bridge_legs(*leg_inputs(spark, ONE_DAY))).where(F.col("day") == august(29))
+    assert "Broadcast" not in plan_of(flows) and values(flows) == ITS_FLOWS
+
+
 def test_seeding_twice_keeps_notes_and_adds_nothing(spark, warehouse):
     book = warehouse.table(ADDRESS_BOOK)
     book.append(literal_rows(spark, schemas.ADDRESS_BOOK, [(*address_book.SEED_ENTRIES[0][:3], "manual")]))

@@ -16,6 +16,7 @@ from tests.rows import (
     B2,
     W1,
     W2,
+    august,
     briefing,
     digest,
     event_data,
@@ -32,8 +33,15 @@ from tests.rows import (
 )
 from tidegauge import schemas
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.warehouse import FLOWS_DAILY, REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
-from tidegauge.streaming import alerts, bursts, flows, landing, registry, requests
+from tidegauge.sources.warehouse import (
+    FLOWS_DAILY,
+    INVALID_REQUESTS,
+    OUTBOX,
+    REGISTRY_STATE,
+    UNDECODABLE_EVENTS,
+    Warehouse,
+)
+from tidegauge.streaming import alerts, briefings, bursts, flows, landing, registry, requests
 from tidegauge.streaming.runner import Pace, read_feed
 
 PACE = Pace(partitions=2)
@@ -180,6 +188,24 @@ def test_a_late_leg_joins_bursts_across_midnight(warehouse, transfers, leg_sourc
     assert found() == [("13:40", "16:00", 6), ("17:00", "17:30", 2)]
 
 
+def test_a_late_older_request_does_not_replace_a_newer_briefing(spark, warehouse, tmp_path):
+    asked = Feed(spark, tmp_path / "requests", schemas.BRIEFING_REQUESTS)
+    # The replies are made up for the test.
+    replies = literal_rows(spark, schemas.MODEL_REPLIES, [reply(number, f"Text {number}") for number in range(1, 5)])
+    read_flows = partial(literal_rows, spark, schemas.FLOWS, [flow(29, "across", "DAI", 1, 0)])
+    start = partial(briefings.start_briefings, read_flows=read_flows, writer=replies)
+
+    asked.deliver(request(2, "2025-08-28"), request(3, "2025-08-29"))
+    work_off(warehouse, start, asked.stream())
+    asked.deliver(request(1, "2025-08-28"), request(4, "2025-08-29"), request(5, "soon"))
+    work_off(warehouse, start, asked.stream(), twice=True)
+
+    answered = values(briefings.answered_briefings(warehouse), "day", "summary_text", "row_count")
+    assert answered == [(august(28), "Text 2", 1), (august(29), "Text 4", 2)]
+    assert values(warehouse.read(OUTBOX), "message") == [("Text 2",), ("Text 3",), ("Text 4",)]
+    assert values(warehouse.read(INVALID_REQUESTS), "request_id") == [(5,)]
+
+
 def test_requests_and_replies_meet_in_either_order(spark, warehouse, tmp_path):
     asked = Feed(spark, tmp_path / "requests", schemas.BRIEFING_REQUESTS)
     answered = Feed(spark, tmp_path / "replies", schemas.MODEL_REPLIES)

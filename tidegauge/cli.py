@@ -2,11 +2,12 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tidegauge.functions.days import yesterday
 from tidegauge.jobs import attestations, briefings, flows, ingest, proofs, registry, sequence
 from tidegauge.operators.address_book import seed_entries
 from tidegauge.operators.anomalies import score_bridges, score_day
+from tidegauge.operators.generation import TextModel
 from tidegauge.operators.proofs import examine, proven
 from tidegauge.plans.catalog import QUERIES
 from tidegauge.session import build_session
@@ -24,6 +26,7 @@ from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import ADDRESS_BOOK, BRIEFINGS, FLOWS_DAILY, FLOWS_DATA, TRANSFERS, Warehouse
 from tidegauge.streaming import alerts, bursts, landing, requests
+from tidegauge.streaming import briefings as briefing_stream
 from tidegauge.streaming import flows as flow_streams
 from tidegauge.streaming import registry as registry_streams
 from tidegauge.streaming.runner import Pace, read_feed
@@ -34,11 +37,11 @@ _LEG_STREAMS = {
     "flow-alerts": alerts.start_flow_alerts,
     "bursts": bursts.start_bursts,
 }
-_OTHER_STREAMS = ("landing", "request-outcomes", "registry-state", "tamper-alerts")
+_OTHER_STREAMS = ("landing", "briefings", "request-outcomes", "registry-state", "tamper-alerts")
 
 _TABLES = {
     spec.name: spec
-    for module in (batch_tables, flow_streams, landing, alerts, bursts, requests, registry_streams)
+    for module in (batch_tables, flow_streams, landing, alerts, bursts, briefing_stream, requests, registry_streams)
     for spec in vars(module).values()
     if isinstance(spec, TableSpec)
 }
@@ -75,6 +78,9 @@ class Run:
         exported = self.args.receipt_files
         return read_receipt_files(self.spark, exported) if exported else self.inputs.receipts()
 
+    def model(self) -> TextModel | None:
+        return pkgutil.resolve_name(self.args.model) if self.args.model else None
+
     def feed(self, option: str, schema: str) -> DataFrame:
         return read_feed(self.spark, self._required(option), schema, self.args.files_per_batch, self.args.format)
 
@@ -136,8 +142,7 @@ def backfill(run: Run) -> None:
 
 def brief(run: Run) -> None:
     """Write, store and queue the briefing of one day and chain, or those that a table of requests asks for."""
-    args, stored_flows = run.args, run.warehouse.read(FLOWS_DAILY)
-    model = pkgutil.resolve_name(args.model) if args.model else None
+    args, stored_flows, model = run.args, run.warehouse.read(FLOWS_DAILY), run.model()
     options = {"send_on_fallback": args.send_on_fallback, "scope": run.scope}
     if args.requested:
         anomalies = score_bridges(stored_flows) if args.own_scores else run.inputs.anomalies()
@@ -192,9 +197,8 @@ def merge_proofs(run: Run) -> None:
 def run_all(run: Run) -> None:
     """Go from transfers to flows, briefings and attestation records in one restartable run."""
     book = run.warehouse.read(ADDRESS_BOOK)
-    model = pkgutil.resolve_name(run.args.model) if run.args.model else None
     days = sequence.run_sequence(
-        run.warehouse, run.transfers(), run.inputs.tokens(), book, run.args.run_id, model, run.scope
+        run.warehouse, run.transfers(), run.inputs.tokens(), book, run.args.run_id, run.model(), run.scope
     )
     _show(days.drop("summary_text").orderBy("day"))
 
@@ -210,6 +214,11 @@ def stream(run: Run) -> None:
         query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace, **options)
     elif args.name == "landing":
         query = landing.start_landing(warehouse, run.feed("feed", schemas.TRANSFERS), args.time_zone, pace)
+    elif args.name == "briefings":
+        asked, stored_flows = run.feed("feed", schemas.BRIEFING_REQUESTS), partial(warehouse.read, FLOWS_DAILY)
+        query = briefing_stream.start_briefings(
+            warehouse, asked, stored_flows, run.inputs.anomalies, run.model(), args.send_on_fallback, run.scope, pace
+        )
     elif args.name == "request-outcomes":
         feeds = run.feed("feed", schemas.BRIEFING_REQUESTS), run.feed("reply_feed", schemas.MODEL_REPLIES)
         query = requests.start_request_outcomes(warehouse, *feeds, pace)
@@ -323,13 +332,14 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("run-all", run_all, transfers, writing)
     add("--run-id", required=True, help="give the same name again to resume")
 
-    add = command("stream", stream, on_chain)
+    add = command("stream", stream, on_chain, writing)
     add("name", choices=[*_LEG_STREAMS, *_OTHER_STREAMS])
     add("--feed", help="folder in which transfers, requests or receipts arrive")
     add("--reply-feed", help="folder in which model replies arrive")
     add("--format", choices=["parquet", "json"], default="parquet")
     add("--files-per-batch", type=int, default=1_000)
     add("--interval", help="such as '1 minute'; without it, stop when the feed is worked off")
+    add("--send-on-fallback", action="store_true", help="for briefings: also queue template texts")
     add("--max-lateness", help="for flow-alerts: forget hours older than this, such as '14 days'")
     add("--partitions", type=int, help="state partitions; default: one per core")
 
@@ -351,6 +361,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
         return args.action(Run(args, spark)) or 0
     except batch_tables.MissingTable as error:

@@ -24,7 +24,7 @@ from tidegauge.operators.generation import TextModel, generate_replies
 from tidegauge.operators.snapshots import supporting_rows, with_payload, with_snapshot
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.scratch import Scratch, materialize
+from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.warehouse import BRIEFINGS, INVALID_REQUESTS, OUTBOX, Warehouse
 
 # Where the texts come from: a model to call, a table of its recorded replies, or nowhere.
@@ -39,12 +39,13 @@ def compose_briefings(
     anomalies: DataFrame | None = None,
     writer: Writer = None,
     pair_baseline: Baseline = "sum",
+    into: Scratch | None = None,
 ) -> DataFrame:
     """Write the briefing of each target, without storing it.
 
     To the targets' columns this adds ``route``, ``model``, ``summary_text``, ``fallback``, ``reason``,
-    ``source_rows_json``, ``truncated`` and ``row_count``. The result is materialized, so whoever reads
-    it sees the same texts and the model is not asked again.
+    ``source_rows_json``, ``truncated`` and ``row_count``. The result is saved, by default until the
+    application ends, so whoever reads it sees the same texts and the model is not asked again.
     """
     spark = targets.sparkSession
     if anomalies is None:
@@ -68,7 +69,7 @@ def compose_briefings(
             texts = with_summary(templated, scratch.save(generate_replies(with_payload(routes, rows), writer)))
         else:
             texts = with_recorded_summary(templated, replies_to(routes, writer))
-        return materialize(with_snapshot(texts.withColumn("reason", outcome_reason()), rows))
+        return (into or Scratch(spark)).save(with_snapshot(texts.withColumn("reason", outcome_reason()), rows))
 
 
 def store_briefings(warehouse: Warehouse, briefings: DataFrame, keys: tuple[str, ...] = BRIEFINGS.keys) -> None:
@@ -84,6 +85,12 @@ def queue_messages(warehouse: Warehouse, briefings: DataFrame, send_on_fallback:
     warehouse.table(OUTBOX).upsert(messages(briefings, send_on_fallback))
 
 
+def deliver(warehouse: Warehouse, briefings: DataFrame, send_on_fallback: bool = False) -> None:
+    """Store composed briefings and then queue them, so that no message goes out for one that was not stored."""
+    store_briefings(warehouse, briefings)
+    queue_messages(warehouse, briefings, send_on_fallback)
+
+
 def run_briefings(
     warehouse: Warehouse,
     requests: DataFrame,
@@ -100,7 +107,8 @@ def run_briefings(
         lambda: compose_briefings(request_ops.targets(resolved), flows, anomalies, writer),
         lambda: warehouse.table(INVALID_REQUESTS).insert_new(resolved.where("NOT valid")),
     )
-    return _deliver(warehouse, briefings, send_on_fallback)
+    deliver(warehouse, briefings, send_on_fallback)
+    return briefings
 
 
 def run_one_briefing(
@@ -119,11 +127,5 @@ def run_one_briefing(
     if anomalies is not None:
         anomalies = anomalies.where((F.col("day") == day) & (F.col("chain") == chain))
     briefings = compose_briefings(targets, select_flows(flows, chain), anomalies, model)
-    return _deliver(warehouse, briefings, send_on_fallback)
-
-
-def _deliver(warehouse: Warehouse, briefings: DataFrame, send_on_fallback: bool) -> DataFrame:
-    # In this order, so that no message goes out for a briefing that failed to be stored.
-    store_briefings(warehouse, briefings)
-    queue_messages(warehouse, briefings, send_on_fallback)
+    deliver(warehouse, briefings, send_on_fallback)
     return briefings

@@ -1,5 +1,6 @@
 """The jobs that turn transfers into stored flows: the daily run, backfills and wallet sketches."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -29,6 +30,8 @@ from tidegauge.sources.warehouse import (
     Warehouse,
 )
 
+log = logging.getLogger(__name__)
+
 
 def update_address_book(warehouse: Warehouse, additions: DataFrame) -> DataFrame:
     """Append the additions that the stored book lacks, and return them. Stored entries are not touched."""
@@ -36,6 +39,7 @@ def update_address_book(warehouse: Warehouse, additions: DataFrame) -> DataFrame
     added, count = Scratch(warehouse.spark).save_and_measure(new_entries(book.read(), additions), F.count("*"))
     if count:
         book.append(added)
+        log.info("Added %d entries to the address book", count)
     return added
 
 

@@ -1,14 +1,18 @@
 """A record of the finished steps of a long run, so that a restart can skip them."""
 
+import logging
 from urllib.parse import quote, unquote
 
 from tidegauge.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Progress:
     """The steps (days or stages) that one named run of a job has finished, each an empty marker folder."""
 
     def __init__(self, warehouse: Warehouse, job: str, run_id: str):
+        self._name = f"{job} '{run_id}'"
         self._markers = warehouse.folder / "progress" / job / f"run={quote(run_id, safe='')}"
 
     def finished(self) -> set[str]:
@@ -17,3 +21,4 @@ class Progress:
     def mark(self, *steps: object) -> None:
         for step in steps:
             (self._markers / quote(str(step), safe="")).create()
+            log.info("%s: finished %s", self._name, step)

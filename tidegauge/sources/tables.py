@@ -8,6 +8,7 @@ The tables stay ordinary datasets that any engine can read. Each must have one w
 reader may see some partitions of a write before the others.
 """
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import estimated_bytes, narrowed
 
+log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 16 * 2**20
 _SMALL_WRITE_TASKS = 32
@@ -82,6 +85,7 @@ class Table:
         """Create the table if it is missing, and finish a write that was stopped while publishing."""
         self.folder.create()
         for staged in self.unpublished():
+            log.warning("%s: finishing a write that was stopped", self.spec.name)
             self._publish(staged)
 
     def unpublished(self) -> list[Folder]:
@@ -200,7 +204,8 @@ class Table:
 
     def _publish(self, staged: Folder) -> None:
         replaced = self.folder / _REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-        _swap_in(staged, self.folder, replaced, self._levels)
+        count = _swap_in(staged, self.folder, replaced, self._levels)
+        log.info("%s: wrote %d %s partition(s)", self.spec.name, count, self._levels[0])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         fields = struct_type(self.spec.schema)
@@ -259,10 +264,13 @@ def _stored_paths(folder: Folder, levels: Sequence[str], partitions: Collection[
     ]
 
 
-def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence[str]) -> None:
-    """Move the partitions of ``staged`` into ``current``, and those that they supersede into ``replaced``."""
-    stored = set(current.names())
-    for name in _partition_folders(staged, levels[0]).values():
+def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence[str]) -> int:
+    """Move the partitions of ``staged`` into ``current``, and those that they supersede into ``replaced``.
+
+    Returns their number at the first level.
+    """
+    stored, names = set(current.names()), _partition_folders(staged, levels[0]).values()
+    for name in names:
         if name in stored and levels[1:]:
             _swap_in(staged / name, current / name, replaced / name, levels[1:])
             continue
@@ -270,3 +278,4 @@ def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence
             replaced.create()
             (current / name).move_to(replaced / name)
         (staged / name).move_to(current / name)
+    return len(names)
