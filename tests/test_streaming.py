@@ -32,6 +32,7 @@ from tests.rows import (
     values,
 )
 from tidegauge import schemas
+from tidegauge.sources import sizing
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.warehouse import (
     FLOWS_DAILY,
@@ -70,6 +71,13 @@ def work_off(warehouse: Warehouse, start: Callable[..., StreamingQuery], *inputs
         start(warehouse, *inputs, pace=PACE).awaitTermination()
 
 
+@pytest.fixture(autouse=True)
+def long_history(monkeypatch):
+    """Treat what is stored as much larger than a micro-batch, as it is for a stream that has run a while."""
+    monkeypatch.setattr(sizing, "_WORTH_NARROWING_RATIO", 0)
+    monkeypatch.setattr(sizing, "_WORTH_NARROWING_BYTES", 0)
+
+
 @pytest.fixture
 def transfers(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path / "transfers", schemas.TRANSFERS)

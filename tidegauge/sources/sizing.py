@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 
 _COMPRESSION_MARGIN = 64  # estimates come from the sizes of compressed files
+_WORTH_NARROWING_RATIO = 16
 _WORTH_NARROWING_BYTES = 2 * 2**20
 _UNSPLIT_BYTES = 4 * 2**20  # by default, Spark gives a smaller file to a single task
 _LEAST_TASK_BYTES = 2**18
@@ -39,14 +40,14 @@ def for_skewed_join(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def narrowed(large: DataFrame, probe: DataFrame, matches: Column | str) -> DataFrame:
+def narrowed(large: DataFrame, probe: DataFrame, matches: Column | str | list[str]) -> DataFrame:
     """``large``, without the rows that no row of ``probe`` matches if a broadcast can find them.
 
     This spares a large table a shuffle when only a few keys are looked up in it.
     """
     size = estimated_bytes(probe)
-    worthwhile = size <= BROADCAST_BYTES and estimated_bytes(large) > max(16 * size, _WORTH_NARROWING_BYTES)
-    if worthwhile and fits_broadcast(probe):
+    worthwhile = estimated_bytes(large) > max(_WORTH_NARROWING_RATIO * size, _WORTH_NARROWING_BYTES)
+    if worthwhile and size <= BROADCAST_BYTES and fits_broadcast(probe):
         return large.join(F.broadcast(probe), matches, "left_semi")
     return large
 

@@ -18,6 +18,7 @@ from tidegauge.operators.flows import FLOW_INPUTS, FLOW_KEY, combine_wallet_flow
 from tidegauge.operators.legs import LEG_COLUMNS, REJECT_DETAILS, arrived_late, match_legs
 from tidegauge.settings import DAILY_RUN_TIME, DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
+from tidegauge.sources.sizing import narrowed
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import FLOWS_DAILY, REJECTED_LEGS, Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
@@ -58,13 +59,15 @@ def start_live_flows(
     A micro-batch reads the journal of only the days that it touches, and upserts only the keys that it changes.
     """
     journal, flows, quarantine = map(warehouse.table, (LIVE_JOURNAL, FLOWS_DAILY, LIVE_REJECTS))
+    keys = list(FLOW_KEY)
 
     def write_batch(legs: DataFrame, number: int) -> None:
         with Scratch(legs.sparkSession) as scratch:
             parts, rejects = flows_and_rejects(legs, scratch, wallet_flows)
             earlier = journal.read(journal.partitions_of(parts)).where(F.col("batch") < number).drop("batch")
-            changed_keys = parts.select(*FLOW_KEY).distinct()
-            changed = combine_wallet_flows(parts.unionByName(earlier)).join(changed_keys, list(FLOW_KEY), "left_semi")
+            changed_keys = parts.select(keys).distinct()
+            so_far = parts.unionByName(narrowed(earlier, changed_keys, keys))
+            changed = combine_wallet_flows(so_far).join(changed_keys, keys, "left_semi")
             run_together(
                 warehouse.spark,
                 lambda: flows.upsert(scratch.save(changed)),

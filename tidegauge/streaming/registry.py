@@ -1,6 +1,7 @@
 """Following the registry through a stream of receipts: its state, and attempts to tamper with it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
@@ -10,6 +11,7 @@ from tidegauge.operators.audits import conflicting_events
 from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, entry, latest_entries, valid_events
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch, materialize
+from tidegauge.sources.sizing import narrowed
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
@@ -45,10 +47,11 @@ def start_registry_state(
             events, shards = scratch.save_and_measure(distinct_events(batch), publications.partition_values())
             earlier = publications.read(shards)
             valid = events.where("valid").select(earlier.columns)
-            latest = latest_entries(valid.union(earlier).distinct())
+            named = valid.select(entry()).distinct()
+            so_far = valid.union(narrowed(earlier, named, entry() == F.col("entry"))).distinct()
             run_together(
                 warehouse.spark,
-                lambda: store_entries(warehouse, latest.join(valid.select(entry()).distinct(), "entry", "left_semi")),
+                lambda: store_entries(warehouse, latest_entries(so_far).join(named, "entry", "left_semi")),
                 lambda: publications.insert_new(valid),
                 lambda: quarantine.insert_new(events.where("NOT valid")),
             )
