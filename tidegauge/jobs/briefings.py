@@ -18,7 +18,7 @@ from tidegauge.operators.briefings import (
     with_summary,
     with_template_text,
 )
-from tidegauge.operators.contrast import WEEK_DAYS, Baseline
+from tidegauge.operators.contrast import Baseline, day_range, needed_for
 from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.generation import TextModel, generate_replies
 from tidegauge.operators.snapshots import supporting_rows, with_payload, with_snapshot
@@ -54,14 +54,11 @@ def compose_briefings(
         writer = literal_rows(spark, schemas.MODEL_REPLIES)
 
     with Scratch(spark) as scratch:
-        day_range = F.array(F.min("day"), F.max("day")).cast("array<string>")
-        routes, (first, last) = scratch.save_and_measure(request_ops.route(targets, anomalies), day_range)
-        # With constant bounds, only the partitions of the requested days and their baselines are read.
-        flows = flows.where(F.col("day").between(F.date_sub(F.lit(first), WEEK_DAYS), last))
-
+        routes, days = scratch.save_and_measure(request_ops.route(targets, anomalies), day_range())
+        flows = needed_for(flows, *days)
         rows, templated = run_together(
             spark,
-            lambda: supporting_rows(routes, flows, pair_baseline),
+            lambda: supporting_rows(routes, flows, pair_baseline, scratch),
             lambda: scratch.save(with_template_text(routes, flows)),
         )
         if isinstance(writer, TextModel):

@@ -35,6 +35,16 @@ _AMOUNTS = ("in_usd", "out_usd", "net_usd")
 _MEASURES = (*_AMOUNTS, "txs", "uw")
 
 
+def day_range() -> Column:
+    """Aggregate: the first and the last ``day``, as text for ``needed_for``."""
+    return F.array(F.min("day"), F.max("day")).cast("array<string>")
+
+
+def needed_for(flows: DataFrame, first: str | None, last: str | None) -> DataFrame:
+    """The flows of a range of days and of the week before it. Constant bounds let Spark skip all other days."""
+    return flows.where(F.col("day").between(F.date_sub(F.lit(first), WEEK_DAYS), last))
+
+
 def chain_totals(flows: DataFrame) -> DataFrame:
     """Per day and chain: its number of ``pairs`` and their five measures summed, wallet counts included."""
     sums = (F.sum(name).alias(name) for name in _MEASURES)
@@ -66,14 +76,18 @@ def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
     return pairs.join(for_skewed_join(chain_net), _TARGET).select(*pairs.columns, _share_of_chain())
 
 
-def build_report(flows: DataFrame, targets: DataFrame, pair_baseline: Baseline = "sum") -> DataFrame:
+def build_report(
+    flows: DataFrame, targets: DataFrame, pair_baseline: Baseline = "sum", scratch: Scratch | None = None
+) -> DataFrame:
     """Per target: its chain row, then its rows of ``contrast_pairs``, largest absolute net first.
 
-    The report has no limit. The chain rows are saved first, which shows whether any target is too wide
-    to be ranked in one task.
+    The report has no limit. The chain rows are saved first, in ``scratch`` if one is given. They show
+    which days' pairs are needed, and whether any target is too wide to be ranked in one task.
     """
-    chains, widest = Scratch(flows.sparkSession).save_and_measure(_chain_rows(flows, targets), F.max("pairs"))
-    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline).drop(*_MEASURES)
+    scratch = scratch or Scratch(flows.sparkSession)
+    extent = F.struct(F.max("pairs"), day_range())
+    chains, (widest, days) = scratch.save_and_measure(_chain_rows(flows, targets), extent)
+    compared = _compare(_short_names(needed_for(flows, *days)), _PAIR, _AMOUNTS, pair_baseline).drop(*_MEASURES)
     wanted = compared.join(chains.select(*_TARGET, F.col("net_usd_d").alias("net_usd_overall")), _TARGET)
     pairs = _ranked(wanted, in_bands=(widest or 0) > MOST_PAIRS_PER_TASK).select(
         F.lit(BRIDGE_LEVEL).alias("level"), *compared.columns, _share_of_chain(), (F.col("rank") + 1).alias("rank")

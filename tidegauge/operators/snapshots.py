@@ -11,6 +11,7 @@ from tidegauge.operators.evidence import largest_flows_of
 from tidegauge.operators.flows import FLOW_KEY
 from tidegauge.operators.requests import CONTRAST_ROUTE, TARGET_KEY, by_route
 from tidegauge.operators.rows import in_rank_order
+from tidegauge.sources.scratch import Scratch
 
 MAX_SNAPSHOT_CHARS = 900_000
 MAX_PAYLOAD_EVIDENCE_ROWS = 100
@@ -20,14 +21,16 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
 
 
-def supporting_rows(routes: DataFrame, flows: DataFrame, pair_baseline: Baseline = "sum") -> DataFrame:
+def supporting_rows(
+    routes: DataFrame, flows: DataFrame, pair_baseline: Baseline = "sum", scratch: Scratch | None = None
+) -> DataFrame:
     """``day, chain, rank, row_json`` for every row that a routed target's briefing rests on.
 
     These are the flows of the flagged bridges on the anomaly route, else the contrast report.
     """
     flagged = routes.select(*TARGET_KEY, F.explode("anomaly_bridges").alias("bridge"))
     calm = routes.where(F.col("route") == CONTRAST_ROUTE).select(*TARGET_KEY)
-    evidence, report = largest_flows_of(flows, flagged), build_report(flows, calm, pair_baseline)
+    evidence, report = largest_flows_of(flows, flagged), build_report(flows, calm, pair_baseline, scratch)
     return _as_json_rows(evidence).unionByName(_as_json_rows(report))
 
 

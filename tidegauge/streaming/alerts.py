@@ -57,4 +57,4 @@ def start_flow_alerts(
 
 def standing_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that have not been withdrawn."""
-    return warehouse.read(FLOW_ALERTS).where("NOT withdrawn").drop("withdrawn", "month")
+    return warehouse.read(FLOW_ALERTS).where("NOT withdrawn").drop("withdrawn")

@@ -4,6 +4,7 @@ Spark's session windows can only be emitted behind a watermark, which would drop
 legs are journaled by day, and each micro-batch recomputes just the bursts that its legs can touch.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from tidegauge.operators.movements import MAX_BURST_GAP_SECONDS, bursts
 from tidegauge.operators.wallets import with_wallet
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import TableSpec
+from tidegauge.sources.tables import Table, TableSpec
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
 
@@ -52,64 +53,72 @@ def start_bursts(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Maintain each wallet's bursts. A late leg can extend a burst or join two."""
-    journal, table = map(warehouse.table, (LEG_JOURNAL, BURSTS))
-    gap = timedelta(seconds=max_gap_seconds)
+    legs = with_wallet(bridge_legs(transfers, tokens, book, scope)).select(*_LEG_IDENTITY, "amount_usd")
+    keeper = _BurstKeeper(warehouse.table(LEG_JOURNAL), warehouse.table(BURSTS), max_gap_seconds, scope.time_zone)
+    return start(legs, warehouse, "bursts", keeper.write_batch, pace)
 
-    def each_day(start: Column, end: Column) -> Column:
-        return F.explode(F.sequence(local_day(start, scope.time_zone), local_day(end, scope.time_zone))).alias("day")
 
-    def stretches(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-        """Each row's stretch of time, once for every day that it touches."""
-        return rows.select("wallet", each_day(start, end), start.alias("since"), end.alias("until"))
+def current_bursts(warehouse: Warehouse) -> DataFrame:
+    """The bursts of at least two transactions as they stand, including those that may still grow."""
+    return warehouse.read(BURSTS).where("NOT superseded AND transactions > 1").drop("superseded", "end_day")
+
+
+@dataclass(frozen=True)
+class _BurstKeeper:
+    """Keeps the table of bursts in step with the journal of legs."""
+
+    journal: Table
+    table: Table
+    max_gap_seconds: int
+    time_zone: str
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            new_legs = scratch.save(batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd")))
+            affected, earlier_legs = self._recall(new_legs, number, scratch)
+            run_together(
+                batch.sparkSession,
+                lambda: self._revise(affected, new_legs.unionByName(earlier_legs), scratch),
+                lambda: self.journal.replace_partitions(numbered(new_legs, number)),
+            )
 
-    def recall(new_legs: DataFrame, number: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    def _recall(self, new_legs: DataFrame, number: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The stored bursts within reach of new legs, and the earlier legs that lie in these or within reach."""
-        instant, started, ended = map(F.col, ("block_timestamp", "started_at", "ended_at"))
-        reach = _spans(stretches(new_legs, instant - gap, instant + gap))
-        reach, first_day = scratch.save_and_measure(reach, F.min("day").cast("string"))
-        stored = table.read({day for day in table.partitions() if day >= first_day}).where("NOT superseded")
+        end_days = self.table.partitions()
+        last_stored_day = max(end_days | self.journal.partitions(), default=None)
+        instant, gap = F.col("block_timestamp"), timedelta(seconds=self.max_gap_seconds)
+        reach = self._per_day(new_legs, instant - gap, instant + gap).where(F.col("day") <= last_stored_day)
+        reach, first_day = scratch.save_and_measure(_spans(reach), F.min("day").cast("string"))
+        if not first_day:
+            return self.table.read(partitions=[]), new_legs.limit(0)
+
+        stored = self.table.read({day for day in end_days if day >= first_day}).where("NOT superseded")
+        extent = F.col("started_at"), F.col("ended_at")
         affected = scratch.save(
-            stored.select("*", each_day(started, ended))
+            self._per_day(stored, *extent)
+            .drop("since", "until")
             .join(reach, ["wallet", "day"])
             .where("ended_at >= since AND started_at <= until")
             .select(stored.columns)
             .distinct()
         )
-        spans = _spans(reach.unionByName(stretches(affected, started, ended)))
-        spans, days = scratch.save_and_measure(spans, journal.partition_values())
-        earlier = journal.read(days).where(F.col("batch") < number).join(spans, ["wallet", "day"])
+        spans = _spans(reach.union(self._per_day(affected, *extent).select(reach.columns)))
+        spans, days = scratch.save_and_measure(spans, self.journal.partition_values())
+        earlier = self.journal.read(days).where(F.col("batch") < number).join(spans, ["wallet", "day"])
         return affected, scratch.save(earlier.where("block_timestamp BETWEEN since AND until").select(new_legs.columns))
 
-    def revise_bursts(legs: DataFrame, affected: DataFrame, scratch: Scratch) -> None:
-        # Legs of a single transaction need no row, since a new leg nearby finds them in the journal.
-        fresh = scratch.save(bursts(legs, max_gap_seconds).where("transactions > 1 OR started_at < ended_at"))
+    def _revise(self, affected: DataFrame, legs: DataFrame, scratch: Scratch) -> None:
+        """Store the bursts of ``legs`` in place of the ``affected`` ones."""
+        # A lone transaction needs no row, since a new leg nearby finds it in the journal.
+        fresh = scratch.save(bursts(legs, self.max_gap_seconds).where("transactions > 1 OR started_at < ended_at"))
         gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
-        current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", scope.time_zone)})
-        table.upsert(current.unionByName(gone))
+        current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", self.time_zone)})
+        self.table.upsert(current.unionByName(gone))
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            merged = batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd"))
-            new_legs, count = scratch.save_and_measure(merged, F.count("*"))
-            if not count:
-                return
-            if journal.is_empty() and table.is_empty():
-                affected, earlier = table.read(), new_legs.limit(0)
-            else:
-                affected, earlier = recall(new_legs, number, scratch)
-            run_together(
-                warehouse.spark,
-                lambda: revise_bursts(new_legs.unionByName(earlier), affected, scratch),
-                lambda: journal.replace_partitions(numbered(new_legs, number)),
-            )
-
-    legs = with_wallet(bridge_legs(transfers, tokens, book, scope))
-    return start(legs.select(*_LEG_IDENTITY, "amount_usd"), warehouse, "bursts", write_batch, pace)
-
-
-def current_bursts(warehouse: Warehouse) -> DataFrame:
-    """The bursts of at least two transactions as they stand, including those that may still grow."""
-    return warehouse.read(BURSTS).where("NOT superseded AND transactions > 1").drop("superseded", "end_day")
+    def _per_day(self, rows: DataFrame, since: Column, until: Column) -> DataFrame:
+        """Each row with a stretch of time, once for every ``day`` that the stretch touches."""
+        days = F.sequence(local_day(since, self.time_zone), local_day(until, self.time_zone))
+        return rows.withColumns({"since": since, "until": until}).withColumn("day", F.explode(days))
 
 
 def _spans(stretches: DataFrame) -> DataFrame:
