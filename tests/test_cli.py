@@ -1,12 +1,15 @@
 """The command line, driven through a whole working day on the smallest sample tables."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
+from tests.rows import values
 from tidegauge.cli import main
 from tidegauge.jobs.proofs import stored_proofs
 from tidegauge.sources.warehouse import FLOWS_DAILY, FLOWS_DATA, OUTBOX, PUBLISH_CALLS, REGISTRY_STATE
+from tidegauge.streaming.alerts import standing_alerts
 from tidegauge.streaming.landing import LANDED_TRANSFERS
 
 DAY = "2025-04-30"
@@ -18,6 +21,15 @@ def run(spark, data_root, warehouse):
     return lambda *arguments: main([*map(str, arguments), *folders], spark)
 
 
+@pytest.fixture
+def feed_of(data_root, tmp_path):
+    def feed(table: str) -> Path:
+        (tmp_path / table).mkdir()
+        return shutil.copyfile(data_root / "sf0.001" / f"{table}.parquet", tmp_path / table / "first.parquet").parent
+
+    return feed
+
+
 def test_from_exported_transfers_to_a_publish_call(spark, data_root, tmp_path, warehouse, run):
     spark.read.parquet(str(data_root / "sf0.001" / "token_transfers.parquet")).write.json(str(tmp_path / "export"))
     run("init", "--from-inputs")
@@ -40,17 +52,37 @@ def test_decoding_exits_with_one_for_a_transaction_without_a_proof(warehouse, ru
     assert stored_proofs(warehouse).count() == 1
 
 
-def test_a_new_warehouse_is_seeded_and_can_follow_a_feed(data_root, tmp_path, warehouse, run, capsys):
-    (tmp_path / "feed").mkdir()
-    shutil.copyfile(data_root / "sf0.001" / "token_transfers.parquet", tmp_path / "feed" / "first.parquet")
+def test_a_new_warehouse_is_seeded_and_can_follow_a_feed(warehouse, run, feed_of, capsys):
     run("init")
-    run("stream", "landing", "--feed", tmp_path / "feed")
+    run("stream", "landing", "--feed", feed_of("token_transfers"))
     run("compact", "landed_transfers", DAY)
     run("sql", "SELECT concat(count(*), ' seeds') FROM address_book")
     assert "4 seeds" in capsys.readouterr().out
     assert not warehouse.table(LANDED_TRANSFERS).is_empty()
 
 
+def test_requests_get_the_same_briefings_from_a_feed_as_from_a_table(warehouse, run, feed_of):
+    run("init", "--from-inputs")
+    options = "--model", "tidegauge.operators.generation:HEADLINE_MODEL", "--send-on-fallback"
+    run("stream", "briefings", "--feed", feed_of("briefing_requests"), *options)
+    streamed = values(warehouse.read(OUTBOX))
+    run("brief", "--requested", *options)
+    assert streamed and values(warehouse.read(OUTBOX)) == streamed
+
+
+def test_the_whole_sequence_leaves_briefings_to_catch_up_on(warehouse, run):
+    run("daily-flows", "--day", DAY)
+    run("run-all", "--run-id", "first/night")
+    run("catch-up")
+    assert warehouse.read(PUBLISH_CALLS).count() == warehouse.read(FLOWS_DAILY).select("day").distinct().count() > 0
+
+
+def test_alerts_are_raised_from_a_feed_with_a_limit_on_lateness(warehouse, run, feed_of):
+    run("init", "--from-inputs")
+    run("stream", "flow-alerts", "--feed", feed_of("token_transfers"), "--max-lateness", "14 days")
+    assert not standing_alerts(warehouse).isEmpty()
+
+
 def test_queries_are_listed_and_can_be_written_out(spark, tmp_path, run, capsys):
     run("query")
     assert "daily_bridge_flows: Inflow" in capsys.readouterr().out
