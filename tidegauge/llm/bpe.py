@@ -81,7 +81,7 @@ class ByteBpe:
         if not present:
             return regex.findall(SPLIT_PATTERN, text)
         parts = re.split(f"({'|'.join(map(re.escape, present))})", text)
-        return [piece for part in parts for piece in ([part] if part in present else regex.findall(SPLIT_PATTERN, part))]
+        return list(chain(*([part] if part in present else regex.findall(SPLIT_PATTERN, part) for part in parts)))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Cut the pieces at their forced boundaries, encode the distinct fragments, and concatenate."""
@@ -163,7 +163,8 @@ def _check_supported(spec: dict) -> None:
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     extras = [spec["normalizer"], splitter.get("add_prefix_space"), *map(model.get, options)]
     extras += [added[option] for added in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if model["type"] != "BPE" or not byte_level or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 

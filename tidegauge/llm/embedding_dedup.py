@@ -47,7 +47,9 @@ class PivotIndex:
     seed: int = 0
 
 
-def group_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex(), id_column: str = "vec_id") -> DataFrame:
+def group_similar_vectors(
+    embeddings: DataFrame, index: PivotIndex = PivotIndex(), id_column: str = "vec_id"
+) -> DataFrame:
     """One row per input row: its integer id, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, by the cosine of ``embedding`` in double precision; equal
@@ -128,7 +130,8 @@ def _verify_tiles(index: PivotIndex, batches: Iterator[pa.RecordBatch]) -> Itera
             n_links = np.zeros(len(ids), np.int64)
             np.add.at(n_links, np.concatenate([one, other]), copies[np.concatenate([other, one])])
             roots = ids.take(union_find(len(ids), one, other))
-            yield pa.record_batch({"digest": digests, "id": ids, "n_links": n_links, "other": roots}).filter(n_links > 0)
+            found = pa.record_batch({"digest": digests, "id": ids, "n_links": n_links, "other": roots})
+            yield found.filter(n_links > 0)
 
 
 def candidate_pairs(ranked: np.ndarray, pivot: int, min_shared: int) -> tuple[np.ndarray, np.ndarray]:

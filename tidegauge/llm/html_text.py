@@ -193,7 +193,8 @@ def _classify(name: str, source: str, parent: _Element, lines_before: int) -> _E
         names = set()
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # An article's own header holds its headline.
-    page_header = "header" in {name, *names} and not (parent.in_article or parent.in_main or names & {"article", "entry", "post"})
+    of_article = parent.in_article or parent.in_main or names & {"article", "entry", "post"}
+    page_header = "header" in {name, *names} and not of_article
     return _Element(
         name,
         lines_before,

@@ -44,7 +44,11 @@ def rotating_weights(*weights: float) -> Column:
 
 
 def mix_sources(
-    documents: DataFrame, weight: Column, budget: Budget = Budget(), size: Column | None = None, id_column: str = "doc_id"
+    documents: DataFrame,
+    weight: Column,
+    budget: Budget = Budget(),
+    size: Column | None = None,
+    id_column: str = "doc_id",
 ) -> DataFrame:
     """One row per input row: id, ``source``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken``.
 
@@ -108,7 +112,8 @@ def _targets(sized: DataFrame, weight: Column, budget: Budget) -> DataFrame:
     weight_left = left_after_earlier(F.sum("weight").over(everything), F.col("weight"))
     levelled = weighted.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(tokens_left, weight_left)))
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
-    return levelled.select("pool", "source_size", F.least(supply.cast("double"), level * F.col("weight")).alias("target"))
+    target = F.least(supply.cast("double"), level * F.col("weight"))
+    return levelled.select("pool", "source_size", target.alias("target"))
 
 
 def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
@@ -116,7 +121,8 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     histograms = lengths.groupBy("pool").agg(F.sort_array(F.collect_list(F.struct("size", "count"))).alias("lengths"))
     whole = {"repeats": F.expr("CAST(rint(target) AS long) div greatest(source_size, 1)")}
     rest = F.rint("target").cast("long") - F.col("repeats") * F.col("source_size")
-    fitted = F.arrow_udf(_fit_budgets, "array<long>")("lengths.size", "lengths.count", rest, F.xxhash64(F.lit(seed), "pool"))
+    own_seed = F.xxhash64(F.lit(seed), "pool")
+    fitted = F.arrow_udf(_fit_budgets, "array<long>")("lengths.size", "lengths.count", rest, own_seed)
     planned = histograms.join(for_skewed_join(targets), "pool").withColumns(whole).withColumn("quota", fitted)
     per_length = F.inline(F.arrays_zip(F.col("lengths.size").alias("size"), "quota"))
     return planned.select("pool", "source_size", "target", "repeats", per_length)

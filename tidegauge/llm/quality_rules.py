@@ -55,10 +55,12 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules(), id
     covariance = RobustCovariance(list(rules.statistics.values()), rules.support)
     scratch = Scratch(documents.sparkSession)
     peers = F.array(*(F.col(name).cast("string") for name in rules.peer_columns)).cast("array<string>")
-    counted = documents.select(F.col(id_column).alias("id"), peers.alias("peers"), F.inline(F.array(text_statistics("text"))))
+    statistics = F.inline(F.array(text_statistics("text")))
+    counted = documents.select(F.col(id_column).alias("id"), peers.alias("peers"), statistics)
     counts = counted.drop("id", "peers").columns
 
-    failed = F.expr(f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words")
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    failed = (F.col("n_words") < max(rules.min_words, 1)) | repetitive
     point = {x: F.when(~failed, on_grid(F.expr(term))) for x, term in zip(covariance.coordinates, rules.statistics)}
     measured = scratch.save(counted.withColumns({"base_failed": failed} | point))
 

@@ -52,7 +52,7 @@ class RobustCovariance:
         return [f"x{axis}" for axis in range(len(self.added_spreads))]
 
     def fit(self, points: DataFrame, scratch: Scratch, min_points: int = 1) -> DataFrame:
-        """``stratum, center, precision, log_det`` for each stratum with ``min_points`` or more, saved in ``scratch``."""
+        """``stratum, center, precision, log_det`` of the strata with ``min_points`` or more, in ``scratch``."""
         estimates = scratch.save(self._start(points, min_points))
         for _ in range(self.max_steps):
             step = self._concentrate(self._measured(points, estimates))

@@ -30,8 +30,9 @@ class Detector:
     tentative: bool = False
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 DETECTORS = (
-    Detector("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Detector("assign", ASSIGNMENT, group=2, min_length=6),
     Detector("access", r"AKIA[A-Z0-9]{16,}"),
     Detector("hex", r"[0-9a-f]{24,}"),
     # A long token that mixes digits with both cases, as the keys of most services do.

@@ -52,7 +52,8 @@ class NystromMap:
         spectra = _spectra(landmarks, codes, decay)
         eigenvalues, eigenvectors = np.linalg.eigh((spectra @ spectra.T).astype(float))
         stable = eigenvalues > 1e-4
-        return cls(decay, codes, spectra.T @ (eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])).astype(np.float32))
+        inverse_root = eigenvectors[:, stable] / np.sqrt(eigenvalues[stable])
+        return cls(decay, codes, spectra.T @ inverse_root.astype(np.float32))
 
     def coordinates(self, words: Sequence[str]) -> np.ndarray:
         parts = (words[start : start + 512] for start in range(0, len(words), 512))

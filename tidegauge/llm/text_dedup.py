@@ -81,14 +81,15 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: TextSimilarity, sc
     copies = sketches.join(originals.select("fingerprint", F.col("id").alias("other")), "fingerprint")
 
     postings = originals.select(F.explode("buckets").alias("bucket"), "id", "weight")
-    shared = postings.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = scratch.save(postings.join(for_skewed_join(shared.drop("last")), "bucket"))
+    buckets = postings.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+    members = scratch.save(postings.join(for_skewed_join(buckets.where("leader < last").drop("last")), "bucket"))
     # Grouping by a struct deals the rows out anew, which leaves the join free to split a much-repeated id.
     needed = texts.join(for_skewed_join(members.select("id").distinct()), "id", "left_semi")
     texts = scratch.save(needed.select(F.struct("id", "text").alias("row")).distinct().select("row.*"))
 
     followers = members.where("id <> leader")
-    groups = scratch.save(group_links(_links_to_leaders(followers, texts, similarity), scratch, similarity.links_per_task))
+    first_links = _links_to_leaders(followers, texts, similarity)
+    groups = scratch.save(group_links(first_links, scratch, similarity.links_per_task))
     crowded = F.col("outside") > similarity.crowded_blocks * similarity.block_bytes
     unsettled, any_crowded = scratch.save_and_measure(_unsettled(followers, groups), F.bool_or(crowded))
     if any_crowded:
@@ -104,10 +105,7 @@ def _links_to_leaders(followers: DataFrame, texts: DataFrame, similarity: TextSi
 
 
 def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, each with its ``block`` and the ``partners`` it meets.
-
-    The blocks outside the largest component come first. Those within it need not meet each other.
-    """
+    """The members of buckets that hold several components, with the bytes ``inside`` and ``outside`` the largest."""
     placed = with_component(members.select("bucket", "id", "weight"), groups)
     parts = placed.groupBy("bucket", "component_id").agg(F.sum("weight").alias("weight"))
     buckets = parts.groupBy("bucket").agg(
@@ -125,10 +123,10 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _rarest_shingles(crowd: DataFrame, similarity: TextSimilarity, scratch: Scratch) -> DataFrame:
     """Buckets by shingle. Each set enters one more of its rarest than a similar set may lack."""
-    hashes = map_texts(partial(_hash_shingles, similarity), "text", "array<long>")
-    sets = scratch.save(crowd.select("id", "weight", F.monotonically_increasing_id().alias("set"), hashes.alias("hashes")))
-    spare = F.expr(f"(100 - {similarity.percent}L) * size(hashes) div 100")
-    entries = sets.select("set", "id", "weight", (F.size("hashes") - spare).alias("needed"), F.explode("hashes").alias("bucket"))
+    hashes = map_texts(partial(_hash_shingles, similarity), "text", "array<long>").alias("hashes")
+    sets = scratch.save(crowd.select("id", "weight", F.monotonically_increasing_id().alias("set"), hashes))
+    needed = F.expr(f"({similarity.percent}L * size(hashes) + 99) div 100 AS needed")
+    entries = sets.select("set", "id", "weight", needed, F.explode("hashes").alias("bucket"))
     holders = entries.groupBy("bucket").count().where("count > 1")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
     ordered = entries.join(for_skewed_join(holders), "bucket").groupBy("set", "id", "weight", "needed").agg(by_rarity)
@@ -138,6 +136,7 @@ def _rarest_shingles(crowd: DataFrame, similarity: TextSimilarity, scratch: Scra
 
 
 def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
+    """The blocks outside a bucket's largest component are numbered first. Those within it need not meet."""
     outer, inner = (F.ceil(F.col(name) / similarity.block_bytes) for name in ("outside", "inside"))
     lot, in_core = F.xxhash64("id"), F.col("in_core")
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))

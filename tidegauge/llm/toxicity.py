@@ -76,8 +76,8 @@ def fit_toxicity_model(
     Without words of both classes, the model gives every text the smoothed share of toxic labels.
     """
     known = usable_labels(labels, label_column, id_column)
-    counts = dict(known.groupBy("label").count().collect())
-    clean, toxic = (seeded_sample(known.where(f"label = {n}"), "id", training.max_rows, counts.get(n, 0)) for n in (0, 1))
+    counts = Counter(dict(known.groupBy("label").count().collect()))
+    clean, toxic = (seeded_sample(known.where(f"label = {n}"), "id", training.max_rows, counts[n]) for n in (0, 1))
     texts = documents.select(F.col(id_column).alias("id"), or_empty("text").cast("binary").alias("text"))
     sampled = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
     with Scratch(documents.sparkSession) as scratch:
@@ -93,7 +93,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Add ``score``, the chance that the whole of ``text`` is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
+    """Add ``score``, the chance that ``text`` is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Null and empty texts get the lowest score. Rows are independent, and existing columns of these names are replaced.
     """

@@ -20,7 +20,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4, id_column: str = "page_id"
 ) -> DataFrame:
-    """One row per input row: its id, the ``host`` and ``path`` of its ``url``, the winning ``rule`` and the ``verdict``.
+    """One row per input row: its id, the ``host`` and ``path`` of ``url``, the winning ``rule`` and its ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased; the path follows
     up to a ``?`` or ``#``. A rule fits its host and all subdomains if the path starts with the rule's. The
