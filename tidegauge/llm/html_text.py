@@ -1,14 +1,15 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line per block of text, and blank lines where the layout changes or page
-furniture stood. Summed over a sliding window, line lengths surge where an article starts and dive to nothing
-where it ends. Lines come from the markup rather than from line breaks in the source, so minified pages work.
+Stripping the markup leaves one line per block of text, none for page furniture, and blank lines wherever
+the layout steps into or out of a box. Summed over a sliding window, line lengths surge where an article starts
+and dive to nothing where it ends. Lines come from the markup rather than from line breaks in the source, so
+minified pages work as well as others.
 """
 
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,18 +22,18 @@ from tidegauge.llm.batches import map_texts
 # Elements by their part in a page: no content, code or data, furniture, lines of text, and layout.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("iframe noscript script style textarea title".split())
-FURNITURE = set("aside audio button canvas dialog footer form menu nav object select svg template video".split())
-LINES = set("address blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary tr ul".split())
-LAYOUT = set("article aside body center details div figure footer form header main nav section table td th".split())
+FURNITURE = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
+LINES = set("blockquote br caption dd dl dt figcaption h1 h2 h3 h4 h5 h6 hr li ol p pre summary table tr ul".split())
+LAYOUT = set("address article aside body center details div figure footer form header main nav section td th".split())
 
 # Words in a class, id or role that mark furniture, and those that mark the article.
 FURNITURE_NAMES = set(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav
+    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu modal nav
     navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-ARTICLE_NAMES = set("article articlebody content entry main post story".split())
+ARTICLE_NAMES = set("article content entry main post story".split())
 # A class that starts with one of these describes the surroundings, as "has-sidebar" does.
 STATE_NAMES = set("category has is no tag with without".split())
 
@@ -76,16 +77,14 @@ def _main_texts(blocks: LineBlocks, pages: list[bytes]) -> pa.Array:
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     lines = _strip_markup(page)
-    if any(line.in_article for line in lines):
-        # The page says where its article is: the rest is blank, and layout within the article opens no gaps.
-        lines = [line for line in lines if line.in_article]
-        texts, lengths = [line.text for line in lines], [len(line.text) for line in lines]
-    else:
-        texts, lengths = [], []
-        for line in [line for line in lines if line.in_main] or lines:
-            blanks = min(line.gap, blocks.window)
-            texts += [""] * blanks + [line.text]
-            lengths += [0] * blanks + [len(line.text) * (line.link_share <= blocks.max_link_share)]
+    # Where the page marks its article, or else its main part, the lines outside count as blank.
+    lines = [line for line in lines if line.place.article] or [line for line in lines if line.place.in_main] or lines
+    texts, lengths = [], []
+    for previous, line in zip([*lines[:1], *lines], lines):
+        blanks = _blanks_between(previous.place, line.place, blocks.window)
+        counts = bool(line.place.article) or line.linked <= blocks.max_link_share * len(line.text)
+        texts += [""] * blanks + [line.text]
+        lengths += [0] * blanks + [len(line.text) * counts]
     return "\n".join(filter(None, texts[surge_to_dive(np.array(lengths), blocks)]))
 
 
@@ -99,34 +98,49 @@ def surge_to_dive(lengths: np.ndarray, blocks: LineBlocks) -> slice:
     return slice(dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - blocks.window)
 
 
-@dataclass
-class _Line:
-    text: str
-    gap: int  # blank lines before it
-    link_share: float
-    in_article: bool
-    in_main: bool
+@dataclass(eq=False)
+class _Box:
+    """An element of the layout. A ``suspect`` one looks like furniture, but may just wrap the whole page."""
+
+    parent: "_Box | None"
+    depth: int = 0
+    suspect: bool = False
+    has_landmark: bool = False
+    characters: int = 0
+    dropped: bool = False
 
 
-@dataclass
-class _Element:
+@dataclass(frozen=True)
+class _Place:
+    """An open element, and what follows from it and its ancestors for the text within."""
+
     name: str
-    lines_before: int
-    dropped: bool = False
-    in_link: bool = False
-    in_article: bool = False
+    box: _Box
+    article: _Box | None = None
     in_main: bool = False
+    in_paragraph: bool = False
+    in_link: bool = False
+    in_comments: bool = False
+    dropped: bool = False
+
+
+@dataclass(frozen=True)
+class _Line:
+    text: str
+    linked: int
+    place: _Place
 
 
 class _LineWriter:
     """Follows the open elements of a page and gathers its visible text into lines."""
 
     def __init__(self) -> None:
-        self.lines: list[_Line] = []
-        self._open = [_Element("", 0)]
+        self._lines: list[_Line] = []
+        self._boxes = [_Box(None)]
+        self._open = [_Place("", self._boxes[0])]
         self._open_names: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = self._gap = 0
+        self._linked = 0
 
     def text(self, source: str) -> None:
         if source and not self._open[-1].dropped:
@@ -135,35 +149,43 @@ class _LineWriter:
 
     def start(self, name: str, attributes: str) -> None:
         if name in LINES or name in LAYOUT:
-            self.end_line()
+            self._end_line()
             if name != "br":
                 self.end("p")
-            if name in LINES and name == self._open[-1].name:
+            if name in ("dd", "dt", "li", "td", "th", "tr") and name == self._open[-1].name:
                 self.end(name)
-            self._gap += name in LAYOUT
         if name not in VOID and not (attributes.endswith("/") and name not in LAYOUT and name != "a"):
-            self._open.append(_classify(name, attributes, self._open[-1], len(self.lines)))
+            self._open.append(_enter(self._open[-1], name, attributes))
             self._open_names[name] += 1
+            if name in LAYOUT:
+                self._boxes.append(self._open[-1].box)
 
     def end(self, name: str) -> None:
         """Close the innermost element of that name, with all that were left open within it."""
         if not self._open_names[name]:
             return
-        lines_within = len(self.lines)
         if name in LINES or name in LAYOUT:
-            self.end_line()
-        while (element := self._open.pop()).name != name:
-            self._open_names[element.name] -= 1
+            self._end_line()
+        while (closed := self._open.pop().name) != name:
+            self._open_names[closed] -= 1
         self._open_names[name] -= 1
-        if name in LAYOUT:
-            # Leaving a box of several blocks is a wider step than leaving one that served as a paragraph.
-            self._gap += 1 + (lines_within > element.lines_before)
 
-    def end_line(self) -> None:
+    def finish(self) -> list[_Line]:
+        """The lines outside suspect boxes. One is cleared if it holds a landmark and half of the page's text."""
+        self._end_line()
+        page, *boxes = self._boxes
+        for box in reversed(boxes):
+            box.parent.characters += box.characters
+            box.parent.has_landmark |= box.has_landmark
+        for box in boxes:
+            wraps_page = box.has_landmark and 2 * box.characters >= page.characters
+            box.dropped = box.parent.dropped or (box.suspect and not wraps_page)
+        return [line for line in self._lines if not line.place.box.dropped]
+
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            inner = self._open[-1]
-            self.lines.append(_Line(text, self._gap, self._linked / len(text), inner.in_article, inner.in_main))
-            self._gap = 0
+            self._lines.append(_Line(text, self._linked, self._open[-1]))
+            self._open[-1].box.characters += max(len(text) - self._linked, 0)
         self._pieces, self._linked = [], 0
 
 
@@ -180,26 +202,51 @@ def _strip_markup(page: str) -> list[_Line]:
         elif name:
             writer.start(name, tag[3])
     writer.text(page[position:])
-    writer.end_line()
-    return writer.lines
+    return writer.finish()
 
 
-def _classify(name: str, source: str, parent: _Element, lines_before: int) -> _Element:
+def _enter(outer: _Place, name: str, source: str) -> _Place:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    parts = [[part.lower() for part in _NAME_PART.findall(label)] for label in labels]
-    names = {word for label in parts if label and label[0] not in STATE_NAMES for word in label}
-    if name in ("html", "body"):
-        names = set()
+    names = _names(attributes) if attributes and name not in ("html", "body") else set()
+    named_furniture = name == "form" or bool(names & FURNITURE_NAMES)
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # An article's own header holds its headline.
-    of_article = parent.in_article or parent.in_main or names & {"article", "entry", "post"}
-    page_header = "header" in {name, *names} and not of_article
-    return _Element(
+    of_article = outer.article or outer.in_main or names & {"article", "entry", "post"}
+    page_header = bool({name, *names} & {"header", "masthead"}) and not of_article
+    place = _Place(
         name,
-        lines_before,
-        dropped=parent.dropped or hidden or page_header or name in FURNITURE or bool(names & FURNITURE_NAMES),
-        in_link=parent.in_link or name == "a",
-        in_article=parent.in_article or name == "article" or attributes.get("itemprop") == "articleBody",
-        in_main=parent.in_main or name == "main" or (name in LAYOUT and bool(names & ARTICLE_NAMES)),
+        outer.box,
+        outer.article,
+        outer.in_main,
+        in_paragraph=outer.in_paragraph or name in LINES,
+        in_link=outer.in_link or (name == "a" and "href" in attributes),
+        in_comments=outer.in_comments or bool(names & {"comment", "comments", "related"}),
+        dropped=outer.dropped or hidden or page_header or name in FURNITURE or (named_furniture and name not in LAYOUT),
     )
+    if name in LAYOUT:
+        box = _Box(outer.box, outer.box.depth + 1, suspect=named_furniture)
+        is_article = name == "article" or attributes.get("itemprop") == "articleBody"
+        article = outer.article or (box if is_article else None)
+        in_main = outer.in_main or name == "main" or bool(names & ARTICLE_NAMES)
+        place = replace(place, box=box, article=article, in_main=in_main, in_paragraph=False)
+    place.box.has_landmark |= name in ("h1", "main") or (name == "article" and not place.in_comments)
+    return place
+
+
+def _names(attributes: dict[str, str]) -> set[str]:
+    labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
+    parts = ([part.lower() for part in _NAME_PART.findall(label)] for label in labels)
+    return {word for label in parts if label and label[0] not in STATE_NAMES for word in label}
+
+
+def _blanks_between(one: _Place, other: _Place, most: int) -> int:
+    """Two for each box that is left or entered, but one for a box that serves as a paragraph; none in an article."""
+    if one.article:
+        return 0 if one.article is other.article else most
+    blanks, boxes = 0, [one.box, other.box]
+    while boxes[0] is not boxes[1] and blanks < most:
+        side = int(boxes[1].depth > boxes[0].depth)
+        place = (one, other)[side]
+        blanks += 1 if boxes[side] is place.box and not place.in_paragraph else 2
+        boxes[side] = boxes[side].parent
+    return min(blanks, most)
