@@ -9,6 +9,7 @@ others, which lets all fragments of a chunk of texts take their merges together
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidegauge.llm.batches import CHUNK_BYTES, chunks, map_texts, offsets
 
@@ -79,9 +81,9 @@ class ByteBpe:
         """The special tokens in the text, and the pattern's pieces of all between them."""
         present = sorted((token for token in self.special_ids if token in text), key=len, reverse=True)
         if not present:
-            return regex.findall(SPLIT_PATTERN, text)
+            return _pattern_pieces(text)
         parts = re.split(f"({'|'.join(map(re.escape, present))})", text)
-        return list(chain(*([part] if part in present else regex.findall(SPLIT_PATTERN, part) for part in parts)))
+        return list(chain(*([part] if part in present else _pattern_pieces(part) for part in parts)))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """Cut the pieces at their forced boundaries, encode the distinct fragments, and concatenate."""
@@ -152,6 +154,13 @@ def encode_and_decode(documents: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return both.withColumn("n_tokens", F.expr("length(packed_ids) div 4"))
 
 
+def _pattern_pieces(text: str) -> list[str]:
+    """Pattern engines disagree on which of the newest characters are letters, so for those the library is asked."""
+    if text.replace("\n", " ").isprintable() or all(unicodedata.category(found) != "Cn" for found in set(text)):
+        return regex.findall(SPLIT_PATTERN, text)
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Vocabulary files write the bytes that are not printable as the characters from U+0100 on."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

@@ -142,7 +142,7 @@ def fit_svm(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> tuple[n
         pulls = signed[inside].T * costs[inside]
         step = np.linalg.solve(np.eye(len(weights)) + pulls @ signed[inside], pulls.sum(axis=1)) - weights
         best = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-        if loss(best) > loss(weights) * (1 - 1e-6):
+        if loss(best) > loss(weights) * (1 - 1e-10):
             return weights[:-1], float(weights[-1])
         weights = best
 
