@@ -16,7 +16,8 @@ from tidegauge.llm import bpe, queries
 
 HARD_TEXTS = [
     *("a" * 1001, "=" * 777, " " * 99 + "x", "\n\n\n x \n", "I'll don't 'S ''s x'", "12345678901234567890"),
-    *("<|endoftext|>", "a <|endoftext|><|endoftext|> b <|endoftext", "<|ENDOFTEXT|>", "\x1c\x1d a\x85\x85b\u180e\u200b "),
+    *("<|endoftext|>", "a <|endoftext|><|endoftext|> b <|endoftext", "<|ENDOFTEXT|>"),
+    "\x1c\x1d a\x85\x85b\u180e\u200b ",
     prose(1, 2000).replace(" ", ""),
 ]
 
@@ -74,7 +75,8 @@ def test_query_digests(spark, data_root, library):
     result = by_id(queries.token_round_trip(spark, data_root / "sf0.01"))
     for row in stored(data_root / "sf0.01", "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode()))
         assert tuple(result[row["doc_id"]]) == (row["doc_id"], len(ids), *digests)
 
 

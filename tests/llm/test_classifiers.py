@@ -81,7 +81,8 @@ def test_trees_learn_an_interaction_and_walk_like_single_rows():
     def leaf(tree, row, node=0):
         if node >= 7:
             return forest.leaves[tree, node - 7]
-        return leaf(tree, row, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf(tree, row, 2 * node + (2 if goes_right else 1))
 
     one_by_one = [sigmoid(forest.prior + sum(leaf(tree, row) for tree in range(40))) for row in rows[:50]]
     assert forest.probabilities(rows[:50]) == pytest.approx(one_by_one)
@@ -126,7 +127,8 @@ def test_disguised_and_buried_insults_are_caught():
         sentence.insert(draw.randrange(8), draw.choice(INSULTS))
     model = toxicity.train([" ".join(sentence).encode() for sentence in sentences], np.arange(400) < 100)
 
-    disguises = ["IDIOT!", "i.d.i.o.t", "i d i o t", "stuupid", "worth-less", "worthxless", "mor0on", "idiiot", "a,moron"]
+    disguises = ["IDIOT!", "i.d.i.o.t", "i d i o t", "worth-less", "a,moron"]
+    disguises += ["stuupid", "worthxless", "mor0on", "idiiot"]
     toxic = [f"you are really {word} today" for word in disguises] + [f"{prose(1, 50_000)} moron"]
     clean = ["you are a good student", "more iron in the morning", "worth a lesson", "", prose(1, 50_000)]
     scores = model.scores([text.encode() for text in toxic + clean]).to_pylist()

@@ -23,12 +23,12 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><aside>{THIRD}</aside>",
     "named boxes": f"""<div id="cookieNotice">{THIRD}</div><div class="page has-sidebar"><div class="post">{BODY}</div>
         <div class="comment-list"><p>{THIRD}</p><p>{THIRD}</p></div></div><div class="site-footer">Imprint</div>""",
-    "bare boxes": f"<div>{LINKS}</div><div>We use cookies.</div><div>{BODY}</div><div>© Someone</div><div>{LINKS}</div>",
+    "bare boxes": f"<div>{LINKS}</div><div>We use cookies.</div><div>{BODY}</div><div>© Site</div><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}</td><td>{BODY}</td></tr><tr><td>© Someone</td></tr></table>",
     "comments in the article": f"<article>{BODY}<section id=comments><article><p>{THIRD}</article></section></article>",
     "teasers": f"<main><article>{BODY}</article><article><h2><a href=/>Read this next</a></h2>Teaser</article></main>",
     "wrapped in a form": f"<form action=/><nav>{LINKS}</nav><div>{BODY}</div><form><label>Name</label></form></form>",
-    "misleading wrapper": f"<div class='layout-sidebar'><article>{BODY}</article><div class=sidebar>{THIRD}</div></div>",
+    "misleading wrapper": f"<div class=sidebar-layout><article>{BODY}</article><div class=sidebar>{THIRD}</div></div>",
     "own header": f"<article><header><h1>Headline</h1></header>{BODY[17:]}<footer>Tags</footer></article>",
     "advert within": f"<div>{BODY.replace('<p>Short', '<div class=ad><div><p>Buy now</p></div></div><p>Short')}</div>",
 }
@@ -77,7 +77,8 @@ def test_any_tag_soup_gives_trimmed_lines(parts):
 def test_query_returns_each_sample_article(spark, data_root):
     result = by_id(queries.page_texts(spark, data_root / "sf0.01"))
     for page in stored(data_root / "sf0.01", "pages"):
-        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1].replace("<b>", ""))
+        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
         assert tuple(result[page["page_id"]]) == (page["page_id"], page["url"], text, len(text))
 

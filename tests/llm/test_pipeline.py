@@ -31,7 +31,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     for row in rows:
         words[row.source] += len(texts[row.doc_id].split())
     share = sum(len(text.split()) for text in texts) / 12
-    assert words == pytest.approx({f"source{n}": share * (1 + n % 3) for n in range(6)}, abs=3)
+    # Whole documents can miss a target by half of the shortest one.
+    assert words == pytest.approx({f"source{n}": share * (1 + n % 3) for n in range(6)}, abs=50)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

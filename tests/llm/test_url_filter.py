@@ -43,7 +43,9 @@ def test_query_matches_brute_force(spark, data_root):
     assert sorted(map(tuple, queries.url_verdicts(spark, data_root / "sf0.01").collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize(("urls", "rules"), [(ODD_URLS * 2, queries.URL_RULES), (ODD_URLS, []), ([], queries.URL_RULES)])
+@pytest.mark.parametrize(
+    ("urls", "rules"), [(ODD_URLS * 2, queries.URL_RULES), (ODD_URLS, []), ([], queries.URL_RULES)]
+)
 def test_odd_urls_and_empty_tables(spark, urls, rules):
     assert_judged_right(spark, urls, rules)
 
