@@ -127,22 +127,42 @@ def damaged_documents() -> list:
     return documents
 
 
+def parsed_three_ways(spark, documents) -> list[tuple]:
+    """Each document's fields as an object, and its length and elements' fields as an array."""
+
+    def as_texts(record):
+        return F.array(*(strict_json.typed(record[n], t).cast("string") for n, t in TYPES))
+
+    parsed = (
+        literal_rows(spark, "x string", zip(documents))
+        .transform(strict_json.with_object_fields, "fields", F.col("x"), ["day", "n"])
+        .transform(strict_json.with_array_length, "length", F.col("x"))
+        .transform(strict_json.with_array_records, "records", F.col("x"), ["day", "n"])
+    )
+    return parsed.select(as_texts(parsed.fields), "length", F.transform("records", as_texts)).collect()
+
+
+def test_valid_json_has_no_limits_but_must_be_valid_throughout(spark):
+    valid = ["9" * 1200, "[" * 1100 + "]" * 1100, '{"a":' * 200_000 + "0" + "}" * 200_000, '{"a": 1, "a": 2}']
+    valid += [f'{{"{"k" * 60_000}": 1}}', f'["{"x" * 21_000_000}"]']
+    damaged = ["[" * 1100 + middle + "]" * 1100 for middle in ("1,", "NaN", "{]", "[", "1 2", '"\t"')]
+    objects = [f'{{"other": {value}, "day": "a", "n": {value}}}' for value in valid + damaged]
+    fields, no_fields = ["a", None], [None, None]
+    rejected = [(no_fields, None, None)] * len(damaged)
+    assert parsed_three_ways(spark, objects) == [(fields, None, None)] * len(valid) + rejected
+    arrays = [f"[7, {text}]" for text in objects]
+    assert parsed_three_ways(spark, arrays) == [(no_fields, 2, [no_fields, fields])] * len(valid) + rejected
+
+
 def test_object_fields_agree_with_a_strict_parser(spark):
     documents = damaged_documents()
-    fields = strict_json.object_fields(F.col("x"), ["day", "n"])
-    found = evaluate(spark, F.array(*(strict_json.typed(fields[n], t).cast("string") for n, t in TYPES)), documents)
-    for document, got in zip(documents, found):
+    for document, (got, _, _) in zip(documents, parsed_three_ways(spark, documents)):
         assert got == typed_fields(strict_loads(document)), document
 
 
 def test_arrays_agree_with_a_strict_parser(spark):
     documents = damaged_documents()
-    records = F.transform(
-        strict_json.array_records(F.col("x"), ["day", "n"]),
-        lambda record: F.array(*(strict_json.typed(record[n], t).cast("string") for n, t in TYPES)),
-    )
-    lengths = evaluate(spark, strict_json.array_length(F.col("x")), documents)
-    for document, length, got in zip(documents, lengths, evaluate(spark, records, documents)):
+    for document, (_, length, got) in zip(documents, parsed_three_ways(spark, documents)):
         parsed = strict_loads(document)
         wanted = (len(parsed), list(map(typed_fields, parsed))) if isinstance(parsed, list) else (None, None)
         assert (length, got) == wanted, document

@@ -5,33 +5,53 @@ numbers into strings on demand, skips over damaged fields and ignores whatever f
 Here the options are strict, any error voids the result, and fields are read as variants so that their
 JSON type is known. A document is parsed as the middle of ``[seal, document, seal]``, where the seal is
 its own hash: the array has just these three elements only if the document is one complete value.
+
+That parser also gives up on some valid JSON: very long numbers or keys, deep nesting, and repeated keys
+within a field. So the few documents that it rejects get a second reading in Python, which has no such limits.
 """
 
+import json
+import re
+import sys
 from collections.abc import Callable, Sequence
+from itertools import chain
+from typing import Any
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Tasks get this module's code with the function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+_ANY_LENGTH = dict.fromkeys(("maxNumLen", "maxStringLen"), str(2**31 - 1))
 _SEAL = "_seal"
 _JSON_SPACE = " \t\r\n"
+_STRING_BRACKET_OR_REST = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++', re.DOTALL)
 
 
-def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of a JSON object, as a struct of variants; null for any other text.
+def with_object_fields(rows: DataFrame, column: str, text: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of a JSON object, as a struct of variants; null for any other text.
 
-    Of repeated fields the last counts.
+    Of repeated fields the last counts. Only scalars are certain to keep their value: an array or object
+    may read as an empty array.
     """
-    return _parse_sealed(text, _record_type(names), f'{{"{_SEAL}":%d}}', lambda seal: seal[_SEAL])
+    parsed = _parse_sealed(text, _record_type(names), f'{{"{_SEAL}":%d}}', lambda seal: seal[_SEAL])
+    again = F.from_json(_reread(column, text, "{}", names), _record_type(names), _ANY_LENGTH)
+    return rows.withColumn(column, parsed).withColumn(column, F.coalesce(column, again))
 
 
-def array_length(text: Column) -> Column:
-    """The number of elements of a JSON array; null for any other text."""
-    return F.array_size(_parse_sealed(text, "array<string>", "[%d]", lambda seal: F.get(seal, 0)))
+def with_array_length(rows: DataFrame, column: str, text: Column) -> DataFrame:
+    """Add the number of elements of a JSON array; null for any other text."""
+    length = F.array_size(_parse_sealed(text, "array<string>", "[%d]", lambda seal: F.get(seal, 0)))
+    again = F.json_array_length(_reread(column, text, "[]", ()))
+    return rows.withColumn(column, length).withColumn(column, F.coalesce(column, again))
 
 
-def array_records(text: Column, names: Sequence[str]) -> Column:
-    """The named fields of each element of a JSON array; null for any other text.
+def with_array_records(rows: DataFrame, column: str, text: Column, names: Sequence[str]) -> DataFrame:
+    """Add the named fields of each element of a JSON array; null for any other text.
 
     Elements that are not objects keep their place, as nulls.
     """
@@ -41,7 +61,9 @@ def array_records(text: Column, names: Sequence[str]) -> Column:
     )
     # Building every element whole is slower, so it is only tried when the typed parse gives up.
     mixed = _parse_sealed(text, "array<variant>", "[%d]", lambda seal: F.get(seal, 0))
-    return F.coalesce(only_objects, F.transform(mixed, lambda element: element.try_cast(record)))
+    parsed = F.coalesce(only_objects, F.transform(mixed, lambda element: element.try_cast(record)))
+    again = F.from_json(_reread(column, text, "[]", names), f"array<{record}>", _ANY_LENGTH)
+    return rows.withColumn(column, parsed).withColumn(column, F.coalesce(column, again))
 
 
 def typed(field: Column, sql_type: str) -> Column:
@@ -65,9 +87,61 @@ def _parse_sealed(
         first, last = (read_seal(F.get(parts, place)).try_cast("bigint") == number for place in (0, 2))
         return F.when(parsed["damage"].isNull() & (F.array_size(parts) == 3) & first & last, F.get(parts, 1))
 
-    # Failing is the parser's slowest path, and the outer brackets already give most cut-off texts away.
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    enclosed = trimmed.startswith(seal_format[0]) & trimmed.endswith(seal_format[-1])
     parsed = F.from_json(envelope, f"parts array<{sql_type}>, damage string", _STRICT)
     # Passing the result through a lambda lets it be used several times but parsed once.
-    return F.when(enclosed, F.get(F.transform(F.array(parsed), opened), 0))
+    return F.when(_enclosed(text, seal_format), F.get(F.transform(F.array(parsed), opened), 0))
+
+
+def _enclosed(text: Column, brackets: str) -> Column:
+    """Failing is a parser's slowest path, and the outer brackets already give most cut-off texts away."""
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    return trimmed.startswith(brackets[0]) & trimmed.endswith(brackets[-1])
+
+
+def _reread(parsed: str, text: Column, brackets: str, names: Sequence[str]) -> Column:
+    """Where ``parsed`` is null although the text is valid: plain JSON with just the named fields."""
+
+    def scalar(value: Any) -> str:
+        return "[]" if isinstance(value, list | dict) else value if isinstance(value, _Number) else json.dumps(value)
+
+    def record(value: Any) -> str:
+        if not isinstance(value, dict):
+            return "null"
+        return "{" + ",".join(f"{json.dumps(name)}:{scalar(value[name])}" for name in names if name in value) + "}"
+
+    def simplify(document: str) -> str | None:
+        try:
+            value = _load_two_levels(document)
+        except ValueError:
+            return None
+        return f"[{','.join(map(record, value))}]" if isinstance(value, list) else record(value)
+
+    def simplify_all(documents: pa.Array) -> pa.Array:
+        return pa.array([raw and simplify(raw.decode(errors="replace")) for raw in documents.to_pylist()], pa.string())
+
+    rejected = F.when(F.isnull(parsed) & _enclosed(text, brackets), text.cast("binary"))
+    return F.arrow_udf(simplify_all, "string")(rejected)
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _load_two_levels(document: str) -> Any:
+    """Parse without recursion: each deeper array or object is checked when it closes, and then stands as ``[]``."""
+
+    def load(text: str) -> Any:
+        return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=int)  # int refuses NaN
+
+    open_levels: list[list[str]] = [[]]
+    for piece in _STRING_BRACKET_OR_REST.findall(document):
+        if piece in ("[", "{"):
+            open_levels.append([])
+        open_levels[-1].append(piece)
+        if piece in ("]", "}") and len(open_levels) > 1:
+            closed = "".join(open_levels.pop())
+            if len(open_levels) > 2:
+                load(closed)
+                closed = "[]"
+            open_levels[-1].append(closed)
+    return load("".join(chain.from_iterable(open_levels[:3])))

@@ -10,7 +10,7 @@ from tidegauge.functions.days import yesterday
 from tidegauge.functions.keccak import keccak256
 from tidegauge.functions.text import reports_anomaly
 from tidegauge.operators.registry import entry
-from tidegauge.operators.rows import with_totals_before
+from tidegauge.operators.rows import range_section, with_totals_before
 from tidegauge.settings import PUBLISHER_ADDRESS, TIME_ZONE
 
 
@@ -33,12 +33,12 @@ def attest(briefings: DataFrame) -> DataFrame:
     The digest covers the text alone, and the flag is read from its wording rather than from the
     figures. A snapshot that is not a complete JSON array counts as no evidence.
     """
-    return briefings.select(
+    return strict_json.with_array_length(briefings, "evidence_rows", F.col("source_rows_json")).select(
         F.col("day").cast("string"),
         "chain",
         keccak256("summary_text").alias("summary_hash"),
         reports_anomaly("summary_text").alias("has_anomaly"),
-        F.zeroifnull(strict_json.array_length(F.col("source_rows_json"))).cast("bigint").alias("evidence_rows"),
+        F.zeroifnull("evidence_rows").cast("bigint").alias("evidence_rows"),
         F.coalesce("model", F.lit("")).alias("model"),
         F.lit("").alias("uri"),
     )
@@ -47,12 +47,12 @@ def attest(briefings: DataFrame) -> DataFrame:
 def with_nonce(rows: DataFrame, first_nonce: int = 0) -> DataFrame:
     """Number rows consecutively by day and chain, as the transactions of one account must be.
 
-    No task sees all rows: only the counts per day and first letter of the chain are brought together.
+    No task sees all rows: only the counts per day and range of chain names are brought together.
     """
     numbered = with_totals_before(
         rows.withColumn("calls", F.lit(1).cast("bigint")),
         keys=[],
-        section=[F.col("day"), F.ascii("chain")],
+        section=[F.col("day"), range_section(rows, F.col("chain"))],
         order=["chain"],
         measures=["calls"],
     )

@@ -65,7 +65,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """
     record = schemas.struct_type(schemas.PROOF_RECORD)
     parsed = evaluate_once(
-        files.withColumn("fields", strict_json.object_fields(F.col("content"), record.names)),
+        strict_json.with_object_fields(files, "fields", F.col("content"), record.names),
         {
             name: strict_json.typed(F.col(f"fields.{field.name}"), field.dataType.simpleString())
             for name, field in zip(PROOF_COLUMNS, record)

@@ -23,10 +23,8 @@ def resolve(requests: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     day before the request. A day that is given but is no date does not fall back.
     """
     needs_body = F.col("is_json") & (non_empty("query_day").isNull() | non_empty("query_chain").isNull())
-    fields = F.when(needs_body, strict_json.object_fields(F.col("body"), TARGET_KEY))
-    supplied = evaluate_once(
-        requests.withColumn("fields", fields), {f"given_{name}": _parameter(name) for name in TARGET_KEY}
-    )
+    parsed = strict_json.with_object_fields(requests, "fields", F.when(needs_body, F.col("body")), TARGET_KEY)
+    supplied = evaluate_once(parsed, {f"given_{name}": _parameter(name) for name in TARGET_KEY})
     day_before = F.date_sub(local_day("received_at", scope.time_zone), 1)
     day = F.nvl2("given_day", parse_iso_date(F.col("given_day")), day_before)
     return supplied.withColumns(

@@ -73,6 +73,20 @@ def magnitude_section(size: Column | str, per_doubling: int) -> Column:
     return -F.floor(F.log1p(size) * (per_doubling / math.log(2)))
 
 
+def range_section(rows: DataFrame, key: Column, sections: int = 64) -> Column:
+    """A ``section`` for rows ordered by a ``key`` without nulls, cut at sampled values. This runs a job."""
+    sampled = rows.select(key.alias("key")).distinct().orderBy(F.xxhash64("key")).limit(sections)
+    cuts = sorted(row.key for row in sampled.collect())
+
+    def bisect(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(key < F.lit(cuts[middle]), bisect(low, middle)).otherwise(bisect(middle + 1, high))
+
+    return bisect(0, len(cuts))
+
+
 def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 

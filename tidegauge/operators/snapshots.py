@@ -18,7 +18,7 @@ MAX_PAYLOAD_EVIDENCE_ROWS = 100
 
 _LEAST_ROW_CHARS = 100  # the field names alone are longer, in both kinds of row
 _KEEP_NULLS = {"ignoreNullFields": "false"}
-_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\s*\z"
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def supporting_rows(
@@ -90,20 +90,20 @@ def with_payload(routes: DataFrame, rows: DataFrame, max_evidence: int = MAX_PAY
 def drift(briefings: DataFrame, flows: DataFrame) -> DataFrame:
     """Each net flow quoted in a stored snapshot, beside what the flow table says now."""
     names = ("level", "bridge", "token_symbol", "net_usd", "net_usd_d")
-    elements = strict_json.array_records(F.col("source_rows_json"), names)
+    parsed = strict_json.with_array_records(briefings, "elements", F.col("source_rows_json"), names)
 
     def as_text(name: str) -> Column:
         return F.col(f"element.{name}").try_cast("string")
 
     quoted_net = F.coalesce(as_text("net_usd"), as_text("net_usd_d"))
     quoted = (
-        briefings.select(*TARGET_KEY, F.posexplode(elements).alias("position", "element"))
+        parsed.select(*TARGET_KEY, F.posexplode_outer("elements").alias("position", "element"))
         .where(~as_text("level").eqNullSafe(CHAIN_LEVEL))
         .select(
             *TARGET_KEY,
             "position",
             *(strict_json.typed(F.col(f"element.{n}"), "string").alias(n) for n in ("bridge", "token_symbol")),
-            F.when(quoted_net.rlike(_NUMBER), quoted_net.try_cast("decimal(32,2)")).alias("snapshot_net_usd"),
+            _in_cents(quoted_net).alias("snapshot_net_usd"),
         )
         .dropna(subset=["bridge", "token_symbol"])
     )
@@ -113,6 +113,12 @@ def drift(briefings: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
+def _in_cents(text: Column) -> Column:
+    """Null if it is no number or too large. A double tells the size first, as a decimal would expand any exponent."""
+    size = F.abs(F.when(text.rlike(_NUMBER), text.try_cast("double")))
+    return F.when(size < 1e-3, "0").when(size < 1e31, text).try_cast("decimal(32,2)")
+
+
 def _as_json_rows(ranked: DataFrame) -> DataFrame:
     """Dates and decimals are written as strings, so that no reader takes cents for binary fractions."""
     fields = [
