@@ -3,6 +3,7 @@
 Scoring with an expression keeps it inside generated code, and lets one query apply several models.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """Numeric columns as the vector that Spark ML takes."""
@@ -27,13 +30,20 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: Column, pen
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> Column:
-    """The probability of ``label`` by logistic regression; a constant unless both labels occur."""
+def fit_probability(
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, max_iterations: int = 100
+) -> Column:
+    """The probability of ``label`` by logistic regression; a constant unless both labels occur.
+
+    A fit that is still moving after ``max_iterations`` is used as it is, with a warning.
+    """
     training = examples.select(feature_vector(features), F.col(label).cast("double").alias("label"))
     total, positive = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    model = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=penalty, maxIter=max_iterations, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The model of %s has not converged in %d iterations", label, max_iterations)
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

@@ -1,5 +1,7 @@
 """Segments of bridge users with like behaviour."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +11,14 @@ from tidegauge.models.fitting import feature_vector
 from tidegauge.operators.wallets import with_wallet
 from tidegauge.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 _AXES = {
     "activity": "log1p(legs)",
     "size": "log1p(volume_usd)",
     "breadth": "log1p(bridges)",
     "direction": "inflow_share",
 }
-_MAX_STARTS = 5
 
 
 def wallet_profiles(legs: DataFrame) -> DataFrame:
@@ -32,11 +35,14 @@ def wallet_profiles(legs: DataFrame) -> DataFrame:
     )
 
 
-def segment_wallets(legs: DataFrame, segments: int = 5, min_explained: float = 0.5) -> DataFrame:
+def segment_wallets(
+    legs: DataFrame, segments: int = 5, min_explained: float = 0.5, max_starts: int = 5, max_iterations: int = 50
+) -> DataFrame:
     """Add a ``segment`` to the ``wallet_profiles``, by k-means on their standardised logarithms.
 
-    K-means can settle badly, so it is restarted, a few times at most, while it leaves a segment empty
-    or explains less than ``min_explained`` of the variance.
+    K-means can settle badly, so it is started up to ``max_starts`` times while it leaves a segment empty
+    or explains less than ``min_explained`` of the variance. The best fit is used, with a warning if it still
+    falls short or has not converged in ``max_iterations``.
     """
     moments = F.struct(*(F.expr(f"struct(avg({sql}), stddev_pop({sql}))").alias(axis) for axis, sql in _AXES.items()))
     profiles, measured = Scratch(legs.sparkSession).save_and_measure(wallet_profiles(legs), moments)
@@ -50,10 +56,17 @@ def segment_wallets(legs: DataFrame, segments: int = 5, min_explained: float = 0
         return segments - sum(map(bool, sizes)), model.summary.trainingCost / (sum(sizes) * len(varying))
 
     fitted = []
-    for seed in range(_MAX_STARTS):
-        kmeans = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0.01, maxIter=30, predictionCol="segment")
-        fitted.append(kmeans.fit(points))
+    for seed in range(max_starts):
+        kmeans = KMeans(k=segments, seed=seed, initSteps=2 + seed, tol=0.01, maxIter=max_iterations)
+        fitted.append(kmeans.setPredictionCol("segment").fit(points))
         unused, unexplained = shortcomings(fitted[-1])
         if unexplained < 1e-12 or (not unused and unexplained <= 1 - min_explained):
             break
-    return min(fitted, key=shortcomings).transform(points).drop("features")
+
+    best = min(fitted, key=shortcomings)
+    unused, unexplained = shortcomings(best)
+    if unused or unexplained > 1 - min_explained:
+        log.warning("%d segments are empty, and the rest explain %.2f of the variance", unused, 1 - unexplained)
+    if best.summary.numIter >= max_iterations:
+        log.warning("The wallet segments have not converged in %d iterations", max_iterations)
+    return best.transform(points).drop("features")
