@@ -1,5 +1,7 @@
 """Graph algorithms on shapes that the sample tables lack: long chains and dominant senders."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,17 @@ def test_the_shortest_path_need_not_be_the_earliest(spark):
     assert values(reached) == [(W1, 1, utc("08-01")), (W2, 1, utc("08-01")), (W3, 3, utc("08-05"))]
 
 
+def test_a_chain_of_two_hundred_hops_takes_few_jobs_per_hop(spark):
+    stops = [B0, *map(address, range(1, 201))]
+    loops = [transfer(stop, stops[1], 1) for stop in stops[2:]]
+    payments = payments_of(spark, [transfer(*pair, 1) for pair in pairwise(stops)] + loops)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    reached = graph.trace_withdrawals(payments)
+    assert scheduler.numTotalJobs() - jobs_before < 2 * 200
+    assert values(reached, "address", "hops") == [(address(hops), hops) for hops in range(1, 201)]
+
+
 def test_hubs_and_bridges_link_nobody(spark):
     hub = address(1)
     transfers = [transfer(hub, wallet, 1) for wallet in (W1, W2, W3)]

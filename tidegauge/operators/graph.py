@@ -23,6 +23,8 @@ MAX_COUNTERPARTIES = 100
 _INTERVAL_GROWTH = 4
 _LONGEST_INTERVAL = 32
 _LEAST_HOT_EDGES = 50_000
+_MOST_HOPS_AT_ONCE = 16
+_SMALL_FRONTIER = 100_000
 
 
 def payments(transfers: DataFrame, tokens: DataFrame, book: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -46,39 +48,54 @@ def trace_withdrawals(payments: DataFrame) -> DataFrame:
     these are followed further. An address's fewest ``hops`` and its earliest arrival may thus lie on
     different paths. At growing intervals, the payments that come too late to improve on any arrival are
     dropped for good, so that later iterations need not look at the earlier arrivals again.
+
+    In the long, thin tail of the search, one saved step follows several hops, and reads only the partitions
+    of the payments that its few addresses lie in.
     """
 
     def best(found: DataFrame) -> DataFrame:
         return found.groupBy("address").agg(F.min("hops").alias("hops"), F.min("arrival").alias("arrival"))
 
-    def arrivals(paid: DataFrame, hops: str) -> tuple[DataFrame, int]:
-        reached = paid.selectExpr("receiver AS address", f"{hops} AS hops", "block_timestamp AS arrival")
-        return scratch.save_and_measure(best(reached), F.count("*"))
-
-    def sooner_than(paid: DataFrame, found: list[DataFrame]) -> DataFrame:
+    def sooner_than(rows: DataFrame, address: str, instant: str, found: list[DataFrame]) -> DataFrame:
         if not found:
-            return paid
+            return rows
         known = scratch.together(found).selectExpr("address AS known", "arrival AS since")
-        return paid.join(known, F.expr("receiver = known AND block_timestamp >= since"), "left_anti")
+        return rows.join(known, F.expr(f"{address} = known AND {instant} >= since"), "left_anti")
 
     with Scratch(payments.sparkSession) as scratch:
         steps = scratch.save(payments.where("NOT to_bridge").drop("transaction_hash", "to_bridge"))
-        frontier, size = arrivals(steps.where("from_bridge"), "1")
+        paid = steps.where("from_bridge").selectExpr("receiver AS address", "1 AS hops", "block_timestamp AS arrival")
+        found, size = scratch.save_and_measure(best(paid).withColumn("level", F.lit(1)), F.count("level"))
         edges = steps.where("NOT from_bridge").drop("from_bridge")
-        settled, recent = [], [frontier]
+        settled, recent, level = [], [found], 1
         while size:
-            edges = scratch.save(sooner_than(edges, recent))
+            edges = scratch.save(sooner_than(edges, "receiver", "block_timestamp", recent))
             settled, recent = settled + recent, []
             interval = min(_INTERVAL_GROWTH * len(settled), _LONGEST_INTERVAL)
-            with _outgoing(edges) as follow:
+            with _outgoing(edges, for_lookups=True) as follow:
                 while size and len(recent) < interval:
-                    onward = follow(frontier, "inner").where("block_timestamp >= arrival")
-                    frontier, size = arrivals(sooner_than(onward, recent), "hops + 1")
-                    recent.append(frontier)
+                    stride = min(level, _MOST_HOPS_AT_ONCE) if size <= _SMALL_FRONTIER else 1
+                    found, level = found.where("level IS NOT NULL"), level + stride
+                    for _ in range(stride):
+                        found = _one_hop_further(follow(found))
+                    improved = sooner_than(found, "address", "arrival", recent)
+                    found, size = scratch.save_and_measure(improved, F.count("level"))
+                    recent.append(found)
         reached = best(scratch.together(settled + recent))
         return materialize(reached.withColumnRenamed("arrival", "first_reached_at"))
 
 
+def _one_hop_further(with_payments: DataFrame) -> DataFrame:
+    """The found addresses and their receivers. ``level`` is the hop that has just improved an arrival, else null."""
+    candidates = """inline(array(
+        struct(address, hops, arrival, int(NULL) AS level),
+        struct(receiver AS address, level + 1 AS hops, block_timestamp AS arrival, level + 1 AS level)))"""
+    earlier_arrival = F.min(F.when(F.isnull("level"), F.col("arrival")))
+    level = F.when(~earlier_arrival.eqNullSafe(F.min("arrival")), F.max("level"))
+    reached = with_payments.selectExpr(candidates).where("address IS NOT NULL").groupBy("address")
+    return reached.agg(F.min("hops").alias("hops"), F.min("arrival").alias("arrival"), level.alias("level"))
+
+
 def clusters(payments: DataFrame, max_counterparties: int = MAX_COUNTERPARTIES) -> DataFrame:
     """Addresses linked by any chain of payments, each cluster named after its smallest address.
 
@@ -133,7 +150,7 @@ def flow_rank(payments: DataFrame, damping: float = 0.85, iterations: int = 20)
         in_bases = 1 + F.zeroifnull("received")
         with _outgoing(edges) as follow:
             for _ in range(iterations if size else 0):
-                paid = follow(received, "left").groupBy("receiver").agg(F.sum(in_bases * F.col("share")).alias("paid"))
+                paid = follow(received).groupBy("receiver").agg(F.sum(in_bases * F.col("share")).alias("paid"))
                 paid, passed_on = scratch.save_and_measure(paid, F.sum("paid"))
                 old_base, base = base, (1 - damping * base * passed_on) / size
                 received = paid.select("receiver", F.col("paid") * (damping * old_base / base)).toDF(*received.columns)
@@ -154,11 +171,14 @@ def _contacts(payments: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def _outgoing(edges: DataFrame, for_lookups: bool = False) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition stored edges by sender once, and give a function that joins ``address`` rows to them.
 
     Iterations then move only the addresses, never the edges. A sender with more edges than a task's
     fair share is spread over all tasks; by that definition there are fewer such senders than tasks.
+
+    The join keeps all edges. ``for_lookups`` it keeps all addresses instead, and gives those with a ``level``
+    their payments from their ``arrival`` on.
     """
     tasks = task_count(edges)
     hot = []
@@ -172,13 +192,23 @@ def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame
     keys = ["sender", "shard"] if hot else ["sender"]
     if hot:
         edges = edges.withColumn("shard", per_shard("sender", F.pmod(F.hash(*edges.columns), tasks), F.lit(0)))
-    edges = edges.repartition(tasks, *keys).persist()
-
-    def follow(addresses: DataFrame, how: str) -> DataFrame:
+    if for_lookups:
+        # Partitioned like the result of an aggregation, so that a hop takes a single shuffle. And sorted, because
+        # a merge join does not open a partition for which it has no address.
+        partitions = max(tasks, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    else:
+        edges = edges.repartition(tasks, *keys).persist()
+
+    def follow(addresses: DataFrame) -> DataFrame:
         if hot:
             shards = per_shard("address", F.sequence(F.lit(0), F.lit(tasks - 1)), F.lit([0]))
             addresses = addresses.withColumn("shard", F.explode(shards))
-        return edges.join(addresses.withColumnRenamed("address", "sender").hint("shuffle_hash"), keys, how)
+        if not for_lookups:
+            return edges.join(addresses.withColumnRenamed("address", "sender").hint("shuffle_hash"), keys, "left")
+        same_key = "address = sender AND own_shard = shard" if hot else "address = sender"
+        onward = F.expr(f"{same_key} AND level IS NOT NULL AND block_timestamp >= arrival")
+        return addresses.withColumnRenamed("shard", "own_shard").join(edges.hint("merge"), onward, "left")
 
     try:
         yield follow
