@@ -1,6 +1,8 @@
 """Requests, texts, snapshots and the briefing job. Request bodies and model replies are made up for the tests."""
 
 import json
+import time
+from dataclasses import replace
 from uuid import uuid4
 
 import pytest
@@ -12,7 +14,8 @@ from tidegauge.jobs.briefings import compose_briefings, run_briefings, run_one_b
 from tidegauge.operators import requests, snapshots
 from tidegauge.operators.generation import Prompts, TextModel
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.warehouse import BRIEFINGS, INVALID_REQUESTS, OUTBOX
+from tidegauge.sources.tables import Table
+from tidegauge.sources.warehouse import BRIEFINGS, FLOWS_DAILY, INVALID_REQUESTS, OUTBOX, Warehouse
 
 ACTION = "Action: keep watching major bridges/tokens; set threshold alerts for large addresses."
 
@@ -46,6 +49,7 @@ def test_the_query_string_wins_over_the_body_and_the_body_over_defaults(spark):
         (dict(body=f"[{body}]"), (29, "ethereum")),
         (dict(body='{"day": 20250802, "chain": "x", "chain": null}'), (29, "ethereum")),
         (dict(body='{"day": "soon", "day": "2025-08-03"}'), (3, "ethereum")),
+        (dict(body='{"day": "2025-08-02", "chain": {"a": 1, "a": 2}}'), (2, "ethereum")),
         (dict(day="2025-08", body=body), (None, "base")),
     ]
     asked = literal_rows(spark, schemas.BRIEFING_REQUESTS, [request(n, **given) for n, (given, _) in enumerate(cases)])
@@ -111,6 +115,52 @@ def test_stored_and_queued_texts_agree_although_the_model_never_repeats_itself(w
     assert values(warehouse.read(OUTBOX), "chain", "message") == stored
 
 
+def test_a_rerun_keeps_answered_requests_and_a_new_request_queues_a_new_message(spark, warehouse, flows):
+    working = TextModel("stub", lambda *prompt, **options: uuid4().hex)
+    failing = TextModel("broken", lambda *prompt, **options: 1 / 0)
+    first = values(run_briefings(warehouse, asking_for(spark, 28), flows, writer=working))
+    for writer in (failing, None):
+        assert values(run_briefings(warehouse, asking_for(spark, 28), flows, writer=writer)) == first
+    assert values(warehouse.read(OUTBOX), "message") == values(warehouse.read(BRIEFINGS), "summary_text")
+
+    for model, again in ((working, False), (working, True), (failing, False)):
+        run_one_briefing(warehouse, flows, august(28), model=model, again=again)
+    messages = dict(values(warehouse.read(OUTBOX), "request_id", "message"))
+    assert messages.keys() == {28, -1, -2} and len(set(messages.values())) == 3
+    assert values(warehouse.read(BRIEFINGS), "summary_text") == [(messages[-2],)]
+
+
+def test_a_stopped_job_repeats_no_call_of_a_finished_wave(spark, warehouse, flows, tmp_path, monkeypatch):
+    def generate(prompt, payload, **options):
+        (tmp_path / f"call-{uuid4().hex}").touch()
+        return "Text"
+
+    def append_and_stop(table, rows):
+        append(table, rows)
+        if table.spec.name == "model_texts":
+            raise ConnectionError
+
+    targets = 3 * spark.sparkContext.defaultParallelism
+    asked = literal_rows(spark, schemas.BRIEFING_REQUESTS, [request(n, chain=f"chain {n}") for n in range(targets)])
+    model, append = TextModel("stub", generate, targets_per_task=1, tasks_per_core=1), Table.append
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", append_and_stop)
+        run_briefings(warehouse, asked, flows, writer=model)
+    assert 0 < len(list(tmp_path.glob("call-*"))) < targets
+    written = run_briefings(warehouse, asked, flows, writer=replace(model, targets_per_task=10))
+    assert len(list(tmp_path.glob("call-*"))) == written.where("NOT fallback").count() == targets
+
+
+def test_a_hung_call_falls_back_without_holding_up_the_others(spark, flows):
+    def generate(prompt, payload, **options):
+        time.sleep(600 if json.loads(payload)["date"].endswith("28") else 0)
+        return "Text"
+
+    targets = requests.targets(requests.resolve(asking_for(spark, 28, 29)))
+    written = compose_briefings(targets, flows, writer=TextModel("stub", generate, timeout_seconds=1))
+    assert values(written, "request_id", "fallback") == [(28, True), (29, False)]
+
+
 def test_a_table_keyed_by_day_alone_keeps_the_last_chain(warehouse, flows):
     written = run_one_briefing(warehouse, flows, august(29), "ethereum")
     store_briefings(warehouse, written.replace("ethereum", "base", "chain"), keys=("day",))
@@ -159,6 +209,7 @@ def test_drift_reads_both_kinds_of_snapshot_and_skips_other_elements(spark, flow
         f'{{{pair}, "net_usd": true, "net_usd_d": 1}}',
         '{"bridge": 5, "token_symbol": "DAI"}',
         '{"bridge": "gone", "token_symbol": "DAI", "net_usd": 1e2}',
+        *(f'{{{pair}, "net_usd": "1e{exponent}"}}' for exponent in ("-00002", "-" + "9" * 12, "9" * 9)),
     ]
     whole = f"[{','.join(elements)}]"
     sound_and_cut = [briefing(29, "", rows_json=whole), briefing(28, "", rows_json=whole[:-1])]
@@ -169,6 +220,9 @@ def test_drift_reads_both_kinds_of_snapshot_and_skips_other_elements(spark, flow
         ("3", "2.68", "-12.68"),
         ("4", "None", "None"),
         ("6", "100.00", "None"),
+        ("7", "0.01", "-10.01"),
+        ("8", "0.00", "-10.00"),
+        ("9", "None", "None"),
     ]
 
 
@@ -188,3 +242,12 @@ def test_the_whole_sequence_resumes_after_its_last_finished_stage(spark, warehou
     days = sequence.run_sequence(warehouse, transfers, tokens, book, "night")
     attested = values(days, "route", "has_anomaly", "evidence_rows")
     assert attested == [("anomaly", True, 1)] + [("contrast", False, 2)] * 7
+
+
+def test_the_whole_sequence_sees_only_its_own_flows_and_leaves_other_days_alone(spark, warehouse, flows):
+    warehouse.table(FLOWS_DAILY).append(flows)
+    warehouse.table(BRIEFINGS).append(literal_rows(spark, schemas.BRIEFINGS, [briefing(21, "Published text")]))
+    inputs = leg_inputs(spark, [transfer(W1, B0, 5, at="08-29")])
+    on_filled, on_empty = (sequence.run_sequence(w, *inputs, "night") for w in (warehouse, Warehouse.sandbox(spark)))
+    assert values(on_filled) == values(on_empty) and values(on_filled, "day", "evidence_rows") == [(august(29), 2)]
+    assert values(warehouse.read(BRIEFINGS).where("day <> '2025-08-29'")) == [briefing(21, "Published text")]

@@ -1,14 +1,17 @@
 """The command line, driven through a whole working day on the smallest sample tables."""
 
 import shutil
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.rows import values
+from tests.rows import briefing, values
+from tidegauge import schemas
 from tidegauge.cli import main
 from tidegauge.jobs.proofs import stored_proofs
-from tidegauge.sources.warehouse import FLOWS_DAILY, FLOWS_DATA, OUTBOX, PUBLISH_CALLS, REGISTRY_STATE
+from tidegauge.sources.inputs import literal_rows
+from tidegauge.sources.warehouse import BRIEFINGS, FLOWS_DAILY, FLOWS_DATA, OUTBOX, PUBLISH_CALLS, REGISTRY_STATE
 from tidegauge.streaming.alerts import standing_alerts
 from tidegauge.streaming.landing import LANDED_TRANSFERS
 
@@ -44,6 +47,19 @@ def test_from_exported_transfers_to_a_publish_call(spark, data_root, tmp_path, w
     assert warehouse.read(PUBLISH_CALLS).where("nonce = 7").first().day == DAY
 
 
+def test_a_dry_run_delivers_every_call_of_its_chain_whole(spark, tmp_path, warehouse, run):
+    days = [date(2025, 1, 1) + timedelta(number) for number in range(80)]
+    stored = [(day, *briefing(1, "text", chain)[1:]) for day in days for chain in ("base", "ethereum")]
+    warehouse.table(BRIEFINGS).append(literal_rows(spark, schemas.BRIEFINGS, stored))
+    selection = "attest", "--chain", "base", "--first", days[0], "--last", days[-1]
+    run(*selection, "--dry-run", "--output", tmp_path / "calls")
+    run(*selection)
+    run("sql", "SELECT * FROM publish_calls", "--output", tmp_path / "queue")
+    calls, queue = (spark.read.parquet(str(tmp_path / name)) for name in ("calls", "queue"))
+    assert values(calls) == values(queue) and values(calls, "chain") == [("base",)] * 80
+    assert values(calls, "nonce")[0] > (0,)
+
+
 def test_decoding_exits_with_one_for_a_transaction_without_a_proof(warehouse, run, capsys):
     run("mirror-registry")
     published = warehouse.read(REGISTRY_STATE).first().tx_hash
@@ -77,9 +93,9 @@ def test_the_whole_sequence_leaves_briefings_to_catch_up_on(warehouse, run):
     assert warehouse.read(PUBLISH_CALLS).count() == warehouse.read(FLOWS_DAILY).select("day").distinct().count() > 0
 
 
-def test_alerts_are_raised_from_a_feed_with_a_limit_on_lateness(warehouse, run, feed_of):
+def test_alerts_are_raised_from_a_feed(warehouse, run, feed_of):
     run("init", "--from-inputs")
-    run("stream", "flow-alerts", "--feed", feed_of("token_transfers"), "--max-lateness", "14 days")
+    run("stream", "flow-alerts", "--feed", feed_of("token_transfers"), "--keep-replaced", 0)
     assert not standing_alerts(warehouse).isEmpty()
 
 

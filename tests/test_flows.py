@@ -252,11 +252,13 @@ def test_ingest_stores_each_good_row_once_with_its_earliest_arrival(spark, wareh
     # The last four lines are deliberately damaged.
     lines = [line(), line(loaded_at="2025-08-29T03:00:00Z"), line(value=None, from_address=None)]
     lines += [line(value=""), line(to_address=B0 + "\n"), line(log_index=None), '{"transaction_hash": "0x']
-    assert load("first", *lines) == load("again", *lines) == [(august(29), 6, 3, 1, 2)]
-    load("earlier", line(loaded_at="2025-08-29T01:00:00Z"))
+    assert load("first", *lines) == [(august(29), 6, 3, 1, 2)]
+    assert load("again", *lines) == [(august(29), 6, 3, 3, 0)]
+    assert load("overlap", line(loaded_at="2025-08-29T01:00:00Z"), line(value=8)) == [(august(29), 2, 0, 1, 1)]
 
     stored = warehouse.read(TRANSFERS)
-    assert values(stored, "value", "loaded_at") == [(None, utc("08-29 02:00")), ("7" * 78, utc("08-29 01:00"))]
+    arrivals = [(None, utc("08-29 02:00")), ("7" * 78, utc("08-29 01:00")), ("8", utc("08-29 02:00"))]
+    assert values(stored, "value", "loaded_at") == arrivals
     reasons = values(warehouse.read(BAD_TRANSFERS), "reason")
     assert reasons == [("bad_address",), ("bad_value",), ("missing_field",), ("unreadable",)]
     assert "PartitionFilters: [isnotnull(day" in plan_of(between_days(stored, august(29), august(29)))

@@ -11,8 +11,8 @@ from tests.rows import W1, august, briefing, digest, event_data, flow, log, rece
 from tidegauge import schemas
 from tidegauge.functions import abi
 from tidegauge.functions.days import yesterday
-from tidegauge.jobs.attestations import run_attestations, run_catch_up
-from tidegauge.jobs.proofs import decode_transactions, merge_archive, read_archive, stored_proofs
+from tidegauge.jobs.attestations import NonceInUse, run_attestations, run_catch_up
+from tidegauge.jobs.proofs import decode_transactions, merge_archive, proof_table, read_archive, stored_proofs
 from tidegauge.jobs.registry import rebuild_state
 from tidegauge.operators import attestations, audits, proofs, registry
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
@@ -69,6 +69,28 @@ def test_calls_are_numbered_in_order_and_decode_to_their_records(spark, warehous
     assert values(rebuild_state(warehouse, receipts), "registry_key") == values(calls, "registry_key")
 
 
+def test_daily_runs_never_share_a_nonce_or_change_a_queued_call(spark, warehouse):
+    def attest(day, rows=STORED, **options):
+        calls = run_attestations(warehouse, literal_rows(spark, schemas.BRIEFINGS, rows), august(day), **options)
+        return values(calls, "nonce", "chain")
+
+    assert attest(1, chain="base", sent=5) == [(5, "base")]
+    assert attest(2, dry_run=True) == attest(2) == attest(2, sent=9) == [(6, ""), (7, "ethereum")]
+    with pytest.raises(NonceInUse, match="nonce 5"):
+        attest(1, first_nonce=3)
+    assert attest(1, [briefing(1, "corrected", "base")], sent=9) == [(9, "base")]
+    assert values(warehouse.read(PUBLISH_CALLS), "nonce") == [(5,), (6,), (7,), (9,)]
+
+
+def test_a_rebuild_leaves_nothing_of_the_state_before(spark, warehouse):
+    first = receipt(1, 1, [log(event_data("2025-07-01")), log(event_data("2025-08-02")), log("0x")])
+    rebuild_state(warehouse, receipts_of(spark, first))
+    second = receipts_of(spark, receipt(2, 1, [log(event_data("2025-08-01"), contract=W1)]))
+    assert values(rebuild_state(warehouse, second, W1), "day") == [("2025-08-01",)]
+    assert warehouse.read(UNDECODABLE_EVENTS).isEmpty()
+    assert rebuild_state(warehouse, second).isEmpty()
+
+
 def test_a_dry_run_or_an_empty_selection_writes_nothing(spark, warehouse):
     stored = literal_rows(spark, schemas.BRIEFINGS, STORED)
     assert run_attestations(warehouse, stored, august(2), dry_run=True).count() == 2
@@ -230,6 +252,25 @@ def test_a_real_folder_of_proofs_with_damaged_files(spark, warehouse, tmp_path):
     assert values(warehouse.read(INVALID_PROOF_FILES), "file_name", "content") == sorted(list(contents.items())[1:])
 
 
+def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
+    for folder, content in {"a b": "one", "c+%41": "two", "d": ""}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "proof.json").write_text(content)
+    files = read_proof_folder(spark, f"{tmp_path}/*")
+    assert values(files, "file_name", "content") == [("proof.json", text) for text in ("", "one", "two")]
+
+
+def test_a_proof_dataset_keeps_its_number_of_shards(spark, warehouse):
+    proof_table(warehouse, shards=3)
+    receipts = receipts_of(spark, *(receipt(n, 5, [log(event_data("day"))]) for n in range(30)))
+    for numbers in (range(20), range(10, 30)):
+        decode_transactions(warehouse, list(map(digest, numbers)), receipts)
+    assert proof_table(warehouse).partitions() == {"0", "1", "2"} and stored_proofs(warehouse).count() == 30
+    assert not (proof_table(warehouse).folder / "_replaced").exists()
+    with pytest.raises(ValueError, match="3 shards"):
+        proof_table(warehouse, shards=4)
+
+
 def test_a_decoded_proof_replaces_a_saved_one_and_is_not_undone_by_it(spark, warehouse):
     saved = [
         ("a", proof_text(1), utc("01-01")),

@@ -3,6 +3,7 @@
 import random
 import statistics
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -12,6 +13,7 @@ from tests.rows import WEEK_OF_FLOWS, august, flow, plan_of, values
 from tidegauge import schemas
 from tidegauge.operators import anomalies, contrast, evidence, rows, trends
 from tidegauge.sources.inputs import literal_rows
+from tidegauge.sources.warehouse import FLOWS_DAILY
 
 NET_COLUMNS = ("net_usd_d", "net_usd_p1", "net_usd_7avg", "net_dod_pct", "net_vs7d_pct", "net_share_of_chain")
 
@@ -48,6 +50,20 @@ def test_amounts_that_cancel_exactly_give_no_ratio(spark):
     assert set(values(report(spark, 29, flows=week + today), "net_vs7d_pct", "net_share_of_chain")) == {(None, None)}
 
 
+def test_distant_targets_read_only_their_own_weeks_and_chains(spark, warehouse):
+    rows = [flow(day, "b", "X", day, 0, chain=chain) for day in range(1, 32) for chain in ("a", "b", "c")]
+    table = warehouse.table(FLOWS_DAILY)
+    table.append(literal_rows(spark, schemas.FLOWS, rows))
+    # All other days are deliberately corrupted, so that reading any of them fails.
+    for day in (1, *range(10, 23), 31):
+        for file in Path(table.folder.path).glob(f"day={august(day)}/*.parquet"):
+            file.write_text("damaged")
+    targets = literal_rows(spark, "day date, chain string", [(august(9), "a"), (august(30), "b")])
+    needed = contrast.needed_for(table.read(), targets, targets.agg(contrast.distinct_days()).first()[0])
+    assert values(needed, "chain") == [("a",)] * 8 + [("b",)] * 8
+    assert values(contrast.build_report(table.read(), targets), "net_usd_7avg") == [(5,), (26,), (35,), (182,)]
+
+
 def test_a_wide_target_is_ranked_in_bands_with_the_same_result(spark, monkeypatch):
     dice = random.Random(5)
     amounts = [None, 0, 0.01, 7, 7, *(dice.randrange(10**6) for _ in range(5))]
@@ -136,3 +152,9 @@ def test_rows_are_repeated_beyond_one_block(spark):
     counts = [("a", 1), ("b", 65_536), ("c", 65_537), ("d", 200_000)]
     repeated = rows.repeat_rows(literal_rows(spark, "name string, copies bigint", [*counts, ("e", 0)]), "copies")
     assert values(repeated.groupBy("name").count()) == counts
+
+
+def test_names_with_a_common_beginning_fall_into_many_sections(spark):
+    names = spark.range(1000).selectExpr("format_string('bridge-%04d', id) AS name")
+    sections = [n for _, n in values(names.withColumn("section", rows.range_section(names, F.col("name"))))]
+    assert sections == sorted(sections) and len(set(sections)) >= 64

@@ -16,6 +16,7 @@ from tests.rows import (
     B2,
     W1,
     W2,
+    address,
     august,
     briefing,
     digest,
@@ -23,6 +24,7 @@ from tests.rows import (
     flow,
     leg_inputs,
     log,
+    plan_of,
     receipt,
     reply,
     request,
@@ -32,8 +34,10 @@ from tests.rows import (
     values,
 )
 from tidegauge import schemas
-from tidegauge.sources import sizing
+from tidegauge.jobs.registry import rebuild_state
+from tidegauge.sources import sizing, tables
 from tidegauge.sources.inputs import literal_rows
+from tidegauge.sources.scratch import materialize
 from tidegauge.sources.warehouse import (
     FLOWS_DAILY,
     INVALID_REQUESTS,
@@ -42,7 +46,7 @@ from tidegauge.sources.warehouse import (
     UNDECODABLE_EVENTS,
     Warehouse,
 )
-from tidegauge.streaming import alerts, briefings, bursts, flows, landing, registry, requests
+from tidegauge.streaming import alerts, briefings, bursts, flows, landing, memory, registry, requests
 from tidegauge.streaming.runner import Pace, read_feed
 
 PACE = Pace(partitions=2)
@@ -150,15 +154,39 @@ def test_a_late_transfer_can_withdraw_an_alert(spark, warehouse, transfers, leg_
     assert spark.conf.getAll == settings
 
 
-def test_with_a_limit_on_lateness_old_hours_are_forgotten_and_stay_as_they_were(warehouse, transfers, leg_sources):
-    start = partial(alerts.start_flow_alerts, max_lateness="2 days")
-    transfers.deliver(*(transfer(W1, B0, 1_000_000, at=f"08-{day} 01:00") for day in (20, 29)))
-    work_off(warehouse, start, *leg_sources)
-    transfers.deliver(*(transfer(B0, W1, 1, at=f"08-{day} 01:00") for day in (20, 29)))
-    query = start(warehouse, *leg_sources, pace=PACE)
+def test_an_hour_across_midnight_takes_in_transfers_that_are_weeks_late(warehouse, transfers, leg_sources):
+    transfers.deliver(transfer(W1, B0, 600_000, at="08-02 00:20"), transfer(W1, B0, 1, at="08-29"))
+    work_off(warehouse, alerts.start_flow_alerts, *leg_sources)
+    transfers.deliver(transfer(W1, B0, 400_000, at="08-01 23:40"))
+    query = alerts.start_flow_alerts(warehouse, *leg_sources)
     query.awaitTermination()
-    assert {hour.day for (hour,) in values(alerts.standing_alerts(warehouse), "window_start")} == {20}
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert values(alerts.standing_alerts(warehouse), "window_start", "legs") == [(utc("08-01 23:30"), 2)]
+    assert not query.lastProgress.stateOperators
+
+
+def test_a_long_stream_keeps_few_files_and_few_superseded_versions(spark, tmp_path, transfers, monkeypatch):
+    monkeypatch.setattr(tables, "_SPARE_FILES", 2)
+    warehouse = Warehouse(spark, tmp_path / "long", keep_replaced=1)
+    earlier = literal_rows(spark, schemas.FLOWS, [flow(29, "across", "DAI", 1, 0)])
+    Warehouse(spark, tmp_path / "long").table(FLOWS_DAILY).append(earlier)
+    for number in range(6):
+        transfers.deliver(transfer(W1, B0, 1), transfer(address(number), B0, 1))
+    feed = read_feed(spark, transfers.path, schemas.TRANSFERS, files_per_batch=1)
+    work_off(warehouse, flows.start_live_flows, feed, *leg_inputs(spark, [])[1:], twice=True)
+
+    assert values(warehouse.read(FLOWS_DAILY)) == [*values(earlier), flow(29, "stargate", "USDC", 12, 0, 12, 7)]
+    assert (warehouse.read(flows.SEEN_WALLETS).count(), warehouse.read(flows.RUNNING_SUMS).count()) == (7, 2)
+    assert len(warehouse.read(flows.SEEN_WALLETS).inputFiles()) <= 2
+    inherited, _ = sorted((tmp_path / "long" / "flows_daily" / "_replaced").glob("*/*"))
+    assert values(spark.read.parquet(str(inherited)), "bridge") == [("across",)]
+
+
+@pytest.mark.parametrize("blocks", [[], [5, 17, 999, -1], list(range(0, 10_000, 77))])
+def test_a_few_ranges_cover_the_slots_of_a_batch_and_reach_the_scan(spark, blocks):
+    slots = literal_rows(spark, "id long", zip(blocks)).agg(memory.slots_of("id", 10)).first()[0]
+    near = materialize(spark.range(-50, 20_000)).where(memory.in_slots("id", slots, 10))
+    assert set(blocks) <= {block for (block,) in values(near)} and near.count() <= 77 * len(blocks)
+    assert not blocks or "PushedFilters: [Or(" in plan_of(near)
 
 
 def test_bursts_do_not_depend_on_the_order_of_arrival(spark, warehouse, transfers, leg_sources):
@@ -243,6 +271,15 @@ def test_an_old_event_that_arrives_late_does_not_overwrite_a_newer_digest(wareho
     assert values(warehouse.read(UNDECODABLE_EVENTS), "tx_hash", "position") == [(digest(1), 1)]
 
 
+def test_a_stream_adds_to_a_rebuilt_state_without_counting_twice(spark, warehouse, receipts):
+    events = [receipt(block, block, [log(event_data("2025-08-01", "c", digest(block)))]) for block in range(1, 5)]
+    rebuild_state(warehouse, literal_rows(spark, schemas.RECEIPTS, events[:2]))
+    for part in (events[1::2], events):
+        receipts.deliver(*part)
+        work_off(warehouse, registry.start_registry_state, receipts.stream())
+    assert values(warehouse.read(REGISTRY_STATE), "summary_hash", "publish_count") == [(digest(4), 4)]
+
+
 def test_tampering_raises_one_alert_even_if_it_is_undone(spark, warehouse, receipts):
     stored = literal_rows(spark, schemas.BRIEFINGS, [briefing(1, "text")])
     forged = receipt(1, 1, [log(event_data("2025-08-02")), log(event_data("2025-08-01"))], sender=W1)

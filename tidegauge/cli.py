@@ -16,6 +16,7 @@ from tidegauge.functions.days import yesterday
 from tidegauge.jobs import attestations, briefings, flows, ingest, proofs, registry, sequence
 from tidegauge.operators.address_book import seed_entries
 from tidegauge.operators.anomalies import score_bridges, score_day
+from tidegauge.operators.attestations import next_nonce
 from tidegauge.operators.generation import TextModel
 from tidegauge.operators.proofs import examine, proven
 from tidegauge.plans.catalog import QUERIES
@@ -39,6 +40,8 @@ _LEG_STREAMS = {
 }
 _OTHER_STREAMS = ("landing", "briefings", "request-outcomes", "registry-state", "tamper-alerts")
 
+_PREVIEW_ROWS, _PREVIEW_CHARS = 50, 80
+
 _TABLES = {
     spec.name: spec
     for module in (batch_tables, flow_streams, landing, alerts, bursts, briefing_stream, requests, registry_streams)
@@ -62,9 +65,9 @@ class Run:
     def inputs(self) -> Inputs:
         return Inputs(self.spark, self._required("inputs"))
 
-    @property
+    @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self._required("warehouse"))
+        return Warehouse(self.spark, self._required("warehouse"), vars(self.args).get("keep_replaced"))
 
     @property
     def scope(self) -> settings.Scope:
@@ -84,6 +87,14 @@ class Run:
     def feed(self, option: str, schema: str) -> DataFrame:
         return read_feed(self.spark, self._required(option), schema, self.args.files_per_batch, self.args.format)
 
+    def report(self, rows: DataFrame, preview: DataFrame | None = None, part: str = "") -> None:
+        """Write all ``rows`` to --output. Without it, show the start of them or of a ``preview``, and say so."""
+        if self.args.output:
+            rows.write.parquet(f"{self.args.output}/{part}")
+        else:
+            (preview or rows).show(_PREVIEW_ROWS, truncate=_PREVIEW_CHARS)
+            print(f"Up to {_PREVIEW_ROWS} rows of {_PREVIEW_CHARS} characters a value; --output writes everything.")
+
     def _required(self, option: str) -> str:
         value = getattr(self.args, option)
         if not value:
@@ -93,6 +104,8 @@ class Run:
 
 def init(run: Run) -> None:
     """Start a warehouse: put the well-known bridges into its book, or take over existing tables."""
+    if run.args.proof_shards:
+        proofs.proof_table(run.warehouse, run.args.proof_shards)
     if not run.args.from_inputs:
         flows.update_address_book(run.warehouse, seed_entries(run.spark))
         return
@@ -114,7 +127,7 @@ def init(run: Run) -> None:
 
 def ingest_files(run: Run) -> None:
     """Load exported JSON-lines transfers, setting bad and repeated rows aside."""
-    _show(ingest.ingest_transfers(run.warehouse, run.args.path, run.args.time_zone).orderBy("day"))
+    run.report(ingest.ingest_transfers(run.warehouse, run.args.path, run.args.time_zone).orderBy("day"))
 
 
 def daily_flows(run: Run) -> None:
@@ -137,7 +150,7 @@ def backfill(run: Run) -> None:
         tables=(FLOWS_DAILY, FLOWS_DATA),
         scope=run.scope,
     )
-    _show(changes.groupBy("action").count())
+    run.report(changes, changes.groupBy("action").count())
 
 
 def brief(run: Run) -> None:
@@ -151,24 +164,30 @@ def brief(run: Run) -> None:
     else:
         day = args.day or yesterday(args.time_zone)
         anomalies = score_day(stored_flows, day) if args.own_scores else run.inputs.anomalies()
-        written = briefings.run_one_briefing(run.warehouse, stored_flows, day, None, anomalies, model, **options)
-    _show(written.select("day", "chain", "route", "model", "fallback", "reason", "row_count"))
+        written = briefings.run_one_briefing(
+            run.warehouse, stored_flows, day, None, anomalies, model, again=args.again, **options
+        )
+    run.report(written, written.select("day", "chain", "route", "model", "fallback", "reason", "row_count"))
 
 
 def attest(run: Run) -> None:
-    """Queue publish calls for the briefings of a day or a range, by default yesterday's."""
+    """Queue publish calls for one chain's briefings of a day or a range, by default yesterday's."""
     args, stored = run.args, run.warehouse.read(BRIEFINGS)
     calls = attestations.run_attestations(
-        run.warehouse, stored, args.day, args.first, args.last, args.first_nonce, args.dry_run, args.time_zone
-    )
-    _show(calls.select("nonce", "day", "chain", "summary_hash", "has_anomaly", "evidence_rows").orderBy("nonce"))
+        run.warehouse,
+        stored,
+        *(args.day, args.first, args.last, args.first_nonce, args.dry_run, args.time_zone),
+        chain=None if args.all_chains else run.scope.chain,
+        sent=next_nonce(run.receipts(), args.publisher) if args.first_nonce is None else 0,
+    ).orderBy("nonce")
+    run.report(calls, calls.select("nonce", "day", "chain", "summary_hash", "has_anomaly", "evidence_rows"))
 
 
 def catch_up(run: Run) -> None:
     """Queue publish calls for just the briefings whose digest the registry lacks."""
     stored = run.warehouse.read(BRIEFINGS)
     calls = attestations.run_catch_up(run.warehouse, stored, run.receipts(), run.args.contract, run.args.publisher)
-    _show(calls.select("nonce", "day", "chain", "reason").orderBy("nonce"))
+    run.report(calls, calls.select("nonce", "day", "chain", "reason").orderBy("nonce"))
 
 
 def mirror_registry(run: Run) -> None:
@@ -180,10 +199,10 @@ def decode(run: Run) -> int:
     """Save the proofs of the given transactions, or of all proof requests. Exits with 1 if any has none."""
     hashes = run.args.hashes or run.inputs.proof_requests()
     decoded = proofs.decode_transactions(run.warehouse, hashes, run.receipts(), run.args.contract)
-    _show(decoded.proofs)
+    run.report(decoded.proofs, part="proofs")
     if decoded.unmatched.isEmpty():
         return 0
-    _show(decoded.unmatched)
+    run.report(decoded.unmatched, part="unmatched")
     return 1
 
 
@@ -191,7 +210,8 @@ def merge_proofs(run: Run) -> None:
     """Fold saved proof files and the proofs of all proof requests into the proof dataset."""
     files = read_proof_folder(run.spark, run.args.folder) if run.args.folder else run.inputs.proof_files()
     decoded = proven(examine(run.inputs.proof_requests(), run.receipts(), run.args.contract))
-    _show(proofs.merge_archive(run.warehouse, files, decoded).groupBy("action").count())
+    merged = proofs.merge_archive(run.warehouse, files, decoded)
+    run.report(merged, merged.groupBy("action").count())
 
 
 def run_all(run: Run) -> None:
@@ -200,7 +220,7 @@ def run_all(run: Run) -> None:
     days = sequence.run_sequence(
         run.warehouse, run.transfers(), run.inputs.tokens(), book, run.args.run_id, run.model(), run.scope
     )
-    _show(days.drop("summary_text").orderBy("day"))
+    run.report(days, days.drop("summary_text").orderBy("day"))
 
 
 def stream(run: Run) -> None:
@@ -210,8 +230,7 @@ def stream(run: Run) -> None:
     if args.name in _LEG_STREAMS:
         tokens, book = run.inputs.tokens(), warehouse.read(ADDRESS_BOOK)
         transfers = run.feed("feed", schemas.TRANSFERS)
-        options = {"max_lateness": args.max_lateness} if args.name == "flow-alerts" else {}
-        query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace, **options)
+        query = _LEG_STREAMS[args.name](warehouse, transfers, tokens, book, scope=run.scope, pace=pace)
     elif args.name == "landing":
         query = landing.start_landing(warehouse, run.feed("feed", schemas.TRANSFERS), args.time_zone, pace)
     elif args.name == "briefings":
@@ -245,11 +264,7 @@ def run_query(run: Run) -> None:
     if run.args.describe:
         print(inspect.getdoc(QUERIES[run.args.name]))
         return
-    result = QUERIES[run.args.name](run.spark, run.inputs.path)
-    if run.args.output:
-        result.write.parquet(run.args.output)
-    else:
-        _show(result)
+    run.report(QUERIES[run.args.name](run.spark, run.inputs.path))
 
 
 def run_sql(run: Run) -> None:
@@ -257,7 +272,7 @@ def run_sql(run: Run) -> None:
     for name in _TABLES.keys() & set(run.warehouse.folder.names()):
         if name in run.args.statement.lower():
             run.warehouse.read(_TABLES[name]).createOrReplaceTempView(name)
-    _show(run.spark.sql(run.args.statement))
+    run.report(run.spark.sql(run.args.statement))
 
 
 def compact(run: Run) -> None:
@@ -288,6 +303,9 @@ def build_parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--model", metavar="MODULE:NAME", help="a TextModel that writes the briefings")
 
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the whole result to this new Parquet folder instead of a preview")
+
     def command(name: str, action: Callable[[Run], int | None], *groups: argparse.ArgumentParser) -> Callable:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=[common, *groups])
         sub.set_defaults(action=action)
@@ -295,41 +313,44 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("init", init)
     add("--from-inputs", action="store_true", help="copy the book, flows and briefings from --inputs")
+    add("--proof-shards", type=int, help="partitions of the proof dataset; allow one per 100,000 proofs")
 
-    add = command("ingest", ingest_files)
+    add = command("ingest", ingest_files, output)
     add("path", help="file or folder of JSON lines")
 
     add = command("daily-flows", daily_flows, transfers)
     add("--day", **day)
 
-    add = command("backfill", backfill, transfers)
+    add = command("backfill", backfill, transfers, output)
     add("--first", required=True, **day)
     add("--last", required=True, **day)
     add("--run-id", help="a new name recomputes days that an earlier backfill finished")
     add("--days-per-step", type=int, default=31, help="how much work a stop can lose; default: %(default)s")
 
-    add = command("brief", brief, writing)
+    add = command("brief", brief, writing, output)
     add("--day", **day)
+    add("--again", action="store_true", help="ask for a new text and message although the day has been briefed")
     add("--requested", action="store_true", help="answer the briefing_requests table")
     add("--own-scores", action="store_true", help="score anomalies from the flows instead of using the monitor")
     add("--send-on-fallback", action="store_true", help="also queue template texts")
 
-    add = command("attest", attest)
+    add = command("attest", attest, on_chain, output)
     for option in ("--day", "--first", "--last"):
         add(option, **day)
-    add("--first-nonce", type=int, default=0)
-    add("--dry-run", action="store_true", help="show the calls without queuing them")
+    add("--all-chains", action="store_true", help="instead of just --chain")
+    add("--first-nonce", type=int, help="default: after the publisher's transactions and the queued calls")
+    add("--dry-run", action="store_true", help="deliver the calls without queuing them")
 
-    command("catch-up", catch_up, on_chain)
+    command("catch-up", catch_up, on_chain, output)
     command("mirror-registry", mirror_registry, on_chain)
 
-    add = command("decode", decode, on_chain)
+    add = command("decode", decode, on_chain, output)
     add("hashes", nargs="*", help="transaction hashes, with or without 0x")
 
-    add = command("merge-proofs", merge_proofs, on_chain)
+    add = command("merge-proofs", merge_proofs, on_chain, output)
     add("--folder", help="folder of proof files, instead of the proof_files table")
 
-    add = command("run-all", run_all, transfers, writing)
+    add = command("run-all", run_all, transfers, writing, output)
     add("--run-id", required=True, help="give the same name again to resume")
 
     add = command("stream", stream, on_chain, writing)
@@ -340,17 +361,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("--files-per-batch", type=int, default=1_000)
     add("--interval", help="such as '1 minute'; without it, stop when the feed is worked off")
     add("--send-on-fallback", action="store_true", help="for briefings: also queue template texts")
-    add("--max-lateness", help="for flow-alerts: forget hours older than this, such as '14 days'")
-    add("--partitions", type=int, help="state partitions; default: one per core")
+    add("--keep-replaced", type=int, default=10, help="superseded versions of its own to keep; default: %(default)s")
+    add("--partitions", type=int, help="shuffle partitions; default: the session's")
 
     command("close-days", close_days)
 
-    add = command("query", run_query)
+    add = command("query", run_query, output)
     add("name", nargs="?", choices=QUERIES, metavar="NAME")
     add("--describe", action="store_true", help="say what the query returns instead of running it")
-    add("--output", help="write the result to this new Parquet folder instead of showing it")
 
-    add = command("sql", run_sql)
+    add = command("sql", run_sql, output)
     add("statement")
 
     add = command("compact", compact)
@@ -365,9 +385,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
         return args.action(Run(args, spark)) or 0
-    except batch_tables.MissingTable as error:
+    except (batch_tables.MissingTable, attestations.NonceInUse) as error:
         raise SystemExit(f"tidegauge {args.command}: {error}") from None
-
-
-def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=80)

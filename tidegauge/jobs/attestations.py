@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
 from tidegauge.operators.attestations import attest, next_nonce, pending, publish_calls, select_briefings
@@ -12,23 +13,38 @@ from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.warehouse import PUBLISH_CALLS, Warehouse
 
 
+class NonceInUse(ValueError):
+    """Of two calls with the same nonce, only one could ever be sent."""
+
+
 def run_attestations(
     warehouse: Warehouse,
     briefings: DataFrame,
     day: date | None = None,
     first: date | None = None,
     last: date | None = None,
-    first_nonce: int = 0,
+    first_nonce: int | None = None,
     dry_run: bool = False,
     time_zone: str = TIME_ZONE,
+    chain: str | None = None,
+    sent: int = 0,
 ) -> DataFrame:
     """Queue a numbered call for each briefing of ``day``, or of ``first`` to ``last``, or of yesterday.
 
-    Returns the calls. A dry run returns the same rows and leaves the warehouse alone.
+    With a ``chain``, only its briefings count. A call that is queued already stays as it is. New ones are
+    numbered on from the queue, or from the number of transactions that the publisher has ``sent`` if that is
+    higher. A ``first_nonce`` overrides this, but is refused if it would give two queued calls the same nonce.
+
+    Returns the calls of the selected briefings. A dry run returns the same rows and leaves the warehouse alone.
     """
-    calls = publish_calls(attest(select_briefings(briefings, day, first, last, time_zone)), first_nonce)
+    selected = select_briefings(briefings, day, first, last, time_zone)
+    records = attest(selected if chain is None else selected.where(F.col("chain") == chain))
+    if (warehouse.folder / PUBLISH_CALLS.name).exists():
+        queue = warehouse.read(PUBLISH_CALLS) if dry_run else warehouse.table(PUBLISH_CALLS).read()
+        calls = _continue_queue(queue.where("nonce IS NOT NULL"), materialize(records), first_nonce, sent)
+    else:
+        calls = materialize(publish_calls(records, sent if first_nonce is None else first_nonce))
     if not dry_run:
-        calls = materialize(calls)
         warehouse.table(PUBLISH_CALLS).upsert(calls)
     return calls
 
@@ -56,3 +72,14 @@ def run_catch_up(
     settled = queue.read().where("nonce IS NOT NULL").join(calls, list(PUBLISH_CALLS.keys), "left_anti")
     queue.upsert(calls.unionByName(settled.drop("nonce"), allowMissingColumns=True))
     return calls
+
+
+def _continue_queue(queued: DataFrame, records: DataFrame, first_nonce: int | None, sent: int) -> DataFrame:
+    """The queued call of each record that has one, and new calls for the others."""
+    keys = list(PUBLISH_CALLS.keys)
+    new = records.join(queued, keys, "left_anti")
+    if first_nonce is None:
+        first_nonce = max(sent, queued.agg(F.max("nonce") + 1).first()[0] or 0)
+    elif taken := queued.where(F.col("nonce").between(first_nonce, first_nonce + new.count() - 1)).first():
+        raise NonceInUse(f"nonce {taken.nonce} is held by the queued call for {taken.day} on {taken.chain}")
+    return materialize(publish_calls(new, first_nonce).unionByName(queued.join(records, keys, "left_semi")))

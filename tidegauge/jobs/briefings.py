@@ -1,7 +1,9 @@
 """The briefing job: from requests to stored briefings and queued messages."""
 
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +16,27 @@ from tidegauge.operators.briefings import (
     messages,
     outcome_reason,
     replies_to,
-    with_recorded_summary,
+    usable_text,
     with_summary,
     with_template_text,
 )
-from tidegauge.operators.contrast import Baseline, day_range, needed_for
+from tidegauge.operators.contrast import Baseline, distinct_days, in_weeks_to
 from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.generation import TextModel, generate_replies
-from tidegauge.operators.snapshots import supporting_rows, with_payload, with_snapshot
+from tidegauge.operators.requests import TARGET_KEY
+from tidegauge.operators.snapshots import supporting_rows, with_snapshot
 from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.warehouse import BRIEFINGS, INVALID_REQUESTS, OUTBOX, Warehouse
+from tidegauge.sources.sizing import narrowed
+from tidegauge.sources.tables import Table
+from tidegauge.sources.warehouse import BRIEFINGS, INVALID_REQUESTS, MODEL_TEXTS, OUTBOX, Warehouse
 
 # Where the texts come from: a model to call, a table of its recorded replies, or nowhere.
 Writer = TextModel | DataFrame | None
 
 _TARGET_SCHEMA = "day date, chain string, request_id bigint, received_at timestamp"
+_REPLY_COLUMNS = (*MODEL_TEXTS.keys, "model", "reply_text", "error_text")
 
 
 def compose_briefings(
@@ -40,12 +46,16 @@ def compose_briefings(
     writer: Writer = None,
     pair_baseline: Baseline = "sum",
     into: Scratch | None = None,
+    memory: Table | None = None,
 ) -> DataFrame:
     """Write the briefing of each target, without storing it.
 
     To the targets' columns this adds ``route``, ``model``, ``summary_text``, ``fallback``, ``reason``,
     ``source_rows_json``, ``truncated`` and ``row_count``. The result is saved, by default until the
     application ends, so whoever reads it sees the same texts and the model is not asked again.
+
+    ``memory`` is a ``MODEL_TEXTS`` table. Usable texts are added to it as they come in, and a request that
+    has one there keeps it, whatever the ``writer`` would say now.
     """
     spark = targets.sparkSession
     if anomalies is None:
@@ -54,19 +64,20 @@ def compose_briefings(
         writer = literal_rows(spark, schemas.MODEL_REPLIES)
 
     with Scratch(spark) as scratch:
-        routes, days = scratch.save_and_measure(request_ops.route(targets, anomalies), day_range())
-        flows = needed_for(flows, *days)
-        rows, templated = run_together(
+        routes, days = scratch.save_and_measure(request_ops.route(targets, anomalies), distinct_days())
+        flows = in_weeks_to(flows, days)
+        by_model = isinstance(writer, TextModel)
+        rows, templated, replies = run_together(
             spark,
             lambda: supporting_rows(routes, flows, pair_baseline, scratch),
             lambda: scratch.save(with_template_text(routes, flows)),
+            lambda: None if by_model else _replies(routes, partial(_look_up, replies=writer), memory, scratch),
         )
-        if isinstance(writer, TextModel):
+        if by_model:
             rows = scratch.save(rows)
-            texts = with_summary(templated, scratch.save(generate_replies(with_payload(routes, rows), writer)))
-        else:
-            texts = with_recorded_summary(templated, replies_to(routes, writer))
-        return (into or Scratch(spark)).save(with_snapshot(texts.withColumn("reason", outcome_reason()), rows))
+            replies = _replies(routes, partial(generate_replies, rows=rows, model=writer), memory, scratch)
+        texts = with_summary(templated, replies).withColumn("reason", outcome_reason())
+        return (into or Scratch(spark)).save(with_snapshot(texts, rows))
 
 
 def store_briefings(warehouse: Warehouse, briefings: DataFrame, keys: tuple[str, ...] = BRIEFINGS.keys) -> None:
@@ -97,13 +108,18 @@ def run_briefings(
     send_on_fallback: bool = False,
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Compose, store and queue the briefings that ``requests`` ask for; quarantine those with a bad day."""
-    resolved = request_ops.resolve(requests, scope)
-    briefings, _ = run_together(
-        warehouse.spark,
-        lambda: compose_briefings(request_ops.targets(resolved), flows, anomalies, writer),
-        lambda: warehouse.table(INVALID_REQUESTS).insert_new(resolved.where("NOT valid")),
-    )
+    """Compose, store and queue the briefings that ``requests`` ask for; quarantine those with a bad day.
+
+    A rerun asks the ``writer`` only about the requests that have no usable text yet.
+    """
+    memory = warehouse.table(MODEL_TEXTS)
+    with Scratch(warehouse.spark) as scratch:
+        resolved = scratch.save(request_ops.resolve(requests, scope))
+        briefings, _ = run_together(
+            warehouse.spark,
+            lambda: compose_briefings(request_ops.targets(resolved), flows, anomalies, writer, memory=memory),
+            lambda: warehouse.table(INVALID_REQUESTS).insert_new(resolved.where("NOT valid")),
+        )
     deliver(warehouse, briefings, send_on_fallback)
     return briefings
 
@@ -117,12 +133,47 @@ def run_one_briefing(
     model: TextModel | None = None,
     send_on_fallback: bool = False,
     scope: Scope = DEFAULT_SCOPE,
+    again: bool = False,
 ) -> DataFrame:
-    """``run_briefings`` for one day and chain, by default yesterday on the scope's chain."""
+    """``run_briefings`` for one day and chain, by default yesterday on the scope's chain.
+
+    Such direct requests have the ids -1, -2 and so on. A rerun repeats the latest one, so it keeps a usable
+    text and adds no message. With ``again`` it is a new request, which gets a new text and a new message.
+    """
     day, chain = day or yesterday(scope.time_zone), (chain or scope.chain).lower()
-    targets = literal_rows(warehouse.spark, _TARGET_SCHEMA, [(day, chain, None, datetime.now(UTC))])
+    of_target = (F.col("day") == day) & (F.col("chain") == chain)
+    memory, outbox = map(warehouse.table, (MODEL_TEXTS, OUTBOX))
+    answered, queued = (t.read([day.isoformat()[:7]]).where(of_target).select("request_id") for t in (memory, outbox))
+    latest = min(answered.union(queued).agg(F.min("request_id")).first()[0] or 0, 0)
+    request_id = latest if latest and not again else latest - 1
+
+    targets = literal_rows(warehouse.spark, _TARGET_SCHEMA, [(day, chain, request_id, datetime.now(UTC))])
     if anomalies is not None:
-        anomalies = anomalies.where((F.col("day") == day) & (F.col("chain") == chain))
-    briefings = compose_briefings(targets, select_flows(flows, chain), anomalies, model)
+        anomalies = anomalies.where(of_target)
+    briefings = compose_briefings(targets, select_flows(flows, chain), anomalies, model, memory=memory)
     deliver(warehouse, briefings, send_on_fallback)
     return briefings
+
+
+def _replies(
+    routes: DataFrame, ask: Callable[[DataFrame], Iterable[DataFrame]], memory: Table | None, scratch: Scratch
+) -> DataFrame:
+    """The reply to each route's request, if any: from ``memory``, or else from one of the waves of ``ask``."""
+    known = literal_rows(routes.sparkSession, MODEL_TEXTS.schema)
+    if memory and not memory.is_empty():
+        stored = narrowed(memory.read(memory.partitions_of(routes)), routes.select(*TARGET_KEY), TARGET_KEY)
+        known = scratch.save(stored.join(routes, list(MODEL_TEXTS.keys), "left_semi"))
+        routes = routes.join(known, TARGET_KEY, "left_anti")
+    waves = []
+    for wave in ask(routes):
+        waves.append(scratch.save(wave.select(*_REPLY_COLUMNS)))
+        if memory:
+            memory.append(waves[-1].where(usable_text().isNotNull()))
+    known = known.withColumn("error_text", F.lit(None).cast("string"))
+    return known.unionByName(scratch.together(waves)) if waves else known
+
+
+def _look_up(routes: DataFrame, replies: DataFrame) -> list[DataFrame]:
+    """The recorded replies, as a single wave. Repeated ones count once."""
+    requests = routes.select(*MODEL_TEXTS.keys)
+    return [requests.join(replies_to(requests, replies).dropDuplicates(["request_id"]), "request_id")]

@@ -16,7 +16,7 @@ def ingest_transfers(warehouse: Warehouse, path: str, time_zone: str = TIME_ZONE
     """Store each good transfer in the JSON-lines files at ``path`` once, with its earliest arrival.
 
     Bad rows and unreadable lines go to a quarantine table. Returns, per local day, how many rows were
-    read, and how many of those were bad, repeats, or are now in the table.
+    read, and how many of those were bad, repeated another or a stored row, or were added to the table.
     """
     with Scratch(warehouse.spark) as scratch:
         distinct = scratch.save(
@@ -25,26 +25,22 @@ def ingest_transfers(warehouse: Warehouse, path: str, time_zone: str = TIME_ZONE
             .agg(F.min("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
             .withColumns({"day": local_day("block_timestamp", time_zone), "reason": defect()})
         )
-        counts, *_ = run_together(
+        inserted, _ = run_together(
             warehouse.spark,
-            lambda: materialize(_daily_counts(distinct)),
-            lambda: warehouse.table(BAD_TRANSFERS).insert_new(distinct.where("reason IS NOT NULL")),
             lambda: warehouse.table(TRANSFERS).insert_or_correct(
-                distinct.where("reason IS NULL"), supersedes=lambda new, old: new["loaded_at"] < old["loaded_at"]
+                distinct.where("reason IS NULL"), lambda new, old: new["loaded_at"] < old["loaded_at"], scratch
             ),
+            lambda: warehouse.table(BAD_TRANSFERS).insert_new(distinct.where("reason IS NOT NULL")),
         )
-    return counts
+        return materialize(_daily_counts(distinct, inserted))
 
 
-def _daily_counts(distinct: DataFrame) -> DataFrame:
-    good = F.isnull("reason")
+def _daily_counts(distinct: DataFrame, inserted: DataFrame) -> DataFrame:
+    read = distinct.selectExpr("day", "copies AS rows_read", "nvl2(reason, copies, 0) AS rows_bad", "0 AS rows_stored")
     return (
-        distinct.where("day IS NOT NULL")
+        read.union(inserted.selectExpr("day", "0", "0", "1"))
+        .where("day IS NOT NULL")
         .groupBy("day")
-        .agg(
-            F.sum("copies").alias("rows_read"),
-            F.sum(F.when(good, 0).otherwise(F.col("copies"))).alias("rows_bad"),
-            F.sum(F.when(good, F.col("copies") - 1).otherwise(0)).alias("rows_repeated"),
-            F.count_if(good).alias("rows_stored"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in read.columns[1:]))
+        .selectExpr("day", "rows_read", "rows_bad", "rows_read - rows_bad - rows_stored rows_repeated", "rows_stored")
     )

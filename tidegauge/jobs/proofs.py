@@ -1,5 +1,6 @@
 """The jobs that maintain the JSON dataset of proofs, with one record per transaction."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,10 @@ from tidegauge.concurrency import run_together
 from tidegauge.functions.text import canonical_hash
 from tidegauge.operators import proofs
 from tidegauge.sources.inputs import literal_rows
-from tidegauge.sources.scratch import materialize
-from tidegauge.sources.warehouse import FAILED_LOOKUPS, INVALID_PROOF_FILES, PROOFS, Warehouse
+from tidegauge.sources.scratch import Scratch, materialize
+from tidegauge.sources.sizing import narrowed
+from tidegauge.sources.tables import Table, shard_of
+from tidegauge.sources.warehouse import DEFAULT_PROOF_SHARDS, FAILED_LOOKUPS, INVALID_PROOF_FILES, PROOFS, Warehouse
 
 _MOST_HASHES_IN_A_FILTER = 100
 
@@ -59,18 +62,36 @@ def merge_archive(warehouse: Warehouse, files: DataFrame, decoded: DataFrame) ->
     A decoded proof replaces whatever there is; a file only supplies a transaction that the dataset
     lacks. Returns the dataset as read back, with each record's ``action``: inserted, replaced or kept.
     """
-    stored = proofs.from_records(warehouse.table(PROOFS).read())
-    from_files = proofs.latest_saved(read_archive(warehouse, files)).join(stored, "tx_hash", "left_anti")
-    merged = materialize(proofs.overlay(stored.unionByName(from_files), decoded))
-    store_proofs(warehouse, merged)
-    actions = merged.select("tx_hash", "action")
-    return stored_proofs(warehouse).join(actions, "tx_hash").select(*proofs.PROOF_COLUMNS, "action")
+    dataset = proof_table(warehouse)
+    with Scratch(warehouse.spark) as scratch:
+        stored, decoded = scratch.save(proofs.from_records(dataset.read())), scratch.save(decoded)
+        from_files = proofs.latest_saved(read_archive(warehouse, files)).join(stored, "tx_hash", "left_anti")
+        touched = narrowed(stored, decoded.select("tx_hash"), "tx_hash").join(decoded, "tx_hash", "left_semi")
+        before = touched.select("tx_hash", F.struct(*proofs.PROOF_COLUMNS).alias("before"))
+        merged = materialize(proofs.overlay(from_files, decoded).join(before, "tx_hash", "left"))
+    is_new, unchanged = F.isnull("before"), F.struct(*proofs.PROOF_COLUMNS) == F.col("before")
+    dataset.apply_changes(proofs.to_records(merged.where(is_new)), proofs.to_records(merged.where(~unchanged)))
+    actions = merged.select("tx_hash", F.when(is_new, F.col("action")).otherwise("replaced").alias("action"))
+    written = stored_proofs(warehouse).join(actions, "tx_hash", "left").fillna("kept", "action")
+    return written.select(*proofs.PROOF_COLUMNS, "action")
 
 
 def store_proofs(warehouse: Warehouse, new_proofs: DataFrame) -> None:
     """Add proofs to the dataset, replacing any different record of the same transaction."""
-    records = proofs.to_records(new_proofs)
-    warehouse.table(PROOFS).insert_or_correct(records, supersedes=lambda new, old: ~new.eqNullSafe(old))
+    with Scratch(warehouse.spark) as scratch:
+        proof_table(warehouse).insert_or_correct(proofs.to_records(new_proofs), lambda new, old: new != old, scratch)
+
+
+def proof_table(warehouse: Warehouse, shards: int | None = None) -> Table:
+    """Open the dataset for writing. A new one is given a number of ``shards``, which is stored with it for good."""
+    dataset = warehouse.table(PROOFS)
+    setting = dataset.folder / "_shards"
+    if not setting.names():
+        (setting / str(shards if shards and dataset.is_empty() else DEFAULT_PROOF_SHARDS)).create()
+    (stored,) = map(int, setting.names())
+    if shards not in (None, stored):
+        raise ValueError(f"The proof dataset already has {stored} shards")
+    return warehouse.table(replace(PROOFS, partition_by=(shard_of("txHash", stored),)))
 
 
 def stored_proofs(warehouse: Warehouse) -> DataFrame:

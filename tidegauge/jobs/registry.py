@@ -10,21 +10,22 @@ from tidegauge.sources.warehouse import REGISTRY_STATE, UNDECODABLE_EVENTS, Ware
 
 
 def rebuild_state(warehouse: Warehouse, receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataFrame:
-    """Store the latest digest per key from all of the registry's receipts, and return the table.
+    """Replace the state table by the latest digest per key in all of the registry's receipts, and return it.
 
-    Events that cannot be decoded are quarantined with their raw data.
+    The quarantine is replaced too, by the events that cannot be decoded, with their raw data.
     """
     with Scratch(warehouse.spark) as scratch:
         events = scratch.save(distinct_events(decode_events(receipts, contract)))
+        state = keyed_state(latest_entries(events.where("valid")))
+        rebuilt = state.selectExpr("*", "block_number AS rebuilt_through", "NULL AS batch")
         run_together(
             warehouse.spark,
-            lambda: store_entries(warehouse, latest_entries(events.where("valid"))),
-            lambda: warehouse.table(UNDECODABLE_EVENTS).insert_new(events.where("NOT valid")),
+            lambda: warehouse.table(REGISTRY_STATE).replace_all(rebuilt),
+            lambda: warehouse.table(UNDECODABLE_EVENTS).replace_all(events.where("NOT valid")),
         )
-    return warehouse.read(REGISTRY_STATE)
+    return stored_state(warehouse)
 
 
-def store_entries(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Upsert ``latest_entries`` into the state table."""
-    with Scratch(warehouse.spark) as scratch:
-        warehouse.table(REGISTRY_STATE).upsert(scratch.save(keyed_state(entries)))
+def stored_state(warehouse: Warehouse) -> DataFrame:
+    """The latest publication and the number of publications per registry key."""
+    return warehouse.read(REGISTRY_STATE).drop("log_index", "position", "rebuilt_through", "batch")

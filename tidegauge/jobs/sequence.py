@@ -1,5 +1,7 @@
 """The whole sequence in one run: transfers to flows, anomalies, briefings and attestation records."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ from tidegauge.operators.generation import TextModel
 from tidegauge.operators.legs import match_legs
 from tidegauge.operators.requests import TARGET_KEY, route
 from tidegauge.settings import DEFAULT_SCOPE, Scope
-from tidegauge.sources.scratch import Scratch
+from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.tables import TableSpec
-from tidegauge.sources.warehouse import ATTESTATIONS, BRIEFINGS, FLOWS_DAILY, Warehouse
+from tidegauge.sources.warehouse import ATTESTATIONS, BRIEFINGS, SEQUENCE_FLOWS, Warehouse
 
 
 def run_sequence(
@@ -27,29 +29,34 @@ def run_sequence(
     model: TextModel | None = None,
     scope: Scope = DEFAULT_SCOPE,
 ) -> DataFrame:
-    """Store the flows of all ``transfers``, then brief and attest every day on which the chain has flows.
+    """Store the flows of all ``transfers``, then brief and attest every day on which they have flows.
 
-    Anomalies are scored from the flows themselves, and without a ``model`` the briefings use the
-    template. Each stage reads what the one before has stored, and a restart with the same ``run_id``
-    goes on after the last finished stage. Returns each day's route, text and attestation.
+    Anomalies and evidence come from this run's flows alone, and other days' briefings are left as they are.
+    Without a ``model`` the briefings use the template. Each stage reads what the one before has stored, and
+    a restart with the same ``run_id`` goes on after the last finished stage. Returns each day's route, text
+    and attestation.
     """
     progress = Progress(warehouse, "sequence", run_id)
     finished = progress.finished()
-
-    def stored(spec: TableSpec) -> DataFrame:
-        return warehouse.table(spec).read().where(F.col("chain") == scope.chain)
+    run_flows, run = warehouse.table(SEQUENCE_FLOWS), sha256(run_id.encode()).hexdigest()
 
     if "flows" not in finished:
         with Scratch(warehouse.spark) as scratch:
-            store_flows(warehouse, *flows_and_rejects(match_legs(transfers, tokens, book, scope), scratch))
+            flows, rejects = flows_and_rejects(match_legs(transfers, tokens, book, scope), scratch)
+            store_flows(warehouse, flows, rejects)
+            run_flows.replace_partitions(flows.withColumn("run", F.lit(run)), covering=[(run,)])
         progress.mark("flows")
-    flows = stored(FLOWS_DAILY)
-    anomalies = score_bridges(flows)
+    flows = run_flows.read([run]).drop("run")
+    anomalies, targets = score_bridges(flows), materialize(flows.select(*TARGET_KEY).distinct())
+
+    def stored(spec: TableSpec) -> DataFrame:
+        table = warehouse.table(spec)
+        rows = table.read(table.partitions_of(targets)).withColumn("day", F.col("day").cast("date"))
+        return rows.join(targets, TARGET_KEY, "left_semi")
 
     if "briefings" not in finished:
         unrequested = {"request_id": F.lit(None).cast("bigint"), "received_at": F.current_timestamp()}
-        targets = flows.select(*TARGET_KEY).distinct().withColumns(unrequested)
-        store_briefings(warehouse, compose_briefings(targets, flows, anomalies, model))
+        store_briefings(warehouse, compose_briefings(targets.withColumns(unrequested), flows, anomalies, model))
         progress.mark("briefings")
     briefings = stored(BRIEFINGS)
 
@@ -57,10 +64,9 @@ def run_sequence(
         with Scratch(warehouse.spark) as scratch:
             warehouse.table(ATTESTATIONS).upsert(scratch.save(attest(briefings)))
         progress.mark("attestations")
-    records = stored(ATTESTATIONS).withColumn("day", F.col("day").cast("date"))
 
     return (
         route(briefings, anomalies)
-        .join(records, TARGET_KEY)
+        .join(stored(ATTESTATIONS), TARGET_KEY)
         .select(*TARGET_KEY, "route", "summary_text", "summary_hash", "has_anomaly", "evidence_rows")
     )

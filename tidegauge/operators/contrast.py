@@ -5,7 +5,7 @@ seven days before. Every window runs along one daily series, so its size is boun
 ``flows`` has one row per key, as the flow table does.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tidegauge.functions.days import days_before, on_day_before
 from tidegauge.functions.money import ratio, relative_change
 from tidegauge.operators.flows import FLOW_KEY, FLOW_MEASURES
-from tidegauge.operators.rows import magnitude_section, with_totals_before
+from tidegauge.operators.rows import magnitude_section, range_section, with_totals_before
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.sizing import for_skewed_join
+from tidegauge.sources.sizing import BROADCAST_BYTES, broadcast_if_small, for_skewed_join
 
 Baseline = Literal["sum", "mean"]
 
@@ -35,14 +35,22 @@ _AMOUNTS = ("in_usd", "out_usd", "net_usd")
 _MEASURES = (*_AMOUNTS, "txs", "uw")
 
 
-def day_range() -> Column:
-    """Aggregate: the first and the last ``day``, as text for ``needed_for``."""
-    return F.array(F.min("day"), F.max("day")).cast("array<string>")
+def distinct_days() -> Column:
+    """Aggregate: the values of ``day``, counted from 1970, for ``in_weeks_to``. The calendar bounds their number."""
+    return F.collect_set(F.unix_date("day"))
 
 
-def needed_for(flows: DataFrame, first: str | None, last: str | None) -> DataFrame:
-    """The flows of a range of days and of the week before it. Constant bounds let Spark skip all other days."""
-    return flows.where(F.col("day").between(F.date_sub(F.lit(first), WEEK_DAYS), last))
+def in_weeks_to(flows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The flows of some days and of the week before each. As constants, the days let Spark skip all others."""
+    needed = sorted({day - back for day in days for back in range(WEEK_DAYS + 1)})
+    return flows.where(f"day IN ({', '.join(f'date_from_unix_date({day})' for day in needed) or 'NULL'})")
+
+
+def needed_for(flows: DataFrame, targets: DataFrame, days: Collection[int]) -> DataFrame:
+    """The flows of each saved target's own chain, on its day and in the week before. ``days`` are the targets'."""
+    week = F.explode(F.sequence(F.date_sub("day", WEEK_DAYS), "day")).alias("day")
+    keys = broadcast_if_small(targets.select(week, "chain"), BROADCAST_BYTES // (WEEK_DAYS + 1))
+    return in_weeks_to(flows, days).join(keys, _TARGET, "left_semi")
 
 
 def chain_totals(flows: DataFrame) -> DataFrame:
@@ -62,7 +70,7 @@ def contrast_chains(flows: DataFrame, targets: DataFrame) -> DataFrame:
 
     A target without flows keeps its row, with null figures of its own but with its baselines.
     """
-    return _chain_rows(flows, targets).drop("pairs")
+    return _chain_rows(flows, targets.select(*_TARGET).dropna().distinct()).drop("pairs")
 
 
 def contrast_pairs(flows: DataFrame, baseline: Baseline = "sum") -> DataFrame:
@@ -81,15 +89,17 @@ def build_report(
 ) -> DataFrame:
     """Per target: its chain row, then its rows of ``contrast_pairs``, largest absolute net first.
 
-    The report has no limit. The chain rows are saved first, in ``scratch`` if one is given. They show
-    which days' pairs are needed, and whether any target is too wide to be ranked in one task.
+    The report has no limit. The targets and the chain rows are saved first, in ``scratch`` if one is given.
+    They show which flows are needed at all, and whether any target is too wide to be ranked in one task.
     """
     scratch = scratch or Scratch(flows.sparkSession)
-    extent = F.struct(F.max("pairs"), day_range())
-    chains, (widest, days) = scratch.save_and_measure(_chain_rows(flows, targets), extent)
-    compared = _compare(_short_names(needed_for(flows, *days)), _PAIR, _AMOUNTS, pair_baseline).drop(*_MEASURES)
+    targets, days = scratch.save_and_measure(targets.select(*_TARGET).dropna().distinct(), distinct_days())
+    flows = needed_for(flows, targets, days)
+    chains, widest = scratch.save_and_measure(_chain_rows(flows, targets), F.max("pairs"))
+    by_name = range_section(flows, F.array("bridge", "token_symbol")) if (widest or 0) > MOST_PAIRS_PER_TASK else None
+    compared = _compare(_short_names(flows), _PAIR, _AMOUNTS, pair_baseline).drop(*_MEASURES)
     wanted = compared.join(chains.select(*_TARGET, F.col("net_usd_d").alias("net_usd_overall")), _TARGET)
-    pairs = _ranked(wanted, in_bands=(widest or 0) > MOST_PAIRS_PER_TASK).select(
+    pairs = _ranked(wanted, by_name).select(
         F.lit(BRIDGE_LEVEL).alias("level"), *compared.columns, _share_of_chain(), (F.col("rank") + 1).alias("rank")
     )
     totals = chains.drop("pairs").selectExpr(
@@ -119,19 +129,18 @@ def week_means(flows: DataFrame) -> DataFrame:
 
 
 def _chain_rows(flows: DataFrame, targets: DataFrame) -> DataFrame:
-    requested = targets.select(*_TARGET).dropna().distinct().withColumn("requested", F.lit(True))
-    series = chain_totals(flows).join(requested, _TARGET, "full")
+    series = chain_totals(flows).join(targets.withColumn("requested", F.lit(True)), _TARGET, "full")
     return _compare(series, ["chain"], _MEASURES, "mean").where("requested").drop("requested", *_MEASURES)
 
 
-def _ranked(pairs: DataFrame, in_bands: bool) -> DataFrame:
-    """Add each pair's ``rank`` in its target, sorting the target either whole or in bands of magnitude."""
+def _ranked(pairs: DataFrame, by_name: Column | None) -> DataFrame:
+    """Add each pair's ``rank`` in its target: sorted whole, or in bands of magnitude if names have sections."""
     size = F.abs(F.zeroifnull("net_usd_d"))
     order = [size.desc(), "bridge", "token_symbol"]
-    if not in_bands:
+    if by_name is None:
         return pairs.withColumn("rank", F.row_number().over(Window.partitionBy(*_TARGET).orderBy(*order)))
     # Pairs without a net all tie, so their band is cut further, by name.
-    band = [magnitude_section(size, per_doubling=16), F.when(size == 0, F.ascii("bridge")).otherwise(-1)]
+    band = [magnitude_section(size, per_doubling=16), F.when(size == 0, by_name).otherwise(-1)]
     counted = with_totals_before(pairs.withColumn("pairs", F.lit(1)), _TARGET, band, order, ["pairs"])
     return counted.withColumn("rank", F.col("pairs_before") + 1)
 

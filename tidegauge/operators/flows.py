@@ -47,6 +47,12 @@ def combine_wallet_flows(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*FLOW_KEY).agg(*measures)
 
 
+def flows_from_sums(sums: DataFrame) -> DataFrame:
+    """``daily_flows`` from sums of ``wallet_flows`` whose distinct ``wallets`` have been counted already."""
+    measures = _measures(F.col("in_usd"), F.col("out_usd"), F.sum("tx_count"), F.sum("wallets"))
+    return sums.groupBy(*FLOW_KEY).agg(*measures)
+
+
 def flows_and_rejects(
     matched_legs: DataFrame,
     scratch: Scratch,

@@ -1,22 +1,28 @@
 """Calling a caller-supplied text model for many targets at once."""
 
 import json
+import math
 import sys
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import Thread
 from typing import Protocol
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidegauge.operators.requests import TARGET_KEY, by_route
+from tidegauge.operators.snapshots import with_payload
+from tidegauge.schemas import struct_type
 
 # Tasks get this module's code with the function, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_REPLY_SCHEMA = "day date, chain string, model string, reply_text string, error_text string"
+_REPLY_SCHEMA = "day date, chain string, request_id bigint, model string, reply_text string, error_text string"
 
 
 class Generate(Protocol):
@@ -46,7 +52,12 @@ class Prompts:
 
 @dataclass(frozen=True)
 class TextModel:
-    """A text model and how to call it. At most ``calls_per_task`` calls are open in each task."""
+    """A text model and how to call it.
+
+    A task waits for ``calls_per_task`` calls at a time, each for ``timeout_seconds``. It has about
+    ``targets_per_task`` targets, which is what a lost executor makes it repeat. Replies are handed on after
+    each wave of ``tasks_per_core`` tasks per core, which is what a stopped job repeats.
+    """
 
     name: str
     generate: Generate
@@ -54,6 +65,9 @@ class TextModel:
     temperature: float = 0.2
     max_tokens: int = 900
     calls_per_task: int = 4
+    timeout_seconds: float = 120
+    targets_per_task: int = 100
+    tasks_per_core: int = 4
 
 
 def with_prompt(payloads: DataFrame, prompts: Prompts) -> DataFrame:
@@ -61,31 +75,46 @@ def with_prompt(payloads: DataFrame, prompts: Prompts) -> DataFrame:
     return payloads.withColumn("prompt", by_route(prompts.anomaly, prompts.contrast))
 
 
-def generate_replies(payloads: DataFrame, model: TextModel) -> DataFrame:
-    """``day, chain, model, reply_text, error_text`` for each payload. A failed call affects only its row.
+def generate_replies(routes: DataFrame, rows: DataFrame, model: TextModel) -> Iterator[DataFrame]:
+    """Wave by wave, ``day, chain, request_id, model, reply_text, error_text`` for saved routes and their rows.
 
-    Models do not repeat themselves, so save the result before reading it twice.
+    A call that fails or hangs affects only its row. Models do not repeat themselves, so save each wave
+    before reading it twice.
     """
 
-    def ask(prompt: str, payload: str) -> tuple[str | None, str | None]:
+    def call(reply: Future, prompt: str, payload: str) -> None:
         try:
-            reply = model.generate(prompt, payload, temperature=model.temperature, max_tokens=model.max_tokens)
+            text = model.generate(prompt, payload, temperature=model.temperature, max_tokens=model.max_tokens)
             # Encoding here makes a reply that is not valid text fail its own row instead of the task.
-            return None if reply is None else reply.encode().decode(), None
+            reply.set_result(None if text is None else text.encode().decode())
+        except Exception as error:
+            reply.set_exception(error)
+
+    def ask(target: dict) -> dict:
+        reply = Future()
+        # A hung call cannot be stopped, but a daemon thread can be left behind.
+        Thread(target=call, args=(reply, target["prompt"], target["payload_json"]), daemon=True).start()
+        try:
+            return target | {"reply_text": reply.result(model.timeout_seconds)}
         except Exception as error:
-            return None, ascii(error)
+            return target | {"error_text": ascii(error)}
 
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(model.calls_per_task) as pool:
             for batch in batches:
-                answers = list(pool.map(ask, batch["prompt"], batch["payload_json"]))
-                replies = pd.DataFrame(answers, batch.index, ["reply_text", "error_text"], dtype=object)
-                yield batch[["day", "chain"]].assign(model=model.name).join(replies)
-
-    # Calls are slow however small the rows are, so the work is spread by cores rather than by bytes.
-    tasks = payloads.sparkSession.sparkContext.defaultParallelism
-    calls = with_prompt(payloads, model.prompts).select(*TARGET_KEY, "prompt", "payload_json")
-    return calls.repartition(tasks, *TARGET_KEY).mapInPandas(ask_all, _REPLY_SCHEMA)
+                yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch.to_pylist())), schema)
+
+    schema = to_arrow_schema(struct_type(_REPLY_SCHEMA))
+    targets, cores = routes.count(), routes.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(targets / (cores * model.tasks_per_core * model.targets_per_task))
+    for wave in range(waves):
+        # Calls are slow however small the rows are, so tasks are sized by targets. The payloads are built in them.
+        tasks = max(min(targets, cores), math.ceil(targets / waves / model.targets_per_task))
+        in_wave = F.pmod(F.xxhash64(*TARGET_KEY), waves) == wave
+        payloads = with_payload(*(side.where(in_wave).repartition(tasks, *TARGET_KEY) for side in (routes, rows)))
+        calls = with_prompt(payloads, model.prompts).withColumn("model", F.lit(model.name))
+        asked = calls.select(*TARGET_KEY, "request_id", "model", "prompt", "payload_json")
+        yield asked.mapInArrow(ask_all, _REPLY_SCHEMA)
 
 
 def write_headline(prompt: str, payload: str, *, temperature: float, max_tokens: int) -> str:

@@ -96,19 +96,24 @@ def bursts(legs: DataFrame, max_gap_seconds: int = MAX_BURST_GAP_SECONDS) -> Dat
     )
 
 
-def sliding_flows(legs: DataFrame, length: str = "1 hour", step: str = "15 minutes") -> DataFrame:
-    """Each bridge's flows over a sliding window. ``legs`` may be a stream."""
-    total_in, total_out = money.total(inflow_usd()), money.total(outflow_usd())
-    return (
-        legs.groupBy("bridge", F.window("block_timestamp", length, step))
-        .agg(
-            total_in.alias("in_usd"),
-            total_out.alias("out_usd"),
-            money.difference(total_in, total_out).alias("net_usd"),
-            F.count("*").alias("legs"),
-        )
-        .select("bridge", F.col("window.start").alias("window_start"), "in_usd", "out_usd", "net_usd", "legs")
+def quarter_hour_flows(legs: DataFrame) -> DataFrame:
+    """Each bridge's inflow, outflow and legs per ``quarter`` of an hour. Such rows can be added up later."""
+    quarter = F.timestamp_seconds(_slot(15 * 60) * 15 * 60).alias("quarter")
+    amounts = money.total(inflow_usd()).alias("in_usd"), money.total(outflow_usd()).alias("out_usd")
+    return legs.groupBy("bridge", quarter).agg(*amounts, F.count("*").alias("legs"))
+
+
+def sliding_hours(quarters: DataFrame, *more: Column) -> DataFrame:
+    """From ``quarter_hour_flows``: the flows of the hour that starts at each quarter, and any ``more`` aggregates."""
+    total_in, total_out = money.total("in_usd"), money.total("out_usd")
+    hours = quarters.groupBy("bridge", F.window("quarter", "1 hour", "15 minutes")).agg(
+        total_in.alias("in_usd"),
+        total_out.alias("out_usd"),
+        money.difference(total_in, total_out).alias("net_usd"),
+        F.sum("legs").alias("legs"),
+        *more,
     )
+    return hours.withColumn("window_start", F.col("window.start")).drop("window")
 
 
 def _slot(seconds: int) -> Column:

@@ -79,19 +79,21 @@ def publications(receipts: DataFrame, contract: str = REGISTRY_ADDRESS) -> DataF
     return distinct_events(valid_events(receipts, contract))
 
 
-def latest_entries(events: DataFrame) -> DataFrame:
-    """Per entry: its latest event in chain order and its number of events.
+def latest_entries(events: DataFrame, counted: Column | str | None = None) -> DataFrame:
+    """Per entry: its latest event in chain order and its number of events, of which a row is one or ``counted``.
 
     Only the count depends on repeats, so callers that do not need it can skip ``distinct_events``.
     """
     latest = F.max(F.struct(*_CHAIN_ORDER, "day", "chain", "summary_hash"))
     return (
         events.groupBy(entry())
-        .agg(latest.alias("latest"), F.count("*").alias("publish_count"))
+        .agg(latest.alias("latest"), F.sum(F.lit(1) if counted is None else counted).alias("publish_count"))
         .select(
             "entry",
             *(f"latest.{name}" for name in ("day", "chain", "summary_hash", "tx_hash", "block_number")),
             "publish_count",
+            "latest.log_index",
+            "latest.position",
         )
     )
 

@@ -1,33 +1,48 @@
 """How the text model answered: the outcome of each request, and each model's record."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.functions.days import local_day, seconds_between
 from tidegauge.operators.briefings import usable_text
 
+NO_REPLY = "no_reply"
+
 
 def match_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each request's ``outcome`` so far: no_reply, error, empty or ok. Both inputs may be streams.
+    """Each request's ``outcome``: no_reply, error, empty or ok."""
+    return outcomes_of(gather_facts(facts_of(requests, replies)))
+
+
+def facts_of(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """What each request and each reply tells about a request id. Both inputs may be streams.
 
-    An outer join of two streams needs a deadline for the reply. Grouping their union needs none, and
-    can revise an outcome when the reply does come.
+    An outer join of two streams needs a deadline for the reply. Their union needs none.
     """
     verdict = F.when(F.isnotnull("error_text"), "error").when(usable_text().isNull(), "empty").otherwise("ok")
-    facts = requests.select("request_id", "received_at").unionByName(
+    return requests.select("request_id", "received_at").unionByName(
         replies.select("request_id", "model", "replied_at", verdict.alias("verdict")), allowMissingColumns=True
     )
-    return (
-        facts.groupBy("request_id")
-        .agg(*(F.min(name).alias(name) for name in ("received_at", "model", "replied_at", "verdict")))
-        .where("received_at IS NOT NULL")
-        .select(
-            "request_id",
-            F.coalesce("verdict", F.lit("no_reply")).alias("outcome"),
-            "model",
-            seconds_between("received_at", "replied_at").alias("wait_seconds"),
-            local_day("received_at").alias("received_on"),
-        )
+
+
+def gather_facts(*facts: DataFrame) -> DataFrame:
+    """One row per request id, with whatever any of the tables knows about it."""
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), facts)
+    known = (F.min(name).alias(name) for name in together.drop("request_id").columns)
+    return together.groupBy("request_id").agg(*known)
+
+
+def outcomes_of(gathered: DataFrame) -> DataFrame:
+    """The outcome so far of each id whose request is known."""
+    return gathered.where("received_at IS NOT NULL").select(
+        "request_id",
+        F.coalesce("verdict", F.lit(NO_REPLY)).alias("outcome"),
+        "model",
+        seconds_between("received_at", "replied_at").alias("wait_seconds"),
+        "received_at",
+        local_day("received_at").alias("received_on"),
     )
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
 from tidegauge.jobs.briefings import compose_briefings, queue_messages, run_briefings, store_briefings
-from tidegauge.operators import audits, briefings, generation, replies, requests, snapshots
+from tidegauge.operators import audits, briefings, contrast, generation, replies, requests, snapshots
 from tidegauge.operators.requests import TARGET_KEY
 from tidegauge.operators.rows import upsert_actions
 from tidegauge.plans.shared import requested_targets, sandbox_with, table_with_actions
 from tidegauge.sources.inputs import Inputs
-from tidegauge.sources.scratch import materialize
+from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.sizing import spread
 from tidegauge.sources.warehouse import BRIEFINGS, OUTBOX, Warehouse
 
@@ -42,9 +42,8 @@ def model_request_payloads(
     On the anomaly route it names the flagged bridges and holds their 100 largest flows. On the contrast
     route it holds the whole contrast report.
     """
-    inputs = Inputs(spark, data_dir)
-    routes = materialize(_routes(inputs))
-    payloads = snapshots.with_payload(routes, snapshots.supporting_rows(routes, inputs.flows())).select(
+    routes, flows = _routes_and_flows(Inputs(spark, data_dir))
+    payloads = snapshots.with_payload(routes, snapshots.supporting_rows(routes, flows)).select(
         *TARGET_KEY, "route", "anomaly_bridges", "payload_rows", "payload_json"
     )
     return generation.with_prompt(payloads, prompts) if prompts else payloads
@@ -69,8 +68,7 @@ def fallback_briefings(spark: SparkSession, data_dir: str) -> DataFrame:
     It states the route's conclusion and lists the five largest flows, of the flagged bridges if there are
     any. It stands in whenever the text model fails.
     """
-    inputs = Inputs(spark, data_dir)
-    templated = briefings.with_template_text(materialize(_routes(inputs)), inputs.flows())
+    templated = briefings.with_template_text(*_routes_and_flows(Inputs(spark, data_dir)))
     return templated.select(*TARGET_KEY, "route", F.col("template_text").alias("summary_text"))
 
 
@@ -80,9 +78,8 @@ def evidence_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     These are its ``anomaly_evidence`` or its ``contrast_report``, in rank order. A snapshot is cut at
     900,000 characters and then marked as ``truncated``; ``row_count`` still counts all rows.
     """
-    inputs = Inputs(spark, data_dir)
-    routes = materialize(_routes(inputs))
-    with_json = snapshots.with_snapshot(routes, snapshots.supporting_rows(routes, inputs.flows()))
+    routes, flows = _routes_and_flows(Inputs(spark, data_dir))
+    with_json = snapshots.with_snapshot(routes, snapshots.supporting_rows(routes, flows))
     return with_json.select(*TARGET_KEY, "route", "row_count", "source_rows_json", "truncated")
 
 
@@ -126,7 +123,7 @@ def notification_outbox(spark: SparkSession, data_dir: str, send_on_fallback: bo
     """
     inputs = Inputs(spark, data_dir)
     if send_on_fallback:
-        templated = briefings.with_template_text(materialize(_routes(inputs)), inputs.flows())
+        templated = briefings.with_template_text(*_routes_and_flows(inputs))
     else:
         templated = requested_targets(inputs).withColumn("template_text", F.lit(None))
     texts = briefings.with_recorded_summary(templated, inputs.model_replies())
@@ -167,3 +164,8 @@ def text_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _routes(inputs: Inputs) -> DataFrame:
     return requests.route(requested_targets(inputs), inputs.anomalies())
+
+
+def _routes_and_flows(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    routes, days = Scratch(inputs.spark).save_and_measure(_routes(inputs), contrast.distinct_days())
+    return routes, contrast.in_weeks_to(inputs.flows(), days)

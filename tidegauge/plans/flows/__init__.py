@@ -13,7 +13,6 @@ from tidegauge.operators import address_book, flow_quality, flows, legs
 from tidegauge.operators.evidence import select_flows
 from tidegauge.operators.transfers import day_span
 from tidegauge.plans.shared import all_legs, sandbox_with, table_with_actions
-from tidegauge.schemas import struct_type
 from tidegauge.settings import CHAIN
 from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.scratch import materialize
@@ -92,9 +91,10 @@ def rejected_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     ``decimals`` are kept for whoever looks into them.
     """
     inputs = Inputs(spark, data_dir)
-    rejects = materialize(legs.rejected(legs.match_legs(inputs.transfers(), inputs.tokens(), inputs.address_book())))
-    Warehouse.sandbox(spark).table(REJECTED_LEGS).replace_partitions(rejects)
-    return rejects.select(struct_type(REJECTED_LEGS.schema).names).drop("chain")
+    quarantine = Warehouse.sandbox(spark).table(REJECTED_LEGS)
+    matched = legs.match_legs(inputs.transfers(), inputs.tokens(), inputs.address_book())
+    quarantine.replace_partitions(materialize(legs.rejected(matched)))
+    return quarantine.read().drop("chain")
 
 
 def late_transfer_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,8 +166,9 @@ def address_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     warehouse = sandbox_with(spark, {ADDRESS_BOOK: inputs.address_book()})
-    before = warehouse.read(ADDRESS_BOOK)
-    return address_book.merge_additions(before, update_address_book(warehouse, inputs.book_additions()))
+    added = update_address_book(warehouse, inputs.book_additions())
+    new_keys = added.select(*address_book.BOOK_KEY, F.lit(True).alias("inserted")).distinct()
+    return warehouse.read(ADDRESS_BOOK).join(new_keys, address_book.BOOK_KEY, "left").fillna(False, "inserted")
 
 
 def address_book_audit(spark: SparkSession, data_dir: str) -> DataFrame:

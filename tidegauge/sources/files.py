@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge import schemas
-from tidegauge.sources.inputs import literal_rows
 
 
 def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
@@ -30,7 +29,16 @@ def read_proof_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
     )
     # Spark lists empty files but gives no row for them, and an empty proof is damage worth reporting.
+    location = F.regexp_replace("uri", ":/+", ":/").alias("uri")
+    with_rows = files.select(F.col("_metadata.file_path").alias("uri")).select(location)
+    empty = _listed_files(files).select(location).join(with_rows, "uri", "left_anti")
     escaped_name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    listed = literal_rows(spark, "uri string", ([uri] for uri in files.inputFiles()))
-    names = listed.select(F.url_decode(escaped_name).alias("file_name"))
-    return names.join(contents, "file_name", "left").fillna({"content": ""})
+    return contents.union(empty.select(F.url_decode(escaped_name), F.lit(""), F.lit(None)))
+
+
+def _listed_files(files: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a scan's own listing, which stays within the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")

@@ -41,3 +41,8 @@ class Folder:
         if not self.exists():
             return []
         return sorted(child.getPath().getName() for child in self.file_system.listStatus(self.hadoop_path))
+
+    def size(self) -> tuple[int, int]:
+        """The number of files within the folder, and their bytes."""
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        return summary.getFileCount(), summary.getLength()

@@ -1,17 +1,19 @@
 """Repeatable writes to plain, partitioned file tables.
 
 Spark has no MERGE for Parquet or JSON, so an upsert writes new versions of the partitions that it
-touches and renames them into place. Stored files are never deleted: a superseded partition is kept
-under ``_replaced`` in the table's folder, from where it can be restored.
+touches and renames them into place. A superseded partition is kept under ``_replaced`` in the table's
+folder, from where it can be restored. A ``Retention`` limits how many of its own versions a run keeps there;
+files from earlier runs are never deleted.
 
 The tables stay ordinary datasets that any engine can read. Each must have one writer at a time, and a
 reader may see some partitions of a write before the others.
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -32,6 +34,8 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_WRITE_BYTES = 16 * 2**20
 _SMALL_WRITE_TASKS = 32
+_SPARE_FILES = 16
+_FULL_FILE_BYTES = 8 * 2**20
 
 # Spark's readers skip names that begin with an underscore.
 _STAGED = "_staged"
@@ -51,6 +55,11 @@ def month_of(day_sql: str) -> Derived:
     return Derived("month", f"left(string({day_sql}), 7)")
 
 
+def period_of(timestamp_sql: str, days: int) -> Derived:
+    """Partitions of a number of days each, by an instant and whatever the session's time zone."""
+    return Derived("period", f"string(unix_seconds({timestamp_sql}) div {days * 24 * 3600})")
+
+
 def shard_of(key_sql: str, shards: int) -> Derived:
     """A fixed number of partitions, for tables that have no trustworthy date."""
     return Derived("shard", f"string(pmod(xxhash64({key_sql}), {shards}))")
@@ -68,14 +77,30 @@ class TableSpec:
     file_format: str = "parquet"
 
 
+@dataclass
+class Retention:
+    """Keeps what a run's last ``writes`` to a table have superseded, of the partitions that the run made itself."""
+
+    writes: int
+    own_partitions: set[str] = field(default_factory=set)
+    kept: deque[Folder] = field(default_factory=deque)
+
+    def add(self, superseded: Folder) -> None:
+        self.kept.append(superseded)
+        while len(self.kept) > self.writes:
+            expired = self.kept.popleft()
+            expired.file_system.delete(expired.hadoop_path, True)
+
+
 class Table:
     """A table in a folder. Keys are compared as stored, and null equals null.
 
     The keyed writes read their rows more than once, so save rows that are costly to compute first.
     """
 
-    def __init__(self, spec: TableSpec, folder: Folder):
+    def __init__(self, spec: TableSpec, folder: Folder, retention: Retention | None = None):
         self.spec = spec
+        self.retention = retention
         self.folder = folder
         self.spark = folder.spark
         self._derived = [column for column in spec.partition_by if isinstance(column, Derived)]
@@ -131,7 +156,10 @@ class Table:
         # With an attempt number of its own, the commit cannot pick up files that a killed run left behind.
         attempt = uuid4().int % 2**31
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        earlier = set(self.folder.names()) if self.retention else set()
         writer.mode("append").save(self.folder.path)
+        if self.retention:
+            self.retention.own_partitions |= set(self.folder.names()) - earlier
 
     def replace_partitions(self, rows: DataFrame, covering: Collection[Sequence[object]] = ()) -> None:
         """Make ``rows``, which may be read from the table, the whole content of the partitions they fall into.
@@ -144,9 +172,14 @@ class Table:
             for path in _stored_paths(self.folder, self._levels, covering):
                 (staged / path).create()
 
-    def insert_new(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. Nothing is rewritten."""
-        self.append(rows if self.is_empty() else self._without_keys_of(rows, self._stored_near(rows)))
+    def insert_new(self, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Append the rows whose key is not stored yet. Nothing is rewritten.
+
+        A caller who knows ``among`` which stored rows a repeated key must be spares the search of whole partitions.
+        """
+        if not self.is_empty():
+            rows = self._without_keys_of(rows, self._stored_near(rows) if among is None else among)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Overwrite the rows with these keys and insert the others. No key is ever dropped.
@@ -163,28 +196,52 @@ class Table:
                 lambda: self._require_unique_keys(updates),
             )
 
-    def insert_or_correct(self, rows: DataFrame, supersedes: Callable[[Column, Column], Column]) -> None:
-        """An upsert for large tables whose stored rows seldom change.
+    def insert_or_correct(
+        self, rows: DataFrame, supersedes: Callable[[Column, Column], Column], scratch: Scratch | None = None
+    ) -> DataFrame:
+        """An upsert for large tables whose stored rows seldom change. Returns the rows that were new.
 
-        New keys are appended. Only partitions that hold a row for which ``supersedes(new, old)`` is
-        true are rewritten; its arguments are the two rows, as structs.
+        One comparison finds the new keys, and the rows for which ``supersedes(new, old)`` is true; its
+        arguments are the two rows, as structs. The result is saved in ``scratch`` if one is given.
         """
         rows = self._conform(rows)
-        if not self.is_empty():
-            stored = self._stored_near(rows).alias("old")
-            new, old = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in ("new", "old"))
-            corrections = rows.alias("new").join(stored, self._same_key() & supersedes(new, old), "left_semi")
-            with Scratch(self.spark) as scratch:
-                corrections, found = scratch.save_and_measure(corrections, F.count("*"))
-                if found:
-                    self.upsert(corrections)
-        self.insert_new(rows)
+        if self.is_empty():
+            self.append(rows)
+            return rows
+        stored = self._stored_near(rows).withColumn("is_stored", F.lit(True)).alias("old")
+        new, old = (F.struct(*(f"{side}.{name}" for name in rows.columns)) for side in ("new", "old"))
+        compared = rows.alias("new").join(stored, self._same_key(), "left")
+        differing = compared.where(F.isnull("is_stored") | supersedes(new, old)).select("new.*", "is_stored")
+        differing = (scratch or Scratch(self.spark)).save(differing)
+        inserted = differing.where("is_stored IS NULL").drop("is_stored")
+        self.apply_changes(inserted, differing.where("is_stored"))
+        return inserted
+
+    def apply_changes(self, inserted: DataFrame, corrected: DataFrame) -> None:
+        """Append saved rows whose keys are known to be new, and rewrite only the partitions of ``corrected`` ones."""
+        if not corrected.isEmpty():
+            self.upsert(corrected)
+        self.append(inserted)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self.replace_partitions(rows, covering=[(value,) for value in self.partitions()])
 
     def compact(self, partitions: Collection[object] | None = None) -> None:
         """Rewrite some partitions, or all, into few sorted files. Frequent appends leave many small ones."""
         with self._staging() as staged:
             self._writer(self.read(partitions)).save(staged.path)
 
+    def tidy(self, partitions: Collection[object]) -> None:
+        """``compact`` those of some partitions that have far more files than their size needs.
+
+        The larger a partition, the more appends that takes, so the rewriting per append stays bounded.
+        """
+        stored = _partition_folders(self.folder, self._levels[0])
+        sizes = {value: (self.folder / stored[value]).size() for value in stored.keys() & map(str, partitions)}
+        if due := [value for value, (files, size) in sizes.items() if files > _SPARE_FILES + size // _FULL_FILE_BYTES]:
+            self.compact(due)
+
     @contextmanager
     def _staging(self) -> Iterator[Folder]:
         """A new folder for whole partitions, which replace the table's own when the block ends without error.
@@ -198,18 +255,27 @@ class Table:
         staged = self.folder / _STAGED / uuid4().hex
         yield staged
         (staged / _COMPLETE).create()
-        self._publish(staged)
+        published = self._publish(staged)
+        if self.retention and len(self._levels) == 1:
+            self.retention.own_partitions |= published
         # No data is left in the folder that this call made.
         staged.file_system.delete(staged.hadoop_path, True)
 
-    def _publish(self, staged: Folder) -> None:
-        replaced = self.folder / _REPLACED / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
-        count = _swap_in(staged, self.folder, replaced, self._levels)
-        log.info("%s: wrote %d %s partition(s)", self.spec.name, count, self._levels[0])
+    def _publish(self, staged: Folder) -> set[str]:
+        now = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        names = set(_partition_folders(staged, self._levels[0]).values())
+        own = names & self.retention.own_partitions if self.retention else set()
+        _swap_in(staged, self.folder, self.folder / _REPLACED / now, self._levels, names - own)
+        if own:
+            expiring = self.folder / _REPLACED / f"{now}-{uuid4().hex[:8]}"
+            _swap_in(staged, self.folder, expiring, self._levels, own)
+            self.retention.add(expiring)
+        log.info("%s: wrote %d %s partition(s)", self.spec.name, len(names), self._levels[0])
+        return names
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        fields = struct_type(self.spec.schema)
-        return rows.selectExpr(*(f"cast({field.name} AS {field.dataType.simpleString()})" for field in fields))
+        columns = struct_type(self.spec.schema)
+        return rows.selectExpr(*(f"cast({column.name} AS {column.dataType.simpleString()})" for column in columns))
 
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in self.spec.keys))
@@ -264,18 +330,15 @@ def _stored_paths(folder: Folder, levels: Sequence[str], partitions: Collection[
     ]
 
 
-def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence[str]) -> int:
-    """Move the partitions of ``staged`` into ``current``, and those that they supersede into ``replaced``.
-
-    Returns their number at the first level.
-    """
-    stored, names = set(current.names()), _partition_folders(staged, levels[0]).values()
-    for name in names:
+def _swap_in(staged: Folder, current: Folder, replaced: Folder, levels: Sequence[str], names: Collection[str]) -> None:
+    """Move the named partitions of ``staged`` into ``current``, and those that they supersede into ``replaced``."""
+    stored = set(current.names()) if names else set()
+    for name in sorted(names):
         if name in stored and levels[1:]:
-            _swap_in(staged / name, current / name, replaced / name, levels[1:])
+            inner = _partition_folders(staged / name, levels[1]).values()
+            _swap_in(staged / name, current / name, replaced / name, levels[1:], inner)
             continue
         if name in stored:
             replaced.create()
             (current / name).move_to(replaced / name)
         (staged / name).move_to(current / name)
-    return len(names)

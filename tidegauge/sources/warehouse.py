@@ -1,5 +1,6 @@
 """The warehouse: one folder with the tables that the batch jobs maintain."""
 
+from collections import defaultdict
 from dataclasses import replace
 from typing import Self
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegauge import schemas
 from tidegauge.sources.folders import Folder
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import Table, TableSpec, month_of, shard_of
+from tidegauge.sources.tables import Derived, Retention, Table, TableSpec, month_of, period_of, shard_of
 
 # What makes two delivered rows the same transfer: everything but the time of arrival.
 TRANSFER_KEY = (
@@ -34,6 +35,7 @@ BAD_TRANSFERS = TableSpec(
     "bad_transfers",
     f"{schemas.TRANSFERS}, unreadable_line string, reason string, copies bigint",
     keys=(*TRANSFER_KEY, "unreadable_line"),
+    partition_by=(period_of("block_timestamp", days=30),),
 )
 
 ADDRESS_BOOK = TableSpec("address_book", schemas.ADDRESS_BOOK)
@@ -48,6 +50,9 @@ FLOWS_DAILY = TableSpec(
 
 FLOWS_DATA = replace(FLOWS_DAILY, name="flows_data")
 
+# The flows that each run of the whole sequence computed, under the SHA-256 of its name.
+SEQUENCE_FLOWS = TableSpec("sequence_flows", f"{schemas.FLOWS}, run string", partition_by=("run",), cluster_by=("day",))
+
 REJECTED_LEGS = TableSpec(
     "rejected_legs",
     """transaction_hash string, log_index bigint, day date, chain string, bridge string,
@@ -59,6 +64,7 @@ BACKFILL_CHANGES = TableSpec(
     "backfill_changes",
     "run_id string, day date, chain string, bridge string, token_symbol string, action string",
     keys=("run_id", *FLOWS_DAILY.keys),
+    partition_by=(month_of("day"),),
 )
 
 WALLET_SKETCHES = TableSpec(
@@ -76,7 +82,20 @@ BRIEFINGS = TableSpec(
     cluster_by=("chain",),
 )
 
-INVALID_REQUESTS = TableSpec("invalid_requests", schemas.BRIEFING_REQUESTS, keys=("request_id",))
+INVALID_REQUESTS = TableSpec(
+    "invalid_requests",
+    schemas.BRIEFING_REQUESTS,
+    keys=("request_id", "received_at"),
+    partition_by=(period_of("received_at", days=30),),
+)
+
+MODEL_TEXTS = TableSpec(
+    "model_texts",
+    "day date, chain string, request_id bigint, model string, reply_text string",
+    keys=("day", "chain", "request_id"),
+    partition_by=(month_of("day"),),
+    cluster_by=("day", "chain"),
+)
 
 OUTBOX = TableSpec(
     "outbox",
@@ -98,41 +117,54 @@ ATTESTATIONS = TableSpec(
 PUBLISH_CALLS = TableSpec(
     "publish_calls",
     f"{ATTESTATIONS.schema}, nonce bigint, registry_key string, call_data string",
-    keys=("day", "chain"),
+    keys=("day", "chain", "summary_hash"),
     partition_by=(month_of("day"),),
     cluster_by=("nonce",),
 )
 
-# Entries are sharded by the day that they name, so one day's publications touch a single shard, and
-# made-up days cannot create more of them. Only the text before a bar is the same for all of a key's events.
+# Entries lie in the month that they name. Anyone can publish a made-up day, so all of those share one partition.
+_NAMED_MONTH = Derived("month", "if(day RLIKE '^20[0-9]{2}-(0[1-9]|1[0-2])', left(day, 7), 'other')")
+
+# The last four columns let a stream add events to a row: the rest of its event's place in chain order, the
+# block up to which a rebuild has counted, and the micro-batch that changed it last.
 REGISTRY_STATE = TableSpec(
     "registry_state",
     """registry_key string, day string, chain string, summary_hash string, tx_hash string,
-       block_number bigint, publish_count bigint""",
+       block_number bigint, publish_count bigint, log_index int, position int, rebuilt_through bigint, batch bigint""",
     keys=("registry_key",),
-    partition_by=(shard_of("substring_index(day, '|', 1)", 32),),
+    partition_by=(_NAMED_MONTH,),
     cluster_by=("registry_key",),
 )
 
+BLOCK_RANGE = Derived("blocks", "string(block_number div 1000000)")
+
 UNDECODABLE_EVENTS = TableSpec(
     "undecodable_events",
     "tx_hash string, position int, block_number bigint, sender string, data string",
     keys=("tx_hash", "position"),
+    partition_by=(BLOCK_RANGE,),
 )
 
+# The number of shards is stored with each dataset; see ``jobs.proofs.proof_table``.
+DEFAULT_PROOF_SHARDS = 16
 PROOFS = TableSpec(
     "proofs",
     schemas.PROOF_RECORD,
     keys=("txHash",),
-    partition_by=(shard_of("txHash", 16),),
+    partition_by=(shard_of("txHash", DEFAULT_PROOF_SHARDS),),
     file_format="json",
 )
 
 FAILED_LOOKUPS = TableSpec(
-    "failed_proof_lookups", "tx_hash string, status string, topics_seen string", keys=("tx_hash", "status")
+    "failed_proof_lookups",
+    "tx_hash string, status string, topics_seen string",
+    keys=("tx_hash", "status"),
+    partition_by=(shard_of("tx_hash", 16),),
 )
 
-INVALID_PROOF_FILES = TableSpec("invalid_proof_files", schemas.PROOF_FILES, keys=("file_name", "content"))
+INVALID_PROOF_FILES = TableSpec(
+    "invalid_proof_files", schemas.PROOF_FILES, keys=("file_name", "content"), partition_by=(shard_of("file_name", 16),)
+)
 
 
 class MissingTable(LookupError):
@@ -140,11 +172,16 @@ class MissingTable(LookupError):
 
 
 class Warehouse:
-    """A folder with one sub-folder per table."""
+    """A folder with one sub-folder per table.
+
+    A stream supersedes partitions all the time. With ``keep_replaced``, those that were also written through
+    this object are kept only for that many further writes to their table.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_replaced: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._retentions = defaultdict(lambda: None if keep_replaced is None else Retention(keep_replaced))
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Self:
@@ -153,7 +190,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table as its one writer: create it if it is missing, and repair it if a write was stopped."""
-        table = Table(spec, self.folder / spec.name)
+        table = Table(spec, self.folder / spec.name, self._retentions[spec.name])
         table.ensure()
         return table
 

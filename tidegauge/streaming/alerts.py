@@ -5,19 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.operators.legs import bridge_legs
-from tidegauge.operators.movements import sliding_flows
+from tidegauge.operators.movements import quarter_hour_flows, sliding_hours
 from tidegauge.settings import ALERT_THRESHOLD_USD, DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import Derived, TableSpec
+from tidegauge.sources.tables import TableSpec, period_of
 from tidegauge.sources.warehouse import Warehouse
+from tidegauge.streaming.memory import add_to_sums
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
+QUARTER_HOURS = TableSpec(
+    "quarter_hour_flows",
+    "bridge string, quarter timestamp, in_usd decimal(37,9), out_usd decimal(37,9), legs bigint, batch bigint",
+    keys=("bridge", "quarter"),
+    partition_by=(period_of("quarter", days=1),),
+)
+
 FLOW_ALERTS = TableSpec(
     "hourly_flow_alerts",
     """bridge string, window_start timestamp, in_usd decimal(38,9), out_usd decimal(38,9),
        net_usd decimal(38,9), legs bigint, withdrawn boolean""",
     keys=("bridge", "window_start"),
-    partition_by=(Derived("week", "string(unix_seconds(window_start) div (7 * 24 * 3600))"),),
+    partition_by=(period_of("window_start", days=7),),
     cluster_by=("window_start",),
 )
 
@@ -28,31 +36,31 @@ def start_flow_alerts(
     tokens: DataFrame,
     book: DataFrame,
     threshold_usd: int = ALERT_THRESHOLD_USD,
-    max_lateness: str | None = None,
     scope: Scope = DEFAULT_SCOPE,
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Raise an alert when a bridge's net flow over a sliding hour reaches ``threshold_usd`` either way.
 
     If late transfers bring the hour back below the threshold, its alert stays in the table, marked as
-    withdrawn. The state is one row per bridge and quarter hour, however many transfers there are. By
-    default it is kept for good; with a ``max_lateness`` such as "14 days", older hours are forgotten and
-    transfers that still arrive for them are ignored.
+    withdrawn. The stream remembers one sum per bridge and quarter hour, of which a micro-batch reads the
+    days that it touches and their neighbours.
     """
-    alerts = warehouse.table(FLOW_ALERTS)
+    quarters, alerts = map(warehouse.table, (QUARTER_HOURS, FLOW_ALERTS))
     keys = list(FLOW_ALERTS.keys)
 
-    def write_batch(changed: DataFrame, number: int) -> None:
-        with Scratch(changed.sparkSession) as scratch:
-            changed, weeks = scratch.save_and_measure(changed, alerts.partition_values())
+    def write_batch(legs: DataFrame, number: int) -> None:
+        with Scratch(legs.sparkSession) as scratch:
+            new, days = scratch.save_and_measure(quarter_hour_flows(legs), quarters.partition_values())
+            totals = add_to_sums(quarters, new, number, days, scratch)
+            neighbours = quarters.read({str(int(day) + step) for day in days for step in (-1, 1)} - set(days))
+            around = totals.unionByName(neighbours.drop("batch"), allowMissingColumns=True)
+            hours = sliding_hours(around, F.bool_or("changed").alias("changed")).where("changed")
+            judged = hours.withColumn("withdrawn", F.abs("net_usd") < threshold_usd)
+            changed, weeks = scratch.save_and_measure(judged, alerts.partition_values())
             below_threshold = changed.where("withdrawn").join(alerts.read(weeks), keys, "left_semi")
             alerts.upsert(changed.where("NOT withdrawn").unionByName(below_threshold))
 
-    if max_lateness:
-        transfers = transfers.withWatermark("block_timestamp", max_lateness)
-    windows = sliding_flows(bridge_legs(transfers, tokens, book, scope))
-    windows = windows.withColumn("withdrawn", F.abs("net_usd") < threshold_usd)
-    return start(windows, warehouse, "flow_alerts", write_batch, pace)
+    return start(bridge_legs(transfers, tokens, book, scope), warehouse, "flow_alerts", write_batch, pace)
 
 
 def standing_alerts(warehouse: Warehouse) -> DataFrame:

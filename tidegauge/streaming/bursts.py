@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
 from tidegauge.functions.days import local_day
+from tidegauge.jobs.progress import Progress
 from tidegauge.operators.legs import bridge_legs
 from tidegauge.operators.movements import MAX_BURST_GAP_SECONDS, bursts
 from tidegauge.operators.wallets import with_wallet
@@ -20,7 +21,10 @@ from tidegauge.settings import DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.tables import Table, TableSpec
 from tidegauge.sources.warehouse import Warehouse
-from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
+from tidegauge.streaming.memory import before, in_slots, record
+from tidegauge.streaming.runner import CATCH_UP, Pace, start
+
+_SLOT_SECONDS = 900
 
 # Legs that agree in these columns are journaled as one, with the sum of their amounts.
 _LEG_IDENTITY = ("day", "wallet", "block_timestamp", "transaction_hash", "bridge")
@@ -29,7 +33,9 @@ LEG_JOURNAL = TableSpec(
     "burst_leg_journal",
     """day date, batch bigint, wallet string, block_timestamp timestamp, transaction_hash string,
        bridge string, amount_usd decimal(37,9)""",
-    partition_by=("day", "batch"),
+    keys=(*_LEG_IDENTITY, "batch"),
+    partition_by=("day",),
+    cluster_by=("block_timestamp",),
 )
 
 # A burst that has grown, or was joined with a later one, stays behind as a superseded row.
@@ -54,7 +60,8 @@ def start_bursts(
 ) -> StreamingQuery:
     """Maintain each wallet's bursts. A late leg can extend a burst or join two."""
     legs = with_wallet(bridge_legs(transfers, tokens, book, scope)).select(*_LEG_IDENTITY, "amount_usd")
-    keeper = _BurstKeeper(warehouse.table(LEG_JOURNAL), warehouse.table(BURSTS), max_gap_seconds, scope.time_zone)
+    journal, table = map(warehouse.table, (LEG_JOURNAL, BURSTS))
+    keeper = _BurstKeeper(journal, table, Progress(warehouse, "bursts", "days"), max_gap_seconds, scope.time_zone)
     return start(legs, warehouse, "bursts", keeper.write_batch, pace)
 
 
@@ -65,34 +72,40 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class _BurstKeeper:
-    """Keeps the table of bursts in step with the journal of legs."""
+    """Keeps the table of bursts in step with the journal of legs.
+
+    A burst is stored under its last day. ``index`` has a step "<first day> <last day>" for those that cover
+    several, so that a late leg finds them without a search of all later days.
+    """
 
     journal: Table
     table: Table
+    index: Progress
     max_gap_seconds: int
     time_zone: str
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with Scratch(batch.sparkSession) as scratch:
-            new_legs = scratch.save(batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd")))
+            summed = batch.groupBy(*_LEG_IDENTITY).agg(F.sum("amount_usd").alias("amount_usd"))
+            new_legs, days = scratch.save_and_measure(summed, self.journal.partition_values())
             affected, earlier_legs = self._recall(new_legs, number, scratch)
             run_together(
                 batch.sparkSession,
                 lambda: self._revise(affected, new_legs.unionByName(earlier_legs), scratch),
-                lambda: self.journal.replace_partitions(numbered(new_legs, number)),
+                lambda: record(self.journal, new_legs, number, days),
             )
 
     def _recall(self, new_legs: DataFrame, number: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The stored bursts within reach of new legs, and the earlier legs that lie in these or within reach."""
-        end_days = self.table.partitions()
-        last_stored_day = max(end_days | self.journal.partitions(), default=None)
+        if self.journal.is_empty() and self.table.is_empty():
+            return self.table.read(), new_legs.limit(0)
         instant, gap = F.col("block_timestamp"), timedelta(seconds=self.max_gap_seconds)
-        reach = self._per_day(new_legs, instant - gap, instant + gap).where(F.col("day") <= last_stored_day)
-        reach, first_day = scratch.save_and_measure(_spans(reach), F.min("day").cast("string"))
-        if not first_day:
-            return self.table.read(partitions=[]), new_legs.limit(0)
+        reach = _spans(self._per_day(new_legs, instant - gap, instant + gap))
+        reach, days = scratch.save_and_measure(reach, self.journal.partition_values())
+        stretches = (step.split() for step in self.index.finished())
+        later_days = {last for first, last in stretches if any(first <= day <= last for day in days)}
 
-        stored = self.table.read({day for day in end_days if day >= first_day}).where("NOT superseded")
+        stored = self.table.read({*days, *later_days}).where("NOT superseded")
         extent = F.col("started_at"), F.col("ended_at")
         affected = scratch.save(
             self._per_day(stored, *extent)
@@ -103,16 +116,24 @@ class _BurstKeeper:
             .distinct()
         )
         spans = _spans(reach.union(self._per_day(affected, *extent).select(reach.columns)))
-        spans, days = scratch.save_and_measure(spans, self.journal.partition_values())
-        earlier = self.journal.read(days).where(F.col("batch") < number).join(spans, ["wallet", "day"])
+        slots = F.sequence(*(F.floor(F.unix_seconds(end) / _SLOT_SECONDS) for end in ("since", "until")))
+        touched = F.struct(self.journal.partition_values(), F.array_distinct(F.flatten(F.collect_set(slots))))
+        spans, (days, slots) = scratch.save_and_measure(spans, touched)
+        starts = [slot * _SLOT_SECONDS for slot in slots]
+        near = in_slots("block_timestamp", starts, _SLOT_SECONDS, "timestamp_seconds({})")
+        earlier = before(self.journal.read(days), number).where(near).join(spans, ["wallet", "day"])
         return affected, scratch.save(earlier.where("block_timestamp BETWEEN since AND until").select(new_legs.columns))
 
     def _revise(self, affected: DataFrame, legs: DataFrame, scratch: Scratch) -> None:
         """Store the bursts of ``legs`` in place of the ``affected`` ones."""
         # A lone transaction needs no row, since a new leg nearby finds it in the journal.
-        fresh = scratch.save(bursts(legs, self.max_gap_seconds).where("transactions > 1 OR started_at < ended_at"))
+        fresh = bursts(legs, self.max_gap_seconds).where("transactions > 1 OR started_at < ended_at")
+        first, last = (local_day(end, self.time_zone) for end in ("started_at", "ended_at"))
+        several_days = F.collect_set(F.when(first < last, F.concat_ws(" ", first, last)))
+        fresh, stretches = scratch.save_and_measure(fresh, several_days)
+        self.index.mark(*set(stretches) - self.index.finished())
         gone = affected.join(fresh, list(BURSTS.keys), "left_anti").withColumn("superseded", F.lit(True))
-        current = fresh.withColumns({"superseded": F.lit(False), "end_day": local_day("ended_at", self.time_zone)})
+        current = fresh.withColumns({"superseded": F.lit(False), "end_day": last})
         self.table.upsert(current.unionByName(gone))
 
     def _per_day(self, rows: DataFrame, since: Column, until: Column) -> DataFrame:

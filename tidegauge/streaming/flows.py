@@ -1,7 +1,7 @@
 """Daily flows from a stream of transfers: always current, or final as of the morning run.
 
-Each micro-batch is reduced to sums per flow key and wallet, which go into a journal under the day and
-the batch's number. Writing a batch again replaces its part, so nothing is counted twice.
+Each micro-batch is reduced to sums per flow key and wallet. Live flows add them to running sums at once;
+for closed days they wait in a journal until their day closes.
 """
 
 from dataclasses import replace
@@ -14,25 +14,48 @@ from pyspark.sql.streaming import StreamingQuery
 from tidegauge.concurrency import run_together
 from tidegauge.functions.days import local_day, local_instant
 from tidegauge.jobs.progress import Progress
-from tidegauge.operators.flows import FLOW_INPUTS, FLOW_KEY, combine_wallet_flows, flows_and_rejects, wallet_flows
+from tidegauge.operators.flows import (
+    FLOW_INPUTS,
+    FLOW_KEY,
+    combine_wallet_flows,
+    flows_and_rejects,
+    flows_from_sums,
+    wallet_flows,
+)
 from tidegauge.operators.legs import LEG_COLUMNS, REJECT_DETAILS, arrived_late, match_legs
 from tidegauge.settings import DAILY_RUN_TIME, DEFAULT_SCOPE, Scope
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import narrowed
-from tidegauge.sources.tables import TableSpec
+from tidegauge.sources.tables import Derived, TableSpec
 from tidegauge.sources.warehouse import FLOWS_DAILY, REJECTED_LEGS, Warehouse
-from tidegauge.streaming.runner import CATCH_UP, Pace, numbered, start
-
-LIVE_JOURNAL = TableSpec(
-    "live_flow_journal",
-    """day date, batch bigint, chain string, bridge string, token_symbol string, wallet string,
-       in_usd decimal(37,9), out_usd decimal(37,9), tx_count bigint""",
-    partition_by=("day", "batch"),
-    cluster_by=("bridge", "token_symbol"),
+from tidegauge.streaming.memory import add_to_sums, before, numbered, record
+from tidegauge.streaming.runner import CATCH_UP, Pace, start
+
+_KEY = "day date, chain string, bridge string, token_symbol string"
+_SUMS = "in_usd decimal(37,9), out_usd decimal(37,9), tx_count bigint"
+
+SEEN_WALLETS = TableSpec(
+    "live_flow_wallets",
+    f"{_KEY}, wallet string, batch bigint",
+    keys=(*FLOW_KEY, "wallet"),
+    partition_by=("day",),
+    cluster_by=("wallet",),
+)
+RUNNING_SUMS = TableSpec(
+    "live_flow_sums",
+    f"{_KEY}, {_SUMS}, wallets bigint, batch bigint",
+    keys=FLOW_KEY,
+    partition_by=(Derived("week", "string(unix_date(day) div 7)"),),
 )
 LIVE_REJECTS = TableSpec("live_rejected_legs", f"{REJECTED_LEGS.schema}, batch bigint", partition_by=("batch",))
 
-ON_TIME_JOURNAL = replace(LIVE_JOURNAL, name="on_time_flow_journal")
+ON_TIME_JOURNAL = TableSpec(
+    "on_time_flow_journal",
+    f"{SEEN_WALLETS.schema}, {_SUMS}",
+    keys=(*SEEN_WALLETS.keys, "batch"),
+    partition_by=("day",),
+    cluster_by=("batch",),
+)
 CLOSED_FLOWS = replace(FLOWS_DAILY, name="closed_day_flows")
 SET_ASIDE_LEGS = TableSpec(
     "set_aside_legs",
@@ -56,22 +79,29 @@ def start_live_flows(
 ) -> StreamingQuery:
     """Keep the flow table equal to the daily flows of all transfers so far, however late they came.
 
-    A micro-batch reads the journal of only the days that it touches, and upserts only the keys that it changes.
+    Earlier legs are never summed again. A micro-batch looks its wallets up among those seen on its days,
+    adds to the running sums, and upserts only the keys that it changes.
     """
-    journal, flows, quarantine = map(warehouse.table, (LIVE_JOURNAL, FLOWS_DAILY, LIVE_REJECTS))
-    keys = list(FLOW_KEY)
+    seen, sums, flows, quarantine = map(warehouse.table, (SEEN_WALLETS, RUNNING_SUMS, FLOWS_DAILY, LIVE_REJECTS))
+    wallet_key = list(SEEN_WALLETS.keys)
 
     def write_batch(legs: DataFrame, number: int) -> None:
         with Scratch(legs.sparkSession) as scratch:
             parts, rejects = flows_and_rejects(legs, scratch, wallet_flows)
-            earlier = journal.read(journal.partitions_of(parts)).where(F.col("batch") < number).drop("batch")
-            changed_keys = parts.select(keys).distinct()
-            so_far = parts.unionByName(narrowed(earlier, changed_keys, keys))
-            changed = combine_wallet_flows(so_far).join(changed_keys, keys, "left_semi")
+            days, weeks = parts.agg(seen.partition_values(), sums.partition_values()).first()
+            known = narrowed(before(seen.read(days), number), parts.select(wallet_key), wallet_key)
+            is_new = F.isnotnull("wallet") & F.isnull("known")
+            parts = parts.join(known.withColumn("known", F.lit(True)), wallet_key, "left")
+            parts = scratch.save(parts.withColumn("wallets", is_new.cast("bigint")))
+
+            def update_flows() -> None:
+                totals = add_to_sums(sums, parts, number, weeks, scratch)
+                flows.upsert(flows_from_sums(totals.where("changed")))
+
             run_together(
                 warehouse.spark,
-                lambda: flows.upsert(scratch.save(changed)),
-                lambda: journal.replace_partitions(numbered(parts, number)),
+                update_flows,
+                lambda: record(seen, parts.where("wallets = 1"), number, days),
                 lambda: quarantine.replace_partitions(numbered(rejects, number)),
             )
 
@@ -112,7 +142,7 @@ def start_closed_days(
             )
             run_together(
                 warehouse.spark,
-                lambda: journal.replace_partitions(numbered(parts, number)),
+                lambda: record(journal, parts, number, journal.partitions_of(parts)),
                 lambda: set_aside.replace_partitions(numbered(left_out, number)),
             )
         if closed_now and closed_now > (closed_before or date.min):

@@ -11,8 +11,11 @@ from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import broadcast_if_small
 from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import TRANSFER_KEY, Warehouse
+from tidegauge.streaming.memory import in_slots, slots_of
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
+_SLOT_SECONDS = 300
+
 LANDED_TRANSFERS = TableSpec(
     "landed_transfers",
     """transaction_hash string, log_index bigint, block_number bigint, block_timestamp timestamp, day date,
@@ -30,7 +33,7 @@ def start_landing(
 
     A repeat can come at any distance, but always names the same block as the original. So the table
     itself serves as the memory of what has been seen, and the stream keeps no state: a micro-batch
-    scans only the days that it touches, and shuffles only the stored rows of its own blocks.
+    scans only the minutes that it touches, and shuffles only the stored rows of its own blocks.
     """
     landed = warehouse.table(LANDED_TRANSFERS)
 
@@ -39,13 +42,17 @@ def start_landing(
             landed.append(batch.distinct())
             return
         with Scratch(batch.sparkSession) as scratch:
-            blocks = batch.selectExpr("day", "block_number AS block").distinct()
-            blocks, days = scratch.save_and_measure(blocks, landed.partition_values())
+            blocks = batch.selectExpr("day", "block_timestamp", "block_number AS block").distinct()
+            extent = F.struct(landed.partition_values(), slots_of(F.unix_seconds("block_timestamp"), _SLOT_SECONDS))
+            blocks, (days, slots) = scratch.save_and_measure(blocks, extent)
+            same_time = in_slots("block_timestamp", slots, _SLOT_SECONDS, "timestamp_seconds({})")
+            near = landed.read(days).where(same_time | F.isnull("block_timestamp"))
             same_block = F.expr("block_number <=> block")
-            stored = landed.read(days).join(broadcast_if_small(blocks.drop("day")), same_block, "left_semi")
+            stored = near.join(broadcast_if_small(blocks.select("block")), same_block, "left_semi")
             # One aggregation drops the repeats within the batch and those of stored rows alike.
             both = batch.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
             landed.append(both.groupBy(*batch.columns).agg(F.bool_or("stored").alias("stored")).where("NOT stored"))
+        landed.tidy(days)
 
     tidy = lower_addresses(transfers).select(*TRANSFER_KEY, local_day("block_timestamp", time_zone).alias("day"))
     return start(tidy, warehouse, "landing", write_batch, pace)

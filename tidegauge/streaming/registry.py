@@ -5,24 +5,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.concurrency import run_together
-from tidegauge.jobs.registry import store_entries
 from tidegauge.operators.attestations import attest
 from tidegauge.operators.audits import conflicting_events
-from tidegauge.operators.registry import EVENT_KEY, decode_events, distinct_events, entry, latest_entries, valid_events
+from tidegauge.operators.registry import (
+    EVENT_KEY,
+    decode_events,
+    distinct_events,
+    entry,
+    keyed_state,
+    latest_entries,
+    valid_events,
+)
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch, materialize
 from tidegauge.sources.sizing import narrowed
-from tidegauge.sources.tables import TableSpec
-from tidegauge.sources.warehouse import REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
+from tidegauge.sources.tables import Table, TableSpec
+from tidegauge.sources.warehouse import BLOCK_RANGE, REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
+from tidegauge.streaming.memory import before, in_slots, numbered, record, slots_of
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
+_SLOT_BLOCKS = 100
+
 PUBLICATIONS = TableSpec(
     "registry_publications",
     """tx_hash string, position int, log_index int, block_number bigint, sender string, day string,
-       chain string, summary_hash string""",
+       chain string, summary_hash string, batch bigint""",
     keys=tuple(EVENT_KEY),
-    partition_by=REGISTRY_STATE.partition_by,
-    cluster_by=("day", "chain"),
+    partition_by=(BLOCK_RANGE,),
+    cluster_by=("block_number",),
 )
 
 TAMPER_ALERTS = TableSpec(
@@ -30,6 +40,7 @@ TAMPER_ALERTS = TableSpec(
     """tx_hash string, position int, block_number bigint, day string, chain string, sender string,
        by_stranger boolean, published_hash string, briefing_hash string""",
     keys=tuple(EVENT_KEY),
+    partition_by=(BLOCK_RANGE,),
 )
 
 
@@ -38,21 +49,22 @@ def start_registry_state(
 ) -> StreamingQuery:
     """Keep the state table current. Chain order decides which event is the latest, not order of arrival.
 
-    Each event is stored once in ``PUBLICATIONS``, and the entries that a batch names are recomputed from there.
+    Each event is stored once in ``PUBLICATIONS``, where a repeat is found by its block. Only unseen events
+    are merged into their entries' stored rows, so an entry's history is never read again.
     """
-    publications, quarantine = map(warehouse.table, (PUBLICATIONS, UNDECODABLE_EVENTS))
+    publications, state, quarantine = map(warehouse.table, (PUBLICATIONS, REGISTRY_STATE, UNDECODABLE_EVENTS))
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with Scratch(batch.sparkSession) as scratch:
-            events, shards = scratch.save_and_measure(distinct_events(batch), publications.partition_values())
-            earlier = publications.read(shards)
-            valid = events.where("valid").select(earlier.columns)
-            named = valid.select(entry()).distinct()
-            so_far = valid.union(narrowed(earlier, named, entry() == F.col("entry"))).distinct()
+            extent = F.struct(publications.partition_values(), slots_of("block_number", _SLOT_BLOCKS))
+            events, (ranges, slots) = scratch.save_and_measure(distinct_events(batch), extent)
+            near = before(publications.read(ranges), number).where(in_slots("block_number", slots, _SLOT_BLOCKS))
+            unseen = events.where("valid").join(near, EVENT_KEY, "left_anti")
+            unseen, months = scratch.save_and_measure(unseen, state.partition_values())
             run_together(
                 warehouse.spark,
-                lambda: store_entries(warehouse, latest_entries(so_far).join(named, "entry", "left_semi")),
-                lambda: publications.insert_new(valid),
+                lambda: state.upsert(scratch.save(_merged_entries(state, months, unseen, number))),
+                lambda: record(publications, unseen, number, ranges),
                 lambda: quarantine.insert_new(events.where("NOT valid")),
             )
 
@@ -76,6 +88,23 @@ def start_tamper_alerts(
 
     def write_batch(events: DataFrame, number: int) -> None:
         with Scratch(events.sparkSession) as scratch:
-            alerts.insert_new(scratch.save(conflicting_events(distinct_events(events), records, publisher)))
+            conflicts = conflicting_events(distinct_events(events), records, publisher)
+            conflicts, ranges = scratch.save_and_measure(conflicts, alerts.partition_values())
+            alerts.insert_new(conflicts)
+        alerts.tidy(ranges)
 
     return start(valid_events(receipts, contract), warehouse, "tamper_alerts", write_batch, pace)
+
+
+def _merged_entries(state: Table, months: list[str], events: DataFrame, number: int) -> DataFrame:
+    """The new state rows of the entries that unseen ``events`` name.
+
+    A row may hold an event already: if a rebuild has covered its block, or if this batch is being run again.
+    """
+    stored = narrowed(state.read(months).select("*", entry()), events.select(entry()), "entry")
+    counted = (F.col("batch") == number) | (F.col("block_number") <= F.col("rebuilt_through"))
+    progress = stored.select("entry", "batch", "rebuilt_through")
+    due = events.select("*", entry()).join(progress, "entry", "left").where(~counted.eqNullSafe(True))
+    parts = due.unionByName(stored.join(due, "entry", "left_semi"), allowMissingColumns=True).drop("entry")
+    merged = latest_entries(parts, counted=F.coalesce("publish_count", F.lit(1)))
+    return numbered(keyed_state(merged.join(progress, "entry", "left")), number)

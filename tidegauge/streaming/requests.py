@@ -1,35 +1,67 @@
 """Matching briefing requests with the text model's replies as both arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidegauge.operators.replies import match_replies
+from tidegauge.concurrency import run_together
+from tidegauge.operators.replies import NO_REPLY, facts_of, gather_facts, outcomes_of
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.tables import TableSpec
+from tidegauge.sources.sizing import narrowed
+from tidegauge.sources.tables import Table, TableSpec, period_of
 from tidegauge.sources.warehouse import Warehouse
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
 
 REQUEST_OUTCOMES = TableSpec(
     "request_outcomes",
-    "request_id bigint, outcome string, model string, wait_seconds double, received_on date",
+    "request_id bigint, outcome string, model string, wait_seconds double, received_at timestamp, received_on date",
     keys=("request_id",),
     partition_by=("received_on",),
+    cluster_by=("request_id",),
+)
+
+EARLY_REPLIES = TableSpec(
+    "early_replies",
+    "request_id bigint, model string, replied_at timestamp, verdict string",
+    keys=("request_id",),
+    partition_by=(period_of("replied_at", days=30),),
+    cluster_by=("request_id",),
 )
 
 
 def start_request_outcomes(
     warehouse: Warehouse, requests: DataFrame, replies: DataFrame, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep one row per request in ``REQUEST_OUTCOMES``, whichever of request and reply comes first."""
-    outcomes = warehouse.table(REQUEST_OUTCOMES)
+    """Keep one row per request in ``REQUEST_OUTCOMES``, whichever of request and reply comes first.
+
+    The stream holds no state. Requests wait for their reply in that table, and replies for their request in
+    ``EARLY_REPLIES``. Both are sorted by id, so a micro-batch reads only its own range of ids.
+    """
+    outcomes, early = map(warehouse.table, (REQUEST_OUTCOMES, EARLY_REPLIES))
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            extent = F.struct(F.min("request_id"), F.max("request_id"), early.partition_values())
+            arrived, (low, high, periods) = scratch.save_and_measure(gather_facts(batch), extent)
+            ids = arrived.select("request_id")
+
+            def stored(table: Table) -> DataFrame:
+                return narrowed(table.read().where(F.col("request_id").between(low, high)), ids, "request_id")
 
-    def write_batch(changed: DataFrame, number: int) -> None:
-        with Scratch(changed.sparkSession) as scratch:
-            outcomes.upsert(scratch.save(changed))
+            asked = stored(outcomes).select("request_id", "received_at", "outcome")
+            answered = stored(early).withColumn("is_early", F.lit(True))
+            so_far = gather_facts(arrived, asked, answered).join(ids, "request_id", "left_semi")
+            unsettled = scratch.save(so_far.where(F.coalesce("outcome", F.lit(NO_REPLY)) == NO_REPLY))
+            run_together(
+                warehouse.spark,
+                lambda: outcomes.upsert(outcomes_of(unsettled)),
+                lambda: early.append(unsettled.where("received_at IS NULL AND is_early IS NULL")),
+            )
+        early.tidy(periods)
 
-    return start(match_replies(requests, replies), warehouse, "request_outcomes", write_batch, pace)
+    return start(facts_of(requests, replies), warehouse, "request_outcomes", write_batch, pace)
 
 
 def request_outcomes(warehouse: Warehouse) -> DataFrame:
     """The outcome of every request so far."""
-    return warehouse.read(REQUEST_OUTCOMES).drop("received_on")
+    return warehouse.read(REQUEST_OUTCOMES).drop("received_at", "received_on")

@@ -6,18 +6,10 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegauge.sources.warehouse import Warehouse
 
-# RocksDB keeps state on disk, so that it need not fit into the executors' memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 _STARTING = Lock()
 
 
@@ -26,8 +18,8 @@ class Pace:
     """How a stream runs.
 
     With an ``interval`` such as "1 minute" it runs until stopped; without, it works off what has
-    arrived and ends. ``partitions`` is the number of state and shuffle partitions, by default one per
-    core. Spark fixes it at a stream's first start.
+    arrived and ends. ``partitions`` overrides the session's number of shuffle partitions, which Spark
+    fixes at a stream's first start.
     """
 
     interval: str | None = None
@@ -52,26 +44,20 @@ def start(
     write_batch: Callable[[DataFrame, int], None],
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
-    """Hand the new or changed rows of each micro-batch, and its number, to ``write_batch``."""
+    """Hand the rows of each micro-batch, and its number, to ``write_batch``."""
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", (warehouse.folder / "checkpoints" / name).path)
         .trigger(**trigger)
     )
-    partitions = pace.partitions or spark.sparkContext.defaultParallelism
+    overrides = {"spark.sql.shuffle.partitions": str(pace.partitions)} if pace.partitions else {}
     # A query copies the session's settings when it starts, so they need only hold for that moment.
-    with _STARTING, _settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+    with _STARTING, _settings(spark, overrides):
         return writer.start()
 
 
-def numbered(rows: DataFrame, number: int) -> DataFrame:
-    """Add the ``batch`` partition column, which lets a micro-batch that is run again replace its own rows."""
-    return rows.withColumn("batch", F.lit(number))
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     earlier = {key: spark.conf.get(key, None) for key in settings}
