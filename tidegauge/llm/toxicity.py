@@ -28,7 +28,7 @@ from tidegauge.sources.scratch import Scratch
 _LONGEST_WORD = 20  # longer ones are read in overlapping pieces
 _WORST_WORDS = 3
 _HARMLESS = -1.0  # the margin's clean side; no word counts as cleaner than this
-_CLUE_LENGTH = 6
+_STEM_LENGTH = 5
 
 _PUNCTUATION = re.compile(r"[\W_]+")
 _SPELLED_OUT = re.compile(r"\s\w(?:\W{1,3}\w\b){2,}")
@@ -44,10 +44,10 @@ class Training:
 
     max_rows: int = 2_000
     max_bytes: int = 4 * 2**20
-    landmarks: int = 512
+    landmarks: int = 384
     decay: float = 0.6
-    cost: float = 4.0
-    rounds: int = 5
+    cost: float = 16.0
+    rounds: int = 3
 
 
 @dataclass(frozen=True)
@@ -109,10 +109,12 @@ def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()
         return ToxicityModel(KernelFunction(training.decay, np.zeros(0, int), np.zeros(0)), _HARMLESS, prior)
 
     commonest = np.argsort(-in_clean, kind="stable")[: min(training.landmarks, np.count_nonzero(in_clean))]
-    harmless, margins = commonest, _suspicion(bags, toxic)
+    suspicion = _suspicion(bags.vocabulary, in_toxic, in_clean)
+    harmless, margins = commonest, suspicion
     for _ in range(training.rounds):
-        votes = np.bincount(bags.worst_words(margins)[toxic[bags.with_words]], minlength=len(margins))
-        insults = np.argsort(-votes, kind="stable")[: np.count_nonzero(votes)]
+        on_toxic_side = np.flatnonzero((margins > 0) & (suspicion > 0) & (in_toxic > in_clean))
+        insults = np.union1d(bags.worst_words(margins)[toxic[bags.with_words]], on_toxic_side)
+        insults = insults[np.argsort(-suspicion[insults], kind="stable")]
         # Only the clean words that come closest to the margin can matter, so they are gathered round by round.
         by_margin = np.argsort(-margins, kind="stable")
         harmless = np.union1d(harmless, by_margin[in_clean[by_margin] > 0][: training.landmarks])
@@ -122,7 +124,9 @@ def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()
 
         points = nystrom.coordinates(bags.spell([*insults, *harmless]))
         sides = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-        costs = training.cost * np.sqrt(np.concatenate([votes[insults], in_clean[harmless]]))
+        # A toxic text may be mislabelled, so a worst word with nothing else against it weighs little.
+        trust = sigmoid(2 * suspicion[insults])
+        costs = training.cost * np.concatenate([trust * np.sqrt(in_toxic[insults]), np.sqrt(in_clean[harmless])])
         direction, bias = fit_svm(points, sides, costs)
         kernel = nystrom.function(direction)
         margins = kernel(bags.vocabulary) + bias
@@ -191,8 +195,11 @@ class _Bags:
         return self.words[self._peaks(margins[self.words])]
 
     def evidence(self, margins: np.ndarray) -> np.ndarray:
-        """Per text, how far its worst, second worst, ... word lies beyond harmless; and a 1 for the intercept."""
-        excess = np.maximum(margins - _HARMLESS, 0)[self.words]
+        """Per text, how far its worst, second worst, ... word lies across the margin; and a 1 for the intercept.
+
+        The distances are squared, so that the near misses which any long text has do not add up to an insult.
+        """
+        excess = (np.clip(margins - _HARMLESS, 0, 2) ** 2)[self.words]
         evidence = np.tile(np.append(np.zeros(_WORST_WORDS), 1), (len(self.sizes), 1))
         for rank in range(_WORST_WORDS):
             peaks = self._peaks(excess)
@@ -207,14 +214,14 @@ class _Bags:
         return highest[np.searchsorted(highest, starts)]
 
 
-def _suspicion(bags: _Bags, toxic: np.ndarray) -> np.ndarray:
-    """A first guess at the worst words: those whose beginning is found in many toxic texts and few clean ones."""
-    _, clue_of = np.unique([word[: _CLUE_LENGTH - 1] for word in bags.vocabulary], return_inverse=True)
-    texts = np.zeros((2, clue_of.max() + 1))
-    for words, label in zip(bags.runs(), toxic):
-        texts[int(label), clue_of[words]] += 1
-    share = toxic.mean()
-    return ((texts[1] + 5 * share) / (texts.sum(axis=0) + 5))[clue_of]
+def _suspicion(words: list[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """A first guess at the margins: the log odds that a text is toxic if a word begins like this one.
+
+    The odds start at 1 to 9. Clean texts are scaled up if they are scarce, so that common words stay well below 0.
+    """
+    stem_of = pa.array([word[:_STEM_LENGTH] for word in words]).dictionary_encode().indices.to_numpy()
+    toxic, clean = np.bincount(stem_of, in_toxic), np.bincount(stem_of, in_clean)
+    return np.log((toxic + 0.5) / (clean * max(1, 5 * toxic.sum() / clean.sum()) + 4.5))[stem_of]
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
