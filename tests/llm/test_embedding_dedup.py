@@ -41,7 +41,7 @@ def test_each_pair_is_a_candidate_in_exactly_one_list():
     found = Counter()
     for pivot in range(14):
         rows = np.flatnonzero((ranked == pivot).any(axis=1))
-        found.update(zip(*(rows[end] for end in candidate_pairs(ranked[rows], pivot, 2))))
+        found.update(zip(*(rows[end] for end in candidate_pairs(ranked[rows], pivot, 2)[:2])))
     assert found == {(a, b): 1 for a, b in combinations(range(80), 2) if len({*ranked[a]} & {*ranked[b]}) >= 2}
 
 
@@ -55,13 +55,19 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, common_di
     assert sum(row[1] for row in result.values()) >= 0.95 * sum(row[1] for row in expected.values())
 
 
-def test_hot_group_in_tiles_equal_vectors_and_a_chain(spark):
+@pytest.mark.parametrize(
+    "index",
+    [PivotIndex(block_size=60, links_per_task=50), PivotIndex(block_size=25, max_pivots=40), PivotIndex(max_pivots=3)],
+    ids=["tiled lists", "split lists", "too few pivots"],
+)
+def test_tight_and_loose_groups_equal_vectors_and_a_chain(spark, index):
     random = np.random.default_rng(2)
     others = unit(random.normal(size=(400, 32)))
     hot = at_cosine(random, np.repeat(others[:1], 250, axis=0), 0.999)
+    loose = at_cosine(random, np.repeat(others[:2], 60, axis=0), 0.976)
     chain = np.pad([[np.cos(step / 5), np.sin(step / 5)] for step in range(12)], ((0, 0), (0, 30)))
-    vectors = random.permutation(np.vstack([others, hot, hot[:20], others[5:9] * 4, chain]))
-    assert grouped(spark, vectors, PivotIndex(block_size=60, links_per_task=50)) == brute_force(vectors)
+    vectors = random.permutation(np.vstack([others, hot, loose, hot[:20], loose[:5], others[5:9] * 4, chain]))
+    assert grouped(spark, vectors, index) == brute_force(vectors)
 
 
 def test_query_matches_brute_force(spark, data_root):

@@ -4,13 +4,17 @@ A vector is described by its nearest pivots in order. Close vectors see the pivo
 so they meet in the inverted list of some pivot. There, pairs that share enough pivots are verified by their
 cosine. A pair counts only in the list of the shared pivot that ranks best in both, so that the lists can be
 worked independently and return just a count per vector and a spanning forest.
+
+Two exact shortcuts keep long lists from taking quadratic time. Vectors within half the linking angle of their
+first pivot form its ball, and are all linked without being compared, by the triangle inequality. And a list
+that is long even without its largest ball is split by a second pivot, which any candidates must share too.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from math import isqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,9 @@ from pyspark.sql import functions as F
 from tidegauge.llm.batches import to_lists, to_matrix
 from tidegauge.llm.components import LINKS_PER_TASK, group_links, union_find, with_component
 from tidegauge.llm.samples import seeded_sample
-from tidegauge.llm.tiles import tiles_of
+from tidegauge.llm.tiles import with_tiles
 from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.sizing import broadcast_if_small
+from tidegauge.sources.sizing import broadcast_if_small, for_skewed_join
 
 _CELLS_AT_ONCE = 2**22
 _PIVOTS_AT_ONCE = 256
@@ -34,7 +38,7 @@ class PivotIndex:
     """Vectors are linked from ``min_cosine`` on, if they share ``min_shared`` of their ``nearest`` pivots.
 
     The pivots are a seeded sample of the vectors: ``pivots_per_root`` times the square root of their number,
-    and ``max_pivots`` at most. Every vector is indexed. Lists longer than ``block_size`` are worked in tiles.
+    and ``max_pivots`` at most. Every vector is indexed. A tile holds two blocks of about ``block_size``.
     """
 
     min_cosine: float = 0.95
@@ -58,7 +62,8 @@ def group_similar_vectors(
     that are null, empty or zero, hold a null or non-finite value, or have a null id; the last are kept with a
     null component. Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    is_float = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding") if is_float else F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col(id_column).isNotNull() & finite & F.exists(vector, lambda value: value != 0)
     rows = embeddings.select(
@@ -72,13 +77,11 @@ def group_similar_vectors(
         equal = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
         merged = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct, count = scratch.save_and_measure(merged, F.count("*"))
-        found = scratch.save(_search(scratch.save(_describe(distinct, count, index)), index))
-
-        among_equals = distinct.select("digest", (F.col("copies") - 1).alias("n_links")).where("n_links > 0")
-        per_vector = among_equals.union(found.select("digest", "n_links")).groupBy("digest")
-        degrees = lasting.save(per_vector.agg(F.sum("n_links").alias("n_links")))
-        copies = members.join(distinct.select("digest", F.col("id").alias("other")), "digest").select("id", "other")
-        links = found.select("id", "other").distinct().union(copies)
+        described = scratch.save(_describe(distinct, count, index))
+        found = scratch.save(_search(described, index, scratch).union(_sure_links(described)))
+        degrees = lasting.save(found.groupBy("digest").agg(F.sum("n_links").alias("n_links")))
+        originals = distinct.where("copies > 1").select("digest", F.col("id").alias("other"))
+        links = found.select("id", "other").distinct().union(members.join(originals, "digest").select("id", "other"))
         groups = lasting.save(group_links(links, scratch, index.links_per_task))
     return with_component(members.join(degrees, "digest", "left"), groups).select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", "kept"
@@ -86,45 +89,82 @@ def group_similar_vectors(
 
 
 def _describe(distinct: DataFrame, count: int, index: PivotIndex) -> DataFrame:
-    """Add ``pivots``: the numbers of each vector's nearest pivots, the nearest first."""
+    """Add each vector's ``length``, its nearest ``pivots`` in order, and the ``ball`` that it lies in or else -1."""
     wanted = min(index.pivots_per_root * isqrt(count), index.max_pivots)
     sample = seeded_sample(distinct, "digest", wanted, count, index.seed).select("vector").toArrow()["vector"]
     pivots = {units.shape[1]: spread_out(units, index.min_cosine) for _, units in _by_length(sample.combine_chunks())}
+    half_angle_cosine = sqrt((1 + index.min_cosine) / 2) + 1e-9
 
-    def nearest(vectors: pa.Array) -> pa.Array:
+    def describe(vectors: pa.Array) -> pa.Array:
         # Vectors of a length with too few pivots all get the same ones, and so are all compared.
         ranked = np.tile(np.arange(index.nearest, dtype=np.int32), (len(vectors), 1))
+        balls = np.full(len(vectors), -1, np.int32)
         for places, units in _by_length(vectors):
-            if len(own := pivots.get(units.shape[1], ())) > index.nearest:
-                ranked[places] = nearest_pivots(units, own, index.nearest)
-        return to_lists(ranked)
+            if (own := pivots.get(units.shape[1])) is not None:
+                ranked[places, : len(own)] = nearest_pivots(units, own, min(index.nearest, len(own)))
+                first = ranked[places, 0]
+                balls[places] = np.where((units * _unit_rows(own[first])).sum(axis=1) >= half_angle_cosine, first, -1)
+        return pa.StructArray.from_arrays([to_lists(ranked), pa.array(balls)], ["pivots", "ball"])
+
+    description = F.arrow_udf(describe, "struct<pivots array<int>, ball int>")("vector")
+    return distinct.withColumns({"length": F.size("vector"), "pivots": description.pivots, "ball": description.ball})
 
-    return distinct.withColumn("pivots", F.arrow_udf(nearest, "array<int>")("vector"))
 
+def _sure_links(described: DataFrame) -> DataFrame:
+    """Like ``_search``, for the links within a ball, or else among equal vectors."""
+    in_ball = described.where("ball >= 0")
+    balls = in_ball.groupBy("length", "ball").agg((F.sum("copies") - 1).alias("n_links"), F.min("id").alias("other"))
+    close = in_ball.join(for_skewed_join(balls.where("n_links > 0")), ["length", "ball"])
+    equal = described.where("ball < 0 AND copies > 1").selectExpr("digest", "id", "copies - 1", "id")
+    return close.select("digest", "id", "n_links", "other").union(equal)
 
-def _search(described: DataFrame, index: PivotIndex) -> DataFrame:
+
+def _search(described: DataFrame, index: PivotIndex, scratch: Scratch) -> DataFrame:
     """``digest, id, n_links, other`` per tile and vector with links there; ``other`` is its root in the tile."""
-    postings = described.withColumns({"length": F.size("vector"), "pivot": F.explode("pivots")})
-    lists = postings.groupBy("length", "pivot").agg(F.ceil(F.count("*") / index.block_size).alias("blocks"))
-    placed = postings.join(broadcast_if_small(lists), ["length", "pivot"])
-    block, blocks = F.pmod(F.xxhash64("digest"), "blocks"), F.col("blocks")
-    tiled = placed.withColumn("block", block).withColumn("tile", tiles_of(F.col("block"), blocks))
+    list_key, spare = ["length", "pivot", "part"], index.nearest - 1
+    postings = described.withColumns({"part": F.lit(0), "parts": F.lit(1), "pivot": F.explode("pivots")})
+    sizes, longest = scratch.save_and_measure(_long_lists(postings, list_key, index), F.max("outer"))
+    if index.min_shared > 1 and (longest or 0) > spare:
+        parts = sizes.where(F.col("outer") > spare).select("length", "pivot", (F.col("outer") * spare).alias("parts"))
+        by_second = F.array_distinct(F.transform(F.expr("array_remove(pivots, pivot)"), lambda p: p % F.col("parts")))
+        postings = postings.drop("parts").join(broadcast_if_small(parts), ["length", "pivot"], "left")
+        postings = postings.fillna(1, "parts").withColumn("part", F.explode(by_second))
+        sizes = scratch.save(_long_lists(postings, list_key, index))
+
+    placed = postings.join(broadcast_if_small(sizes), list_key, "left").fillna({"outer": 1, "inner": 0})
+    outer, inner, in_core = F.col("outer"), F.col("inner"), F.col("ball").eqNullSafe(F.col("core"))
+    tiled = with_tiles(placed.where(outer > 0), F.xxhash64("digest"), in_core, outer, inner)
     # A block is in several tiles. Its own pairs are counted in the one that it shares with the next block.
-    at_home = F.array_contains("tile", (F.col("block") + 1) % blocks).alias("at_home")
-    member = F.struct("id", "digest", "copies", "vector", "pivots", "block", at_home)
-    tiles = tiled.groupBy("length", "pivot", "tile").agg(F.collect_list(member).alias("members"))
-    crowded_enough = tiles.where("size(members) > 1").select("pivot", "members")
-    return crowded_enough.mapInArrow(partial(_verify_tiles, index), "digest binary, id long, n_links long, other long")
+    at_home = F.array_contains("tile", (F.col("block") + 1) % (outer + inner)).alias("at_home")
+    member = F.struct("id", "digest", "copies", "vector", "pivots", "ball", "block", at_home)
+    tiles = tiled.groupBy(*list_key, "parts", "tile").agg(F.collect_list(member).alias("members"))
+    worthwhile = tiles.where("size(members) > 1").select(F.struct("pivot", "part", "parts").alias("list"), "members")
+    return worthwhile.mapInArrow(partial(_verify_tiles, index), "digest binary, id long, n_links long, other long")
+
+
+def _long_lists(postings: DataFrame, list_key: list[str], index: PivotIndex) -> DataFrame:
+    """For lists of more than one block: the largest ball as the ``core``, and the ``inner`` and ``outer`` blocks."""
+    largest = F.max(F.when(F.col("ball") >= 0, F.struct("count", "ball"))).alias("largest")
+    lists = postings.groupBy(*list_key, "ball").count().groupBy(list_key).agg(F.sum("count").alias("total"), largest)
+    inside = F.zeroifnull("largest.count")
+    return lists.where(F.col("total") > index.block_size).select(
+        *list_key,
+        F.col("largest.ball").alias("core"),
+        F.ceil(inside / index.block_size).alias("inner"),
+        F.ceil((F.col("total") - inside) / index.block_size).alias("outer"),
+    )
 
 
 def _verify_tiles(index: PivotIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for pivot, tile in chain.from_iterable(zip(batch["pivot"].to_pylist(), batch["members"]) for batch in batches):
+    for of_list, tile in chain.from_iterable(zip(batch["list"].to_pylist(), batch["members"]) for batch in batches):
         members = tile.values.take(pc.sort_indices(tile.values.field("id")))
-        ids, digests, copies, vectors, pivots, blocks, at_home = members.flatten()
-        one, other = candidate_pairs(to_matrix(pivots), pivot, index.min_shared)
-        blocks, units = blocks.to_numpy(), _unit_rows(to_matrix(vectors))
-        due = (blocks[one] != blocks[other]) | at_home.to_numpy(zero_copy_only=False)[one]
-        linked = due & ((units @ units.T)[one, other] >= index.min_cosine)
+        ids, digests, copies, vectors, pivots, *placement = members.flatten()
+        balls, blocks, at_home = (column.to_numpy(zero_copy_only=False) for column in placement)
+        one, other, second = candidate_pairs(to_matrix(pivots), of_list["pivot"], index.min_shared)
+        in_this_tile = (second % of_list["parts"] == of_list["part"]) & ((blocks[one] != blocks[other]) | at_home[one])
+        unsure = (balls[one] < 0) | (balls[one] != balls[other])
+        units = _unit_rows(to_matrix(vectors))
+        linked = in_this_tile & unsure & ((units @ units.T)[one, other] >= index.min_cosine)
         if linked.any():
             one, other, copies = one[linked], other[linked], copies.to_numpy()
             n_links = np.zeros(len(ids), np.int64)
@@ -134,14 +174,15 @@ def _verify_tiles(index: PivotIndex, batches: Iterator[pa.RecordBatch]) -> Itera
             yield found.filter(n_links > 0)
 
 
-def candidate_pairs(ranked: np.ndarray, pivot: int, min_shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows in ``pivot``'s list that share ``min_shared`` pivots, and none that ranks better.
+def candidate_pairs(ranked: np.ndarray, pivot: int, min_shared: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs of rows in ``pivot``'s list that share ``min_shared`` pivots and none that ranks better.
 
-    A shared pivot ranks by the sum of its places in the two rows, then by its number.
+    A shared pivot ranks by the sum of its places in the two rows, then by its number. The third array has
+    the highest other pivot that each pair shares.
     """
     size, nearest = ranked.shape
     own_place = np.argmax(ranked == pivot, axis=1)
-    shared, outranked = np.ones((size, size), np.int16), np.zeros((size, size), bool)
+    shared, second, outranked = np.ones(size**2, np.int16), np.zeros(size**2, ranked.dtype), np.zeros(size**2, bool)
     entries = np.argsort(ranked, axis=None, kind="stable")
     numbers, starts, counts = np.unique(ranked.ravel()[entries], return_index=True, return_counts=True)
     for count in np.unique(counts[(counts > 1) & (numbers != pivot)]):
@@ -150,10 +191,12 @@ def candidate_pairs(ranked: np.ndarray, pivot: int, min_shared: int) -> tuple[np
         rows, places = np.divmod(entries[starts[rivals, None] + np.arange(count)], nearest)
         lead = own_place[rows] - places
         better = 2 * (lead[:, :, None] + lead[:, None, :]) + (numbers[rivals] < pivot)[:, None, None] > 0
-        cells = rows[:, :, None] * size + rows[:, None, :]
-        np.add.at(shared.reshape(-1), cells.ravel(), np.int16(1))
-        outranked.reshape(-1)[cells[better]] = True
-    return np.nonzero(np.triu((shared >= min_shared) & ~outranked, 1))
+        cells = (rows[:, :, None] * size + rows[:, None, :]).ravel()
+        np.add.at(shared, cells, np.int16(1))
+        np.maximum.at(second, cells, np.repeat(numbers[rivals], count**2))
+        outranked[cells[better.ravel()]] = True
+    one, other = np.nonzero(np.triu(((shared >= min_shared) & ~outranked).reshape(size, size), 1))
+    return one, other, second[one * size + other]
 
 
 def spread_out(units: np.ndarray, min_cosine: float) -> np.ndarray:
@@ -173,7 +216,7 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray, nearest: int) -> np.nd
     ranked = []
     for rows in np.array_split(units.astype(np.float32), 1 + len(units) * len(pivots) // _CELLS_AT_ONCE):
         distance = -rows @ pivots.T
-        closest = np.argpartition(distance, nearest, axis=1)[:, :nearest]
+        closest = np.argpartition(distance, nearest - 1, axis=1)[:, :nearest]
         ranked.append(np.take_along_axis(closest, np.take_along_axis(distance, closest, 1).argsort(axis=1), 1))
     return np.concatenate(ranked)
 
@@ -187,5 +230,6 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)  # squares of extreme values would overflow or vanish
+    """In double precision. Scaling comes first, as the squares of extreme values would overflow or vanish."""
+    scaled = matrix.astype(float) / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)

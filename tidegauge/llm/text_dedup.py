@@ -6,8 +6,9 @@ Documents that share a band are candidates, but a bucket is never expanded into
 2. Each member of a bucket is compared with its leader. That settles a group of copies in linear time.
 3. Where a bucket still holds several components, those outside the largest are compared with everything in
    it, in tiles of bounded size that return only a spanning forest.
-4. A bucket crowded with unrelated documents, as a shared passage makes it, is first split by the prefix
-   filter, which loses no link: similar sets must share one of their rarest shingles.
+4. A bucket crowded with unrelated documents, as a shared passage makes it, is not tiled but replaced by the
+   buckets of the prefix filter, which loses no link: similar sets must share one of their rarest shingles.
+   These take steps 2 and 3 in turn.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from tidegauge.llm.batches import map_texts, to_lists
 from tidegauge.llm.components import LINKS, LINKS_PER_TASK, group_links, spanning_forest, with_component
 from tidegauge.llm.superminhash import band_keys, shingle_hashes, shingles, signatures
-from tidegauge.llm.tiles import tiles_of
+from tidegauge.llm.tiles import with_tiles
+from tidegauge.sources.inputs import literal_rows
 from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import for_skewed_join
 
@@ -87,14 +89,19 @@ def _links(sketches: DataFrame, texts: DataFrame, similarity: TextSimilarity, sc
     needed = texts.join(for_skewed_join(members.select("id").distinct()), "id", "left_semi")
     texts = scratch.save(needed.select(F.struct("id", "text").alias("row")).distinct().select("row.*"))
 
-    followers = members.where("id <> leader")
-    first_links = _links_to_leaders(followers, texts, similarity)
-    groups = scratch.save(group_links(first_links, scratch, similarity.links_per_task))
+    def follow_leaders(members: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+        followers = members.where("id <> leader")
+        links = _links_to_leaders(followers, texts, similarity).union(known)
+        groups = scratch.save(group_links(links, scratch, similarity.links_per_task))
+        return groups, _unsettled(followers, groups)
+
+    groups, unsettled = follow_leaders(members, literal_rows(scratch.spark, LINKS))
     crowded = F.col("outside") > similarity.crowded_blocks * similarity.block_bytes
-    unsettled, any_crowded = scratch.save_and_measure(_unsettled(followers, groups), F.bool_or(crowded))
+    unsettled, any_crowded = scratch.save_and_measure(unsettled, F.bool_or(crowded))
     if any_crowded:
         crowd = texts.join(unsettled.where(crowded).select("id", "weight").distinct(), "id")
-        unsettled = unsettled.where(~crowded).union(_unsettled(_rarest_shingles(crowd, similarity, scratch), groups))
+        groups, in_crowd = follow_leaders(_prefix_buckets(crowd, similarity, scratch), groups)
+        unsettled = unsettled.where(~crowded).union(in_crowd)
     return _links_in_tiles(unsettled, texts, similarity).distinct().union(groups).union(copies.select("id", "other"))
 
 
@@ -121,27 +128,31 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_shingles(crowd: DataFrame, similarity: TextSimilarity, scratch: Scratch) -> DataFrame:
-    """Buckets by shingle. Each set enters one more of its rarest than a similar set may lack."""
+def _prefix_buckets(crowd: DataFrame, similarity: TextSimilarity, scratch: Scratch) -> DataFrame:
+    """One bucket per shingle, for the sets in which it could be the rarest that they share with a similar one.
+
+    Two sets can have in common only that shingle and the commoner ones, of which each has some ``left``.
+    The smallest set leads a bucket, as it needs the least overlap with the others.
+    """
     hashes = map_texts(partial(_hash_shingles, similarity), "text", "array<long>").alias("hashes")
     sets = scratch.save(crowd.select("id", "weight", F.monotonically_increasing_id().alias("set"), hashes))
-    needed = F.expr(f"({similarity.percent}L * size(hashes) + 99) div 100 AS needed")
-    entries = sets.select("set", "id", "weight", needed, F.explode("hashes").alias("bucket"))
+    entries = sets.selectExpr("set", "id", "weight", "bigint(size(hashes)) AS size", "explode(hashes) AS bucket")
     holders = entries.groupBy("bucket").count().where("count > 1")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"].alias("shared")
-    ordered = entries.join(for_skewed_join(holders), "bucket").groupBy("set", "id", "weight", "needed").agg(by_rarity)
-    # Shingles that no other set has are the rarest of all. They use up places but make no bucket.
-    rarest = F.slice("shared", 1, F.greatest(F.size("shared") - F.col("needed") + 1, F.lit(0)).cast("int"))
-    return scratch.save(ordered.select(F.explode(rarest).alias("bucket"), "id", "weight"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"].alias("shared")
+    ordered = entries.join(for_skewed_join(holders), "bucket").groupBy(entries.columns[:-1]).agg(commonest_first)
+
+    percent, left = similarity.percent, F.col("place").cast("long") + 1
+    placed = ordered.select("id", "weight", "size", F.posexplode("shared").alias("place", "bucket"))
+    prefixes = scratch.save(placed.where(100 * left >= percent * F.col("size")))
+    smallest = prefixes.groupBy("bucket").agg(F.min(F.struct("size", "id")).alias("smallest"))
+    enough_left = (100 + percent) * left >= percent * (F.col("size") + F.col("smallest.size"))
+    members = prefixes.join(for_skewed_join(smallest), "bucket").where(enough_left)
+    return scratch.save(members.select("bucket", "id", "weight", F.col("smallest.id").alias("leader")))
 
 
 def _links_in_tiles(unsettled: DataFrame, texts: DataFrame, similarity: TextSimilarity) -> DataFrame:
-    """The blocks outside a bucket's largest component are numbered first. Those within it need not meet."""
     outer, inner = (F.ceil(F.col(name) / similarity.block_bytes) for name in ("outside", "inside"))
-    lot, in_core = F.xxhash64("id"), F.col("in_core")
-    block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    tile = tiles_of(block, F.when(in_core, outer).otherwise(outer + inner)).alias("tile")
-    tiled = unsettled.join(texts, "id").select("bucket", tile, "id", "text")
+    tiled = with_tiles(unsettled.join(texts, "id"), F.xxhash64("id"), F.col("in_core"), outer, inner)
     tiles = tiled.groupBy("bucket", "tile").agg(F.collect_list(F.struct("id", "text")).alias("members"))
     return tiles.select("members").mapInArrow(partial(_verify_tiles, similarity), LINKS)
 

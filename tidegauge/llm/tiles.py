@@ -1,14 +1,21 @@
 """Splitting the comparisons within a bucket into tiles of bounded size, so that no task holds a whole bucket."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tiles_of(block: Column, partners: Column) -> Column:
-    """One row per tile in which ``block`` meets another of the blocks ``0 .. partners - 1``.
+def with_tiles(members: DataFrame, lot: Column, in_core: Column, outer: Column, inner: Column) -> DataFrame:
+    """Each member of a bucket once per ``tile`` that its ``block`` takes part in. A tile is a pair of blocks.
 
-    A tile is named by its two blocks, lower first. A block without any partner is a tile by itself.
+    The core holds members already known to belong together, such as a group of copies. By their ``lot``, they
+    fill ``inner`` blocks, which need not meet each other. The rest fill ``outer`` blocks, which are numbered
+    first and meet all others. A block without any partner is a tile by itself.
     """
-    others = F.array_remove(F.sequence(F.lit(0), partners - 1), block)
-    meetings = F.when(F.size(others) > 0, others).otherwise(F.array(block))
-    return F.explode(F.transform(meetings, lambda other: F.array(F.least(block, other), F.greatest(block, other))))
+    block = F.col("block")
+    others = F.array_remove(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1), block)
+    partners = F.when(F.size(others) > 0, others).otherwise(F.array(block))
+    return (
+        members.withColumn("block", F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
+        .withColumn("tile", F.explode(partners))
+        .withColumn("tile", F.array(F.least(block, "tile"), F.greatest(block, "tile")))
+    )
