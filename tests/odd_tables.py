@@ -23,6 +23,7 @@ from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 SCHEMAS = {
     "token_transfers": schemas.TRANSFERS,
     "tokens": schemas.TOKENS,
+    "trusted_tokens": schemas.TRUSTED_TOKENS,
     "address_book": schemas.ADDRESS_BOOK,
     "book_additions": schemas.ADDRESS_BOOK,
     "flows_daily": schemas.FLOWS,
@@ -33,6 +34,7 @@ SCHEMAS = {
     "tx_receipts": schemas.RECEIPTS,
     "proof_requests": schemas.PROOF_REQUESTS,
     "proof_files": schemas.PROOF_FILES,
+    "recent_proof_files": schemas.PROOF_FILES,
 }
 
 DAYS = [date(2025, 7, 26) + timedelta(days=n) for n in range(14)]
@@ -73,6 +75,10 @@ class OddTables(random.Random):
         rows = [(self.any_case(address(0xC0 + n)), s, None, d) for n, (s, d) in enumerate(zip(symbols, decimals))]
         return self.with_repeats([*rows, (address(0xC0), "USDE", "rival row", "10")])
 
+    def trusted_tokens(self):
+        padded, elsewhere = ("Ethereum", "usdc", shouted(address(0xC3)) + " "), ("base", "DAI", address(0xC0))
+        return [(*entry, None) for entry in (padded, padded, elsewhere, ("ethereum", "USDT", "0xcut"))]
+
     def address_book(self):
         rows = [("ethereum", bridge, held, None) for bridge, held in zip(BRIDGES, BRIDGE_ADDRESSES[:4])]
         for _ in range(8):
@@ -189,3 +195,5 @@ class OddTables(random.Random):
             return self.one_of("", whole[:-1], f"[{whole}]", *[whole] * 9)
 
         return [(f"proof-{n}.json", content(), utc(self.one_of("01-01", "01-02"))) for n in range(80)]
+
+    recent_proof_files = proof_files

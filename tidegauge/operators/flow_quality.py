@@ -139,6 +139,14 @@ def leading_contracts(legs: DataFrame) -> DataFrame:
     return top_k(wallets, ["token_symbol"], [F.desc("wallets"), "token_address"], 1).drop("wallets", "rank")
 
 
+def trusted_contracts(listed: DataFrame, legs: DataFrame, chain: str = DEFAULT_SCOPE.chain) -> DataFrame:
+    """A chain's ``listed`` contracts, whatever their case and padding; for other symbols, the ``leading_contracts``."""
+    on_chain = listed.where(F.lower(F.trim("chain")) == chain).select(
+        F.upper(F.trim("token_symbol")).alias("token_symbol"), F.lower(F.trim("token_address")).alias("token_address")
+    )
+    return on_chain.union(leading_contracts(legs.join(broadcast_if_small(on_chain), "token_symbol", "left_anti")))
+
+
 def imitation_restatement(legs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The flows with legs in other contracts than the ``trusted`` ones of their symbol, with and without these."""
     trusted = trusted.select("token_symbol", "token_address", F.lit(True).alias("trusted")).distinct()

@@ -149,13 +149,16 @@ def stablecoin_contract_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imitation_token_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the flows change if only the most widely used contract of each symbol is believed.
+    """How the flows change if only the genuine contracts of each symbol are believed.
 
-    One row per day, bridge and token with a leg in any other contract, with net and wallets as reported and
-    as they would be without those legs. A large difference calls for a list of trusted tokens.
+    These are the ones in ``trusted_tokens``; for a symbol that it lacks, the most widely used one. One row
+    per day, bridge and token with a leg in any other contract, with net and wallets as reported and as they
+    would be without those legs.
     """
-    found = all_legs(Inputs(spark, data_dir))
-    return flow_quality.imitation_restatement(found, materialize(flow_quality.leading_contracts(found)))
+    inputs = Inputs(spark, data_dir)
+    found = all_legs(inputs)
+    trusted = materialize(flow_quality.trusted_contracts(inputs.trusted_tokens(), found))
+    return flow_quality.imitation_restatement(found, trusted)
 
 
 def address_book_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Proofs of publication: decoded from receipts on request, or read from the archive of saved files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.jobs.proofs import decode_transactions, merge_archive, read_archive
 from tidegauge.operators import proofs
@@ -57,22 +58,20 @@ def registry_from_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     This covers periods for which no receipts are at hand. The highest block wins; more than one in
     ``digests`` means that the entry was overwritten.
     """
-    return proofs.registry_view(_saved(Inputs(spark, data_dir)))
+    return proofs.registry_view(proofs.latest_saved(proofs.parse_files(spread(Inputs(spark, data_dir).proof_files()))))
 
 
 def saved_proof_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the receipts confirm or contradict each saved proof, and in which fields.
 
-    A file can be edited but a receipt cannot. Where there is nothing to compare with, ``status`` says why.
+    A file can be edited but a receipt cannot. This covers the archive and the proofs that readers have handed
+    in, taking each transaction's newest file. Where there is nothing to compare with, ``status`` says why.
     """
     inputs = Inputs(spark, data_dir)
-    saved = materialize(_saved(inputs))
+    handed_in = inputs.recent_proof_files().withColumn("file_name", F.concat(F.lit("recent/"), "file_name"))
+    saved = materialize(proofs.latest_saved(proofs.parse_files(spread(inputs.proof_files().union(handed_in)))))
     return proofs.verify(saved, inputs.receipts(), REGISTRY_ADDRESS)
 
 
-def _saved(inputs: Inputs) -> DataFrame:
-    return proofs.latest_saved(proofs.parse_files(spread(inputs.proof_files())))
-
-
 def _examined(inputs: Inputs) -> DataFrame:
     return proofs.examine(inputs.proof_requests(), inputs.receipts(), REGISTRY_ADDRESS)

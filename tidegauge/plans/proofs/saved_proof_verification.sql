@@ -1,4 +1,8 @@
-WITH compared AS (
+WITH proof_files AS (
+    SELECT file_name, content, modified_at FROM main.proof_files
+    UNION ALL
+    SELECT 'recent/' || file_name, content, modified_at FROM recent_proof_files
+), compared AS (
     SELECT tx_hash, s.day, s.chain, e.valid,
            CASE WHEN e.valid THEN concat_ws(
                ', ',

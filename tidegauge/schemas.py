@@ -12,6 +12,8 @@ TRANSFERS = """
 
 TOKENS = "address string, symbol string, name string, decimals string"
 
+TRUSTED_TOKENS = "chain string, token_symbol string, token_address string, notes string"
+
 ADDRESS_BOOK = "chain string, bridge string, bridge_address string, notes string"
 
 FLOWS = """

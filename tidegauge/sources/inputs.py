@@ -34,6 +34,9 @@ class Inputs:
     def tokens(self) -> DataFrame:
         return self._read("tokens", schemas.TOKENS)
 
+    def trusted_tokens(self) -> DataFrame:
+        return self._read("trusted_tokens", schemas.TRUSTED_TOKENS, optional=True)
+
     def address_book(self) -> DataFrame:
         return self._read("address_book", schemas.ADDRESS_BOOK)
 
@@ -65,6 +68,10 @@ class Inputs:
     def proof_files(self) -> DataFrame:
         return self._read("proof_files", schemas.PROOF_FILES)
 
+    def recent_proof_files(self) -> DataFrame:
+        """Proofs that readers have handed in."""
+        return self._read("recent_proof_files", schemas.PROOF_FILES, optional=True)
+
     def _read(self, table: str, schema: str, optional: bool = False) -> DataFrame:
         location = Folder(self.spark, self.path) / f"{table}.parquet"
         if optional and not location.exists():
