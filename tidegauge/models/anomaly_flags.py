@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegauge.functions.days import days_before
-from tidegauge.models.fitting import fit_probability
+from tidegauge.models.fitting import MAX_ITERATIONS, fit_probability
 from tidegauge.sources.scratch import materialize
 
 _KEY = ["day", "chain", "bridge"]
@@ -42,7 +42,9 @@ def bridge_day_features(flows: DataFrame) -> DataFrame:
     )
 
 
-def score_flags(flows: DataFrame, anomalies: DataFrame, test_days: int = 30) -> DataFrame:
+def score_flags(
+    flows: DataFrame, anomalies: DataFrame, test_days: int = 30, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The monitor's ``label`` and the model's ``score`` for each judged bridge in the last ``test_days`` days.
 
     The model is fitted on earlier days, and sees nothing of the monitor but those days' flags.
@@ -51,7 +53,7 @@ def score_flags(flows: DataFrame, anomalies: DataFrame, test_days: int = 30) ->
     features = bridge_day_features(flows)
     held_out = F.col("day") > F.date_sub(flows.agg(F.max("day")).scalar(), test_days)
     examples = materialize(features.join(labels, _KEY).withColumn("held_out", held_out))
-    score = fit_probability(examples.where("NOT held_out"), features.drop(*_KEY).columns, "label", 0.01)
+    score = fit_probability(examples.where("NOT held_out"), features.drop(*_KEY).columns, "label", 0.01, max_iterations)
     return examples.where("held_out").select(*_KEY, "label", score.alias("score"))
 
 

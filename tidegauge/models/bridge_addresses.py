@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
-from tidegauge.models.fitting import fit_probability
+from tidegauge.models.fitting import MAX_ITERATIONS, fit_probability
 from tidegauge.operators.address_book import listed_addresses
 from tidegauge.operators.transfers import between_two_parties, stablecoins
 from tidegauge.settings import DEFAULT_SCOPE, Scope
@@ -31,6 +31,7 @@ def score_addresses(
     book: DataFrame,
     min_counterparties: int = 5,
     scope: Scope = DEFAULT_SCOPE,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """A ``score`` from 0 to 1 for how much each active address looks like those in the book.
 
@@ -45,7 +46,8 @@ def score_addresses(
             .fillna(False, "in_book")
             .withColumn("fold", (~F.col("address").rlike(r"[0-7]\z")).cast("int"))
         )
-    fits = (partial(fit_probability, examples.where(f"fold <> {n}"), list(_FEATURES), "in_book", 0.01) for n in (0, 1))
+    other_folds = (examples.where(f"fold <> {fold}") for fold in (0, 1))
+    fits = (partial(fit_probability, rows, list(_FEATURES), "in_book", 0.01, max_iterations) for rows in other_folds)
     for_first, for_second = run_together(examples.sparkSession, *fits)
     score = F.when(F.col("fold") == 0, for_first).otherwise(for_second)
     return examples.select("address", "counterparties", "in_book", "fold", score.alias("score"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 100
+
 
 def feature_vector(features: Sequence[str]) -> Column:
     """Numeric columns as the vector that Spark ML takes."""
@@ -31,7 +33,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], target: Column, pen
 
 
 def fit_probability(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float, max_iterations: int = 100
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, max_iterations: int = MAX_ITERATIONS
 ) -> Column:
     """The probability of ``label`` by logistic regression; a constant unless both labels occur.
 

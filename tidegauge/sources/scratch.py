@@ -21,7 +21,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidegauge-"))
+        made = Folder(spark, f"file://{tempfile.mkdtemp(prefix='tidegauge-')}")
+        made.file_system.deleteOnExit(made.hadoop_path)
+        context.setCheckpointDir(made.path)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
