@@ -62,7 +62,7 @@ def test_a_dry_run_delivers_every_call_of_its_chain_whole(spark, tmp_path, wareh
 
 def test_decoding_exits_with_one_for_a_transaction_without_a_proof(warehouse, run, capsys):
     run("mirror-registry")
-    published = warehouse.read(REGISTRY_STATE).first().tx_hash
+    published = warehouse.read(REGISTRY_STATE).where("position = 0").first().tx_hash
     assert (run("decode", published), run("decode", "abc")) == (0, 1)
     assert "no_receipt" in capsys.readouterr().out
     assert stored_proofs(warehouse).count() == 1
