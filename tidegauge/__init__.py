@@ -7,4 +7,6 @@ The layers, from the bottom up:
 - ``operators`` and ``models``: DataFrame-to-DataFrame transformations.
 - ``jobs`` and ``streaming``: restartable runs that keep a warehouse up to date.
 - ``plans``: ready-made queries over a folder of input tables.
+
+The optional ``llm`` package prepares training corpora. It builds on these layers, and none of them uses it.
 """

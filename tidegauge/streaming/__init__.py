@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Rows may arrive days late and must still count, so none of these jobs drops rows behind a watermark.
-Running aggregates that are small beside the feed live in Spark's state store. Whatever grows with the
-transfers or receipts lives in partitioned tables, of which a micro-batch reads only what it touches.
+Without one, Spark's state could only grow. So the past lives in partitioned tables, of which a
+micro-batch reads only what it touches.
 
 Every ``start_*`` function returns the running query. Starting it again resumes from its checkpoint in
 the warehouse, and a micro-batch that is run twice has the effect of running once.
