@@ -122,8 +122,9 @@ PUBLISH_CALLS = TableSpec(
     cluster_by=("nonce",),
 )
 
-# Entries lie in the month that they name. Anyone can publish a made-up day, so all of those share one partition.
-_NAMED_MONTH = Derived("month", "if(day RLIKE '^20[0-9]{2}-(0[1-9]|1[0-2])', left(day, 7), 'other')")
+# Entries lie under the day that they name. Anyone can publish a made-up one, so all of those share a partition.
+_DAY_OF_THIS_CENTURY = "^20[0-9]{2}-(0[1-9]|1[0-2])-([0-2][0-9]|3[01])"
+_NAMED_DAY = Derived("named_day", f"if(day RLIKE '{_DAY_OF_THIS_CENTURY}', left(day, 10), 'other')")
 
 # The last four columns let a stream add events to a row: the rest of its event's place in chain order, the
 # block up to which a rebuild has counted, and the micro-batch that changed it last.
@@ -132,7 +133,7 @@ REGISTRY_STATE = TableSpec(
     """registry_key string, day string, chain string, summary_hash string, tx_hash string,
        block_number bigint, publish_count bigint, log_index int, position int, rebuilt_through bigint, batch bigint""",
     keys=("registry_key",),
-    partition_by=(_NAMED_MONTH,),
+    partition_by=(_NAMED_DAY,),
     cluster_by=("registry_key",),
 )
 

@@ -18,8 +18,8 @@ from tidegauge.operators.registry import (
 )
 from tidegauge.settings import PUBLISHER_ADDRESS, REGISTRY_ADDRESS
 from tidegauge.sources.scratch import Scratch, materialize
-from tidegauge.sources.sizing import narrowed
-from tidegauge.sources.tables import Table, TableSpec
+from tidegauge.sources.sizing import broadcast_if_small
+from tidegauge.sources.tables import TableSpec
 from tidegauge.sources.warehouse import BLOCK_RANGE, REGISTRY_STATE, UNDECODABLE_EVENTS, Warehouse
 from tidegauge.streaming.memory import before, in_slots, numbered, record, slots_of
 from tidegauge.streaming.runner import CATCH_UP, Pace, start
@@ -60,10 +60,16 @@ def start_registry_state(
             events, (ranges, slots) = scratch.save_and_measure(distinct_events(batch), extent)
             near = before(publications.read(ranges), number).where(in_slots("block_number", slots, _SLOT_BLOCKS))
             unseen = events.where("valid").join(near, EVENT_KEY, "left_anti")
-            unseen, months = scratch.save_and_measure(unseen, state.partition_values())
+            unseen, days = scratch.save_and_measure(unseen.select("*", entry()), state.partition_values())
+
+            def update_state() -> None:
+                named = broadcast_if_small(unseen.select("entry"))
+                stored = scratch.save(state.read(days).select("*", entry()).join(named, "entry", "left_semi"))
+                state.upsert(scratch.save(_merged_entries(stored, unseen, number)))
+
             run_together(
                 warehouse.spark,
-                lambda: state.upsert(scratch.save(_merged_entries(state, months, unseen, number))),
+                update_state,
                 lambda: record(publications, unseen, number, ranges),
                 lambda: quarantine.insert_new(events.where("NOT valid")),
             )
@@ -96,15 +102,14 @@ def start_tamper_alerts(
     return start(valid_events(receipts, contract), warehouse, "tamper_alerts", write_batch, pace)
 
 
-def _merged_entries(state: Table, months: list[str], events: DataFrame, number: int) -> DataFrame:
+def _merged_entries(stored: DataFrame, events: DataFrame, number: int) -> DataFrame:
     """The new state rows of the entries that unseen ``events`` name.
 
-    A row may hold an event already: if a rebuild has covered its block, or if this batch is being run again.
+    A ``stored`` row may hold an event already: if a rebuild has covered its block, or if this batch is being run again.
     """
-    stored = narrowed(state.read(months).select("*", entry()), events.select(entry()), "entry")
     counted = (F.col("batch") == number) | (F.col("block_number") <= F.col("rebuilt_through"))
     progress = stored.select("entry", "batch", "rebuilt_through")
-    due = events.select("*", entry()).join(progress, "entry", "left").where(~counted.eqNullSafe(True))
+    due = events.join(progress, "entry", "left").where(~counted.eqNullSafe(True))
     parts = due.unionByName(stored.join(due, "entry", "left_semi"), allowMissingColumns=True).drop("entry")
     merged = latest_entries(parts, counted=F.coalesce("publish_count", F.lit(1)))
     return numbered(keyed_state(merged.join(progress, "entry", "left")), number)
