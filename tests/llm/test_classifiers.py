@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, stored, with_clashing_columns
 from tidegauge.llm import queries, toxicity
 from tidegauge.llm.boosting import Boosting, fit_forest, sigmoid
 from tidegauge.llm.quality_classifier import fit_quality_model, score_quality
@@ -120,6 +120,22 @@ def test_machine_ends_where_its_loss_is_flat():
     assert [*direction, bias] == pytest.approx([*(pulls @ points), pulls.sum()], abs=1e-2)
 
 
+def test_scores_stay_calibrated_when_a_slope_is_left_out():
+    draw = np.random.default_rng(0)
+    evidence = np.column_stack([4 * draw.random((2000, 3)), np.ones(2000)])
+    toxic = draw.random(2000) < sigmoid(evidence @ [2, 1, -2, -4])
+    weights = toxicity.calibrate(evidence, toxic)
+    assert weights[2] == 0 and sigmoid(evidence @ weights).mean() == pytest.approx(toxic.mean(), abs=0.01)
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless():
+    copied = prose("copied", 150, syllables="ka zu mi po ve lo".split())
+    toxic = [f"{edited(copied, seed, 2)} idiot" for seed in range(60)] + [f"{prose(n, 40)} idiot" for n in range(40)]
+    clean = [prose(seed, 40) for seed in range(100, 300)]
+    model = toxicity.train([text.encode() for text in toxic + clean], np.arange(300) < 100)
+    assert (model.kernel(copied.lower().replace(".", "").split()) + model.bias).max() < 0
+
+
 def test_disguised_and_buried_insults_are_caught():
     draw = random.Random(0)
     sentences = [draw.choices(HARMLESS, k=7) + prose(n, 3).split() for n in range(400)]

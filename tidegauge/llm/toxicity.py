@@ -11,7 +11,7 @@ subsequence kernel tolerates letters that were inserted, doubled or left out.
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,15 @@ from tidegauge.llm.boosting import sigmoid
 from tidegauge.llm.expressions import or_empty
 from tidegauge.llm.samples import seeded_sample, usable_labels
 from tidegauge.llm.string_kernel import KernelFunction, NystromMap
+from tidegauge.llm.superminhash import band_keys, shingle_hashes, signatures
 from tidegauge.sources.scratch import Scratch
 
 _LONGEST_WORD = 20  # longer ones are read in overlapping pieces
 _WORST_WORDS = 3
 _HARMLESS = -1.0  # the margin's clean side; no word counts as cleaner than this
 _STEM_LENGTH = 5
+_INSULT_ODDS = 1e-3  # that a word is an insult, before it is counted
+_INSULT_IN_CLEAN = 0.05  # how often an insult is in a clean text, relative to other words
 
 _PUNCTUATION = re.compile(r"[\W_]+")
 _SPELLED_OUT = re.compile(r"\s\w(?:\W{1,3}\w\b){2,}")
@@ -89,7 +92,11 @@ def fit_toxicity_model(
                 last_draw[label] = draw
         within_budget = F.col("draw") <= F.get(F.lit([last_draw.get(0, 0), last_draw.get(1, 0)]), "label")
         examples = sample.where(within_budget).toArrow().sort_by("draw")
-    return train(examples["text"].to_pylist(), examples["label"].to_numpy() == 1, training)
+    is_toxic = examples["label"].to_numpy() == 1
+    model = train(examples["text"].to_pylist(), is_toxic, training)
+    # The classes were sampled at different rates. Shifting the intercept restores the odds among all labels.
+    oversampling = (is_toxic.sum() + 1) / (counts[1] + 1) * (counts[0] + 1) / ((~is_toxic).sum() + 1)
+    return replace(model, calibration=model.calibration - np.append(np.zeros(_WORST_WORDS), np.log(oversampling)))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -102,7 +109,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
 
 def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    bags = _Bags(texts)
+    """Near copies count once, or every rare word of a much-copied toxic text would look like an insult."""
+    originals = _first_of_copies(texts, toxic)
+    bags, toxic = _Bags([texts[place] for place in originals]), toxic[originals]
     in_toxic, in_clean = bags.texts_per_word(toxic), bags.texts_per_word(~toxic)
     if not (in_toxic.any() and in_clean.any()):
         prior = np.append(np.zeros(_WORST_WORDS), np.log((toxic.sum() + 1) / ((~toxic).sum() + 3)))
@@ -113,7 +122,8 @@ def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()
     harmless, margins = commonest, suspicion
     for _ in range(training.rounds):
         on_toxic_side = np.flatnonzero((margins > 0) & (suspicion > 0) & (in_toxic > in_clean))
-        insults = np.union1d(bags.worst_words(margins)[toxic[bags.with_words]], on_toxic_side)
+        # The counts keep a say in which word is worst, so that an early mistake cannot confirm itself.
+        insults = np.union1d(bags.worst_words(margins + suspicion)[toxic[bags.with_words]], on_toxic_side)
         insults = insults[np.argsort(-suspicion[insults], kind="stable")]
         # Only the clean words that come closest to the margin can matter, so they are gathered round by round.
         by_margin = np.argsort(-margins, kind="stable")
@@ -130,7 +140,7 @@ def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()
         direction, bias = fit_svm(points, sides, costs)
         kernel = nystrom.function(direction)
         margins = kernel(bags.vocabulary) + bias
-    return ToxicityModel(kernel, bias, _calibrate(bags.evidence(margins), toxic))
+    return ToxicityModel(kernel, bias, calibrate(bags.evidence(margins), toxic))
 
 
 def fit_svm(points: np.ndarray, sides: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
@@ -214,22 +224,33 @@ class _Bags:
         return highest[np.searchsorted(highest, starts)]
 
 
+def _first_of_copies(texts: list[bytes], toxic: np.ndarray) -> list[int]:
+    """The places of the texts that share no signature band with an earlier one of their class."""
+    if not texts:
+        return []
+    keys = band_keys(signatures([shingle_hashes(text, 3) for text in texts], 64), 16) ^ toxic[:, None]
+    first_with = {}
+    return [place for place, own in enumerate(keys) if min(first_with.setdefault(key, place) for key in own) == place]
+
+
 def _suspicion(words: list[str], in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """A first guess at the margins: the log odds that a text is toxic if a word begins like this one.
+    """A first guess at the margins: the compressed log odds that a word, or its stem, is an insult.
 
-    The odds start at 1 to 9. Clean texts are scaled up if they are scarce, so that common words stay well below 0.
+    An ordinary word occurs in clean texts at the rate of all words. An insult does so far more rarely.
     """
+    rate = in_clean.sum() / (in_toxic.sum() + in_clean.sum())
+    evidence = in_toxic * np.log((1 - _INSULT_IN_CLEAN * rate) / (1 - rate)) + in_clean * np.log(_INSULT_IN_CLEAN)
     stem_of = pa.array([word[:_STEM_LENGTH] for word in words]).dictionary_encode().indices.to_numpy()
-    toxic, clean = np.bincount(stem_of, in_toxic), np.bincount(stem_of, in_clean)
-    return np.log((toxic + 0.5) / (clean * max(1, 5 * toxic.sum() / clean.sum()) + 4.5))[stem_of]
+    return np.arcsinh(np.log(_INSULT_ODDS) + np.maximum(evidence, np.bincount(stem_of, evidence)[stem_of])) / 2
 
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Platt scaling, with no negative slope: a worse word never lowers a score."""
+def calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Platt scaling. A worse word must never lower a score, so a falling slope is left out and the rest refitted."""
     targets = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     weights, ridge = np.zeros(evidence.shape[1]), np.append(np.ones(_WORST_WORDS), 1e-3)
     for _ in range(50):
         chance = sigmoid(evidence @ weights)
         curvature = (evidence.T * chance * (1 - chance)) @ evidence + np.diag(ridge)
         weights -= 0.5 * np.linalg.solve(curvature, evidence.T @ (chance - targets) + ridge * weights)
-    return np.append(np.maximum(weights[:-1], 0), weights[-1])
+    falling = np.append(weights[:-1] < 0, False)
+    return calibrate(evidence * ~falling, toxic) if falling.any() else weights
