@@ -11,7 +11,7 @@ from tidegauge.llm import queries
 from tidegauge.llm.embedding_dedup import PivotIndex, candidate_pairs, group_similar_vectors
 from tidegauge.sources.inputs import literal_rows
 
-SCHEMA = queries.SCHEMAS["embeddings"]
+SCHEMA = "vec_id long, embedding array<double>"
 
 
 def unit(rows):

@@ -18,9 +18,8 @@ from tidegauge.sources.sizing import spread
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<double>",
 }
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
@@ -104,7 +103,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, and the group that they put it in."""
-    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+    # Read as stored: vectors in single precision are half as large to shuffle.
+    return group_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
