@@ -7,7 +7,7 @@ storage, so plans stay short and a lost executor costs at most one iteration.
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.functions.text import POSITIVE_DIGITS
@@ -193,9 +193,8 @@ def _outgoing(edges: DataFrame, for_lookups: bool = False) -> Iterator[Callable[
     if hot:
         edges = edges.withColumn("shard", per_shard("sender", F.pmod(F.hash(*edges.columns), tasks), F.lit(0)))
     if for_lookups:
-        # Partitioned like the result of an aggregation, so that a hop takes a single shuffle. And sorted, because
-        # a merge join does not open a partition for which it has no address.
-        partitions = max(tasks, int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        # Sorted, because a merge join does not open a partition for which it has no address.
+        partitions = _lookup_partitions(edges.sparkSession, tasks)
         edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
     else:
         edges = edges.repartition(tasks, *keys).persist()
@@ -214,3 +213,9 @@ def _outgoing(edges: DataFrame, for_lookups: bool = False) -> Iterator[Callable[
         yield follow
     finally:
         edges.unpersist()
+
+
+def _lookup_partitions(spark: SparkSession, tasks: int) -> int:
+    """As many as an aggregation gives, which spares each hop a shuffle, unless that is far too many for the edges."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return usual if tasks <= usual <= 4 * max(tasks, spark.sparkContext.defaultParallelism) else tasks
