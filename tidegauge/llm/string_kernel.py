@@ -28,9 +28,9 @@ class KernelFunction:
     def __call__(self, words: Sequence[str]) -> np.ndarray:
         table = np.zeros(_ALPHABET**3)
         table[self.codes] = self.weights
-        values = np.zeros(len(words))
+        values = np.zeros(len(words), np.float32)
         for places, codes, weights, norms in _subsequences(words, self.decay):
-            values[places] = (table[codes] * weights).sum(axis=1) / norms
+            values[places] = (table.take(codes) * weights).sum(axis=0) / norms
         return values
 
 
@@ -70,31 +70,41 @@ def _spectra(words: Sequence[str], codes: np.ndarray, decay: float) -> np.ndarra
     column_of[codes] = np.arange(len(codes))
     spectra = np.zeros((len(words), len(codes) + 1), np.float32)
     for places, found, weights, norms in _subsequences(words, decay):
-        cells = places[:, None] * spectra.shape[1] + column_of[found]
-        np.add.at(spectra.reshape(-1), cells.ravel(), (weights / norms[:, None]).astype(np.float32).ravel())
+        cells = places * spectra.shape[1] + column_of[found]
+        np.add.at(spectra.reshape(-1), cells.ravel(), (weights / norms).astype(np.float32).ravel())
     return spectra[:, :-1]
 
 
 def _subsequences(words: Sequence[str], decay: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """For batches of equally long words: their places, their subsequences' codes and weights, and their norms."""
+    """For batches of equally long words: their places, their subsequences' codes and weights, and their norms.
+
+    Words run along the last axis, so that every operation works on long rows.
+    """
     lengths = np.fromiter(map(len, words), int, len(words)) + 2
     symbols, starts = _symbols("^" + "$^".join(words) + "$"), np.cumsum(lengths) - lengths
     for length in np.unique(lengths):
         first, second, third = np.array(list(combinations(range(length), 3))).T
-        weights = decay ** (third - first - 2)
+        weights = decay ** (third - first - 2)[:, None]
         of_length = np.flatnonzero(lengths == length)
         for places in np.array_split(of_length, 1 + len(of_length) * len(weights) // _CELLS_AT_ONCE):
-            rows = symbols[starts[places, None] + np.arange(length)]
-            codes = (rows * _ALPHABET**2)[:, first] + (rows * _ALPHABET)[:, second] + rows[:, third]
-            yield places, codes, weights, np.sqrt(_self_kernel(rows, decay))
+            chars = symbols[starts[places] + np.arange(length)[:, None]]
+            codes = (chars * _ALPHABET**2)[first] + (chars * _ALPHABET)[second] + chars[third]
+            yield places, codes, weights, np.sqrt(_self_kernel(chars, decay))
 
 
-def _self_kernel(rows: np.ndarray, decay: float) -> np.ndarray:
+def _self_kernel(chars: np.ndarray, decay: float) -> np.ndarray:
     """Each matching pair of characters is the middle of the matches before it times the matches after it."""
-    skipped = np.subtract.outer(np.arange(rows.shape[1]), np.arange(rows.shape[1])) - 1
-    earlier = np.tril(decay ** np.abs(skipped), -1)
-    matches = (rows[:, :, None] == rows[:, None, :]).astype(float)
-    return (matches * (earlier @ matches @ earlier.T) * (earlier.T @ matches @ earlier)).sum(axis=(1, 2))
+
+    def decayed_sums(matches: np.ndarray) -> np.ndarray:
+        sums = matches.copy()
+        for along in (sums, sums.swapaxes(0, 1)):
+            for place in range(1, len(along)):
+                along[place] += decay * along[place - 1]
+        return sums
+
+    matches = (chars[:, None] == chars).astype(np.float32)
+    before, after = decayed_sums(matches[:-2, :-2]), decayed_sums(matches[:1:-1, :1:-1])[::-1, ::-1]
+    return (before * matches[1:-1, 1:-1] * after).sum(axis=(0, 1), dtype=float)
 
 
 def _symbols(text: str) -> np.ndarray:

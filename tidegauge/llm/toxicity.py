@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     Null and empty texts get the lowest score. Rows are independent, and existing columns of these names are replaced.
     """
-    scored = documents.withColumn("score", map_texts(model.scores, "text", "double", 4 * CHUNK_BYTES))
+    scored = documents.withColumn("score", map_texts(model.scores, "text", "double", 2 * CHUNK_BYTES))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -179,7 +180,7 @@ class _Bags:
     def __init__(self, texts: list[bytes]):
         lowered = (" " + text.decode(errors="replace").lower() for text in texts)
         closed_up = (_SPELLED_OUT.sub(lambda run: " " + _PUNCTUATION.sub("", run[0]), text) for text in lowered)
-        tokens = pa.array((text.split() for text in closed_up), pa.large_list(pa.large_string()), size=len(texts))
+        tokens = pc.utf8_split_whitespace(pa.array(closed_up, pa.large_string()))
         distinct = tokens.flatten().dictionary_encode()
         read = pa.array(map(readings, distinct.dictionary.to_pylist()), pa.large_list(pa.large_string()))
         numbered = read.flatten().dictionary_encode()
