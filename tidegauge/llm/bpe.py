@@ -98,7 +98,7 @@ class ByteBpe:
         return _regroup(encoded, np.searchsorted(bounds, piece_bounds))
 
     def _merge(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """In each round, every unfinished fragment makes its earliest-ranked merge wherever it occurs."""
+        """In each pass, every unfinished fragment makes its earliest-ranked merge wherever it occurs."""
         merges = pd.Index(self._merge_keys)
         symbols = self._byte_ids[data]  # a merged token takes its left place; the right one becomes -1
         fragment_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -42,8 +42,8 @@ _SPELLED_OUT = re.compile(r"\s\w(?:\W{1,3}\w\b){2,}")
 class Training:
     """Each class is sampled up to ``max_rows`` texts and ``max_bytes`` in all; its first text always fits.
 
-    Every round picks the worst words anew, takes ``landmarks`` of them for the Nyström map, and fits the
-    machine with the penalty ``cost``. ``decay`` is what a skipped character leaves of a subsequence's weight.
+    Each of the ``iterations`` picks the worst words anew, takes ``landmarks`` of them for the Nyström map, and
+    fits the machine with the penalty ``cost``. ``decay`` is what a skipped character leaves of a weight.
     """
 
     max_rows: int = 2_000
@@ -51,7 +51,7 @@ class Training:
     landmarks: int = 384
     decay: float = 0.6
     cost: float = 16.0
-    rounds: int = 3
+    iterations: int = 3
 
 
 @dataclass(frozen=True)
@@ -121,12 +121,12 @@ def train(texts: list[bytes], toxic: np.ndarray, training: Training = Training()
     commonest = np.argsort(-in_clean, kind="stable")[: min(training.landmarks, np.count_nonzero(in_clean))]
     suspicion = _suspicion(bags.vocabulary, in_toxic, in_clean)
     harmless, margins = commonest, suspicion
-    for _ in range(training.rounds):
+    for _ in range(training.iterations):
         on_toxic_side = np.flatnonzero((margins > 0) & (suspicion > 0) & (in_toxic > in_clean))
         # The counts keep a say in which word is worst, so that an early mistake cannot confirm itself.
         insults = np.union1d(bags.worst_words(margins + suspicion)[toxic[bags.with_words]], on_toxic_side)
         insults = insults[np.argsort(-suspicion[insults], kind="stable")]
-        # Only the clean words that come closest to the margin can matter, so they are gathered round by round.
+        # Only the clean words that come closest to the margin can matter, so just these are gathered.
         by_margin = np.argsort(-margins, kind="stable")
         harmless = np.union1d(harmless, by_margin[in_clean[by_margin] > 0][: training.landmarks])
         hardest = harmless[np.argsort(-margins[harmless], kind="stable")]
@@ -229,7 +229,7 @@ def _first_of_copies(texts: list[bytes], toxic: np.ndarray) -> list[int]:
     """The places of the texts that share no signature band with an earlier one of their class."""
     if not texts:
         return []
-    keys = band_keys(signatures([shingle_hashes(text, 3) for text in texts], 64), 16) ^ toxic[:, None]
+    keys = band_keys(signatures([shingle_hashes(text, width=3) for text in texts], slots=64), bands=16) ^ toxic[:, None]
     first_with = {}
     return [place for place, own in enumerate(keys) if min(first_with.setdefault(key, place) for key in own) == place]
 
