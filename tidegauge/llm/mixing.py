@@ -77,11 +77,12 @@ def mix_sources(
     lengths = sized.groupBy("pool", "size").count()
     quotas = scratch.save(_quotas(lengths, _targets(sized, weight, budget), budget.seed))
 
+    # Each window needs its rows shuffled anyway, so the join before it shares that shuffle instead of broadcasting.
     earlier = F.sum("count").over(Window.partitionBy("pool", "size").orderBy("slice")) - F.col("count")
-    slice_quotas = slices.join(quotas, ["pool", "size"]).withColumn("quota", F.col("quota") - earlier)
+    slice_quotas = slices.join(quotas.hint("merge"), ["pool", "size"]).withColumn("quota", F.col("quota") - earlier)
     rank = F.row_number().over(Window.partitionBy("pool", "size", "slice").orderBy("draw", "id"))
     copies = F.col("repeats") + (rank <= F.col("quota")).cast("long")
-    drawn = sized.join(slice_quotas, ["pool", "size", "slice"]).withColumn("copies", copies)
+    drawn = sized.join(slice_quotas.hint("merge"), ["pool", "size", "slice"]).withColumn("copies", copies)
     return drawn.select(
         F.col("id").alias(id_column),
         "size",
