@@ -1,6 +1,6 @@
-"""Longer views of the flow table: weekly drill-down and accumulated balances."""
+"""Wider views of the flow table: weekly drill-down, and balances over time and across chains."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.functions import money
@@ -65,3 +65,24 @@ def running_net(flows: DataFrame) -> DataFrame:
         "running_net_usd",
         "drawdown_usd",
     )
+
+
+def cross_chain_balance(flows: DataFrame) -> DataFrame:
+    """Per day and bridge, the chains on which money entered it on balance against those on which it left."""
+    net = F.col("net")
+    is_source, is_destination = net > 0, net < 0
+
+    def largest(side: Column) -> Column:
+        return F.min(F.when(side, F.struct(-F.abs(net), "chain")))["chain"]
+
+    per_chain = flows.groupBy("day", "bridge", "chain").agg(money.total("net_amount_usd").alias("net"))
+    return per_chain.groupBy("day", "bridge").agg(
+        F.count("*").alias("chains"),
+        F.count_if(is_source).alias("source_chains"),
+        F.count_if(is_destination).alias("destination_chains"),
+        money.total(F.when(is_source, net)).alias("entered_usd"),
+        money.total(F.when(is_destination, -net)).alias("left_usd"),
+        money.total(net).alias("imbalance_usd"),
+        largest(is_source).alias("top_source"),
+        largest(is_destination).alias("top_destination"),
+    )

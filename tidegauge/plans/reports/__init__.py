@@ -98,3 +98,12 @@ def bridge_running_net(spark: SparkSession, data_dir: str) -> DataFrame:
     the highest balance so far, counting from a start of zero.
     """
     return trends.running_net(Inputs(spark, data_dir).flows())
+
+
+def cross_chain_bridge_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bridge's daily net inflows on some chains against its net outflows on others.
+
+    Money enters the bridge on a source chain and leaves it on a destination, so the largest of each show where
+    assets migrate. ``imbalance_usd`` stays unmatched: it is in transit, or moved on a chain that is not tracked.
+    """
+    return trends.cross_chain_balance(Inputs(spark, data_dir).flows())
