@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegauge import schemas, settings
 from tidegauge.functions.days import yesterday
-from tidegauge.jobs import attestations, briefings, flows, ingest, proofs, registry, sequence
+from tidegauge.jobs import attestations, briefings, flows, ingest, proofs, registry, repair, revisions, sequence
 from tidegauge.operators.address_book import seed_entries
 from tidegauge.operators.anomalies import score_bridges, score_day
 from tidegauge.operators.attestations import next_nonce
@@ -170,6 +170,15 @@ def brief(run: Run) -> None:
     run.report(written, written.select("day", "chain", "route", "model", "fallback", "reason", "row_count"))
 
 
+def revise(run: Run) -> None:
+    """Answer every request with a revision of its own, from the recorded replies, and queue a message for each."""
+    inputs, stored_flows = run.inputs, run.warehouse.read(FLOWS_DAILY)
+    written = revisions.run_revisions(
+        run.warehouse, inputs.briefing_requests(), stored_flows, inputs.anomalies(), inputs.model_replies(), run.scope
+    )
+    run.report(written, written.select("day", "chain", "revision", "request_id", "fallback", "changed"))
+
+
 def attest(run: Run) -> None:
     """Queue publish calls for one chain's briefings of a day or a range, by default yesterday's."""
     args, stored = run.args, run.warehouse.read(BRIEFINGS)
@@ -223,6 +232,14 @@ def run_all(run: Run) -> None:
     run.report(days, days.drop("summary_text").orderBy("day"))
 
 
+def repair_run(run: Run) -> None:
+    """Carry late transfers through what a run-all has stored, and list the days that must be attested anew."""
+    sources = run.transfers(), run.inputs.tokens(), run.warehouse.read(ADDRESS_BOOK)
+    names = run.args.run_id, run.args.repair_id
+    days = repair.repair_sequence(run.warehouse, *sources, *names, run.model(), scope=run.scope)
+    run.report(days, days.select("day", "late_legs", "old_route", "route", "action").orderBy("day"))
+
+
 def stream(run: Run) -> None:
     """Follow a folder of arriving files and keep a table current."""
     args, warehouse = run.args, run.warehouse
@@ -334,6 +351,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("--own-scores", action="store_true", help="score anomalies from the flows instead of using the monitor")
     add("--send-on-fallback", action="store_true", help="also queue template texts")
 
+    command("revise", revise, output)
+
     add = command("attest", attest, on_chain, output)
     for option in ("--day", "--first", "--last"):
         add(option, **day)
@@ -353,6 +372,10 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("run-all", run_all, transfers, writing, output)
     add("--run-id", required=True, help="give the same name again to resume")
 
+    add = command("repair", repair_run, transfers, writing, output)
+    add("--run-id", required=True, help="the run-all to repair")
+    add("--repair-id", required=True, help="give the same name again to resume")
+
     add = command("stream", stream, on_chain, writing)
     add("name", choices=[*_LEG_STREAMS, *_OTHER_STREAMS])
     add("--feed", help="folder in which transfers, requests or receipts arrive")
@@ -385,5 +408,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tidegauge").setLevel(logging.INFO)
     try:
         return args.action(Run(args, spark)) or 0
-    except (batch_tables.MissingTable, attestations.NonceInUse) as error:
+    except (batch_tables.MissingTable, attestations.NonceInUse, repair.NothingToRepair) as error:
         raise SystemExit(f"tidegauge {args.command}: {error}") from None

@@ -35,15 +35,16 @@ def run_attestations(
     numbered on from the queue, or from the number of transactions that the publisher has ``sent`` if that is
     higher. A ``first_nonce`` overrides this, but is refused if it would give two queued calls the same nonce.
 
-    Returns the calls of the selected briefings. A dry run returns the same rows and leaves the warehouse alone.
+    Returns the calls of the selected briefings; ``queued_in_run`` counts the runs that have added to the queue.
+    A dry run returns the same rows and leaves the warehouse alone.
     """
     selected = select_briefings(briefings, day, first, last, time_zone)
     records = attest(selected if chain is None else selected.where(F.col("chain") == chain))
     if (warehouse.folder / PUBLISH_CALLS.name).exists():
         queue = warehouse.read(PUBLISH_CALLS) if dry_run else warehouse.table(PUBLISH_CALLS).read()
-        calls = _continue_queue(queue.where("nonce IS NOT NULL"), materialize(records), first_nonce, sent)
+        calls = _continue_queue(queue, materialize(records), first_nonce, sent)
     else:
-        calls = materialize(publish_calls(records, sent if first_nonce is None else first_nonce))
+        calls = materialize(_new_calls(records, sent if first_nonce is None else first_nonce, earlier_runs=0))
     if not dry_run:
         warehouse.table(PUBLISH_CALLS).upsert(calls)
     return calls
@@ -61,25 +62,36 @@ def run_catch_up(
     Queued calls that are no longer needed lose their nonce, so the signer's work is exactly the rows
     that have one. Returns those rows, each with its ``reason``.
     """
+    queue = warehouse.table(PUBLISH_CALLS)
     with Scratch(warehouse.spark) as scratch:
-        records, first_nonce = run_together(
+        records, first_nonce, (_, earlier_runs) = run_together(
             warehouse.spark,
             lambda: scratch.save(pending(attest(briefings), current_digests(receipts, contract))),
             lambda: next_nonce(receipts, publisher),
+            lambda: _end_of(queue.read()),
         )
-        calls = materialize(publish_calls(records, first_nonce))
-    queue = warehouse.table(PUBLISH_CALLS)
+        calls = materialize(_new_calls(records, first_nonce, earlier_runs))
     settled = queue.read().where("nonce IS NOT NULL").join(calls, list(PUBLISH_CALLS.keys), "left_anti")
     queue.upsert(calls.unionByName(settled.drop("nonce"), allowMissingColumns=True))
     return calls
 
 
-def _continue_queue(queued: DataFrame, records: DataFrame, first_nonce: int | None, sent: int) -> DataFrame:
+def _new_calls(records: DataFrame, first_nonce: int, earlier_runs: int) -> DataFrame:
+    return publish_calls(records, first_nonce).withColumn("queued_in_run", F.lit(earlier_runs + 1))
+
+
+def _end_of(queue: DataFrame) -> tuple[int, int]:
+    """The nonce after the highest queued one, and the number of runs that have queued calls."""
+    return queue.agg(F.zeroifnull(F.max("nonce") + 1), F.zeroifnull(F.max("queued_in_run"))).first()
+
+
+def _continue_queue(queue: DataFrame, records: DataFrame, first_nonce: int | None, sent: int) -> DataFrame:
     """The queued call of each record that has one, and new calls for the others."""
-    keys = list(PUBLISH_CALLS.keys)
+    keys, queued = list(PUBLISH_CALLS.keys), queue.where("nonce IS NOT NULL")
     new = records.join(queued, keys, "left_anti")
+    free_nonce, earlier_runs = _end_of(queue)
     if first_nonce is None:
-        first_nonce = max(sent, queued.agg(F.max("nonce") + 1).first()[0] or 0)
+        first_nonce = max(sent, free_nonce)
     elif taken := queued.where(F.col("nonce").between(first_nonce, first_nonce + new.count() - 1)).first():
         raise NonceInUse(f"nonce {taken.nonce} is held by the queued call for {taken.day} on {taken.chain}")
-    return materialize(publish_calls(new, first_nonce).unionByName(queued.join(records, keys, "left_semi")))
+    return materialize(_new_calls(new, first_nonce, earlier_runs).unionByName(queued.join(records, keys, "left_semi")))

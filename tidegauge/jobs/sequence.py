@@ -38,7 +38,7 @@ def run_sequence(
     """
     progress = Progress(warehouse, "sequence", run_id)
     finished = progress.finished()
-    run_flows, run = warehouse.table(SEQUENCE_FLOWS), sha256(run_id.encode()).hexdigest()
+    run_flows, run = warehouse.table(SEQUENCE_FLOWS), partition_of(run_id)
 
     if "flows" not in finished:
         with Scratch(warehouse.spark) as scratch:
@@ -47,26 +47,41 @@ def run_sequence(
             run_flows.replace_partitions(flows.withColumn("run", F.lit(run)), covering=[(run,)])
         progress.mark("flows")
     flows = run_flows.read([run]).drop("run")
-    anomalies, targets = score_bridges(flows), materialize(flows.select(*TARGET_KEY).distinct())
-
-    def stored(spec: TableSpec) -> DataFrame:
-        table = warehouse.table(spec)
-        rows = table.read(table.partitions_of(targets)).withColumn("day", F.col("day").cast("date"))
-        return rows.join(targets, TARGET_KEY, "left_semi")
+    targets = materialize(flows.select(*TARGET_KEY).distinct())
 
     if "briefings" not in finished:
-        unrequested = {"request_id": F.lit(None).cast("bigint"), "received_at": F.current_timestamp()}
-        store_briefings(warehouse, compose_briefings(targets.withColumns(unrequested), flows, anomalies, model))
+        store_briefings(warehouse, compose_unrequested(targets, flows, model))
         progress.mark("briefings")
-    briefings = stored(BRIEFINGS)
 
     if "attestations" not in finished:
         with Scratch(warehouse.spark) as scratch:
-            warehouse.table(ATTESTATIONS).upsert(scratch.save(attest(briefings)))
+            warehouse.table(ATTESTATIONS).upsert(scratch.save(attest(stored_for(warehouse, BRIEFINGS, targets))))
         progress.mark("attestations")
+    return attested_days(warehouse, targets, flows)
+
+
+def partition_of(run_id: str) -> str:
+    """A run's name in a form that is safe as a folder's."""
+    return sha256(run_id.encode()).hexdigest()
+
+
+def compose_unrequested(targets: DataFrame, flows: DataFrame, model: TextModel | None = None) -> DataFrame:
+    """``compose_briefings`` for days that no request stands behind, with anomalies scored from ``flows``."""
+    unrequested = {"request_id": F.lit(None).cast("bigint"), "received_at": F.current_timestamp()}
+    return compose_briefings(targets.select(TARGET_KEY).withColumns(unrequested), flows, score_bridges(flows), model)
+
+
+def stored_for(warehouse: Warehouse, spec: TableSpec, targets: DataFrame) -> DataFrame:
+    """A table's rows for some days and chains, read from their partitions only."""
+    table = warehouse.table(spec)
+    rows = table.read(table.partitions_of(targets)).withColumn("day", F.col("day").cast("date"))
+    return rows.join(targets.select(TARGET_KEY), TARGET_KEY, "left_semi")
+
 
+def attested_days(warehouse: Warehouse, targets: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each target's route according to ``flows``, with its stored text and attestation."""
     return (
-        route(briefings, anomalies)
-        .join(stored(ATTESTATIONS), TARGET_KEY)
+        route(stored_for(warehouse, BRIEFINGS, targets), score_bridges(flows))
+        .join(stored_for(warehouse, ATTESTATIONS, targets), TARGET_KEY)
         .select(*TARGET_KEY, "route", "summary_text", "summary_hash", "has_anomaly", "evidence_rows")
     )

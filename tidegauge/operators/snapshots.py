@@ -87,26 +87,30 @@ def with_payload(routes: DataFrame, rows: DataFrame, max_evidence: int = MAX_PAY
     )
 
 
+def with_quotes(briefings: DataFrame) -> DataFrame:
+    """Add ``quotes``: the ``position, bridge, token_symbol, net`` of the bridge rows in a stored snapshot.
+
+    It is null if the snapshot is no complete JSON array.
+    """
+
+    def quote(element: Column, position: Column) -> Column:
+        level, *nets = (element[name].try_cast("string") for name in ("level", "net_usd", "net_usd_d"))
+        names = (strict_json.typed(element[name], "string").alias(name) for name in ("bridge", "token_symbol"))
+        row = F.struct(position.alias("position"), *names, F.coalesce(*nets).alias("net"))
+        return F.when(~level.eqNullSafe(CHAIN_LEVEL), row)
+
+    def is_complete(row: Column) -> Column:
+        return row["bridge"].isNotNull() & row["token_symbol"].isNotNull()
+
+    fields = ("level", "bridge", "token_symbol", "net_usd", "net_usd_d")
+    parsed = strict_json.with_array_records(briefings, "quotes", F.col("source_rows_json"), fields)
+    return parsed.withColumn("quotes", F.filter(F.transform("quotes", quote), is_complete))
+
+
 def drift(briefings: DataFrame, flows: DataFrame) -> DataFrame:
     """Each net flow quoted in a stored snapshot, beside what the flow table says now."""
-    names = ("level", "bridge", "token_symbol", "net_usd", "net_usd_d")
-    parsed = strict_json.with_array_records(briefings, "elements", F.col("source_rows_json"), names)
-
-    def as_text(name: str) -> Column:
-        return F.col(f"element.{name}").try_cast("string")
-
-    quoted_net = F.coalesce(as_text("net_usd"), as_text("net_usd_d"))
-    quoted = (
-        parsed.select(*TARGET_KEY, F.posexplode_outer("elements").alias("position", "element"))
-        .where(~as_text("level").eqNullSafe(CHAIN_LEVEL))
-        .select(
-            *TARGET_KEY,
-            "position",
-            *(strict_json.typed(F.col(f"element.{n}"), "string").alias(n) for n in ("bridge", "token_symbol")),
-            _in_cents(quoted_net).alias("snapshot_net_usd"),
-        )
-        .dropna(subset=["bridge", "token_symbol"])
-    )
+    quotes = with_quotes(briefings).select(*TARGET_KEY, F.inline_outer("quotes")).where("position IS NOT NULL")
+    quoted = quotes.withColumn("snapshot_net_usd", _in_cents(F.col("net"))).drop("net")
     current = flows.select(*FLOW_KEY, cents("net_amount_usd").alias("current_net_usd"))
     return quoted.join(current, list(FLOW_KEY), "left").select(
         *quoted.columns, "current_net_usd", F.expr("current_net_usd - snapshot_net_usd").alias("drift_usd")

@@ -3,15 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegauge.jobs.attestations import run_attestations, run_catch_up
 from tidegauge.jobs.sequence import run_sequence
 from tidegauge.operators import audits
-from tidegauge.operators.attestations import attest
+from tidegauge.operators.attestations import attest, next_nonce
 from tidegauge.operators.registry import current_digests, current_fields, valid_events
+from tidegauge.settings import CHAIN
 from tidegauge.sources.inputs import Inputs
 from tidegauge.sources.sizing import spread
-from tidegauge.sources.warehouse import Warehouse
+from tidegauge.sources.warehouse import PUBLISH_CALLS, Warehouse
 
 
 def attestation_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,21 @@ def attestation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     the ABI-encoded ``call_data``. The calls are queued for an outside signer; nothing is signed or sent.
     """
     briefings = spread(Inputs(spark, data_dir).briefings())
-    return run_attestations(Warehouse.sandbox(spark), briefings, first=date.min, last=date.max)
+    return run_attestations(Warehouse.sandbox(spark), briefings, first=date.min, last=date.max).drop("queued_in_run")
+
+
+def attestation_queue_run(spark: SparkSession, data_dir: str, chain: str = CHAIN) -> DataFrame:
+    """The signer's queue after one chain's latest day has been attested, and then all of its days.
+
+    Nonces start at the number of transactions that the publisher has sent. The second run leaves the first one's
+    call as it is and numbers on from it, so that no nonce is repeated or skipped.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.sandbox(spark)
+    briefings, sent = inputs.briefings(), next_nonce(inputs.receipts())
+    latest_day = briefings.where(F.col("chain") == chain).agg(F.max("day")).first()[0]
+    run_attestations(warehouse, briefings, day=latest_day, chain=chain, sent=sent)
+    run_attestations(warehouse, briefings, first=date.min, last=date.max, chain=chain, sent=sent)
+    return warehouse.read(PUBLISH_CALLS).select("day", "chain", "queued_in_run", "nonce", "summary_hash", "call_data")
 
 
 def attestation_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidegauge.concurrency import run_together
 from tidegauge.jobs.briefings import compose_briefings, queue_messages, run_briefings, store_briefings
-from tidegauge.operators import audits, briefings, contrast, generation, replies, requests, snapshots
+from tidegauge.jobs.revisions import run_revisions
+from tidegauge.operators import audits, briefings, contrast, generation, grounding, replies, requests, snapshots
 from tidegauge.operators.requests import TARGET_KEY
 from tidegauge.operators.rows import upsert_actions
 from tidegauge.plans.shared import requested_targets, sandbox_with, table_with_actions
@@ -98,6 +99,20 @@ def briefing_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select(*TARGET_KEY, "request_id", "model", "fallback", "reason", "row_count", "summary_text")
 
 
+def briefing_revision_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revision of its day's briefing that each valid request brings about, and the message queued for it.
+
+    Every request is answered with its own reply, or on ``fallback`` with the template and no message. ``changed``
+    says that the digest differs from the one before, so that the day needs a new attestation.
+    """
+    inputs = Inputs(spark, data_dir)
+    warehouse = sandbox_with(spark, {BRIEFINGS: inputs.briefings()})
+    revisions = run_revisions(
+        warehouse, spread(inputs.briefing_requests()), inputs.flows(), inputs.anomalies(), inputs.model_replies()
+    )
+    return revisions.select("request_id", *TARGET_KEY, "revision", "fallback", "summary_hash", "changed", "message")
+
+
 def briefing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The briefing table after the requested briefings are merged in, and what happened to each row.
 
@@ -152,6 +167,16 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.drift(spread(inputs.briefings()), inputs.flows())
 
 
+def briefing_grounding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored briefing has 150 to 220 words and names only bridges from its own evidence.
+
+    ``unsupported_bridges`` are bridges of the flow table that the text names but its snapshot does not hold, a
+    sign that the model made something up. If the snapshot cannot be read, that is every bridge named.
+    """
+    inputs = Inputs(spark, data_dir)
+    return grounding.audit_grounding(spread(inputs.briefings()), inputs.flows())
+
+
 def text_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chain, how often the anomaly flag read from a briefing's wording agrees with the monitor.
 

@@ -65,6 +65,11 @@ def shard_of(key_sql: str, shards: int) -> Derived:
     return Derived("shard", f"string(pmod(xxhash64({key_sql}), {shards}))")
 
 
+def differs(new: Column, old: Column) -> Column:
+    """For ``Table.insert_or_correct``: any change to a row supersedes the stored one."""
+    return ~new.eqNullSafe(old)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The shape of a table. Rows with equal ``keys`` must always fall into the same partition."""

@@ -53,6 +53,13 @@ FLOWS_DATA = replace(FLOWS_DAILY, name="flows_data")
 # The flows that each run of the whole sequence computed, under the SHA-256 of its name.
 SEQUENCE_FLOWS = TableSpec("sequence_flows", f"{schemas.FLOWS}, run string", partition_by=("run",), cluster_by=("day",))
 
+# How each day stood before a repair of the sequence, under the SHA-256 of the repair's name.
+BEFORE_REPAIR = TableSpec(
+    "days_before_repair",
+    "day date, chain string, old_route string, old_summary_hash string, old_evidence_rows bigint, run string",
+    partition_by=("run",),
+)
+
 REJECTED_LEGS = TableSpec(
     "rejected_legs",
     """transaction_hash string, log_index bigint, day date, chain string, bridge string,
@@ -82,6 +89,15 @@ BRIEFINGS = TableSpec(
     cluster_by=("chain",),
 )
 
+# Of the revisions that one run adds to a target, which all rest on the same evidence, the last holds the snapshot.
+BRIEFING_REVISIONS = TableSpec(
+    "briefing_revisions",
+    f"{schemas.BRIEFINGS}, request_id bigint, revision int, fallback boolean, summary_hash string, changed boolean",
+    keys=("day", "chain", "request_id"),
+    partition_by=("day",),
+    cluster_by=("chain", "revision"),
+)
+
 INVALID_REQUESTS = TableSpec(
     "invalid_requests",
     schemas.BRIEFING_REQUESTS,
@@ -116,7 +132,7 @@ ATTESTATIONS = TableSpec(
 
 PUBLISH_CALLS = TableSpec(
     "publish_calls",
-    f"{ATTESTATIONS.schema}, nonce bigint, registry_key string, call_data string",
+    f"{ATTESTATIONS.schema}, nonce bigint, registry_key string, call_data string, queued_in_run int",
     keys=("day", "chain", "summary_hash"),
     partition_by=(month_of("day"),),
     cluster_by=("nonce",),
