@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, with_clashing_columns, words_of
 from tidegauge.llm import queries
-from tidegauge.llm.mixing import Budget, bounded_knapsack, fit_budget, fixed_weights, mix_sources, rotating_weights
+from tidegauge.llm.mixing import (
+    Budget,
+    bounded_knapsack,
+    fit_budget,
+    fixed_weights,
+    mix_sources,
+    mixed_rows,
+    rotating_weights,
+)
 
 
 def reshared_targets(sizes):
@@ -86,3 +94,17 @@ def test_ties_are_drawn_by_seed_and_not_by_partitioning(spark):
     first = chosen(docs, seed=1)
     assert len(first) == 1500 and max(first) < 2900
     assert chosen(docs.repartition(7), seed=1) == first != chosen(docs, seed=2)
+
+
+def test_mixed_rows_follow_the_verdicts_even_where_a_quota_ends_among_repeated_rows(spark):
+    ids = [*range(200), *[777] * 101]
+    texts = [*(prose(n, 5 + n % 4) for n in range(200)), *["the same row again"] * 101]
+    docs = with_clashing_columns(documents(spark, texts, [None, "a"] * 100 + ["repeats"] * 101, ids))
+    weight = fixed_weights({None: 1, "a": 5, "repeats": 2})
+    wanted = Counter()
+    for verdict in mix_sources(docs, weight).collect():
+        wanted[verdict.doc_id] += verdict.copies
+
+    mix = mixed_rows(docs, weight).collect()
+    assert wanted[777] % 101 and Counter(row.doc_id for row in mix) == +wanted
+    assert set(mix) < set(docs.collect())

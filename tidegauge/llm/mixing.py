@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegauge.llm.expressions import words
-from tidegauge.sources.scratch import Scratch
-from tidegauge.sources.sizing import for_skewed_join
+from tidegauge.operators.rows import repeat_rows
+from tidegauge.sources.scratch import Scratch, materialize
+from tidegauge.sources.sizing import broadcast_if_small, for_skewed_join
 
 _KNAPSACK_TOKENS = 2**14  # how much of a budget is left to the knapsack at least
-_SLICES = 1024  # the documents of one source and length are ranked in this many parts
+_SLICE_BITS = 10  # the documents of one source and length are ranked in parts, by these first bits of their draw
 
 
 @dataclass(frozen=True)
@@ -60,17 +61,16 @@ def mix_sources(
     Repeated rows are drawn separately. The result depends on the seed, but not on the order or partitioning
     of the rows. Other columns are ignored.
     """
-    size = F.size(words("text")) if size is None else F.greatest(size, F.lit(0))
     scratch = Scratch(documents.sparkSession)
-    draw = F.xxhash64(F.lit(budget.seed), id_column)
+    draw = _draw(id_column, budget)
     # Unlike the bare name, an array holding a null source equals itself in a join.
     sized = scratch.save(
         documents.select(
             F.col(id_column).alias("id"),
             F.array("source").alias("pool"),
-            size.cast("long").alias("size"),
+            _tokens(size).alias("size"),
             draw.alias("draw"),
-            F.pmod(draw, F.lit(_SLICES)).alias("slice"),
+            F.shiftright(draw, 64 - _SLICE_BITS).alias("slice"),
         )
     )
     slices = sized.groupBy("pool", "size", "slice").count()
@@ -94,6 +94,45 @@ def mix_sources(
     )
 
 
+def mixed_rows(
+    documents: DataFrame,
+    weight: Column,
+    budget: Budget = Budget(),
+    size: Column | None = None,
+    identity: Column | str = "doc_id",
+) -> DataFrame:
+    """The mix itself: each row, with all its columns, as often as ``mix_sources`` takes it.
+
+    Within a source and length the lowest draws get the extra copy, so a row only has to look up the last draw
+    that does. That table has one entry per source and length; while it fits a broadcast, no text is shuffled.
+    Rows that agree in ``identity``, source and size have the same draw, and one of them may stand for the others.
+    """
+    rows = documents.select(F.struct("*"), identity, "source", _tokens(size)).toDF("row", "id", "source", "size")
+    lot = {"pool": F.array("source"), "draw": _draw("id", budget)}
+    mix = mix_sources(rows, weight, budget, F.col("size"), "id").withColumns(lot)
+    # Where a quota ends among rows of one draw, only the number of copies that they share is known.
+    shared = F.when(F.min("copies") < F.max("copies"), F.sum("copies")).alias("shared")
+    draws = mix.groupBy("pool", "size", F.col("draw").alias("last")).agg(F.max("copies").alias("most"), shared)
+    cutoffs = draws.groupBy("pool", "size").agg(F.max(F.struct("most", "last", "shared")).alias("cutoff"))
+    cutoffs = materialize(cutoffs.select("pool", "size", "cutoff.*"))
+
+    def looked_up(table: DataFrame) -> DataFrame:
+        return rows.withColumns(lot).join(broadcast_if_small(table), ["pool", "size"])
+
+    clear = looked_up(cutoffs).selectExpr("row", "if(draw = last AND shared > 0, 0, most - int(draw > last)) AS copies")
+    tied = looked_up(cutoffs.where("shared > 0")).where("draw = last")
+    stand_ins = tied.groupBy("pool", "size", "shared").agg(F.first("row").alias("row")).select("row", "shared")
+    return repeat_rows(clear.union(stand_ins), "copies").select("row.*")
+
+
+def _tokens(size: Column | None) -> Column:
+    return (F.size(words("text")) if size is None else F.greatest(size, F.lit(0))).cast("long")
+
+
+def _draw(id_column: str, budget: Budget) -> Column:
+    return F.xxhash64(F.lit(budget.seed), id_column)
+
+
 def _targets(sized: DataFrame, weight: Column, budget: Budget) -> DataFrame:
     """Water-filling over one row per source.
 
