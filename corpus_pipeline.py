@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegauge.llm import bpe, secret_scan
-from tidegauge.llm.mixing import mix_sources, rotating_weights
+from tidegauge.llm.mixing import mixed_rows, rotating_weights
 from tidegauge.llm.quality_rules import judge_quality
 from tidegauge.llm.queries import SOURCE_WEIGHTS, read_table
 from tidegauge.llm.text_dedup import group_near_duplicates
@@ -31,11 +31,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Rows without an id belong to no group; only their exact repeats go.
     """
-    copies = group_near_duplicates(spread(docs)).where("NOT kept")
+    groups = group_near_duplicates(spread(docs))
+    ids = groups.groupBy(F.col("doc_id").alias("id")).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    surplus = materialize(ids.where("NOT kept OR rows > 1"))
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        return _keyed(docs).join(broadcast_if_small(listed.select("id")), F.equal_null("doc_id", "id"), how)
+
     without_id = F.when(F.col("doc_id").isNull(), F.col("key.content"))
-    rows = _keyed(docs).groupBy(_key(without_id).alias("document")).agg(F.min_by("row", "key.content").alias("row"))
-    dropped = copies.select(_key(F.lit(None)).alias("document")).distinct()
-    return rows.join(dropped, "document", "left_anti").select("row.*")
+    repeated = matched(surplus.where("kept"), "left_semi").groupBy("doc_id", without_id)
+    chosen = repeated.agg(F.min_by("row", "key.content").alias("row"))
+    return matched(surplus, "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,11 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it, from never to three times."""
-    mix = mix_sources(_keyed(spread(docs)), rotating_weights(*SOURCE_WEIGHTS), id_column="key")
-    # Equal rows are interchangeable, so one of them stands for all.
-    rows = _keyed(docs).select("key", "row").dropDuplicates(["key"])
-    copies = mix.select(F.explode(F.array_repeat("key", F.col("copies").cast("int"))).alias("key"))
-    return rows.join(copies, "key").select("row.*")
+    return mixed_rows(spread(docs), rotating_weights(*SOURCE_WEIGHTS), identity=_key())
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -91,15 +93,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _key(content: Column) -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.cast("long").alias("content"))
+def _key() -> Column:
+    """A row's id and a hash of all its columns."""
+    others = F.to_json(F.struct("*").withField("text", F.col("text").isNull()))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(others, "text").alias("content"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The columns that the operators read, the ``key`` of each row, and the whole ``row`` out of their way."""
-    rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"))
-    others = F.to_json(F.col("row").withField("text", F.col("text").isNull()))
-    return rows.withColumn("key", _key(F.xxhash64(others, "text")))
+    return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row"), _key().alias("key"))
 
 
 if __name__ == "__main__":
