@@ -93,6 +93,17 @@ def test_the_whole_sequence_leaves_briefings_to_catch_up_on(warehouse, run):
     assert warehouse.read(PUBLISH_CALLS).count() == warehouse.read(FLOWS_DAILY).select("day").distinct().count() > 0
 
 
+def test_a_run_that_saw_all_transfers_needs_no_repair_and_can_be_revised(spark, tmp_path, warehouse, run):
+    run("init", "--from-inputs")
+    with pytest.raises(SystemExit, match="no run named"):
+        run("repair", "--run-id", "night", "--repair-id", "noon")
+    run("run-all", "--run-id", "night")
+    run("repair", "--run-id", "night", "--repair-id", "noon", "--output", tmp_path / "days")
+    assert {day.action for day in spark.read.parquet(str(tmp_path / "days")).collect()} == {"keep"}
+    run("revise", "--output", tmp_path / "revisions")
+    assert not spark.read.parquet(str(tmp_path / "revisions")).where("message IS NOT NULL").isEmpty()
+
+
 def test_alerts_are_raised_from_a_feed(warehouse, run, feed_of):
     run("init", "--from-inputs")
     run("stream", "flow-alerts", "--feed", feed_of("token_transfers"), "--keep-replaced", 0)
