@@ -85,3 +85,23 @@ def test_odd_vectors_and_empty_table(spark):
     expected += [(None, 0, None, True), (23, 1, 23, True), (23, 1, 23, True)]
     assert Counter(map(tuple, group_similar_vectors(embeddings).collect())) == Counter(expected)
     assert group_similar_vectors(embeddings.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("crowded", [30_000, 10_000], ids=["all crowded", "a third crowded"])
+def test_recall_among_crowded_vectors_with_thousands_of_pivots(spark, crowded):
+    random = np.random.default_rng(3)
+    centers = unit(random.normal(size=(30_000, 64)) + 1.9 * (np.arange(30_000) < crowded)[:, None])
+    result = grouped(spark, np.vstack([centers, at_cosine(random, centers[:1500], 0.9501)]))
+    recall = np.mean([result[n][2] == result[30_000 + n][2] for n in range(1500)])
+    print(f"recall {recall:.3f}")
+    assert recall >= 0.95
+
+
+def test_recall_where_links_follow_the_few_directions_of_the_data(spark):
+    random = np.random.default_rng(4)
+    vectors = np.pad(random.normal(size=(6000, 24)) + 1.5, ((0, 0), (0, 104)))
+    result, expected = grouped(spark, vectors), brute_force(vectors)
+    assert all(result[n][1] <= expected[n][1] for n in expected)
+    recall = sum(row[1] for row in result.values()) / sum(row[1] for row in expected.values())
+    print(f"recall {recall:.3f}")
+    assert recall >= 0.97

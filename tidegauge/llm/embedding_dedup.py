@@ -5,13 +5,16 @@ so they meet in the inverted list of some pivot. There, pairs that share enough
 cosine. A pair counts only in the list of the shared pivot that ranks best in both, so that the lists can be
 worked independently and return just a count per vector and a spanning forest.
 
+The more pivots there are, and the more crowded, the less close vectors agree on the nearest ones. So the number
+that describe a vector is raised until trial pairs from the table itself are found, if need be to all pivots.
+
 Two exact shortcuts keep long lists from taking quadratic time. Vectors within half the linking angle of their
 first pivot form its ball, and are all linked without being compared, by the triangle inequality. And a list
 that is long even without its largest ball is split by a second pivot, which any candidates must share too.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain
 from math import isqrt, sqrt
@@ -35,7 +38,10 @@ _PIVOTS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Vectors are linked from ``min_cosine`` on, if they share ``min_shared`` of their ``nearest`` pivots.
+    """Vectors are linked from ``min_cosine`` on, if they share ``min_shared`` of their nearest pivots.
+
+    Those number ``nearest`` at least, and as many more as it takes to find ``min_recall`` of the hardest links
+    of ``probes`` sampled vectors.
 
     The pivots are a seeded sample of the vectors: ``pivots_per_root`` times the square root of their number,
     and ``max_pivots`` at most. Every vector is indexed. A tile holds two blocks of about ``block_size``.
@@ -49,6 +55,8 @@ class PivotIndex:
     block_size: int = 512
     links_per_task: int = LINKS_PER_TASK
     seed: int = 0
+    min_recall: float = 0.99
+    probes: int = 2_000
 
 
 def group_similar_vectors(
@@ -77,7 +85,9 @@ def group_similar_vectors(
         equal = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
         merged = equal.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
         distinct, count = scratch.save_and_measure(merged, F.count("*"))
-        described = scratch.save(_describe(distinct, count, index))
+        pivots = _choose_pivots(distinct, count, index)
+        index = _calibrate(distinct, count, pivots, index)
+        described = scratch.save(_describe(distinct, pivots, index))
         found = scratch.save(_search(described, index, scratch).union(_sure_links(described)))
         degrees = lasting.save(found.groupBy("digest").agg(F.sum("n_links").alias("n_links")))
         originals = distinct.where("copies > 1").select("digest", F.col("id").alias("other"))
@@ -88,11 +98,76 @@ def group_similar_vectors(
     )
 
 
-def _describe(distinct: DataFrame, count: int, index: PivotIndex) -> DataFrame:
-    """Add each vector's ``length``, its nearest ``pivots`` in order, and the ``ball`` that it lies in or else -1."""
+def _sample_by_length(distinct: DataFrame, wanted: int, count: int, seed: int) -> dict[int, np.ndarray]:
+    sample = seeded_sample(distinct, "digest", wanted, count, seed).select("vector").toArrow()["vector"]
+    return {units.shape[1]: units for _, units in _by_length(sample.combine_chunks())}
+
+
+def _choose_pivots(distinct: DataFrame, count: int, index: PivotIndex) -> dict[int, np.ndarray]:
     wanted = min(index.pivots_per_root * isqrt(count), index.max_pivots)
-    sample = seeded_sample(distinct, "digest", wanted, count, index.seed).select("vector").toArrow()["vector"]
-    pivots = {units.shape[1]: spread_out(units, index.min_cosine) for _, units in _by_length(sample.combine_chunks())}
+    sample = _sample_by_length(distinct, wanted, count, index.seed)
+    return {length: spread_out(units, index.min_cosine) for length, units in sample.items()}
+
+
+def _calibrate(distinct: DataFrame, count: int, pivots: dict[int, np.ndarray], index: PivotIndex) -> PivotIndex:
+    """The index with ``nearest`` raised until two kinds of trial pairs each reach ``min_recall``.
+
+    A probe is paired with its farthest link in the whole table, which shows the directions that real links take.
+    As links may be too rare for the probes to have any, it is also paired with itself turned by the linking angle.
+    """
+    sample = _sample_by_length(distinct, index.probes, count, index.seed + 1)
+    probes = {length: units for length, units in sample.items() if len(pivots.get(length, ())) > index.nearest}
+    if not probes:
+        return index
+    per_task = distinct.select("vector").mapInArrow(
+        partial(_farthest_links, probes, index.min_cosine), "probe long, cosine double, partner array<double>"
+    )
+    per_probe = per_task.groupBy(F.size("partner"), "probe").agg(F.min(F.struct("cosine", "partner")).alias("link"))
+    farthest = per_probe.select("probe", "link.partner").toArrow()
+    trials = [(units, _turned(units, index.min_cosine, index.seed)) for units in probes.values()]
+    for places, partners in _by_length(farthest["partner"].combine_chunks()):
+        trials.append((probes[partners.shape[1]][farthest["probe"].to_numpy()[places]], partners))
+    return replace(index, nearest=max(_nearest_needed(pairs, pivots[pairs[0].shape[1]], index) for pairs in trials))
+
+
+def _farthest_links(
+    probes: dict[int, np.ndarray], min_cosine: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """``probe, cosine, partner`` for each probe that links to a vector of another direction here, by brute force."""
+    farthest = {length: (np.full(len(own), np.inf), np.zeros_like(own)) for length, own in probes.items()}
+    for _, units in chain.from_iterable(_by_length(batch["vector"]) for batch in batches):
+        if (own := probes.get(units.shape[1])) is not None:
+            lowest, partners = farthest[units.shape[1]]
+            for rows in np.array_split(units, 1 + len(units) * len(own) // _CELLS_AT_ONCE):
+                cosines = own @ rows.T
+                cosines[(cosines < min_cosine) | (cosines > 1 - 1e-9)] = np.inf
+                farther = cosines.min(axis=1) < lowest
+                lowest[farther], partners[farther] = cosines[farther].min(axis=1), rows[cosines[farther].argmin(axis=1)]
+    for lowest, partners in farthest.values():
+        if len(linked := np.flatnonzero(lowest < np.inf)):
+            yield pa.record_batch({"probe": linked, "cosine": lowest[linked], "partner": to_lists(partners[linked])})
+
+
+def _turned(units: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    """For each vector, one at exactly that cosine from it, in a random direction."""
+    noise = np.random.default_rng([abs(seed), *units.shape]).normal(size=units.shape)
+    sideways = _unit_rows(noise - (noise * units).sum(axis=1, keepdims=True) * units)
+    return cosine * units + sqrt(1 - cosine**2) * sideways
+
+
+def _nearest_needed(pairs: tuple[np.ndarray, np.ndarray], pivots: np.ndarray, index: PivotIndex) -> int:
+    """How many nearest pivots make candidates of ``min_recall`` of the pairs, in steps of a quarter."""
+    nearest = index.nearest
+    while nearest < len(pivots):
+        both = np.sort(np.hstack([nearest_pivots(ends, pivots, nearest) for ends in pairs]))
+        if np.mean((np.diff(both) == 0).sum(axis=1) >= index.min_shared) >= index.min_recall:
+            break
+        nearest = min(nearest + max(nearest // 4, 1), len(pivots))
+    return nearest
+
+
+def _describe(distinct: DataFrame, pivots: dict[int, np.ndarray], index: PivotIndex) -> DataFrame:
+    """Add each vector's ``length``, its nearest ``pivots`` in order, and the ``ball`` that it lies in or else -1."""
     half_angle_cosine = sqrt((1 + index.min_cosine) / 2) + 1e-9
 
     def describe(vectors: pa.Array) -> pa.Array:
