@@ -56,6 +56,35 @@ def test_markup_details(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("box", ["<div class=content>", "<div>"])
+@pytest.mark.parametrize(
+    "card",
+    [
+        "<div><article><h2>Read next</h2></article></div>",
+        "<div class=post-card><h2>Read next</h2></div>",
+        f"<article><a href=/><p>{THIRD}</p></a></article>" * 5,
+    ],
+    ids=["article", "named box", "linked summaries"],
+)
+def test_marked_teaser_does_not_replace_the_story(box, card):
+    assert main_text(f"{box}{BODY}</div>{card}") == main_text(f"{card}{box}{BODY}</div>") == ARTICLE
+
+
+def test_story_is_kept_beside_a_longer_marked_teaser():
+    page = f"<div><h1>Headline</h1><p>{FIRST}</p></div><article><p>{SECOND} {THIRD}</p></article>"
+    assert main_text(page).startswith(f"Headline\n{FIRST}")
+
+
+def test_headline_above_the_marked_article_is_kept():
+    page = f"<main><header><h1>Headline</h1></header><article>{BODY[17:]}</article></main>"
+    assert main_text(page) == ARTICLE
+
+
+def test_marked_story_keeps_its_links_and_sheds_its_surroundings():
+    page = f"<div><p>{THIRD}</p></div><article>{BODY}<p><a href=/>Source</a></article><div><p>{THIRD}</p></div>"
+    assert main_text(page) == f"{ARTICLE}\nSource"
+
+
 def test_text_runs_from_the_first_surge_to_the_last_dive():
     lengths = np.array([9, 0, 0, 0, 5, 200, 0, 3, 0, 0, 0, 150, 2, 0, 0, 0, 20])
     assert lengths[surge_to_dive(lengths, LineBlocks())].tolist() == [5, 200, 0, 3, 0, 0, 0, 150, 2]

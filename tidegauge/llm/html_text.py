@@ -3,11 +3,13 @@
 Stripping the markup leaves one line per block of text, none for page furniture, and blank lines wherever
 the layout steps into or out of a box. Summed over a sliding window, line lengths surge where an article starts
 and dive to nothing where it ends. Lines come from the markup rather than from line breaks in the source, so
-minified pages work as well as others.
+minified pages work as well as others. The windows run over the whole page; elements that it marks as its article
+or main part only adjust the ends of the span found.
 """
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import partial
@@ -51,8 +53,7 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")  # Python refuses to read numbers
 class LineBlocks:
     """A window of ``window`` lines surges from ``surge_share`` of the page's fullest one, and dives when empty.
 
-    A line with more than ``max_link_share`` of its text in links adds nothing to a window, unless it lies in
-    an element that the page marks as its article.
+    A line with more than ``max_link_share`` of its text in links adds nothing to a window.
     """
 
     window: int = 3
@@ -77,15 +78,51 @@ def _main_texts(blocks: LineBlocks, pages: list[bytes]) -> pa.Array:
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
     lines = _strip_markup(page)
-    # Where the page marks its article, or else its main part, the lines outside count as blank.
-    lines = [line for line in lines if line.place.article] or [line for line in lines if line.place.in_main] or lines
-    texts, lengths = [], []
+    if span := _surge_span(lines, blocks):
+        story = _trim(_complete(lines, span), blocks)
+    else:  # Nothing but links, so only the markup can tell an article.
+        story = [line for line in lines if line.place.article]
+    return "\n".join(line.text for line in story)
+
+
+def _surge_span(lines: "list[_Line]", blocks: LineBlocks) -> range:
+    """The places in ``lines`` that ``surge_to_dive`` takes, once the layout's blank lines are put between them."""
+    rows, lengths = [], []
     for previous, line in zip([*lines[:1], *lines], lines):
-        blanks = _blanks_between(previous.place, line.place, blocks.window)
-        counts = bool(line.place.article) or line.linked <= blocks.max_link_share * len(line.text)
-        texts += [""] * blanks + [line.text]
-        lengths += [0] * blanks + [len(line.text) * counts]
-    return "\n".join(filter(None, texts[surge_to_dive(np.array(lengths), blocks)]))
+        lengths += [0] * _blanks_between(previous.place, line.place, blocks.window) + [line.length(blocks)]
+        rows.append(len(lengths) - 1)
+    span = surge_to_dive(np.array(lengths), blocks)
+    return range(bisect_left(rows, span.start or 0), bisect_left(rows, span.stop))
+
+
+def _complete(lines: "list[_Line]", span: range) -> "list[_Line]":
+    """The span with the rest of each article that it enters, and from the main part's headline if it has none."""
+    entered = {lines[at].place.article for at in span} - {None}
+    places = [at for at, line in enumerate(lines) if at in span or line.place.article in entered]
+    start, stop = places[0], places[-1] + 1
+    if not any(line.place.in_headline for line in lines[start:stop]):
+        start = max((at for at in range(start) if lines[at].place.in_headline and lines[at].place.main), default=start)
+    return lines[start:stop]
+
+
+def _trim(lines: "list[_Line]", blocks: LineBlocks) -> "list[_Line]":
+    """Draw the ends in to the marked article, or else main part, if that is plainly the story.
+
+    It must hold the longest block, most of the text, and a headline if there is any. Other elements with the
+    same mark stay if they surge beside it.
+    """
+    lengths = [line.length(blocks) for line in lines]
+    headlines = {at for at, line in enumerate(lines) if line.place.in_headline}
+    for marks in ([line.place.article for line in lines], [line.place.main for line in lines]):
+        holder = marks[lengths.index(max(lengths))]
+        held = {at for at, mark in enumerate(marks) if mark and mark is holder}
+        if len(held) == len(lines):
+            break
+        if 2 * sum(lengths[at] for at in held) > sum(lengths) and (held & headlines or not headlines):
+            marked = [at for at, mark in enumerate(marks) if mark]
+            held.update(marked[at] for at in _surge_span([lines[at] for at in marked], blocks))
+            return _complete(lines, range(min(held), max(held) + 1))
+    return lines
 
 
 def surge_to_dive(lengths: np.ndarray, blocks: LineBlocks) -> slice:
@@ -117,7 +154,8 @@ class _Place:
     name: str
     box: _Box
     article: _Box | None = None
-    in_main: bool = False
+    main: _Box | None = None
+    in_headline: bool = False
     in_paragraph: bool = False
     in_link: bool = False
     in_comments: bool = False
@@ -130,6 +168,9 @@ class _Line:
     linked: int
     place: _Place
 
+    def length(self, blocks: LineBlocks) -> int:
+        return len(self.text) if self.linked <= blocks.max_link_share * len(self.text) else 0
+
 
 class _LineWriter:
     """Follows the open elements of a page and gathers its visible text into lines."""
@@ -211,13 +252,14 @@ def _enter(outer: _Place, name: str, source: str) -> _Place:
     named_furniture = name == "form" or bool(names & FURNITURE_NAMES)
     hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
     # An article's own header holds its headline.
-    of_article = outer.article or outer.in_main or names & {"article", "entry", "post"}
+    of_article = outer.article or outer.main or names & {"article", "entry", "post"}
     page_header = bool({name, *names} & {"header", "masthead"}) and not of_article
     place = _Place(
         name,
         outer.box,
         outer.article,
-        outer.in_main,
+        outer.main,
+        in_headline=outer.in_headline or name == "h1",
         in_paragraph=outer.in_paragraph or name in LINES,
         in_link=outer.in_link or (name == "a" and "href" in attributes),
         in_comments=outer.in_comments or bool(names & {"comment", "comments", "related"}),
@@ -227,8 +269,8 @@ def _enter(outer: _Place, name: str, source: str) -> _Place:
         box = _Box(outer.box, outer.box.depth + 1, suspect=named_furniture)
         is_article = name == "article" or attributes.get("itemprop") == "articleBody"
         article = outer.article or (box if is_article else None)
-        in_main = outer.in_main or name == "main" or bool(names & ARTICLE_NAMES)
-        place = replace(place, box=box, article=article, in_main=in_main, in_paragraph=False)
+        main = outer.main or (box if name == "main" or names & ARTICLE_NAMES else None)
+        place = replace(place, box=box, article=article, main=main, in_paragraph=False)
     place.box.has_landmark |= name in ("h1", "main") or (name == "article" and not place.in_comments)
     return place
 
