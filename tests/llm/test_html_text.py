@@ -85,6 +85,23 @@ def test_marked_story_keeps_its_links_and_sheds_its_surroundings():
     assert main_text(page) == f"{ARTICLE}\nSource"
 
 
+@pytest.mark.parametrize("box", ["section", "div"])
+@pytest.mark.parametrize(
+    ("container", "sizes"), [("main", (50, 330, 80)), ("div", (50, 3000, 80)), ("main", (3, 330, 2))]
+)
+def test_uneven_sections_are_all_kept(container, sizes, box):
+    texts = [prose(seed, size).replace("\n", " ") for seed, size in enumerate(sizes)]
+    sections = f"</{box}><{box}>".join(f"<p>{text}</p>" for text in texts)
+    page = f"<div>{LINKS}</div><{container}><{box}><h1>Headline</h1>{sections}</{box}></{container}><div>© Site</div>"
+    assert main_text(page) == "\n".join(["Headline", *texts])
+
+
+def test_summary_of_another_article_stays_out_of_a_long_story():
+    story = prose(0, 600).replace("\n", " ")
+    page = f"<main><article><h1>Headline</h1><p>{story}</article><article><h2>Next</h2><p>{THIRD}</article></main>"
+    assert main_text(page) == f"Headline\n{story}"
+
+
 def test_text_runs_from_the_first_surge_to_the_last_dive():
     lengths = np.array([9, 0, 0, 0, 5, 200, 0, 3, 0, 0, 0, 150, 2, 0, 0, 0, 20])
     assert lengths[surge_to_dive(lengths, LineBlocks())].tolist() == [5, 200, 0, 3, 0, 0, 0, 150, 2]

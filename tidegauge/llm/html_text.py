@@ -53,12 +53,14 @@ _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")  # Python refuses to read numbers
 class LineBlocks:
     """A window of ``window`` lines surges from ``surge_share`` of the page's fullest one, and dives when empty.
 
+    With ``prose_length`` characters, a sentence or two, it surges however full the others are.
     A line with more than ``max_link_share`` of its text in links adds nothing to a window.
     """
 
     window: int = 3
     surge_share: float = 0.4
     max_link_share: float = 0.5
+    prose_length: int = 120
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -109,7 +111,7 @@ def _trim(lines: "list[_Line]", blocks: LineBlocks) -> "list[_Line]":
     """Draw the ends in to the marked article, or else main part, if that is plainly the story.
 
     It must hold the longest block, most of the text, and a headline if there is any. Other elements with the
-    same mark stay if they surge beside it.
+    same mark stay if they reach ``surge_share`` of the fullest window.
     """
     lengths = [line.length(blocks) for line in lines]
     headlines = {at for at, line in enumerate(lines) if line.place.in_headline}
@@ -120,7 +122,8 @@ def _trim(lines: "list[_Line]", blocks: LineBlocks) -> "list[_Line]":
             break
         if 2 * sum(lengths[at] for at in held) > sum(lengths) and (held & headlines or not headlines):
             marked = [at for at, mark in enumerate(marks) if mark]
-            held.update(marked[at] for at in _surge_span([lines[at] for at in marked], blocks))
+            by_share = replace(blocks, prose_length=sum(lengths))
+            held.update(marked[at] for at in _surge_span([lines[at] for at in marked], by_share))
             return _complete(lines, range(min(held), max(held) + 1))
     return lines
 
@@ -131,7 +134,8 @@ def surge_to_dive(lengths: np.ndarray, blocks: LineBlocks) -> slice:
         return slice(0)
     # sums[i] covers the window that ends just before line i, so the first and the last are empty.
     sums = np.convolve(np.pad(lengths, 1), np.ones(blocks.window, int))
-    surges, dives = np.flatnonzero(sums >= max(blocks.surge_share * sums.max(), 1)), np.flatnonzero(sums == 0)
+    threshold = max(min(blocks.surge_share * sums.max(), blocks.prose_length), 1)
+    surges, dives = np.flatnonzero(sums >= threshold), np.flatnonzero(sums == 0)
     return slice(dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - blocks.window)
 
 
@@ -282,9 +286,14 @@ def _names(attributes: dict[str, str]) -> set[str]:
 
 
 def _blanks_between(one: _Place, other: _Place, most: int) -> int:
-    """Two for each box that is left or entered, but one for a box that serves as a paragraph; none in an article."""
+    """Two for each box that is left or entered, but one for a box that serves as a paragraph.
+
+    There are none within an article, or between the sections of one main part.
+    """
     if one.article:
         return 0 if one.article is other.article else most
+    if one.main and one.main is other.main and not other.article:
+        return 0
     blanks, boxes = 0, [one.box, other.box]
     while boxes[0] is not boxes[1] and blanks < most:
         side = int(boxes[1].depth > boxes[0].depth)
