@@ -68,6 +68,21 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert {doc_id for doc_id, row in result.items() if not row.kept} == {60, 61}
 
 
+def test_duplicate_lines_or_repeated_words_reject_alone(spark):
+    def lines_of(words):
+        return [" ".join(words[at : at + 60]) for at in range(0, len(words), 60)]
+
+    peers = [prose(seed, 600).split() for seed in range(100)]
+    words = peers[0]
+    duplicated = lines_of(words[:510]) + random.Random(0).choices(words[510:520], k=90)
+    repeated = lines_of(words[:465] + words[:135])
+    with_refrain = lines_of(words) + [" ".join(words[:6])] * 2
+    texts = map("\n".join, [*map(lines_of, peers), duplicated, repeated, with_refrain])
+    result = by_id(judge_quality(documents(spark, texts)))
+    assert not any(row.base_failed for row in result.values())
+    assert {doc_id for doc_id, row in result.items() if not row.kept} == {100, 101}
+
+
 def test_odd_rows_in_a_corpus_too_small_to_judge(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(["a", "b", "😀#", " ", "\n", "\r", "\t"], k=40)) for _ in range(200)]

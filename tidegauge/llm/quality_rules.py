@@ -16,13 +16,16 @@ from tidegauge.sources.scratch import Scratch
 from tidegauge.sources.sizing import broadcast_if_small
 
 # Each statistic, transformed to be roughly normal, and a spread of it that is harmless in any kind of prose.
+# The last two are bounded, so their spreads must be small enough to let them cross the cutoff alone: among peers
+# without repeats, a long text does from 47% duplicate lines or 39% repeated words. Their totals are padded by a
+# short paragraph, because one sentence said twice is already a large share of a short text.
 TRANSFORMED_STATISTICS = {
     "ln(word_chars / n_words)": 0.1,
     "sqrt(n_symbols / word_chars)": 0.04,
     "sqrt(n_capitals / word_chars)": 0.08,
     "sqrt(n_non_letters / word_chars)": 0.08,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / (n_lines + 3))": 0.11,
+    "sqrt(n_repeat_words / (n_words + 50))": 0.1,
 }
 
 
