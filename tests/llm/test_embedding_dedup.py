@@ -93,7 +93,6 @@ def test_recall_among_crowded_vectors_with_thousands_of_pivots(spark, crowded):
     centers = unit(random.normal(size=(30_000, 64)) + 1.9 * (np.arange(30_000) < crowded)[:, None])
     result = grouped(spark, np.vstack([centers, at_cosine(random, centers[:1500], 0.9501)]))
     recall = np.mean([result[n][2] == result[30_000 + n][2] for n in range(1500)])
-    print(f"recall {recall:.3f}")
     assert recall >= 0.95
 
 
@@ -103,5 +102,4 @@ def test_recall_where_links_follow_the_few_directions_of_the_data(spark):
     result, expected = grouped(spark, vectors), brute_force(vectors)
     assert all(result[n][1] <= expected[n][1] for n in expected)
     recall = sum(row[1] for row in result.values()) / sum(row[1] for row in expected.values())
-    print(f"recall {recall:.3f}")
     assert recall >= 0.97
