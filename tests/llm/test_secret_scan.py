@@ -23,7 +23,7 @@ def made_up_key(seed):
 
 def plain_spans(text):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -47,6 +47,23 @@ def test_query_matches_plain_regular_expressions(spark, data_root, tmp_path):
         assert [span for span in result[doc_id].spans.split(",") if span and not span.startswith("live")] == spans
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    expected = {
+        "token=abcdef": "assign:0:12",
+        "password = abcde": "",
+        '😀 {"API_Key" : "abcdef"}': "assign:4:22",
+        "secret=AKIA" + "Q7" * 8: "assign:0:27,access:7:27",
+        "0" * 24 + "apikey=abcdef": "hex:0:25,assign:24:37",
+        f"token={made_up_key(6)}": "assign:0:38,hex:6:38,live:6:38",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = by_id(queries.secret_spans(spark, tmp_path))
+    for doc_id, spans in enumerate(expected.values()):
+        assert result[doc_id].spans == spans
+        assert result[doc_id].base_sha256 == hashlib.sha256(spans.partition(",live")[0].encode()).hexdigest()
+
+
 def test_ownership_tells_examples_from_live_keys(spark):
     tutorial, leaked, service = made_up_key(1), made_up_key(2), "sk_Zq8" + made_up_key(3)[:20] + "Xy"
     texts = [f"see {tutorial}"] * 12 + [f"key {leaked}"] * 12 + ["password: changeme1234567", f"use {service}"]
